@@ -1,4 +1,4 @@
-"""Reports that are kept as tables."""
+"""Reports on a warehouse, most of which are kept in it as tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from ledgerloom.analytics.balances import monthly_statements
 from ledgerloom.learning.mixes import portfolio_mixes
 from ledgerloom.learning.segments import segment_portfolios
 from ledgerloom.operators.changes import ledger_versions
+from ledgerloom.operators.quality import TABLE_RULES, count_violations
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import (
     HOLDINGS,
@@ -43,3 +44,9 @@ def write_segments(warehouse: Warehouse) -> None:
         segments = segment_portfolios(portfolio_mixes(change.read(HOLDINGS), change.read(TOKEN_PRICES)))
         change.replace(USER_SEGMENTS, segments.members)
         change.replace(SEGMENT_PROFILES, segments.profiles)
+
+
+def integrity_report(warehouse: Warehouse) -> DataFrame:
+    """Count what a database would have refused to store, since Parquet itself enforces nothing."""
+    version = warehouse.version()
+    return count_violations({table: version.read(table) for table in TABLE_RULES})

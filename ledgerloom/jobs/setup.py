@@ -3,9 +3,31 @@
 from __future__ import annotations
 
 from ledgerloom.operators.holdings import compute_holdings
+from ledgerloom.sources.files import FileSystem
 from ledgerloom.sources.parquet import table_path
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import HOLDINGS, LEDGER, Table
+from ledgerloom.tables import (
+    APP_USERS,
+    EXPORT_REQUESTS,
+    HOLDINGS,
+    LATEST_VALUES,
+    LEDGER,
+    TOKEN_PRICES,
+    TOKENS,
+    VALUE_HISTORY,
+    Table,
+)
+
+STARTING_TABLES = (APP_USERS, TOKENS, LEDGER, TOKEN_PRICES, VALUE_HISTORY, LATEST_VALUES, EXPORT_REQUESTS)
+
+
+def initialise(warehouse: Warehouse, folder: str) -> None:
+    """Adopt whichever starting tables a folder has, and count the holdings."""
+    files = FileSystem(warehouse.spark, folder)
+    present = [table for table in STARTING_TABLES if files.exists(table_path(folder, table))]
+    with warehouse.transaction():
+        adopt_tables(warehouse, folder, *present)
+        rebuild_holdings(warehouse)
 
 
 def adopt_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:

@@ -45,7 +45,8 @@ QUALIFY new_row IS NOT NULL
 AUDIT_FIELD_CHANGES = "\nUNION ALL\n".join(
     f"""SELECT DISTINCT seq, '{name}' AS field_name, tx_id, actor_id, changed_at,
        {_as_text("old_row", name)} AS old_value, {_as_text("new_row", name)} AS new_value
-FROM ledger_changes WHERE op = 'UPDATE' AND old_row.{name} IS DISTINCT FROM new_row.{name}"""
+FROM ledger_changes
+WHERE old_row IS NOT NULL AND new_row IS NOT NULL AND old_row.{name} IS DISTINCT FROM new_row.{name}"""
     for name in TRANSACTION_FIELDS
 )
 

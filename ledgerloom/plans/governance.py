@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs import purge
+from ledgerloom.jobs import purge, reports
+from ledgerloom.jobs.setup import STARTING_TABLES
 from ledgerloom.operators import access, quality
 from ledgerloom.operators.audit import audit_changes
 from ledgerloom.operators.changes import distinct_changes
@@ -64,6 +65,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("row_count")
 
 
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the stored tables break each row rule, unique key and foreign key."""
+    return reports.integrity_report(new_warehouse(spark, data_dir, *STARTING_TABLES))
+
+
 def owner_visible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table every user, and an anonymous viewer, may see."""
 
