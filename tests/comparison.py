@@ -1,4 +1,4 @@
-"""Compare a DataFrame with the result of DuckDB SQL over the same Parquet files."""
+"""Compare a result with that of DuckDB SQL over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -19,10 +18,6 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(folder, sql))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     assert actual.column_names == expected.column_names
