@@ -64,9 +64,13 @@ statements AS (
            sum(if(occurred_at >= starts_at AND NOT is_inflow, amount, 0)) AS outflow,
            sum(signed_amount) AS closing, count(*) FILTER (occurred_at >= starts_at) AS tx_count
     FROM moves JOIN months ON occurred_at < ends_at GROUP BY user_id, token_symbol, month, ends_at
+),
+closing_prices AS (
+    SELECT month, token_symbol, arg_max(price_usd, fetched_at) AS price_usd
+    FROM token_prices JOIN months ON fetched_at < ends_at GROUP BY ALL
 )
 SELECT s.* EXCLUDE (ends_at), {product("closing", "price_usd")} AS closing_value_usd
-FROM statements AS s ASOF LEFT JOIN token_prices AS p ON p.token_symbol = s.token_symbol AND fetched_at < ends_at
+FROM statements AS s LEFT JOIN closing_prices USING (month, token_symbol)
 """
 
 LATE_ENTRY_RESTATEMENTS = f"""

@@ -34,17 +34,18 @@ FROM sums
 TIME_WEIGHTED_RETURNS = f"""
 WITH {MOVES_CTE},
 days AS (SELECT unnest(range({PERIOD_START}, {AS_OF}, INTERVAL 24 HOURS)) AS opens_at),
-positive AS (SELECT * FROM token_prices WHERE price_usd > 0),
+day_prices AS (
+    SELECT opens_at, token_symbol, arg_max(price_usd, fetched_at) FILTER (fetched_at <= opens_at) AS opening,
+           arg_max(price_usd, fetched_at) AS closing
+    FROM token_prices JOIN days ON fetched_at <= opens_at + INTERVAL 24 HOURS WHERE price_usd > 0 GROUP BY ALL
+),
 baskets AS (
     SELECT opens_at, user_id, token_symbol, sum(signed_amount)::DOUBLE AS amount
     FROM moves JOIN days ON occurred_at <= opens_at GROUP BY ALL HAVING sum(signed_amount) > 0
 ),
 factors AS (
-    SELECT user_id, sum(amount * c.price_usd) / sum(amount * o.price_usd) AS factor
-    FROM baskets AS b
-    ASOF JOIN positive AS o ON o.token_symbol = b.token_symbol AND o.fetched_at <= opens_at
-    ASOF JOIN positive AS c ON c.token_symbol = b.token_symbol AND c.fetched_at <= opens_at + INTERVAL 24 HOURS
-    GROUP BY user_id, opens_at
+    SELECT user_id, sum(amount * closing) / sum(amount * opening) AS factor
+    FROM baskets JOIN day_prices USING (opens_at, token_symbol) WHERE opening IS NOT NULL GROUP BY user_id, opens_at
 )
 SELECT user_id, count(*)::INT AS days_invested, product(factor) AS growth FROM factors GROUP BY user_id
 """

@@ -21,10 +21,13 @@ held AS (
     SELECT tick_at, user_id, token_symbol, sum(signed_amount) AS amount
     FROM moves JOIN ticks ON coalesce(created_at, occurred_at) <= tick_at GROUP BY ALL
 ),
+grid AS (
+    SELECT tick_at, token_symbol, arg_max(price_usd, fetched_at) AS price_usd
+    FROM token_prices JOIN ticks ON fetched_at <= tick_at GROUP BY ALL
+),
 totals AS (
     SELECT tick_at, user_id, {sum_of_products("amount", "price_usd")} AS total_value_usd
-    FROM held ASOF LEFT JOIN token_prices AS p ON p.token_symbol = held.token_symbol AND fetched_at <= tick_at
-    GROUP BY tick_at, user_id
+    FROM held LEFT JOIN grid USING (tick_at, token_symbol) GROUP BY tick_at, user_id
 ),
 compared AS (SELECT *, lag(total_value_usd) OVER (PARTITION BY user_id ORDER BY tick_at) AS baseline_usd FROM totals),
 series AS (
