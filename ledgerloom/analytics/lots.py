@@ -41,19 +41,14 @@ def lot_matches(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """
     rows = _transactions(ledger)
     outflow = F.struct("ends_at", "tx_id", "tx_type", "occurred_at", "price_usd")
-    intervals = pin(
-        _priced_stock(rows, prices)
-        .rows.withColumns(
-            {
-                "starts_at": subtract("acquired", F.when(is_inflow(), F.col("amount")).otherwise(F.col("held_before"))),
-                "ends_at": F.when(is_inflow(), F.col("acquired")).otherwise(subtract("acquired", "held")),
-                "uncovered": F.when(~is_inflow(), F.greatest(subtract("amount", "held_before"), F.lit(0))),
-            }
-        )
-        .select(*POSITION, "tx_id", "tx_type", "occurred_at", "price_usd", "starts_at", "ends_at", "uncovered")
+    intervals = _priced_stock(rows, prices).derive(
+        starts_at=subtract("acquired", F.when(is_inflow(), F.col("amount")).otherwise(F.col("held_before"))),
+        ends_at=F.when(is_inflow(), F.col("acquired")).otherwise(subtract("acquired", "held")),
+        uncovered=F.when(~is_inflow(), F.greatest(subtract("amount", "held_before"), F.lit(0))),
     )
+    details = ["tx_type", "occurred_at", "price_usd", "ends_at", "uncovered"]
     has_length = F.col("starts_at") < F.col("ends_at")
-    merged = Timeline(intervals, POSITION, ["starts_at", "tx_id"]).running(
+    merged = intervals.reorder(["starts_at", "tx_id"], keep=details).running(
         lot=last_seen(F.when(is_inflow(), F.struct("ends_at", "occurred_at", "price_usd"))),
         taker=last_seen(F.when(~is_inflow() & has_length, outflow)),
     )

@@ -72,21 +72,16 @@ def price_feed_gaps(tokens: DataFrame, prices: DataFrame, start: datetime, end:
 def price_spikes(prices: DataFrame, lookback: int = 5, factor: Decimal = Decimal(2)) -> DataFrame:
     """Prices that are not positive, or over ``factor`` away from the median of the last positive ones."""
     price = F.col("price_usd")
-    earlier = [f"earlier_{steps}" for steps in range(1, lookback + 1)]
-    timeline = Timeline(prices, ["token_symbol"], ["fetched_at"])
-    for name, nearer in zip(earlier, ["price_usd", *earlier]):
-        timeline = timeline.running(before=True, **{name: last_seen(F.when(price > 0, F.col(nearer)))})
-
-    median = F.when(F.col(earlier[-1]).isNotNull(), F.sort_array(F.array(*earlier))[lookback // 2])
+    timeline = Timeline(prices, ["token_symbol"], ["fetched_at"]).recent("earlier", F.when(price > 0, price), lookback)
+    median = F.when(F.size("earlier") == lookback, F.sort_array("earlier")[lookback // 2])
     reason = (
         F.when(price <= 0, "NOT_POSITIVE")
         .when(exceeds("price_usd", factor, "reference_usd"), "HIGH")
         .when(exceeds("reference_usd", factor, "price_usd"), "LOW")
     )
-    return (
-        timeline.rows.select("token_symbol", "fetched_at", "price_usd", median.alias("reference_usd"))
-        .withColumn("reason", F.explode(F.array_compact(F.array(reason))))
-    )
+    compared = timeline.rows.select("token_symbol", "fetched_at", "price_usd", median.alias("reference_usd"))
+    # A filter on the reason would be pushed into the projection, and find each median several times.
+    return compared.withColumn("reason", F.explode(F.array(reason))).where("reason is not null")
 
 
 def price_jumps(prices: DataFrame, threshold: Decimal) -> DataFrame:

@@ -1,111 +1,210 @@
-"""Run one job against a warehouse. Made to be called by cron or any other scheduler."""
+"""Run one job, stream or query. Made to be called by cron or any other scheduler."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
 from ledgerloom.functions.times import Ticks
 from ledgerloom.jobs import changes, exports, prices, purge, refresh, reports, setup, transactions
+from ledgerloom.operators.access import visible_to
+from ledgerloom.operators.catalogue import starter_listings
 from ledgerloom.operators.holdings import holdings_for
-from ledgerloom.operators.leaderboard import current_leaderboard
+from ledgerloom.plans import all_queries
 from ledgerloom.session import build_session
+from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming import activity as activity_streams
+from ledgerloom.streaming import ledger as ledger_streams
+from ledgerloom.streaming import prices as price_streams
+from ledgerloom.streaming import values as value_streams
 from ledgerloom.tables import Table
 
+# Each stream that needs nothing but its feeds, and the tables of those feeds.
+STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[Table]]] = {
+    "imports": (ledger_streams.stream_csv_imports, [tables.UPLOAD_MANIFEST]),
+    "holdings": (ledger_streams.stream_holdings, [tables.LEDGER_CHANGES]),
+    "ledger": (ledger_streams.stream_ledger_mirror, [tables.LEDGER_CHANGES]),
+    "flows": (activity_streams.stream_token_flows, [tables.LEDGER_CHANGES]),
+    "sessions": (activity_streams.stream_edit_sessions, [tables.LEDGER_CHANGES]),
+    "prices": (price_streams.stream_latest_prices, [tables.PRICE_PAYLOADS]),
+    "alerts": (price_streams.stream_price_alerts, [tables.PRICE_PAYLOADS]),
+    "requests": (price_streams.stream_priced_inserts, [tables.DIRECT_INSERTS, tables.PRICE_PAYLOADS]),
+    "values": (value_streams.stream_portfolio_values, [tables.LEDGER_CHANGES, tables.PRICE_PAYLOADS]),
+}
+
+
+@dataclass(frozen=True)
+class Run:
+    """What one call of the command line works with."""
+
+    warehouse: Warehouse
+    options: argparse.Namespace
+    as_of: datetime
+
+    def source(self, table: Table) -> DataFrame:
+        return self.warehouse.spark.read.schema(table.ddl).parquet(self.options.source)
+
+    def feed(self, table: Table) -> DataFrame:
+        return read_feed(self.warehouse.spark, f"{self.options.source}/{table.name}", table)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    shown = _run(Warehouse(build_session(), options.warehouse), options)
-    if shown is not None:
-        shown.show(options.rows, truncate=False)
+    as_of = options.as_of or datetime.now(timezone.utc)
+    result = options.handler(Run(Warehouse(build_session(), options.warehouse), options, as_of))
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("warehouse", help="folder of the stored tables")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run, in UTC (default: now)")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="time of a job's run, in UTC (default: now)")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
-    jobs = parser.add_subparsers(dest="job", required=True)
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def job(name: str, summary: str, source: str | None = None) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=summary, description=summary)
+    def command(handler: Callable, name: str, summary: str, source: str | None = None) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(handler=handler)
         if source:
-            command.add_argument("source", help=source)
-        return command
-
-    job("init", "start from existing tables and count the holdings", "folder of <table>.parquet")
-    job("seed-tokens", "add tokens to the catalogue", "Parquet token listings")
-    job("import", "import CSV uploads", "Parquet manifest of owners and file paths")
-    job("import-file", "import one CSV file", "absolute path or URI of the file").add_argument("user_id")
-    job("insert", "store submitted transactions", "Parquet requests")
-    job("apply-changes", "apply changes to the ledger, holdings and audit log", "Parquet change feed")
-    job("prices", "store new prices", "Parquet price payloads")
-    job("values", "value all portfolios")
-    job("snapshot", "snapshot the leaderboard")
-    job("cycle", "store prices, value portfolios and snapshot the leaderboard", "Parquet price payloads")
-    job("exports", "serve the ten oldest export requests").add_argument("--all", action="store_true")
-    job("purge", "delete closed accounts")
-    job("thin-history", "thin out the value history")
-    job("check", "count the stored rows that break a constraint")
-    job("leaderboard", "print the current leaderboard")
-    backfill = job("backfill", "rebuild value history and snapshots from a start time up to the time of the run")
+            added.add_argument("source", help=source)
+        return added
+
+    command(_take_in, "init", "start from existing tables and count the holdings", "folder of <table>.parquet")
+    command(_take_in, "users", "store opened and closed accounts", "Parquet accounts")
+    seed = command(_take_in, "seed-tokens", "add tokens to the catalogue")
+    seed.add_argument("source", nargs="?", help="Parquet token listings (default: BTC, ETH and USDC)")
+    command(_take_in, "import", "import CSV uploads", "Parquet manifest of owners and file paths")
+    command(_take_in, "import-file", "import one CSV file", "absolute path or URI of the file").add_argument("user_id")
+    command(_take_in, "insert", "store submitted transactions", "Parquet requests")
+    command(_take_in, "apply-changes", "apply changes to the ledger, holdings and audit log", "Parquet change feed")
+    command(_take_in, "prices", "store new prices", "Parquet price payloads")
+    command(_take_in, "request-exports", "queue export requests", "Parquet export requests")
+
+    command(_upkeep, "values", "value all portfolios")
+    command(_upkeep, "snapshot", "snapshot the leaderboard")
+    command(_upkeep, "cycle", "store prices, value portfolios and snapshot the leaderboard", "Parquet price payloads")
+    command(_upkeep, "exports", "serve the ten oldest export requests").add_argument("--all", action="store_true")
+    backfill = command(_upkeep, "backfill", "rebuild value history and snapshots up to the time of the run")
     backfill.add_argument("start", type=datetime.fromisoformat)
     backfill.add_argument("--step-minutes", type=int, default=24 * 60)
-    job("statements", "write the statements of a month").add_argument("day_in_month", type=date.fromisoformat)
-    holdings = job("holdings", "print one user's holdings")
+    command(_upkeep, "statements", "write the statements of a month").add_argument("day", type=date.fromisoformat)
+    command(_upkeep, "purge", "delete closed accounts")
+    command(_upkeep, "thin-history", "thin out the value history")
+    compact = command(_upkeep, "compact", "rewrite tables that many small writes have scattered")
+    compact.add_argument("tables", nargs="+", choices=tables.BY_NAME, metavar="table")
+
+    command(_look_up, "check", "count the stored rows that break a constraint")
+    command(_look_up, "leaderboard", "print the current leaderboard")
+    holdings = command(_look_up, "holdings", "print one user's holdings")
     holdings.add_argument("user_id")
     holdings.add_argument("token_symbol", nargs="?")
-    return parser
-
+    show = command(_look_up, "show", "print a stored table, or the part of it that a user may see")
+    show.add_argument("table", choices=tables.BY_NAME, metavar="table")
+    show.add_argument("--viewer")
+    query = command(_look_up, "query", "answer a ready-to-run query; the stored tables are only read")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
-    """Run the chosen job, and return what there is to print."""
-    as_of = options.as_of or datetime.now(timezone.utc)
+    feeds = "folder with one subfolder of Parquet files per feed, named after its table"
+    stream = command(_stream, "stream", "keep tables current from feeds", feeds)
+    stream.add_argument("names", nargs="+", choices=[*STREAMS, "schedule"])
+    stream.add_argument("--every", help='how often to poll, such as "1 minute" (default: catch up and stop)')
+    return parser
 
-    def source(table: Table) -> DataFrame:
-        return warehouse.spark.read.schema(table.ddl).parquet(options.source)
 
-    match options.job:
+def _take_in(run: Run) -> DataFrame | None:
+    """The commands that store new input."""
+    warehouse, options = run.warehouse, run.options
+    match options.command:
         case "init":
             setup.initialise(warehouse, options.source)
+        case "users":
+            setup.update_users(warehouse, run.source(tables.APP_USERS))
         case "seed-tokens":
-            prices.seed_tokens(warehouse, source(tables.TOKEN_LISTINGS), as_of)
+            listings = run.source(tables.TOKEN_LISTINGS) if options.source else starter_listings(warehouse.spark)
+            prices.seed_tokens(warehouse, listings, run.as_of)
         case "import":
-            transactions.import_uploads(warehouse, source(tables.UPLOAD_MANIFEST), as_of)
+            transactions.import_uploads(warehouse, run.source(tables.UPLOAD_MANIFEST), run.as_of)
         case "import-file":
-            return transactions.import_file(warehouse, options.user_id, options.source, as_of)
+            return transactions.import_file(warehouse, options.user_id, options.source, run.as_of)
         case "insert":
-            transactions.insert_transactions(warehouse, source(tables.DIRECT_INSERTS))
+            transactions.insert_transactions(warehouse, run.source(tables.DIRECT_INSERTS))
         case "apply-changes":
-            changes.apply_changes(warehouse, source(tables.LEDGER_CHANGES))
+            changes.apply_changes(warehouse, run.source(tables.LEDGER_CHANGES))
         case "prices":
-            prices.ingest_price_payloads(warehouse, source(tables.PRICE_PAYLOADS))
+            prices.ingest_price_payloads(warehouse, run.source(tables.PRICE_PAYLOADS))
+        case "request-exports":
+            return exports.queue_export_requests(warehouse, run.source(tables.EXPORT_REQUESTS), run.as_of)
+    return None
+
+
+def _upkeep(run: Run) -> DataFrame | None:
+    """The commands that run on a schedule."""
+    warehouse, options = run.warehouse, run.options
+    match options.command:
         case "values":
-            refresh.refresh_portfolio_values(warehouse, as_of)
+            refresh.refresh_portfolio_values(warehouse, run.as_of)
         case "snapshot":
-            refresh.snapshot_leaderboard(warehouse, as_of)
+            refresh.snapshot_leaderboard(warehouse, run.as_of)
         case "cycle":
-            return refresh.run_refresh_cycle(warehouse, source(tables.PRICE_PAYLOADS), as_of).orderBy("rank")
+            return refresh.run_refresh_cycle(warehouse, run.source(tables.PRICE_PAYLOADS), run.as_of).orderBy("rank")
         case "exports":
-            exports.fulfil_export_requests(warehouse, as_of, None if options.all else exports.REQUESTS_PER_RUN)
+            exports.fulfil_export_requests(warehouse, run.as_of, None if options.all else exports.REQUESTS_PER_RUN)
+        case "backfill":
+            step = timedelta(minutes=options.step_minutes)
+            refresh.backfill_snapshot_series(warehouse, Ticks(options.start, run.as_of, step))
+        case "statements":
+            reports.write_monthly_statements(warehouse, options.day, options.day)
         case "purge":
             return purge.purge_deleted_users(warehouse)
         case "thin-history":
-            refresh.compact_value_history(warehouse, as_of)
+            refresh.compact_value_history(warehouse, run.as_of)
+        case "compact":
+            setup.compact_tables(warehouse, *(tables.BY_NAME[name] for name in options.tables))
+    return None
+
+
+def _look_up(run: Run) -> DataFrame:
+    """The commands that only read."""
+    warehouse, options = run.warehouse, run.options
+    match options.command:
         case "check":
             return reports.integrity_report(warehouse)
         case "leaderboard":
-            return current_leaderboard(warehouse.read(tables.LEADERBOARD_SNAPSHOTS)).orderBy("rank")
-        case "backfill":
-            step = timedelta(minutes=options.step_minutes)
-            refresh.backfill_snapshot_series(warehouse, Ticks(options.start, as_of, step))
-        case "statements":
-            reports.write_monthly_statements(warehouse, options.day_in_month, options.day_in_month)
+            return refresh.stored_leaderboard(warehouse).orderBy("rank")
         case "holdings":
             return holdings_for(warehouse.read(tables.HOLDINGS), options.user_id, options.token_symbol)
-    return None
+        case "show":
+            table = tables.BY_NAME[options.table]
+            return visible_to(warehouse.read(table), table, options.viewer) if options.viewer else warehouse.read(table)
+    return all_queries()[options.name](warehouse.spark, options.warehouse)
+
+
+def _stream(run: Run) -> None:
+    """Run the named streams in one application, where they take turns to commit.
+
+    The first tick of the schedule is the last quarter of an hour by the time of the run.
+    """
+    warehouse, every = run.warehouse, run.options.every
+    started = []
+    for name in run.options.names:
+        if name == "schedule":
+            schedule = Ticks.endless(run.as_of, refresh.VALUATION_INTERVAL)
+            payloads = run.feed(tables.PRICE_PAYLOADS)
+            started.append(value_streams.stream_scheduled_refresh(warehouse, payloads, schedule, every))
+        else:
+            start, feeds = STREAMS[name]
+            started.append(start(warehouse, *map(run.feed, feeds), every=every))
+    while started:
+        # Waiting for each in turn raises the error of whichever fails.
+        started = [stream for stream in started if not stream.awaitTermination(1)]

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Where each group of a UUID's hexadecimal digits starts, and how long it is.
+_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -22,6 +27,18 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
 
 
 def stable_id(kind: str, *parts: ColumnOrName) -> Column:
-    """An id shaped like a UUID, hashed from a natural key so that a retried task repeats it."""
-    key = F.to_json(F.array(F.lit(kind), *(column(part).cast("string") for part in parts)))
-    return F.regexp_replace(F.sha2(key, 256), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    """An id shaped like a UUID, hashed from a natural key so that a retried task repeats it.
+
+    Each part follows its length, so that no two keys read alike.
+    """
+    key = [F.lit(kind)]
+    for part in parts:
+        text = column(part).cast("string")
+        key += [F.coalesce(F.octet_length(text), F.lit(-1)), text]
+    digest = F.md5(F.concat_ws(":", *key))
+    return F.concat_ws("-", *(F.substring(digest, start, length) for start, length in _UUID_GROUPS))
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """The array of those labels whose condition holds, in the order given."""
+    return F.array_remove(F.array(*(F.when(test, label).otherwise("") for label, test in conditions.items())), "")

@@ -77,6 +77,11 @@ class Ticks:
         if self.step <= timedelta(0) or utc(self.end) < utc(self.start):
             raise ValueError("ticks need a positive step and an end that is not before the start")
 
+    @classmethod
+    def endless(cls, now: datetime, step: timedelta) -> Ticks:
+        """Every multiple of ``step`` on the clock, from the last one at or before ``now``."""
+        return cls(utc(now) - (utc(now) - EPOCH) % step, utc(date.max), step)
+
     @property
     def count(self) -> int:
         return (utc(self.end) - utc(self.start)) // self.step + 1

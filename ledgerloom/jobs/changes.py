@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spans import Span
 from ledgerloom.operators.audit import audit_changes
 from ledgerloom.operators.changes import distinct_changes, final_states, merge_states
-from ledgerloom.operators.frames import lookup_side, matching, pin
-from ledgerloom.operators.holdings import holdings_after_changes
+from ledgerloom.operators.frames import lookup_side, matching, pin, span_of
+from ledgerloom.operators.holdings import holdings_after_changes, trim_changes
 from ledgerloom.sources.warehouse import Version, Warehouse
 from ledgerloom.tables import (
     AUDIT_LOG,
@@ -25,11 +26,11 @@ from ledgerloom.tables import (
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Update the ledger, the holdings and the audit log in one commit."""
+    """Update the audit log, the ledger and the holdings in one commit."""
     with warehouse.transaction():
+        log_changes(warehouse, changes)
         merge_into_ledger(warehouse, changes)
         maintain_holdings(warehouse, changes)
-        log_changes(warehouse, changes)
 
 
 def merge_into_ledger(warehouse: Warehouse, changes: DataFrame, rewrite: bool = False) -> None:
@@ -39,12 +40,12 @@ def merge_into_ledger(warehouse: Warehouse, changes: DataFrame, rewrite: bool =
     revive. Only the changed rows are written, unless ``rewrite`` asks for the whole merged ledger.
     """
     with warehouse.transaction() as change:
-        applied = matching(change.read(LAST_TRANSACTION_CHANGES), changes, LEDGER.key)
-        states = pin(
-            final_states(changes)
-            .join(lookup_side(applied.withColumnRenamed("last_seq", "applied_seq")), LEDGER.key, "left")
-            .where("applied_seq is null or applied_seq < last_seq")
-        )
+        states = final_states(changes)
+        if change.has(LAST_TRANSACTION_CHANGES):
+            applied = matching(change.read(LAST_TRANSACTION_CHANGES), changes, LEDGER.key)
+            applied = lookup_side(applied.withColumnRenamed("last_seq", "applied_seq"))
+            states = states.join(applied, LEDGER.key, "left").where("applied_seq is null or applied_seq < last_seq")
+        states = pin(states)
         if states.isEmpty():
             return
         change.upsert(LAST_TRANSACTION_CHANGES, states)
@@ -57,10 +58,11 @@ def merge_into_ledger(warehouse: Warehouse, changes: DataFrame, rewrite: bool =
 def maintain_holdings(warehouse: Warehouse, changes: DataFrame) -> None:
     """Upsert the holdings that changes touch and delete the removed ones, without reading the ledger."""
     with warehouse.transaction() as change:
-        fresh = _not_yet_in(change, COUNTED_CHANGES, changes)
-        if fresh.isEmpty():
+        unseen, changed = _not_yet_in(change, COUNTED_CHANGES, changes)
+        if changed is None:
             return
-        change.append(COUNTED_CHANGES, fresh)
+        fresh = pin(distinct_changes(trim_changes(unseen)))
+        change.append(COUNTED_CHANGES, fresh, changed)
         touched = pin(holdings_after_changes(change.read(HOLDINGS), fresh, change.read(LAST_HOLDING_CHANGES)))
         change.upsert(HOLDINGS, touched, deleted=F.col("removed"))
         change.upsert(LAST_HOLDING_CHANGES, touched)
@@ -69,15 +71,18 @@ def maintain_holdings(warehouse: Warehouse, changes: DataFrame) -> None:
 def log_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Append one audit row per change."""
     with warehouse.transaction() as change:
-        fresh = _not_yet_in(change, AUDIT_LOG, changes)
-        if not fresh.isEmpty():
-            change.append(AUDIT_LOG, audit_changes(fresh))
-
-
-def _not_yet_in(version: Version, table: Table, changes: DataFrame) -> DataFrame:
-    """Each change once, unless the table has its ``seq``. Files outside the range of seqs are skipped."""
-    if version.has(table):
-        lowest, highest = changes.agg(F.min("seq"), F.max("seq")).first()
-        known = version.read(table).select("seq").where(F.col("seq").between(lowest, highest))
-        changes = changes.join(known, "seq", "left_anti")
-    return distinct_changes(changes)
+        unseen, changed = _not_yet_in(change, AUDIT_LOG, changes)
+        if changed is not None:
+            change.append(AUDIT_LOG, audit_changes(distinct_changes(unseen)), changed)
+
+
+def _not_yet_in(version: Version, table: Table, changes: DataFrame) -> tuple[DataFrame, Span | None]:
+    """The changes whose ``seq`` the table lacks, and a span that covers their times; None if there are none.
+
+    A repeat has the time of its original, so only that span of the table has to be searched.
+    """
+    changed = span_of(changes, "changed_at")
+    if changed is None or not any(map(changed.overlaps, version.partition_spans(table))):
+        return changes, changed
+    unseen = changes.join(version.read(table, changed).select("seq"), "seq", "left_anti")
+    return unseen, None if unseen.isEmpty() else changed

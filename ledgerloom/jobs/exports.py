@@ -5,14 +5,33 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import instant
 from ledgerloom.operators.exports import REQUESTS_PER_RUN, fulfil_exports, pending_exports, positions_as_text
-from ledgerloom.operators.frames import matching
+from ledgerloom.operators.frames import first_per_key, matching, unseen
+from ledgerloom.operators.quality import TABLE_RULES, check_constraints
 from ledgerloom.operators.valuation import value_positions
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import EXPORT_REQUESTS, HOLDINGS, TOKEN_PRICES
 
 
+def queue_export_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Queue new requests, given by ``request_id``, ``user_id`` and ``export_format``, as PENDING.
+
+    Known ids are left alone. Returns the rules broken by the requests that were turned away.
+    """
+    rules = TABLE_RULES[EXPORT_REQUESTS]
+    unserved = {"result_url": F.lit(None), "completed_at": F.lit(None)}
+    pending = requests.withColumns({"status": F.lit("PENDING"), "created_at": instant(as_of), **unserved})
+    with warehouse.transaction() as change:
+        sound = first_per_key(pending.where(F.size(rules.broken()) == 0), ["request_id"], ["user_id", "export_format"])
+        new = unseen(sound, change.read(EXPORT_REQUESTS), EXPORT_REQUESTS.key)
+        if not new.isEmpty():
+            change.append(EXPORT_REQUESTS, new)
+    return check_constraints(pending, rules, EXPORT_REQUESTS.key)
+
+
 def fulfil_export_requests(warehouse: Warehouse, as_of: datetime, limit: int | None = REQUESTS_PER_RUN) -> None:
     """Serve the oldest ``limit`` pending requests, or with None all. Only their users are valued."""
     with warehouse.transaction() as change:

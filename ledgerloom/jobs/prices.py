@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.spans import EVERYTHING, Span
 from ledgerloom.operators.catalogue import new_tokens, refused_listings
-from ledgerloom.operators.frames import pin, unseen
-from ledgerloom.operators.prices import distinct_payloads, match_quotes, new_prices
-from ledgerloom.sources.price_payloads import refused_payloads
+from ledgerloom.operators.frames import pin, span_of, spread, unseen
+from ledgerloom.operators.prices import match_quotes, new_prices
+from ledgerloom.sources.price_payloads import parse_price_payloads, refused_payloads
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.tables import REFUSED_LISTINGS, REFUSED_PAYLOADS, TOKEN_PRICES, TOKENS, Table
 
@@ -18,27 +19,39 @@ def seed_tokens(warehouse: Warehouse, listings: DataFrame, as_of: datetime) -> N
     """Add the offered tokens whose symbol and feed id are free, and report those without a symbol."""
     with warehouse.transaction() as change:
         _report(change, REFUSED_LISTINGS, refused_listings(listings))
-        added = pin(new_tokens(change.read(TOKENS), listings, as_of))
+        added = new_tokens(change.read(TOKENS), listings, as_of)
         if not added.isEmpty():
             change.append(TOKENS, added)
 
 
-def ingest_price_payloads(warehouse: Warehouse, payloads: DataFrame, supersede: bool = False) -> DataFrame:
+def ingest_price_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Store the new prices in raw answers of the price service, and report the refused answers.
 
-    A stored price never changes, unless ``supersede`` lets a lower payload id replace one that came
-    from a higher id. Returns the prices that were stored.
+    A stored price never changes, so the same answers may be given again.
     """
-    payloads = distinct_payloads(payloads)
-    with warehouse.transaction() as change:
-        _report(change, REFUSED_PAYLOADS, refused_payloads(payloads))
-        added = new_prices(change.read(TOKEN_PRICES), match_quotes(payloads, change.read(TOKENS)), supersede)
-        if not added.isEmpty():
-            (change.upsert if supersede else change.append)(TOKEN_PRICES, added)
-        return added
+    entries = pin(parse_price_payloads(spread(payloads)))
+    if fetched := span_of(entries, "fetched_at"):
+        with warehouse.transaction() as change:
+            append_prices(change, entries, fetched)
 
 
-def _report(change: Transaction, table: Table, refused: DataFrame) -> None:
-    news = unseen(pin(refused), change.read(table), table.key)
+def append_prices(change: Transaction, entries: DataFrame, fetched: Span, supersede: bool = False) -> DataFrame:
+    """Store and return the new prices among parsed payloads. Only their span of the history is read.
+
+    With ``supersede``, a lower payload id replaces a price that was stored from a higher one, which
+    makes the history independent of the order of arrival.
+    """
+    _report(change, REFUSED_PAYLOADS, refused_payloads(entries), fetched)
+    added = pin(new_prices(change.read(TOKEN_PRICES, fetched), match_quotes(entries, change.read(TOKENS))))
+    fresh, corrections = added.where("not is_correction"), added.where("is_correction")
+    if not fresh.isEmpty():
+        change.append(TOKEN_PRICES, fresh, fetched)
+    if supersede and not corrections.isEmpty():
+        change.upsert(TOKEN_PRICES, corrections)
+    return added if supersede else fresh
+
+
+def _report(change: Transaction, table: Table, refused: DataFrame, span: Span = EVERYTHING) -> None:
+    news = unseen(refused, change.read(table, span), table.key)
     if not news.isEmpty():
-        change.append(table, news)
+        change.append(table, news, span)

@@ -18,8 +18,10 @@ PURGED_TABLES = [
     tables.HOLDINGS,
     tables.UPLOAD_FILES,
     tables.UPLOADS,
+    tables.UPLOAD_ERRORS,
     tables.INSERT_OUTCOMES,
     tables.VALUE_HISTORY,
+    tables.BASELINE_VALUES,
     tables.LATEST_VALUES,
     tables.LEADERBOARD_SNAPSHOTS,
     tables.EXPORT_REQUESTS,

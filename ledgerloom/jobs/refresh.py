@@ -8,13 +8,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spans import Span
 from ledgerloom.functions.times import DAY, MICROSECOND, Ticks, from_micros, instant, micros, utc
 from ledgerloom.jobs.prices import ingest_price_payloads
-from ledgerloom.jobs.transactions import import_uploads
+from ledgerloom.jobs.transactions import process_uploads, waiting_uploads
 from ledgerloom.operators import leaderboard, valuation
-from ledgerloom.operators.frames import pin, stack
-from ledgerloom.sources.warehouse import Version, Warehouse
+from ledgerloom.operators.frames import pin, span_of, stack
+from ledgerloom.sources.warehouse import Transaction, Version, Warehouse
 from ledgerloom.tables import (
+    BASELINE_VALUES,
     HOLDINGS,
     LATEST_VALUES,
     LEADERBOARD_SNAPSHOTS,
@@ -28,7 +30,9 @@ from ledgerloom.tables import (
 VALUATION_INTERVAL = timedelta(minutes=15)
 SNAPSHOT_INTERVAL = timedelta(minutes=30)
 
+# Marks: the time of the newest valuation, and the time at which the stored baselines stand.
 _VALUED_UNTIL = "valued_until"
+_BASELINES_AT = "baselines_at"
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +43,41 @@ def refresh_portfolio_values(warehouse: Warehouse, as_of: datetime) -> None:
     Latest values only move forward, so a time that has been reached already changes nothing.
     """
     with warehouse.transaction() as change:
-        if micros(as_of) <= change.marks.get(_VALUED_UNTIL, -1):
+        if utc(as_of) <= _valued_until(change):
             log.info("portfolios are already valued up to %s", as_of)
             return
-        history = change.read(VALUE_HISTORY)
+        _move_baselines(change, utc(as_of) - DAY)
         values = valuation.portfolio_values(change.read(HOLDINGS), change.read(TOKEN_PRICES))
-        values = pin(values.withColumn("calculated_at", instant(as_of)))
+        values = append_value_history(change, values, as_of)
         latest = valuation.upsert_latest_values(change.read(LATEST_VALUES), values)
-        change.replace(LATEST_VALUES, valuation.with_gain(latest, valuation.baseline_values(history, as_of)))
-        change.replace_where(VALUE_HISTORY, F.col("calculated_at") == instant(as_of), values)
+        baselines = valuation.as_baselines(change.read(BASELINE_VALUES))
+        change.replace(LATEST_VALUES, valuation.with_gain(latest, baselines))
         change.marks[_VALUED_UNTIL] = micros(as_of)
 
 
+def append_value_history(change: Transaction, values: DataFrame, as_of: datetime) -> DataFrame:
+    """Store the values of one run, in place of any earlier ones for its time, and return them as stored."""
+    change.replace_span(VALUE_HISTORY, values.withColumn("calculated_at", instant(as_of)), Span(as_of, as_of))
+    return change.last_written(VALUE_HISTORY)
+
+
 def snapshot_leaderboard(warehouse: Warehouse, snapshot_at: datetime) -> None:
     """Store the ranking of the latest values, unless it is empty or that time has a snapshot."""
     with warehouse.transaction() as change:
         latest = change.read(LATEST_VALUES)
-        if not latest.isEmpty() and not _has_snapshot(change, snapshot_at):
-            change.append(LEADERBOARD_SNAPSHOTS, leaderboard.take_snapshot(latest, snapshot_at))
+        if _lacks_snapshot(change, snapshot_at) and not latest.isEmpty():
+            snapshot = leaderboard.take_snapshot(latest, snapshot_at)
+            change.append(LEADERBOARD_SNAPSHOTS, snapshot, Span(snapshot_at, snapshot_at))
+
+
+def stored_leaderboard(warehouse: Warehouse) -> DataFrame:
+    """The newest stored snapshot. Older partitions are read only if the newest one is empty."""
+    version = warehouse.version()
+    starts = [span.first for span in version.partition_spans(LEADERBOARD_SNAPSHOTS) if span.first]
+    snapshots = version.read(LEADERBOARD_SNAPSHOTS, Span(first=max(starts, default=None)))
+    if starts and snapshots.isEmpty():
+        snapshots = version.read(LEADERBOARD_SNAPSHOTS)
+    return leaderboard.current_leaderboard(snapshots)
 
 
 def run_refresh_cycle(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> DataFrame:
@@ -67,7 +88,7 @@ def run_refresh_cycle(warehouse: Warehouse, payloads: DataFrame, as_of: datetime
     ingest_price_payloads(warehouse, payloads)
     refresh_portfolio_values(warehouse, as_of)
     snapshot_leaderboard(warehouse, as_of)
-    return leaderboard.current_leaderboard(warehouse.read(LEADERBOARD_SNAPSHOTS))
+    return stored_leaderboard(warehouse)
 
 
 def run_due_ticks(
@@ -83,7 +104,7 @@ def run_due_ticks(
     take a snapshot. Ticks from ``redo_from`` on run again and replace their earlier results.
     """
     with warehouse.transaction() as change:
-        done = from_micros(change.marks.get(_VALUED_UNTIL, -1))
+        done = _valued_until(change)
         first = done + MICROSECOND if redo_from is None else min(done + MICROSECOND, utc(redo_from))
         ticks = schedule.between(first, max(done, utc(until)))
         if ticks is None:
@@ -91,31 +112,55 @@ def run_due_ticks(
         if not change.has(OPENING_VALUES):
             change.clone(LATEST_VALUES, OPENING_VALUES)
 
-        values = pin(valuation.revalue_at_ticks(change.read(HOLDINGS), change.read(TOKEN_PRICES), ticks))
-        history = stack(change.read(VALUE_HISTORY).where(~ticks.contains("calculated_at")), values)
-        change.replace_where(VALUE_HISTORY, ticks.contains("calculated_at"), values)
+        span = Span(ticks.start, ticks.last)
+        _move_baselines(change, ticks.start - DAY)
+        values = valuation.revalue_at_ticks(change.read(HOLDINGS), change.read(TOKEN_PRICES), ticks)
+        change.replace_span(VALUE_HISTORY, values, span, only=ticks.contains("calculated_at"))
+        day_before = change.read(VALUE_HISTORY, Span(ticks.start - DAY + MICROSECOND, ticks.last - DAY))
+        history = stack(change.read(BASELINE_VALUES), day_before)
 
         # A tick that runs again must not inherit the gain that a later tick has left.
         opening_gains = change.read(OPENING_VALUES).select("user_id", "pct_gain_24h")
         latest = change.read(LATEST_VALUES).drop("pct_gain_24h").join(opening_gains, "user_id", "left")
-        states = pin(valuation.latest_values_by_tick(latest, values, history, ticks))
+        states = valuation.latest_values_by_tick(latest, change.last_written(VALUE_HISTORY), history, ticks)
+        is_last = F.col("snapshot_at") == instant(ticks.last)
+        is_due = ticks.contains("snapshot_at") & (F.unix_micros("snapshot_at") % micros(snapshot_interval) == 0)
+        states = pin(states.withColumnRenamed("tick_at", "snapshot_at").where(is_last | is_due))
+
         if ticks.last >= done:
-            change.replace(LATEST_VALUES, states.where(F.col("tick_at") == instant(ticks.last)))
+            change.replace(LATEST_VALUES, states.where(is_last))
             change.marks[_VALUED_UNTIL] = micros(ticks.last)
+        boards = leaderboard.rank_portfolios(states.where(is_due), per="snapshot_at")
+        change.replace_span(LEADERBOARD_SNAPSHOTS, boards, span, only=is_due)
 
-        is_due = ticks.contains("snapshot_at") & (F.unix_micros("snapshot_at") % micros(snapshot_interval) == 0)
-        boards = states.withColumnRenamed("tick_at", "snapshot_at").where(is_due)
-        change.replace_where(LEADERBOARD_SNAPSHOTS, is_due, leaderboard.rank_portfolios(boards, per="snapshot_at"))
+
+def first_late_effect(version: Version, added: DataFrame, fetched: Span, schedule: Ticks) -> datetime | None:
+    """From when ticks that have already run are made wrong by newly ``added`` prices, if at all.
+
+    A late price matters only if it is its token's last one before some tick.
+    """
+    done = _valued_until(version)
+    if done < fetched.first:
+        return None
+    last_before_tick = (
+        version.read(TOKEN_PRICES, Span(fetched.first, done))
+        .groupBy("token_symbol", schedule.first_from("fetched_at"))
+        .agg(F.max("fetched_at").alias("fetched_at"))
+    )
+    effective = span_of(last_before_tick.join(added, TOKEN_PRICES.key, "left_semi"), "fetched_at")
+    return effective and effective.first
 
 
 def backfill_snapshot_series(warehouse: Warehouse, ticks: Ticks) -> None:
     """Rebuild the value history and the snapshots of the given ticks; other times are left alone."""
+    span = Span(ticks.start, ticks.last)
     with warehouse.transaction() as change:
         series = pin(valuation.value_series(change.read(LEDGER), change.read(TOKEN_PRICES), ticks))
         history = series.withColumnRenamed("tick_at", "calculated_at")
-        change.replace_where(VALUE_HISTORY, ticks.contains("calculated_at"), history)
+        change.replace_span(VALUE_HISTORY, history, span, only=ticks.contains("calculated_at"))
+        change.marks.pop(_BASELINES_AT, None)
         boards = leaderboard.rank_portfolios(series.withColumnRenamed("tick_at", "snapshot_at"), per="snapshot_at")
-        change.replace_where(LEADERBOARD_SNAPSHOTS, ticks.contains("snapshot_at"), boards)
+        change.replace_span(LEADERBOARD_SNAPSHOTS, boards, span, only=ticks.contains("snapshot_at"))
 
 
 def compact_value_history(warehouse: Warehouse, as_of: datetime) -> None:
@@ -133,16 +178,16 @@ def import_and_rerank(warehouse: Warehouse, uploads: DataFrame, as_of: datetime)
 
     with warehouse.transaction() as change:
         before = standings(change).selectExpr("user_id", "total_value_usd as value_before_usd", "rank as rank_before")
-        finished_earlier = change.read(UPLOADS).where("completed_at is not null")
-        import_uploads(warehouse, uploads, as_of)
+        waiting = waiting_uploads(change, uploads)
+        if not waiting.isEmpty():
+            process_uploads(change, waiting, as_of)
         after = standings(change)
-        if not after.isEmpty() and not _has_snapshot(change, as_of):
+        if _lacks_snapshot(change, as_of) and not after.isEmpty():
             gains = change.read(LATEST_VALUES).select("user_id", "pct_gain_24h")
             snapshot = after.join(gains, "user_id", "left").withColumn("snapshot_at", instant(as_of))
-            change.append(LEADERBOARD_SNAPSHOTS, snapshot)
-        imported = change.read(UPLOADS).join(finished_earlier, UPLOADS.key, "left_anti")
+            change.append(LEADERBOARD_SNAPSHOTS, snapshot, Span(as_of, as_of))
+        inserted = change.last_written(UPLOADS).groupBy("user_id").agg(F.sum("inserted_rows").alias("inserted_rows"))
 
-    inserted = imported.groupBy("user_id").agg(F.sum("inserted_rows").alias("inserted_rows"))
     return (
         after.join(before, "user_id", "left")
         .join(inserted, "user_id", "left")
@@ -157,5 +202,24 @@ def import_and_rerank(warehouse: Warehouse, uploads: DataFrame, as_of: datetime)
     )
 
 
-def _has_snapshot(version: Version, snapshot_at: datetime) -> bool:
-    return not version.read(LEADERBOARD_SNAPSHOTS).where(F.col("snapshot_at") == instant(snapshot_at)).isEmpty()
+def _move_baselines(change: Transaction, cutoff: datetime) -> None:
+    """Store each user's newest value at or before ``cutoff``.
+
+    Moving forward reads only the history since the previous cut-off, so the cost of a valuation
+    follows the number of users and not the length of their history.
+    """
+    previous = change.marks.get(_BASELINES_AT)
+    if previous is None or previous > micros(cutoff):
+        history = change.read(VALUE_HISTORY, Span(last=cutoff))
+    else:
+        history = stack(change.read(BASELINE_VALUES), change.read(VALUE_HISTORY, Span(from_micros(previous), cutoff)))
+    change.replace(BASELINE_VALUES, valuation.values_as_of(history, cutoff))
+    change.marks[_BASELINES_AT] = micros(cutoff)
+
+
+def _valued_until(version: Version) -> datetime:
+    return from_micros(version.marks.get(_VALUED_UNTIL, -1))
+
+
+def _lacks_snapshot(version: Version, snapshot_at: datetime) -> bool:
+    return version.read(LEADERBOARD_SNAPSHOTS, Span(snapshot_at, snapshot_at)).isEmpty()

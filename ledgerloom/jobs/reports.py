@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.analytics.balances import monthly_statements
+from ledgerloom.functions.spans import Span
 from ledgerloom.learning.mixes import portfolio_mixes
 from ledgerloom.learning.segments import segment_portfolios
 from ledgerloom.operators.changes import ledger_versions
@@ -28,8 +28,7 @@ def write_monthly_statements(warehouse: Warehouse, first_month: date, last_month
     """Store the statements of a range of months in place of any earlier ones for those months."""
     with warehouse.transaction() as change:
         statements = monthly_statements(change.read(LEDGER), change.read(TOKEN_PRICES), first_month, last_month)
-        own_months = F.col("month").between(first_month.replace(day=1), last_month)
-        change.replace_where(MONTHLY_STATEMENTS, own_months, statements)
+        change.replace_span(MONTHLY_STATEMENTS, statements, Span(first_month.replace(day=1), last_month))
 
 
 def write_ledger_versions(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -1,7 +1,11 @@
-"""Start a warehouse from existing tables."""
+"""Start a warehouse from existing tables, and keep it in shape."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.frames import first_per_key
 from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.sources.files import FileSystem
 from ledgerloom.sources.parquet import table_path
@@ -31,10 +35,18 @@ def initialise(warehouse: Warehouse, folder: str) -> None:
 
 
 def adopt_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:
-    """Take the starting state of tables from a folder. Tables that the warehouse has stay as they are."""
+    """Take the starting state of tables from a folder, or from another warehouse, without copying it.
+
+    Tables that the warehouse already has stay as they are.
+    """
+    other = Warehouse(warehouse.spark, folder).version()
     with warehouse.transaction() as change:
         for table in tables:
-            if not change.has(table):
+            if change.has(table):
+                continue
+            if other.has(table):
+                change.clone(table, table, origin=other)
+            else:
                 change.adopt(table, table_path(folder, table))
 
 
@@ -42,3 +54,18 @@ def rebuild_holdings(warehouse: Warehouse) -> None:
     """Recount the stored holdings from the whole ledger."""
     with warehouse.transaction() as change:
         change.replace(HOLDINGS, compute_holdings(change.read(LEDGER)))
+
+
+def update_users(warehouse: Warehouse, accounts: DataFrame) -> None:
+    """Store accounts that were opened or closed. Of two rows for one account, the closed one counts."""
+    accounts = first_per_key(accounts.dropna(subset=APP_USERS.key), APP_USERS.key, [F.desc("deleted_at"), "created_at"])
+    with warehouse.transaction() as change:
+        change.upsert(APP_USERS, accounts)
+
+
+def compact_tables(warehouse: Warehouse, *tables: Table) -> None:
+    """Rewrite tables that many small writes have scattered, each in a commit of its own."""
+    for table in tables:
+        with warehouse.transaction() as change:
+            if len(change.folders(table)) > 1:
+                change.compact(table)

@@ -4,16 +4,23 @@
    with the others in their blocks, at a cost that is linear in the number of users.
 2. A user's neighbours are good enough if their similarities add up to ``quality`` of the best
    possible. No cosine exceeds 1, so a high sum proves that. The other users are in doubt.
-3. An exact search, through an index by token and weight, is run for a sample of those in doubt.
-   Unless it shows that well over ``coverage`` of all users are served, it is run for all of them.
+3. Those in doubt get an exact search, one random group of bounded size at a time: the group is
+   broadcast, and every task keeps the best of its own users. This ends when nobody is in doubt,
+   or when the groups so far show that well over ``coverage`` of all users are served.
+
+Pairs of users are scored by matrix products inside tasks. Only each user's few best become rows.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +30,11 @@ from ledgerloom.operators.timeline import Timeline, tally
 
 # A user is filed under each of their three largest tokens that has at least this weight.
 LEADING_WEIGHT = 0.25
-WEIGHT_BANDS = 16
+
+_CANDIDATES = "user_id string, neighbour_id string, similarity double"
+
+# The task functions below travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def similar_portfolios(
@@ -36,29 +47,29 @@ def similar_portfolios(
 ) -> DataFrame:
     """Up to ``count`` neighbours per user with their true ``similarity``, numbered from the most alike.
 
-    With a ``quality`` and a ``coverage`` of 1 the result is exact.
+    An exact search covers ``audit_size`` users. With a ``quality`` and a ``coverage`` of 1 the whole
+    result is exact.
     """
     vectors = pin(_unit_vectors(mixes))
-    found = pin(_best(_search_blocks(vectors, count, block_size), count))
-    totals = found.groupBy("user_id").agg(
-        F.sum("similarity").alias("found_sum"),
-        F.max(F.when(F.col("neighbour_no") == count, F.col("similarity"))).alias("to_beat"),
-    )
-    in_doubt = pin(vectors.join(totals, "user_id", "left").fillna(0.0).where(F.col("found_sum") < quality * count))
-    doubts = in_doubt.count()
-    if not doubts:
-        return found
-
-    sample = in_doubt.orderBy(F.xxhash64("user_id"), "user_id").limit(audit_size)
-    exact = pin(_best(_search_index(sample, vectors, count, block_size), count))
-    if doubts > audit_size:
-        best = exact.groupBy("user_id").agg(F.sum("similarity").alias("best_sum"))
-        misses = best.join(in_doubt, "user_id").where(F.col("found_sum") < quality * F.col("best_sum")).count()
-        # Three standard deviations above the count, taking it as Poisson.
-        most_misses = (math.sqrt(misses + 1) + 1.5) ** 2 * doubts / audit_size
-        if most_misses > (1 - coverage) * vectors.count():
-            exact = _search_index(in_doubt, vectors, count, block_size)
-    return _best(stack(found, exact), count)
+    found = [pin(_best(_search_blocks(vectors, count, block_size), count))]
+    found_sums = vectors.join(_sums(found[0], "found_sum"), "user_id", "left").fillna(0.0)
+    in_doubt = pin(found_sums.where(F.col("found_sum") < quality * count))
+    doubts, allowed_misses = in_doubt.count(), (1 - coverage) * vectors.count()
+
+    searched = misses = 0
+    while searched < doubts:
+        group = in_doubt.orderBy(F.xxhash64("user_id"), "user_id").limit(audit_size)
+        found.append(pin(_best(_search_everybody(group, vectors, count, block_size), count)))
+        searched += audit_size
+        if searched < doubts:
+            compared = _sums(found[-1], "best_sum").join(group, "user_id")
+            misses += compared.where(F.col("found_sum") < quality * F.col("best_sum")).count()
+            # Three standard deviations above the count, taking it as Poisson.
+            highest_miss_rate = (math.sqrt(misses + 1) + 1.5) ** 2 / searched
+            if highest_miss_rate * (doubts - searched) <= allowed_misses:
+                break
+            in_doubt = pin(in_doubt.join(group.select("user_id"), "user_id", "left_anti"))
+    return _best(stack(*found), count)
 
 
 def _unit_vectors(mixes: DataFrame) -> DataFrame:
@@ -69,6 +80,9 @@ def _unit_vectors(mixes: DataFrame) -> DataFrame:
 
 
 def _search_blocks(vectors: DataFrame, count: int, block_size: int) -> DataFrame:
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        return _nearest(block, [block], count)
+
     leading = F.filter(F.slice("tokens", 1, 3), lambda _, i: (i == 0) | (F.col("weights")[i] >= LEADING_WEIGHT))
     filed = (
         vectors.withColumn("leading", leading)
@@ -77,76 +91,59 @@ def _search_blocks(vectors: DataFrame, count: int, block_size: int) -> DataFrame
     )
     numbered = Timeline(filed, [], ["token", "others", "weight", "user_id"]).running(entry_no=tally()).rows
     blocks = numbered.select(*vectors.columns, F.floor(F.col("entry_no") / block_size).alias("block"))
-    return _compare_within_blocks(blocks.withColumn("is_asking", F.explode(F.lit([False, True]))), count)
+    return blocks.groupBy("block").applyInPandas(search, _CANDIDATES)
 
 
-def _search_index(asking: DataFrame, vectors: DataFrame, count: int, block_size: int) -> DataFrame:
-    """Find every neighbour that is better than a user's ``to_beat``.
+def _search_everybody(group: DataFrame, vectors: DataFrame, count: int, block_size: int) -> DataFrame:
+    """``group`` must have been cut to a bounded number of users."""
+    asking = vectors.sparkSession.sparkContext.broadcast(group.toArrow().to_pandas())
+    return spread(vectors).mapInPandas(partial(_search_partition, asking, count, block_size), _CANDIDATES)
 
-    A vector whose every weight is below ``to_beat`` times the user's has a cosine below ``to_beat``.
-    So per token, only the holders from that weight upwards need to be looked at.
-    """
 
-    def by_token(users: DataFrame) -> DataFrame:
-        return users.select("*", F.inline(F.arrays_zip("tokens", "weights")).alias("token", "weight"))
-
-    shelf = ["token", "band"]
-    holders = by_token(vectors).withColumn("band", F.floor(F.col("weight") * WEIGHT_BANDS))
-    shelves = pin(holders.groupBy(*shelf).agg(F.ceil(F.count("*") / block_size).alias("parts")))
-    members = holders.join(shelves, shelf).withColumn("part", F.pmod(F.xxhash64("user_id"), "parts"))
-    lowest_band = F.floor(F.col("weight") * F.col("to_beat") * WEIGHT_BANDS)
-    probes = (
-        by_token(asking)
-        .withColumn("band", F.explode(F.sequence(lowest_band, F.lit(WEIGHT_BANDS))))
-        .join(shelves, shelf)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    both = stack(members.withColumn("is_asking", F.lit(False)), probes.withColumn("is_asking", F.lit(True)))
-    return _compare_within_blocks(both.select(*vectors.columns, F.xxhash64(*shelf, "part").alias("block"), "is_asking"), count)
-
-
-def _compare_within_blocks(rows: DataFrame, count: int) -> DataFrame:
-    """Give each asking row the best of its block's members, which are few and held while it streams by."""
-
-    def dense(users: pd.DataFrame, vocabulary: pd.Index) -> np.ndarray:
-        matrix = np.zeros((len(users), len(vocabulary) + 1))
-        row_of_entry = np.repeat(np.arange(len(users)), users["tokens"].map(len))
-        column_of_entry = vocabulary.get_indexer(np.concatenate(users["tokens"].to_numpy()))
-        matrix[row_of_entry, column_of_entry] = np.concatenate(users["weights"].to_numpy())
-        return matrix[:, :-1]
-
-    def best_members(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        vocabulary = pd.Index(pd.unique(np.concatenate(members["tokens"].to_numpy())))
-        cosines = dense(asking, vocabulary) @ dense(members, vocabulary).T
-        kept = min(count + 1, len(members))
-        best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
-        return pd.DataFrame(
-            {
-                "user_id": np.repeat(asking["user_id"].to_numpy(), kept),
-                "neighbour_id": members["user_id"].to_numpy()[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    def compare(frames):
-        current, members = None, None
-        for frame in frames:
-            for (block, is_asking), users in frame.groupby(["block", "is_asking"], sort=False):
-                if not is_asking:
-                    current, members = block, pd.concat([members, users]) if block == current else users
-                elif block == current:
-                    yield best_members(users, members)
-
-    in_order = spread(rows, "block").sortWithinPartitions("block", "is_asking")
-    compared = in_order.mapInPandas(compare, "user_id string, neighbour_id string, similarity double")
-    return compared.where("user_id != neighbour_id and similarity > 0")
+def _search_partition(
+    asking: Broadcast, count: int, block_size: int, frames: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    blocks = (frame.iloc[start : start + block_size] for frame in frames for start in range(0, len(frame), block_size))
+    yield _nearest(asking.value, blocks, count)
+
+
+def _nearest(asking: pd.DataFrame, blocks: Iterable[pd.DataFrame], count: int) -> pd.DataFrame:
+    """Each asking user's best matches among the blocks: one more than ``count``, as one may be the user."""
+    vocabulary = pd.Index(pd.unique(np.concatenate(asking["tokens"].to_numpy())))
+    questions = _as_matrix(asking, vocabulary)
+    cosines, ids = np.empty((len(asking), 0)), np.empty((len(asking), 0), object)
+    for block in blocks:
+        block_ids = np.broadcast_to(block["user_id"].to_numpy(), (len(asking), len(block)))
+        block_cosines, block_ids = _highest(questions @ _as_matrix(block, vocabulary).T, block_ids, count + 1)
+        cosines, ids = _highest(np.hstack([cosines, block_cosines]), np.hstack([ids, block_ids]), count + 1)
+    askers = np.repeat(asking["user_id"].to_numpy(), ids.shape[1])
+    return pd.DataFrame({"user_id": askers, "neighbour_id": ids.ravel(), "similarity": cosines.ravel()})
+
+
+def _highest(scores: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    best = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
+    return np.take_along_axis(scores, best, axis=1), np.take_along_axis(labels, best, axis=1)
+
+
+def _as_matrix(users: pd.DataFrame, vocabulary: pd.Index) -> np.ndarray:
+    """Tokens outside the vocabulary get index -1, and so land in a spare last column."""
+    matrix = np.zeros((len(users), len(vocabulary) + 1))
+    row_of_entry = np.repeat(np.arange(len(users)), users["tokens"].map(len))
+    column_of_entry = vocabulary.get_indexer(np.concatenate(users["tokens"].to_numpy()))
+    matrix[row_of_entry, column_of_entry] = np.concatenate(users["weights"].to_numpy())
+    return matrix[:, :-1]
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
     most_alike_first = Window.partitionBy("user_id").orderBy(F.desc("similarity"), "neighbour_id")
     return (
-        candidates.groupBy("user_id", "neighbour_id")
+        candidates.where("user_id != neighbour_id and similarity > 0")
+        .groupBy("user_id", "neighbour_id")
         .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
         .select("user_id", "neighbour_id", F.row_number().over(most_alike_first).alias("neighbour_no"), "similarity")
         .where(F.col("neighbour_no") <= count)
     )
+
+
+def _sums(neighbours: DataFrame, name: str) -> DataFrame:
+    return neighbours.groupBy("user_id").agg(F.sum("similarity").alias(name))

@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import stable_id
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.frames import first_per_key, pin, stack
 from ledgerloom.session import task_rows
-from ledgerloom.tables import TOKENS
+from ledgerloom.tables import TOKEN_LISTINGS, TOKENS
 
 # What a token gets where its listing says nothing.
 TOKEN_DEFAULTS = {"decimals": 18, "is_active": True}
 
+# The symbol, name, feed id and decimals of the tokens with which a new catalogue begins.
+STARTER_TOKENS = [
+    ("BTC", "Bitcoin", "bitcoin", 8),
+    ("ETH", "Ethereum", "ethereum", 18),
+    ("USDC", "USD Coin", "usd-coin", 6),
+]
+
 
 def refused_listings(listings: DataFrame) -> DataFrame:
     """The listings that are errors. Those whose symbol or feed id is taken are skipped silently."""
     return listings.where("symbol is null").select("listing_no", F.lit("symbol missing").alias("reason"))
 
 
+def starter_listings(spark: SparkSession) -> DataFrame:
+    """Listings of the tokens with which a new catalogue begins."""
+    rows = [(number, *token, True) for number, token in enumerate(STARTER_TOKENS)]
+    return spark.createDataFrame(rows, TOKEN_LISTINGS.ddl)
+
+
 def new_tokens(tokens: DataFrame, listings: DataFrame, as_of: datetime) -> DataFrame:
     """The tokens gained by offering listings one at a time in ``listing_no`` order.
 
     A listing is accepted unless its symbol or feed id is taken, and a skipped one blocks nothing,
-    so clashes form chains. Each pass accepts every listing that is first in line for both of its
-    keys and discards those it beats. Once the undecided rest is known to fit one task, that task
-    walks through it in order, which ends long chains at once.
+    so clashes form chains. A parallel pass accepts every listing that is first in line for both of
+    its keys, and discards those it beats. That settles all but long chains, which it shortens by
+    one link. So when few listings are left, or a pass settled few, the next pass instead walks in
+    order through the earliest undecided listings, as many as one task may take.
     """
-    accepted: list[DataFrame] = []
+    limit = task_rows(listings.sparkSession)
     undecided = _without_clashes(listings.where("symbol is not null"), tokens)
-    while True:
-        accepted.append(pin(_first_in_both_lines(undecided)))
-        undecided = pin(_without_clashes(undecided, accepted[-1]))
-        remaining = undecided.count()
-        if remaining <= task_rows(listings.sparkSession):
+    accepted, remaining, is_stalled = [], math.inf, False
+    while remaining:
+        winners = _walk_in_order(undecided, limit) if is_stalled else _first_in_both_lines(undecided)
+        accepted.append(pin(winners))
+        if is_stalled and remaining <= limit:
             break
-    if remaining:
-        accepted.append(undecided.join(_accept_in_order(undecided), "listing_no", "left_semi"))
+        undecided = pin(_without_clashes(undecided, accepted[-1]))
+        before, remaining = remaining, undecided.count()
+        is_stalled = min(remaining, before - remaining) <= limit
     return (
         stack(*accepted)
         .fillna(TOKEN_DEFAULTS)
@@ -63,7 +79,9 @@ def _first_in_both_lines(listings: DataFrame) -> DataFrame:
     )
 
 
-def _accept_in_order(listings: DataFrame) -> DataFrame:
+def _walk_in_order(listings: DataFrame, limit: int) -> DataFrame:
+    """The winners among the earliest ``limit`` listings, whose fate no later one can change."""
+
     def walk(batches):
         symbols, feed_ids = set(), set()
         for batch in batches:
@@ -73,7 +91,6 @@ def _accept_in_order(listings: DataFrame) -> DataFrame:
                 if keep[-1]:
                     symbols.add(symbol)
                     feed_ids.add(feed_id)
-            yield batch.filter(keep).select(["listing_no"])
+            yield batch.filter(keep)
 
-    in_order = listings.select("listing_no", "symbol", "feed_id").coalesce(1).sortWithinPartitions("listing_no")
-    return in_order.mapInArrow(walk, "listing_no bigint")
+    return listings.orderBy("listing_no").limit(limit).mapInArrow(walk, listings.schema)

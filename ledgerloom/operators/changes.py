@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import sum_where
 from ledgerloom.functions.decimals import subtract
-from ledgerloom.operators.frames import first_per_key, keys_of, matching, pin, stack
+from ledgerloom.operators.frames import first_per_key, keys_of, lookup_side, matching, pin, stack
 from ledgerloom.operators.holdings import holding_deltas, movements
 from ledgerloom.operators.timeline import Timeline, last_seen, tally
 from ledgerloom.tables import LEDGER, LEDGER_VERSIONS, POSITION, TRANSACTION_FIELDS
@@ -29,7 +29,7 @@ def final_states(changes: DataFrame) -> DataFrame:
 
 def merge_states(ledger: DataFrame, states: DataFrame) -> DataFrame:
     """The ledger with ``final_states`` laid over it. Few changes leave the ledger unshuffled."""
-    untouched = ledger.join(keys_of(states, ["tx_id"]), "tx_id", "left_anti")
+    untouched = ledger.join(states.select("tx_id"), "tx_id", "left_anti")
     return stack(untouched, states.where("not is_deleted")).select(*LEDGER.columns)
 
 
@@ -81,7 +81,7 @@ def reconcile_holdings(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     Both totals come from one pass over the ledger: a stored row always counts for the upkeep, and
     for the recount only if no change replaces it.
     """
-    replaced = keys_of(changes, ["tx_id"]).withColumn("is_replaced", F.lit(True))
+    replaced = lookup_side(changes.select("tx_id").distinct()).withColumn("is_replaced", F.lit(True))
     entries = stack(
         movements(ledger)
         .join(replaced, "tx_id", "left")

@@ -1,29 +1,37 @@
-"""Building blocks for reusing, joining and de-duplicating DataFrames at scale."""
+"""Building blocks for reusing, joining and de-duplicating DataFrames at scale.
+
+Nothing here forces a broadcast. A side of a join is broadcast only if its size passes Spark's own
+threshold; otherwise the join shuffles, and adaptive execution splits its hot keys.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerloom.functions.columns import ColumnOrName
+from ledgerloom.functions.spans import Span
 from ledgerloom.functions.times import from_micros
 from ledgerloom.session import parallelism, scratch_folder
 from ledgerloom.sources.files import FileSystem
 
+# The share of a file that Spark gives to one task by default.
+SCAN_TASK_BYTES = 128 << 20
+
 _pinned_folders: ContextVar[list[str]] = ContextVar("pinned_folders")
 
 
 def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into the shared folder, and continue from there, optionally in ``spark``.
 
-    This cuts the lineage, survives the loss of executors, and gives the optimizer the true size of
-    the rows in place of an estimate.
+    Like a checkpoint, this cuts the lineage and survives the loss of executors. Being Parquet, it
+    also lets later steps skip columns, and gives the optimizer a true size in place of an estimate.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "pinned")
@@ -45,21 +53,32 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, folder).remove_folder(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark chooses its joins: that of the files, less unused columns. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, so that Spark broadcasts it if it really is small.
 
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side to
-    meet it. Pinning replaces that guess by a measured size, which Spark checks against its
-    broadcast threshold. Beyond the threshold the join shuffles, and Spark splits its hot keys.
+    meet it. Pinning replaces that guess by a measured size.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if estimate <= threshold else pin(rows)
+    return rows if is_small(rows) else pin(rows)
 
 
 def keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct complete keys of some rows, ready to be joined."""
-    return lookup_side(rows.select(*keys).dropna().distinct())
+    """The complete keys of some rows, as the right side of a semi or anti join.
+
+    Unless they are small already, they are made distinct, so that a hot key is shuffled once.
+    """
+    complete = rows.select(*keys).dropna()
+    return complete if is_small(complete) else pin(complete.distinct())
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,15 +86,29 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return table.join(keys_of(batch, keys), list(keys), "left_semi")
 
 
+def rival_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a table that a batch has to be checked against.
+
+    An anti join cannot broadcast its left side. So that a small batch does not make a large table
+    shuffle, the table is first cut down to the keys that the two share.
+    """
+    stored, offered = table.select(*keys), batch.select(*keys)
+    if is_small(offered) and not is_small(stored):
+        return pin(stored.join(offered, list(keys), "left_semi"))
+    return stored
+
+
 def unseen(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key a large table lacks. A key with a null is never seen."""
-    return batch.join(lookup_side(matching(table.select(*keys), batch, keys)), list(keys), "left_anti")
+    return batch.join(rival_keys(table, batch, keys), list(keys), "left_anti")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key. Spark keeps one row per key and task before it shuffles."""
+def first_per_key(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int = 1
+) -> DataFrame:
+    """The first ``count`` rows of each key. Spark keeps only that many per task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -84,11 +117,20 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Use every task for a step that does much work per row, however few bytes the rows take."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
-
+    """Use every task for a step that does much work per row, however few bytes the rows take.
 
-def time_span(rows: DataFrame, at: ColumnOrName) -> tuple[datetime, datetime] | None:
-    """The earliest and latest time in a column, with which to prune a scan; None without rows."""
-    earliest, latest = rows.agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at))).first()
-    return None if earliest is None else (from_micros(earliest), from_micros(latest))
+    Without ``keys`` to keep together, rows that fill every task anyway are not shuffled.
+    """
+    tasks = parallelism(rows.sparkSession)
+    if not keys and not rows.isStreaming and estimated_bytes(rows) >= tasks * SCAN_TASK_BYTES:
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
+def span_of(rows: DataFrame, name: str) -> Span | None:
+    """The range of a column of times, dates or integers; None if it has no value."""
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        first, last = rows.agg(F.min(name), F.max(name)).first()
+        return None if first is None else Span(first, last)
+    span = span_of(rows.select(F.unix_micros(F.col(name).cast("timestamp")).alias(name)), name)
+    return span and Span(from_micros(span.first), from_micros(span.last))

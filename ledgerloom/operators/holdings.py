@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import ColumnOrName, column
 from ledgerloom.functions.flows import reversed_amount, signed_amount
 from ledgerloom.functions.times import Ticks, instant
-from ledgerloom.operators.frames import keys_of, lookup_side, matching, pin, spread, stack
+from ledgerloom.operators.frames import matching, pin, spread, stack
 from ledgerloom.operators.ticks import repeat_until_next
 from ledgerloom.tables import HOLDINGS, POSITION
 
@@ -77,6 +77,15 @@ def holdings_after_insert(holdings: DataFrame, transactions: DataFrame) -> DataF
     )
 
 
+def trim_changes(changes: DataFrame) -> DataFrame:
+    """Changes with only the fields that bear on holdings, which are a third of their bytes."""
+
+    def trimmed(row: str) -> Column:
+        return F.struct(*(f"{row}.{name}" for name in (*POSITION, "tx_type", "amount"))).alias(row)
+
+    return changes.select("seq", "changed_at", trimmed("old_row"), trimmed("new_row"))
+
+
 def holding_deltas(changes: DataFrame) -> DataFrame:
     """What each side of each change does to its holding: the old row comes off, the new one on.
 
@@ -105,25 +114,25 @@ def holdings_after_changes(
     holds ``last_seq``, ``updated_at`` and ``is_removal`` from earlier results; with it, changes give
     the same holdings in whatever order and batches they come.
     """
-    last = F.struct("last_seq", "updated_at", "is_removal")
-
-    def net(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*POSITION).agg(
-            F.sum("total_amount").alias("total_amount"), F.max(last).alias("last")
-        )
-        return totals.select(*POSITION, "total_amount", "last.*")
-
     renamed = {"delta": "total_amount", "seq": "last_seq", "changed_at": "updated_at"}
-    deltas = pin(net(holding_deltas(changes).withColumnsRenamed(renamed)))
+    deltas = holding_deltas(changes).withColumnsRenamed(renamed)
     known = holdings.select(*POSITION, "total_amount")
     if last_changes is not None:
         known = stack(known, last_changes)
-    merged = net(stack(deltas, known.join(keys_of(deltas, POSITION), POSITION, "left_semi")))
+    merged = (
+        stack(deltas, matching(known, deltas, POSITION))
+        .groupBy(*POSITION)
+        .agg(
+            F.sum("total_amount").alias("total_amount"),
+            F.max("last_seq").alias("last_seq"),
+            *(F.max_by(name, "last_seq").alias(name) for name in ("updated_at", "is_removal")),
+        )
+    )
     return merged.withColumn("removed", (F.col("total_amount") == 0) & F.col("is_removal"))
 
 
 def apply_holding_changes(holdings: DataFrame, changes: DataFrame) -> DataFrame:
     """All holdings after a set of changes, each of which must occur once."""
-    touched = holdings_after_changes(holdings, changes)
+    touched = pin(holdings_after_changes(holdings, changes))
     untouched = holdings.join(touched.select(*POSITION), POSITION, "left_anti")
     return stack(untouched, touched.where("not removed")).select(*HOLDINGS.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import Ticks, instant
-from ledgerloom.operators.frames import pin, time_span
+from ledgerloom.operators.frames import pin, span_of
 from ledgerloom.operators.timeline import with_dense_rank
 from ledgerloom.operators.valuation import value_series, values_from_ledger
 from ledgerloom.tables import LEADERBOARD_SNAPSHOTS
@@ -30,8 +30,8 @@ def current_leaderboard(snapshots: DataFrame) -> DataFrame:
 
     Its time is looked up first and then used as a literal, so Parquet skips the older snapshots.
     """
-    span = time_span(snapshots, "snapshot_at")
-    return snapshots.where(F.col("snapshot_at") == instant(span[1])) if span else snapshots
+    span = span_of(snapshots, "snapshot_at")
+    return snapshots.where(F.col("snapshot_at") == instant(span.last)) if span else snapshots
 
 
 def leaderboard_as_of(ledger: DataFrame, prices: DataFrame, as_of: datetime) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.functions.times import Ticks, instant
-from ledgerloom.operators.frames import first_per_key, lookup_side, pin, spread, time_span
+from ledgerloom.operators.frames import first_per_key, lookup_side
 from ledgerloom.operators.ticks import newest_by_tick
 from ledgerloom.operators.timeline import as_of_join
-from ledgerloom.sources.price_payloads import payload_entries
 from ledgerloom.tables import TOKEN_PRICES
 
 
@@ -30,13 +29,8 @@ def price_request_ids(tokens: DataFrame) -> DataFrame:
     return request.where("id_count > 0")
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, spread over all tasks for parsing."""
-    return spread(payloads, "payload_id").dropDuplicates(["payload_id"])
-
-
-def judge_entries(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Every payload entry with its token and a ``verdict``: OK, or why it gives no price."""
+def judge_entries(entries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Every entry of parsed payloads with its token and a ``verdict``: OK, or why it gives no price."""
     catalogue = tokens.select("feed_id", F.col("symbol").alias("token_symbol"), "is_active")
     verdict = (
         F.when(F.col("token_symbol").isNull(), "UNKNOWN_ID")
@@ -44,35 +38,32 @@ def judge_entries(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
         .when(F.col("price_usd").isNull(), "NO_PRICE")
         .otherwise("OK")
     )
-    return payload_entries(payloads).join(catalogue, "feed_id", "left").withColumn("verdict", verdict)
+    return entries.where("feed_id is not null").join(catalogue, "feed_id", "left").withColumn("verdict", verdict)
 
 
-def match_quotes(payloads: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The prices of active tokens that payloads offer, zero and negative ones too. Takes streams."""
-    quotes = payload_entries(payloads).join(priceable_tokens(tokens), "feed_id")
-    return quotes.where("price_usd is not null").select(*TOKEN_PRICES.columns)
+def match_quotes(entries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The prices of active tokens that parsed payloads offer, zero and negative ones too. Takes streams."""
+    quotes = entries.where("price_usd is not null").join(priceable_tokens(tokens), "feed_id")
+    return quotes.select(*TOKEN_PRICES.columns)
 
 
 def winning_quotes(quotes: DataFrame) -> DataFrame:
     """One price per token and time: one that came from no payload, else that of the lowest id."""
-    return first_per_key(quotes, TOKEN_PRICES.key, [F.asc_nulls_first("payload_id")])
+    return first_per_key(quotes, ["fetched_at", "token_symbol"], [F.asc_nulls_first("payload_id")])
 
 
-def new_prices(prices: DataFrame, quotes: DataFrame, supersede: bool = False) -> DataFrame:
-    """The winning quotes for tokens and times that ``prices`` lacks.
+def new_prices(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The winning quotes for tokens and times that ``prices`` lacks, or has from a higher payload id.
 
-    With ``supersede``, also those that beat a price stored from a higher payload id, which makes
-    the history independent of the order of arrival. Only the quotes' time span of it is read.
+    ``is_correction`` marks the second kind.
     """
-    offered = pin(winning_quotes(quotes))
-    span = time_span(offered, "fetched_at")
-    if span is None:
-        return offered
-    stored = prices.where(F.col("fetched_at").between(*map(instant, span))).alias("stored")
-    stands = "stored.token_symbol = offered.token_symbol and stored.fetched_at = offered.fetched_at"
-    if supersede:
-        stands += " and (stored.payload_id is null or stored.payload_id <= offered.payload_id)"
-    return pin(offered.alias("offered").join(stored, F.expr(stands), "left_anti"))
+    stored = prices.selectExpr(*TOKEN_PRICES.key, "payload_id as stored_from", "true as is_correction")
+    return (
+        winning_quotes(quotes)
+        .join(stored, TOKEN_PRICES.key, "left")
+        .where("is_correction is null or payload_id < stored_from")
+        .selectExpr(*TOKEN_PRICES.columns, "is_correction is not null as is_correction")
+    )
 
 
 def newest_quotes(quotes: DataFrame) -> DataFrame:

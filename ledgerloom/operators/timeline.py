@@ -6,8 +6,8 @@ A Spark window sends all rows of a key to one task, and a global rank sends ever
 1. Rows picked by hash serve as cut points, so slices are balanced however the rows bunch in time.
    Their number follows the size of the cluster, not of the data, so they can be broadcast.
 2. The window runs inside each slice.
-3. Each slice is also reduced to a one-row summary. The summaries of the slices before it are
-   folded into its rows through another broadcast.
+3. Each slice is also reduced to a short summary. The summaries of the slices before it are folded
+   into its rows through another broadcast.
 
 The rows themselves are shuffled once. Without a hot key this is an ordinary window.
 """
@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from ledgerloom.functions import decimals
-from ledgerloom.functions.columns import ColumnOrName, column
-from ledgerloom.operators.frames import pin, stack
+from ledgerloom.functions.columns import ColumnOrName, column, or_zero
+from ledgerloom.operators.frames import first_per_key, pin, stack
 from ledgerloom.session import parallelism, task_rows
 
 SLICES_PER_TASK = 16
+# A key is hot if it has this many cut points, which is a quarter of a task's fair share of rows.
 HOT_KEY_CUTS = 4
+# Beyond this many cut points in all, Spark decides by itself how to join them and their summaries.
+MAX_BROADCAST_CUTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,10 +61,12 @@ def tally(condition: Column | None = None) -> Running:
 
 
 def lowest(value: ColumnOrName) -> Running:
+    """The least value so far."""
     return Running(column(value), F.min, lambda earlier, later, _: F.least(earlier, later))
 
 
 def highest(value: ColumnOrName) -> Running:
+    """The greatest value so far."""
     return Running(column(value), F.max, lambda earlier, later, _: F.greatest(earlier, later))
 
 
@@ -72,7 +77,7 @@ def toggled(value: ColumnOrName) -> Running:
 
 def last_seen(value: ColumnOrName) -> Running:
     """The nearest non-null value so far."""
-    return Running(column(value), lambda name: F.last(name, True), lambda _, later, __: later, True)
+    return Running(column(value), lambda name: F.last(name, True), lambda _, later, __: later, depends_on_order=True)
 
 
 class Timeline:
@@ -83,16 +88,17 @@ class Timeline:
     pinned only if a key is hot. Cut points affect the balance of the work, never the result.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None):
         self._keys, self._order = list(keys), list(order)
-        cuts, most_cuts = self._find_cuts(rows if like is None else like)
-        self.is_sliced = most_cuts > 0
+        self._cuts, self._cut_count, most_cuts = self._find_cuts(rows if like is None else like)
         if self.is_sliced:
-            rows = self._with_slice(rows if like is None else pin(rows), cuts, most_cuts)
+            rows = self._with_slice(rows if like is None else pin(rows), most_cuts)
         self._rows = rows
 
+    @property
+    def is_sliced(self) -> bool:
+        return self._cut_count > 0
+
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_hot", "_slice") if self.is_sliced else self._rows
@@ -101,36 +107,118 @@ class Timeline:
         """Add ordinary columns, for use in further running aggregates."""
         return self._continue(self._rows.withColumns(columns))
 
+    def reorder(self, order: Sequence[str], keep: Sequence[str]) -> Timeline:
+        """The same keys in another order, with the columns to ``keep``. Only slices are shuffled anew."""
+        rows = self._rows.select(*self._keys, *order, *keep)
+        if self.is_sliced:
+            return Timeline(pin(rows), self._keys, order)
+        timeline = self._continue(rows)
+        timeline._order = list(order)
+        return timeline
+
     def running(self, *, before: bool = False, backwards: bool = False, **aggregates: Running) -> Timeline:
         """Add one column per aggregate, taken over each row and all rows that precede it.
 
         ``before`` leaves the row itself out, and ``backwards`` starts from the key's last row.
         """
         inputs = self._rows.withColumns({name: running.value for name, running in aggregates.items()})
-        groups = [*self._keys, "_hot", "_slice"] if self.is_sliced else self._keys
-        window = _preceding(groups, self._order, before, backwards)
-        rows = inputs.withColumns({name: running.fold(name).over(window) for name, running in aggregates.items()})
+        so_far = self._in_slice(self._order, backwards).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+        rows = inputs.withColumns({name: running.fold(name).over(so_far) for name, running in aggregates.items()})
         if not self.is_sliced:
             return self._continue(rows)
 
-        merged = {}
+        summaries, carried, merged = [], [], {}
+        earlier_slices = self._across_slices(backwards).rowsBetween(Window.unboundedPreceding, -1)
+        has_input = F.lit(False)
         for name, running in aggregates.items():
             earlier, later = F.col("_carried")[name], F.col(name)
+            has_input |= later.isNotNull()
+            place = F.when(later.isNotNull(), F.struct(*self._order))
+            nearest = F.min_by(name, place) if backwards else F.max_by(name, place)
+            summaries.append((nearest if running.depends_on_order else running.fold(name)).alias(name))
+            carried.append(running.fold(name).over(earlier_slices).alias(name))
             merged[name] = F.coalesce(running.merge(earlier, later, rows.schema[name].dataType), later, earlier)
-        carried = F.broadcast(self._carried_into_slices(inputs, aggregates, backwards))
-        joined = rows.join(carried, F.struct(*self._keys, "_slice") == F.col("_into"), "left")
-        return self._continue(joined.withColumns(merged).drop("_into", "_carried"))
+        slices = stack(inputs.where(F.col("_hot") & has_input), self._slices).groupBy(*self._groups).agg(*summaries)
+        return self._carry(rows, slices.withColumn("_carried", F.struct(*carried)), merged)
+
+    def recent(self, name: str, value: Column, count: int) -> Timeline:
+        """Add the array of the last ``count`` non-null values before each row, nearest first."""
+
+        def looking_back(window: WindowSpec) -> Column:
+            earlier = (F.expr(f"lag({name}, {steps}) ignore nulls").over(window) for steps in range(1, count + 1))
+            return F.array_compact(F.array(*earlier))
+
+        inputs = self._rows.withColumn(name, value)
+        rows = inputs.withColumn(name, looking_back(self._in_slice(self._order)))
+        if not self.is_sliced:
+            return self._continue(rows)
+
+        candidates = inputs.where(F.col("_hot") & F.col(name).isNotNull())
+        slice_ends = first_per_key(candidates, self._groups, [F.desc(part) for part in self._order], count)
+        outline = stack(self._slices.withColumn("_is_end", F.lit(False)), slice_ends.withColumn("_is_end", F.lit(True)))
+        in_order = self._across_slices().orderBy("_slice", "_is_end", *self._order)
+        slices = outline.withColumn("_carried", looking_back(in_order)).where("not _is_end")
+        return self._carry(rows, slices, {name: F.coalesce(F.slice(F.concat(name, "_carried"), 1, count), name)})
+
+    def dense_rank(self, name: str) -> Timeline:
+        """Add 1 plus the number of distinct higher values that the key has in the first order column."""
+        value = self._order[0]
+        rows = self._rows.withColumn(name, F.dense_rank().over(self._in_slice([value], backwards=True)))
+        if not self.is_sliced:
+            return self._continue(rows)
+
+        slices = (
+            self._rows.where("_hot")
+            .groupBy(*self._groups)
+            .agg(F.count_distinct(value).alias("values"), F.min(value).alias("least"), F.max(value).alias("most"))
+        )
+        from_top = self._across_slices(backwards=True)
+        continues_a_tie = or_zero((F.lag("least").over(from_top) == F.col("most")).cast("int"))
+        slices = slices.withColumn("new_values", F.col("values") - continues_a_tie)
+        slices = slices.withColumn("_carried", F.sum("new_values").over(from_top) - F.col("values"))
+        return self._carry(rows, slices, {name: (F.col(name) + or_zero("_carried")).cast("int")})
+
+    @property
+    def _groups(self) -> list[str]:
+        return [*self._keys, "_hot", "_slice"] if self.is_sliced else self._keys
+
+    @property
+    def _slices(self) -> DataFrame:
+        """One row for each slice of a hot key, whether or not any value falls into it."""
+        return self._cuts.selectExpr(*self._keys, "true as _hot", "explode(sequence(0, size(_cuts))) as _slice")
+
+    def _in_slice(self, order: Sequence[str], backwards: bool = False) -> WindowSpec:
+        """Long decimals are slow to compare, so their doubles go first and leave them only the ties."""
+        sort_keys = []
+        for name in order:
+            if isinstance(self._rows.schema[name].dataType, DecimalType):
+                sort_keys.append(F.col(name).cast("double"))
+            sort_keys.append(F.col(name))
+        return Window.partitionBy(*self._groups).orderBy(*map(F.desc if backwards else F.asc, sort_keys))
+
+    def _across_slices(self, backwards: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self._keys, "_hot").orderBy(F.desc("_slice") if backwards else F.asc("_slice"))
 
     def _continue(self, rows: DataFrame) -> Timeline:
         timeline = copy.copy(self)
         timeline._rows = rows
         return timeline
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut points of each hot key, and the length of the longest such list."""
+    def _carry(self, rows: DataFrame, slices: DataFrame, merged: dict[str, Column]) -> Timeline:
+        """Give each row what is ``_carried`` into its slice, and compute the ``merged`` columns from it."""
+        slice_id = F.struct(*self._keys, "_slice")
+        carried = self._broadcast_if_few(pin(slices.select(slice_id.alias("_into"), "_carried")))
+        joined = rows.join(carried, slice_id == F.col("_into"), "left")
+        return self._continue(joined.withColumns(merged).drop("_into", "_carried"))
+
+    def _broadcast_if_few(self, per_slice: DataFrame) -> DataFrame:
+        return F.broadcast(per_slice) if self._cut_count <= MAX_BROADCAST_CUTS else per_slice
+
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int, int]:
+        """The sorted cut points of each hot key, their number, and the most that any key has."""
         spark, row_count = rows.sparkSession, rows.count()
         if row_count <= task_rows(spark):
-            return None, 0
+            return None, 0, 0
         rows_per_task = max(task_rows(spark), row_count // parallelism(spark))
         rows_per_slice = -(-rows_per_task // SLICES_PER_TASK)
         cuts = pin(
@@ -139,50 +227,21 @@ class Timeline:
             .agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("_cuts"))
             .where(F.size("_cuts") >= HOT_KEY_CUTS)
         )
-        return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        return cuts, *cuts.agg(or_zero(F.sum(F.size("_cuts"))), or_zero(F.max(F.size("_cuts")))).first()
 
-    def _with_slice(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, most_cuts: int) -> DataFrame:
         """Number each row's slice by a binary search among the cut points of its key."""
         if self._keys:
-            by_key = F.broadcast(cuts.select(F.struct(*self._keys).alias("_key"), "_cuts"))
+            by_key = self._broadcast_if_few(self._cuts.select(F.struct(*self._keys).alias("_key"), "_cuts"))
             rows = rows.join(by_key, F.struct(*self._keys) == F.col("_key"), "left")
         else:
-            rows = rows.withColumn("_cuts", cuts.scalar())
+            rows = rows.withColumn("_cuts", self._cuts.scalar())
         rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
         for power in reversed(range(most_cuts.bit_length())):
             passed = F.try_element_at("_cuts", F.col("_slice") + 2**power) < F.struct(*self._order)
             rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**power).otherwise(0))
         return rows.drop("_key", "_cuts")
 
-    def _carried_into_slices(
-        self, inputs: DataFrame, aggregates: dict[str, Running], backwards: bool
-    ) -> DataFrame:
-        """One row per slice of a hot key, with the aggregates of all slices that precede it."""
-
-        def summary(name: str, running: Running) -> Column:
-            if not running.depends_on_order:
-                return running.fold(name)
-            place = F.when(F.col(name).isNotNull(), F.struct(*self._order))
-            return F.min_by(name, place) if backwards else F.max_by(name, place)
-
-        window = _preceding([*self._keys, "_hot"], ["_slice"], True, backwards)
-        carried = [running.fold(name).over(window).alias(name) for name, running in aggregates.items()]
-        return pin(
-            inputs.where("_hot")
-            .groupBy(*self._keys, "_hot", "_slice")
-            .agg(*(summary(name, running).alias(name) for name, running in aggregates.items()))
-            .select(F.struct(*self._keys, "_slice").alias("_into"), F.struct(*carried).alias("_carried"))
-        )
-
-
-def _preceding(groups: Sequence[str], order: Sequence[str], before: bool, backwards: bool) -> WindowSpec:
-    direction = F.desc if backwards else F.asc
-    return (
-        Window.partitionBy(*groups)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
-    )
-
 
 def with_dense_rank(
     rows: DataFrame, value: str, unique: str, name: str = "rank", within: Sequence[str] = ()
@@ -191,12 +250,7 @@ def with_dense_rank(
 
     ``unique`` tells rows of equal value apart, which lets even a huge tie span several slices.
     """
-    return (
-        Timeline(rows, within, [value, unique])
-        .running(_above=last_seen(value), before=True, backwards=True)
-        .running(_rank=tally(~F.col(value).eqNullSafe(F.col("_above"))), backwards=True)
-        .rows.select(*rows.columns, F.col("_rank").cast("int").alias(name))
-    )
+    return Timeline(rows, within, [value, unique]).dense_rank(name).rows
 
 
 def as_of_join(

@@ -40,9 +40,12 @@ def values_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
 
 def baseline_values(history: DataFrame, as_of: datetime, lookback: timedelta = DAY) -> DataFrame:
     """The values against which gains at ``as_of`` are measured."""
-    return values_as_of(history, utc(as_of) - lookback).selectExpr(
-        "user_id", "calculated_at as baseline_at", "total_value_usd as baseline_usd"
-    )
+    return as_baselines(values_as_of(history, utc(as_of) - lookback))
+
+
+def as_baselines(values: DataFrame) -> DataFrame:
+    """Stored values under the names that they have as baselines."""
+    return values.selectExpr("user_id", "calculated_at as baseline_at", "total_value_usd as baseline_usd")
 
 
 def upsert_latest_values(latest: DataFrame, values: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def with_gain(latest: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def gain_history(history: DataFrame, lookback: timedelta = DAY) -> DataFrame:
     """The baseline, change and gain of every stored value."""
-    baselines = history.selectExpr("user_id", "calculated_at as baseline_at", "total_value_usd as baseline_usd")
+    baselines = as_baselines(history)
     looks_back_to = F.col("calculated_at") - F.lit(lookback)
     return as_of_join(history, baselines, ["user_id"], looks_back_to, "baseline_at", "calculated_at").select(
         "user_id",

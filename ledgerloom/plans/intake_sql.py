@@ -126,6 +126,15 @@ FROM fates LEFT JOIN listed USING (upload_id)
 
 IMPORTED_TRANSACTIONS = f"WITH {IMPORT_CTE} SELECT * FROM imported"
 
+UPLOAD_ROW_OUTCOMES = f"""
+WITH {IMPORT_CTE}
+SELECT upload_id, row_no, user_id, external_tx_id,
+       CASE WHEN len(errors) > 0 THEN 'INVALID' WHEN fatal IS NOT NULL THEN 'REFUSED'
+            WHEN EXISTS (FROM imported AS i WHERE source_file_id = upload_id AND i.row_no = c.row_no) THEN 'INSERTED'
+            ELSE 'DUPLICATE' END AS outcome
+FROM checked AS c JOIN fates USING (upload_id, user_id)
+"""
+
 IMPORT_CSV_UPLOADS = f"""
 WITH {IMPORT_CTE}
 SELECT upload_id, user_id, filename, status, total_rows, processed_rows, invalid_rows, inserted_rows FROM reports

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import prices as jobs
 from ledgerloom.operators import prices
+from ledgerloom.operators.frames import spread
 from ledgerloom.plans.defaults import AS_OF, new_warehouse
-from ledgerloom.sources import price_payloads
 from ledgerloom.sources.parquet import read_table, read_tables
+from ledgerloom.sources.price_payloads import parse_price_payloads, refused_payloads
 from ledgerloom.tables import PRICE_PAYLOADS, TOKEN_LISTINGS, TOKEN_PRICES, TOKENS
 
 
@@ -29,14 +30,15 @@ def price_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every acceptable payload, with its price or the reason why it gives none."""
     payloads, tokens = read_tables(spark, data_dir, PRICE_PAYLOADS, TOKENS)
-    return prices.judge_entries(prices.distinct_payloads(payloads), tokens).select(
+    entries = parse_price_payloads(spread(payloads.distinct()))
+    return prices.judge_entries(entries, tokens).select(
         "payload_id", "feed_id", "fetched_at", "token_symbol", "price_usd", "verdict"
     )
 
 
 def refused_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the price service that are refused as a whole, and why."""
-    return price_payloads.refused_payloads(prices.distinct_payloads(read_table(spark, data_dir, PRICE_PAYLOADS)))
+    return refused_payloads(parse_price_payloads(spread(read_table(spark, data_dir, PRICE_PAYLOADS))))
 
 
 def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,26 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For sessions that the library starts itself; callers may override them.
+DEFAULT_SETTINGS = {
+    # Unattended jobs serve no web page.
+    "spark.ui.enabled": "false",
+    # Streaming state lives on disk rather than in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a stream compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 TASK_ROWS_SETTING = "spark.ledgerloom.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a prepared session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("ledgerloom").config(map=settings or {})
+    builder = SparkSession.builder.appName("ledgerloom").config(map=DEFAULT_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import prepare, scratch_folder
@@ -17,9 +19,14 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 
 
 def replay(recorded: DataFrame, table: Table, batches: int = 3) -> DataFrame:
-    """A recorded feed as a stream of several batches, with every row as it is and in no set order."""
+    """A recorded feed as a stream of several batches.
+
+    Each task cuts its share of the recording into one file per batch. Nothing is sorted or
+    shuffled, so repeated and late rows arrive as they did.
+    """
     spark = recorded.sparkSession
     folder = scratch_folder(spark, table.name)
-    files_per_batch = max(1, recorded.rdd.getNumPartitions())
-    recorded.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(spark, folder, table, files_per_batch)
+    rows_per_file = math.ceil(recorded.count() / batches / max(1, recorded.rdd.getNumPartitions()))
+    recorded.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    return read_feed(spark, folder, table, math.ceil(file_count / batches))

@@ -1,10 +1,13 @@
-"""Input tables laid out as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
+"""Input tables laid out as ``<folder>/<table name>.parquet``, each a file or a folder of files.
+
+The folder may also be a warehouse, whose tables are then read as last committed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import prepare
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import Table
 
 
@@ -14,14 +17,13 @@ def table_path(folder: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema; columns that the files lack are null."""
-    return prepare(spark).read.schema(table.ddl).parquet(table_path(folder, table))
+    return read_tables(spark, folder, table)[0]
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
-
-
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
-    nulls = [f"cast(null as {dtype}) as {name}" for name, dtype in table.columns.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    """Read several tables; those of a warehouse all come from the same commit."""
+    stored = Warehouse(spark, folder).version()
+    return [
+        stored.read(table) if stored.has(table) else spark.read.schema(table.ddl).parquet(table_path(folder, table))
+        for table in tables
+    ]

@@ -13,7 +13,7 @@ from ledgerloom.tables import REFUSED_PAYLOADS, USD
 
 # Spark reads a number with an exponent or over 38 digits as a double, which may lose digits. Such
 # a price gets a sibling member that holds its exact text.
-_INEXACT_PRICE = r'(?<!\\)"usd"\s*+:\s*+(-?+(?:[0-9.]++[eE][+-]?+[0-9]++|[0-9.]{39,}+))'
+_INEXACT_PRICE = r'"usd"(?<!\\"usd")\s*+:\s*+(-?+(?:[0-9.]++[eE][+-]?+[0-9]++|[0-9.]{39,}+))'
 _EXACT_TEXT = "usd_as_exact_text"
 
 # Spark stops reading after the first JSON value. A body is therefore parsed as the first element
@@ -21,45 +21,38 @@ _EXACT_TEXT = "usd_as_exact_text"
 _END_MARKER = "end of body"
 
 
-def payload_entries(payloads: DataFrame) -> DataFrame:
-    """One row per entry of each acceptable payload; ``price_usd`` is null without a usable number."""
-    accepted = _with_verdict(payloads).select(
-        "payload_id",
-        "fetched_at",
-        "source",
-        F.when(F.col("reason").isNull(), F.col("_document")).alias("_document"),
-    )
-    entries = accepted.lateralJoin(payloads.sparkSession.tvf.variant_explode(F.col("_document").outer()))
-    text = F.coalesce(
-        F.try_variant_get("value", f"$.{_EXACT_TEXT}", "string"),
-        F.to_json(F.try_variant_get("value", "$.usd", "variant")),
-    )
-    return entries.withColumn("_text", text).select(
-        "payload_id",
-        F.col("key").alias("feed_id"),
-        "fetched_at",
-        "source",
-        parse_decimal("_text", USD).alias("price_usd"),
-    )
-
-
-def refused_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no prices: NO_ANSWER, BAD_STATUS, NOT_JSON or NOT_AN_OBJECT."""
-    return _with_verdict(payloads).where("reason is not null").select(*REFUSED_PAYLOADS.columns)
+def parse_price_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per entry, with its ``feed_id`` and, if it holds a usable number, ``price_usd``. Takes streams.
 
-
-def _with_verdict(payloads: DataFrame) -> DataFrame:
+    A payload without entries keeps one row with a null ``feed_id``. If that is because it was
+    refused, ``reason`` is NO_ANSWER, BAD_STATUS, NOT_JSON or NOT_AN_OBJECT.
+    """
     reason = (
         F.when(F.col("http_status").isNull(), "NO_ANSWER")
         .when(~F.col("http_status").between(200, 299), "BAD_STATUS")
         .when(~F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe(_END_MARKER), "NOT_JSON")
         .when(~F.col("body").rlike(r"\A\s*+\{"), "NOT_AN_OBJECT")
     )
-    return payloads.withColumn("_parsed", _parse(F.col("body"))).withColumns(
-        {"reason": reason, "_document": F.try_variant_get("_parsed", "$[0]", "variant")}
+    document = F.when(F.col("reason").isNull(), F.try_variant_get("_parsed", "$[0]", "variant"))
+    price_text = F.coalesce(
+        F.try_variant_get("value", f"$.{_EXACT_TEXT}", "string"),
+        F.to_json(F.try_variant_get("value", "$.usd", "variant")),
+    )
+    return (
+        payloads.withColumn("_parsed", _parse(F.col("body")))
+        .withColumn("reason", reason)
+        .select(*REFUSED_PAYLOADS.columns, document.alias("_document"))
+        .lateralJoin(payloads.sparkSession.tvf.variant_explode_outer(F.col("_document").outer()))
+        .withColumn("_text", price_text)
+        .select(*REFUSED_PAYLOADS.columns, F.col("key").alias("feed_id"), parse_decimal("_text", USD).alias("price_usd"))
     )
 
 
+def refused_payloads(entries: DataFrame) -> DataFrame:
+    """Each refused payload among parsed ones, once."""
+    return entries.where("reason is not null").select(*REFUSED_PAYLOADS.columns).distinct()
+
+
 def _parse(body: Column) -> Column:
     exact = F.regexp_replace(body, _INEXACT_PRICE, f'$0,"{_EXACT_TEXT}":"$1"')
     return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARKER}"]')))

@@ -19,15 +19,19 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spans import EVERYTHING, Span
+from ledgerloom.operators.frames import first_per_key, span_of
 from ledgerloom.session import prepare
 from ledgerloom.sources.files import FileSystem
-from ledgerloom.sources.parquet import empty_table
 from ledgerloom.tables import Table
 
+# Upserts are merged once there are more than this many, and their table is rewritten only when
+# they have grown to this share of it.
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.1
 
 
 class Version:
@@ -36,7 +40,8 @@ class Version:
     def __init__(self, spark: SparkSession, root: str, number: int, listing: dict):
         self.spark, self.root, self.number = spark, root, number
         self.marks: dict[str, int] = listing.get("marks", {})
-        self._rows: dict[str, list[str]] = listing.get("rows", {})
+        # Per table: each folder of rows with the span that it covers, and the folders of upserts.
+        self._rows: dict[str, dict[str, list]] = listing.get("rows", {})
         self._upserts: dict[str, list[str]] = listing.get("upserts", {})
 
     def has(self, table: Table) -> bool:
@@ -44,27 +49,40 @@ class Version:
 
     def folders(self, table: Table) -> list[str]:
         """The paths that hold a table. Others under the root serve only earlier versions."""
-        return self._rows.get(table.name, []) + self._upserts.get(table.name, [])
+        return [*self._rows.get(table.name, {}), *self._upserts.get(table.name, [])]
 
-    def read(self, table: Table) -> DataFrame:
-        rows = self._scan(table, self._rows.get(table.name, []))
-        folders = self._upserts.get(table.name)
-        if not folders:
+    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
+        """A table, or a span of the column it is partitioned by; other folders are not even listed."""
+        rows = _within(self._scan(table, list(self._partitions(table, span))), table, span)
+        if not self._upserts.get(table.name):
             return rows
-        upserts = self.spark.read.schema(f"{table.ddl}, _deleted boolean, _turn int").parquet(*folders)
-        untouched = rows.join(upserts.select(*table.key), table.key, "left_anti")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_turn"))
-            upserts = upserts.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return upserts.where("not _deleted").select(*table.columns).unionByName(untouched)
+        replaced = _within(self._scan(table, self._upserts[table.name]), table, span)
+        untouched = rows.join(replaced.select(*table.key), table.key, "left_anti")
+        return self._newest_upserts(table, span).where("not _deleted").select(*table.columns).unionByName(untouched)
+
+    def partition_spans(self, table: Table) -> list[Span]:
+        """The span of each folder of a table, in the order they were written."""
+        return list(self._partitions(table, EVERYTHING).values())
 
     def listing(self) -> str:
-        return json.dumps({"marks": self.marks, "rows": self._rows, "upserts": self._upserts}, indent=1)
+        return json.dumps({"marks": self.marks, "rows": self._rows, "upserts": self._upserts})
+
+    def _partitions(self, table: Table, span: Span) -> dict[str, Span]:
+        covered = {folder: Span.from_json(ends) for folder, ends in self._rows.get(table.name, {}).items()}
+        return {folder: own for folder, own in covered.items() if own.overlaps(span)}
+
+    def _newest_upserts(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
+        folders = self._upserts[table.name]
+        upserts = self.spark.read.schema(f"{table.ddl}, _deleted boolean, _turn int").parquet(*folders)
+        upserts = _within(upserts, table, span)
+        return upserts if len(folders) == 1 else first_per_key(upserts, table.key, [F.desc("_turn")])
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+        if folders:
+            return self.spark.read.schema(table.ddl).parquet(*folders)
+        # In this form, the optimizer drops the joins and unions that an empty table takes part in.
+        nulls = [f"cast(null as {dtype}) as {name}" for name, dtype in table.columns.items()]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class Transaction(Version):
@@ -73,43 +91,45 @@ class Transaction(Version):
     def __init__(self, base: Version, pool: ThreadPoolExecutor):
         super().__init__(base.spark, base.root, base.number + 1, json.loads(base.listing()))
         self._pool = pool
-        self._writes: list[tuple[Table, Future]] = []
+        self._writes: list[tuple[Table, str, Future]] = []
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
         self.wait(table)
-        return super().read(table)
+        return super().read(table, span)
+
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows just stored in a table, read back so that later steps need not compute them again."""
+        self.wait(table)
+        return self._scan(table, [folder for target, folder, _ in self._writes if target is table][-1:])
 
     def wait(self, table: Table | None = None) -> None:
         """Wait for the writes to one table, or to all, and raise the error of any that failed."""
-        for target, write in self._writes:
+        for target, _, write in self._writes:
             if table in (None, target):
                 write.result()
 
     def adopt(self, table: Table, path: str) -> None:
         """Let existing Parquet data be a table's rows. It is neither copied nor ever changed."""
-        self._set(table, [FileSystem(self.spark, path).absolute(path)])
+        self._start_over(table, FileSystem(self.spark, path).absolute(path))
 
-    def clone(self, source: Table, target: Table) -> None:
-        """Keep a table's present rows under another name, without copying them."""
+    def clone(self, source: Table, target: Table, origin: Version | None = None) -> None:
+        """Let ``target`` hold the present rows of ``source``, here or in ``origin``, without copying them."""
         self.wait(source)
-        self._set(target, list(self._rows.get(source.name, [])))
-        self._upserts[target.name] = list(self._upserts.get(source.name, []))
+        origin = origin or self
+        self._rows[target.name] = dict(origin._rows.get(source.name, {}))
+        self._upserts[target.name] = list(origin._upserts.get(source.name, []))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._set(table, [self._write(table, rows)])
+        self._start_over(table, self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not have."""
-        if self._upserts.get(table.name):
-            self.upsert(table, rows)
-        else:
-            self._rows.setdefault(table.name, []).append(self._write(table, rows))
+    def append(self, table: Table, rows: DataFrame, span: Span = EVERYTHING) -> None:
+        """Add rows with keys that the table never had. Give the ``span`` that they lie in, if it is known."""
+        self._rows.setdefault(table.name, {})[self._write(table, rows)] = span.to_json()
 
     def upsert(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace rows by key, and delete the keys of those where ``deleted`` holds.
 
-        Only these rows are written, and readers lay them over the table. Every so often the table
-        is rewritten, which keeps that overlay small.
+        Only these rows are written, and readers lay them over the table.
         """
         deleted = F.lit(False) if deleted is None else deleted
         if not self.has(table):
@@ -119,37 +139,43 @@ class Transaction(Version):
         flagged = rows.withColumns({"_deleted": deleted, "_turn": F.lit(len(pending))})
         pending.append(self._write(table, flagged, "_deleted", "_turn"))
         if len(pending) > MAX_PENDING_UPSERTS:
-            self.compact(table)
+            self._merge_upserts(table)
 
-    def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
-        """Swap the rows that meet ``condition`` for ``rows``; only folders with such rows are rewritten."""
+    def replace_span(self, table: Table, rows: DataFrame, span: Span, only: Column | None = None) -> None:
+        """Put ``rows`` in the place of those in ``span``, or of those there for which ``only`` holds."""
         if self._upserts.get(table.name):
             self.compact(table)
         self.wait(table)
-        touched = self._folders_with(table, condition)
-        if touched:
-            kept = self._scan(table, touched).where(~condition.eqNullSafe(True))
-            rows = kept.unionByName(rows.select(*table.columns))
-        others = [folder for folder in self.folders(table) if folder not in touched]
-        self._set(table, [*others, self._write(table, rows)])
+        is_outdated = span.contains(table.partitioned_by) & (F.lit(True) if only is None else only)
+        touched = [
+            folder
+            for folder, covered in self._partitions(table, span).items()
+            if covered != EVERYTHING or not self._scan(table, [folder]).where(is_outdated).isEmpty()
+        ]
+        for folder in touched:
+            del self._rows[table.name][folder]
+        kept = self._scan(table, touched).where(~is_outdated.eqNullSafe(True))
+        if touched and not kept.isEmpty():
+            self.append(table, kept, span_of(kept, table.partitioned_by) or EVERYTHING)
+        self.append(table, rows, span)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder."""
-        self.replace(table, self.read(table))
-
-    def _folders_with(self, table: Table, condition: Column) -> list[str]:
-        """Folders are told apart by the id in their names; adopted data is the one without."""
-        folders = self.folders(table)
-        if not folders:
-            return []
-        own = f"{self.root}/{table.name}/"
-        by_id = {folder[-32:] if folder.startswith(own) else "": folder for folder in folders}
-        folder_id = F.regexp_extract("_metadata.file_path", "([0-9a-f]{32})/[^/]+$", 1)
-        found = self._scan(table, folders).where(condition).agg(F.collect_set(folder_id)).first()[0]
-        return sorted({by_id.get(name) or by_id[""] for name in found})
-
-    def _set(self, table: Table, folders: list[str]) -> None:
-        self._rows[table.name] = folders
+        rows = self.read(table)
+        span = span_of(rows, table.partitioned_by) if table.partitioned_by else None
+        self._start_over(table, self._write(table, rows), span or EVERYTHING)
+
+    def _merge_upserts(self, table: Table) -> None:
+        self.wait(table)
+        pending, stored = (self._scan(table, list(part[table.name])).count() for part in (self._upserts, self._rows))
+        if pending >= REWRITE_SHARE * stored:
+            self.compact(table)
+        else:
+            merged = self._newest_upserts(table).withColumn("_turn", F.lit(0))
+            self._upserts[table.name] = [self._write(table, merged, "_deleted", "_turn")]
+
+    def _start_over(self, table: Table, folder: str, span: Span = EVERYTHING) -> None:
+        self._rows[table.name] = {folder: span.to_json()}
         self._upserts.pop(table.name, None)
 
     def _write(self, table: Table, rows: DataFrame, *extra_columns: str) -> str:
@@ -159,7 +185,7 @@ class Transaction(Version):
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.sorted_by)
         write = inheritable_thread_target(self.spark)(rows.write.parquet)
-        self._writes.append((table, self._pool.submit(write, folder)))
+        self._writes.append((table, folder, self._pool.submit(write, folder)))
         return folder
 
 
@@ -173,9 +199,9 @@ class Warehouse:
         self._turn = threading.RLock()
         self._open: Transaction | None = None
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
         """A table as last committed. Later commits do not disturb the returned DataFrame."""
-        return self.version().read(table)
+        return self.version().read(table, span)
 
     def version(self, number: int | None = None) -> Version:
         """The newest version or an earlier one. Version 0 is the empty warehouse."""
@@ -214,3 +240,7 @@ class Warehouse:
         while not missing(bound):
             bound *= 2
         return bisect_left(range(1, bound), True, key=missing)
+
+
+def _within(rows: DataFrame, table: Table, span: Span) -> DataFrame:
+    return rows if span == EVERYTHING else rows.where(span.contains(table.partitioned_by))

@@ -1,7 +1,8 @@
 """Streams that summarise the change feed over time: token flows and editing sessions.
 
-A change counts once however late it is repeated, so Spark's state store keeps every ``seq`` and no
-watermark is set. On a long-running cluster, use the RocksDB state store.
+By default a change counts once however late it comes or is repeated, so no watermark is set and
+Spark's state store keeps every ``seq``. Where the feed promises a ``max_delay``, pass it: the state
+then covers only that much time, and changes that break the promise are dropped.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import sum_where
 from ledgerloom.functions.flows import is_inflow, signed_amount
-from ledgerloom.functions.times import instant, period_no
-from ledgerloom.operators.changes import distinct_changes
-from ledgerloom.operators.frames import matching, stack, time_span
+from ledgerloom.functions.times import instant, micros, period_no
+from ledgerloom.operators.frames import matching, span_of, stack
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
 from ledgerloom.tables import EDIT_SESSIONS, TOKEN_FLOWS
@@ -31,13 +31,15 @@ _SESSION_COUNTS = {
 }
 
 
-def token_flows(changes: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def token_flows(
+    changes: DataFrame, length: str = "1 hour", slide: str = "15 minutes", max_delay: timedelta | None = None
+) -> DataFrame:
     """Inflow and outflow of newly stored transactions per token and sliding window. Takes streams."""
     inserts = changes.where("op = 'INSERT' and new_row.token_symbol is not null").select(
         "seq", "changed_at", "new_row.token_symbol", "new_row.tx_type", "new_row.amount"
     )
     return (
-        distinct_changes(inserts)
+        _once_each(inserts, "changed_at", max_delay)
         .groupBy(F.window("changed_at", length, slide), "token_symbol")
         .agg(
             F.count("*").alias("tx_count"),
@@ -50,15 +52,23 @@ def token_flows(changes: DataFrame, length: str = "1 hour", slide: str = "15 min
     )
 
 
-def stream_token_flows(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_token_flows(
+    warehouse: Warehouse, changes: DataFrame, max_delay: timedelta | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep the totals of ``token_flows`` in a table; each batch writes the windows that it changed."""
-    return start_stream(
-        token_flows(changes), warehouse, "token_flows", lambda change, rows: change.upsert(TOKEN_FLOWS, rows), every
-    )
+
+    def apply(change: Transaction, windows: DataFrame) -> None:
+        change.upsert(TOKEN_FLOWS, windows)
+
+    return start_stream(token_flows(changes, max_delay=max_delay), warehouse, "token_flows", apply, every)
 
 
 def stream_edit_sessions(
-    warehouse: Warehouse, changes: DataFrame, gap: timedelta = SESSION_GAP, every: str | None = None
+    warehouse: Warehouse,
+    changes: DataFrame,
+    gap: timedelta = SESSION_GAP,
+    max_delay: timedelta | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each actor's sessions: runs of changes that follow each other within ``gap``.
 
@@ -67,8 +77,9 @@ def stream_edit_sessions(
     """
 
     def apply(change: Transaction, edits: DataFrame) -> None:
-        if span := time_span(edits, "started_at"):
-            is_near = (F.col("ended_at") >= instant(span[0] - gap)) & (F.col("started_at") <= instant(span[1] + gap))
+        if span := span_of(edits, "started_at"):
+            earliest, latest = instant(span.first - gap), instant(span.last + gap)
+            is_near = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
             stored = matching(change.read(EDIT_SESSIONS).where(is_near), edits, ["actor_id"])
             change.upsert(EDIT_SESSIONS, _merge_sessions(stored, edits, gap), deleted=F.col("is_absorbed"))
 
@@ -79,7 +90,14 @@ def stream_edit_sessions(
         "changed_at as ended_at",
         *(f"if({condition}, 1, 0) as {name}" for name, condition in _SESSION_COUNTS.items()),
     )
-    return start_stream(distinct_changes(edits), warehouse, "edit_sessions", apply, every)
+    return start_stream(_once_each(edits, "started_at", max_delay), warehouse, "edit_sessions", apply, every)
+
+
+def _once_each(changes: DataFrame, at: str, max_delay: timedelta | None) -> DataFrame:
+    """A repeat has the time of its original, so that time can be part of the key and expire it."""
+    if max_delay is not None:
+        changes = changes.withWatermark(at, f"{micros(max_delay)} microseconds")
+    return changes.dropDuplicates(["seq", at])
 
 
 def _merge_sessions(stored: DataFrame, edits: DataFrame, gap: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.jobs.changes import log_changes, maintain_holdings, merge_into_ledger
-from ledgerloom.jobs.transactions import import_uploads
+from ledgerloom.jobs.transactions import process_uploads, waiting_uploads
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
 from ledgerloom.tables import (
@@ -40,7 +40,7 @@ def stream_csv_imports(
     def apply(change: Transaction, uploads: DataFrame) -> None:
         if not change.has(OPENING_LEDGER):
             change.clone(LEDGER, OPENING_LEDGER)
-        import_uploads(warehouse, uploads, clock(), judge_by=change.read(OPENING_LEDGER))
+        process_uploads(change, waiting_uploads(change, uploads), clock(), judge_by=change.read(OPENING_LEDGER))
 
     return start_stream(announcements, warehouse, "csv_imports", apply, every)
 
@@ -73,7 +73,11 @@ def changed_holdings(warehouse: Warehouse) -> DataFrame:
 
 def stream_ledger_mirror(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the stored ledger in step with the change feed, writing only the changed rows."""
-    return start_stream(changes, warehouse, "ledger_mirror", lambda _, batch: merge_into_ledger(warehouse, batch), every)
+
+    def apply(_: Transaction, batch: DataFrame) -> None:
+        merge_into_ledger(warehouse, batch)
+
+    return start_stream(changes, warehouse, "ledger_mirror", apply, every)
 
 
 def mirrored_ledger(warehouse: Warehouse) -> DataFrame:

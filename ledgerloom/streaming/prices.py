@@ -1,7 +1,7 @@
 """Streams fed by the price service: current prices, alerts, and live values of incoming requests.
 
-A watermark would drop late quotes. These streams keep quotes in tables instead, and correct the
-stretch of time that a late quote affects.
+A watermark would drop late quotes. These streams append quotes to tables that are partitioned by
+time instead, and correct the stretch of time that a late quote affects.
 """
 
 from __future__ import annotations
@@ -15,20 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.analytics.market import price_jumps
 from ledgerloom.functions.decimals import value_of
-from ledgerloom.functions.times import HOUR, MICROSECOND, instant
-from ledgerloom.operators.frames import matching, pin, spread, stack, time_span
-from ledgerloom.operators.prices import (
-    latest_prices,
-    match_quotes,
-    new_prices,
-    newest_quotes,
-    positive_prices,
-    with_price_then,
-)
-from ledgerloom.sources.warehouse import Transaction, Version, Warehouse
+from ledgerloom.functions.spans import Span
+from ledgerloom.functions.times import HOUR, MICROSECOND, from_micros, micros
+from ledgerloom.operators.frames import pin, span_of, spread, stack
+from ledgerloom.operators.prices import match_quotes, newest_quotes, positive_prices, winning_quotes, with_price_then
+from ledgerloom.sources.price_payloads import parse_price_payloads
+from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import merge_streams, part_of, start_stream
 from ledgerloom.tables import (
     CURRENT_PRICES,
+    LAST_POSITIVE_QUOTES,
     LIVE_QUOTES,
     POSITIVE_QUOTES,
     PRICE_ALERTS,
@@ -37,10 +33,13 @@ from ledgerloom.tables import (
     TOKENS,
 )
 
+# The mark with the time of the newest quote that has been checked for an alert.
+_ALERTED_UNTIL = "alerted_until"
+
 
-def quotes_in(version: Version, payloads: DataFrame) -> DataFrame:
-    """The quotes in a batch of payloads, by the catalogue as it is now."""
-    return match_quotes(spread(payloads), version.read(TOKENS))
+def entries_of(payloads: DataFrame) -> DataFrame:
+    """The stream of parsed payloads. They meet the catalogue batch by batch, so new tokens count at once."""
+    return parse_price_payloads(spread(payloads))
 
 
 def start_current_prices(change: Transaction) -> None:
@@ -49,15 +48,17 @@ def start_current_prices(change: Transaction) -> None:
         change.replace(CURRENT_PRICES, newest_quotes(change.read(TOKEN_PRICES)))
 
 
-def update_current_prices(change: Transaction, payloads: DataFrame) -> None:
-    change.replace(CURRENT_PRICES, newest_quotes(stack(change.read(CURRENT_PRICES), quotes_in(change, payloads))))
+def update_current_prices(change: Transaction, entries: DataFrame) -> None:
+    """Let the quotes of a batch replace the current prices that are older."""
+    quotes = match_quotes(entries, change.read(TOKENS))
+    change.replace(CURRENT_PRICES, newest_quotes(stack(change.read(CURRENT_PRICES), quotes)))
 
 
 def stream_latest_prices(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each token's current price. A late, older quote never replaces a newer one."""
     with warehouse.transaction() as change:
         start_current_prices(change)
-    return start_stream(payloads, warehouse, "latest_prices", update_current_prices, every)
+    return start_stream(entries_of(payloads), warehouse, "latest_prices", update_current_prices, every)
 
 
 def stream_price_alerts(
@@ -65,20 +66,27 @@ def stream_price_alerts(
 ) -> StreamingQuery:
     """Keep an alert for each quote that differs from its token's previous one by over ``threshold``.
 
-    A late quote takes its place in time, which may raise new alerts and withdraw old ones.
+    A batch that comes in order needs only each token's last quote. A late quote takes its place in
+    time, which may raise new alerts and withdraw old ones.
     """
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        added = new_prices(change.read(POSITIVE_QUOTES), positive_prices(quotes_in(change, batch)), supersede=True)
-        span = time_span(added, "fetched_at")
-        if span is None:
+    def apply(change: Transaction, entries: DataFrame) -> None:
+        fetched = span_of(entries, "fetched_at")
+        if fetched is None:
             return
-        change.upsert(POSITIVE_QUOTES, added)
-        quotes, is_affected = change.read(POSITIVE_QUOTES), F.col("fetched_at") >= instant(span[0])
-        recent = stack(latest_prices(quotes, span[0] - MICROSECOND), quotes.where(is_affected))
-        change.replace_where(PRICE_ALERTS, is_affected, price_jumps(pin(recent), threshold))
+        previous = change.read(LAST_POSITIVE_QUOTES)
+        quotes = positive_prices(match_quotes(entries, change.read(TOKENS)))
+        change.replace(LAST_POSITIVE_QUOTES, newest_quotes(stack(previous, quotes)))
+        alerted_until = from_micros(change.marks.get(_ALERTED_UNTIL, -1))
+        affected = Span(fetched.first, max(fetched.last, alerted_until))
+        if fetched.first <= alerted_until:
+            previous = newest_quotes(change.read(POSITIVE_QUOTES, Span(last=fetched.first - MICROSECOND)))
+        recent = winning_quotes(stack(change.read(POSITIVE_QUOTES, affected), quotes))
+        change.append(POSITIVE_QUOTES, quotes, fetched)
+        change.replace_span(PRICE_ALERTS, price_jumps(pin(stack(previous, recent)), threshold), affected)
+        change.marks[_ALERTED_UNTIL] = micros(affected.last)
 
-    return start_stream(payloads, warehouse, "price_alerts", apply, every)
+    return start_stream(entries_of(payloads), warehouse, "price_alerts", apply, every)
 
 
 def stream_priced_inserts(
@@ -95,20 +103,17 @@ def stream_priced_inserts(
     columns = ["request_no", "token_symbol", "amount", "received_at"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        waiting = part_of(batch, "request")
-        added = new_prices(change.read(LIVE_QUOTES), quotes_in(change, part_of(batch, "payload")), supersede=True)
-        if quoted := time_span(added, "fetched_at"):
-            change.upsert(LIVE_QUOTES, added)
-            in_reach = F.col("received_at").between(instant(quoted[0]), instant(quoted[1] + max_age))
-            affected = matching(change.read(PRICED_REQUESTS).where(in_reach), added, ["token_symbol"])
-            waiting = stack(waiting, affected.select(*columns))
-        waiting = pin(waiting.dropDuplicates(PRICED_REQUESTS.key))
-        if received := time_span(waiting, "received_at"):
-            in_reach = F.col("fetched_at").between(instant(received[0] - max_age), instant(received[1]))
-            quotes = pin(change.read(LIVE_QUOTES).where(in_reach))
-            change.upsert(PRICED_REQUESTS, price_requests(waiting, quotes, max_age))
-
-    both = merge_streams(request=requests.select(*columns), payload=payloads)
+        waiting, entries = part_of(batch, "request"), part_of(batch, "entry")
+        if fetched := span_of(entries, "fetched_at"):
+            change.append(LIVE_QUOTES, match_quotes(entries, change.read(TOKENS)), fetched)
+            in_reach = change.read(PRICED_REQUESTS, Span(fetched.first, fetched.last + max_age))
+            waiting = stack(waiting, in_reach.select(*columns))
+        waiting = pin(waiting.distinct())
+        if received := span_of(waiting, "received_at"):
+            quotes = winning_quotes(change.read(LIVE_QUOTES, Span(received.first - max_age, received.last)))
+            change.upsert(PRICED_REQUESTS, price_requests(waiting, pin(quotes), max_age))
+
+    both = merge_streams(request=requests.select(*columns), entry=entries_of(payloads))
     return start_stream(both, warehouse, "priced_inserts", apply, every)
 
 

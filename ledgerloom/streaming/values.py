@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.times import Ticks
 from ledgerloom.jobs.changes import maintain_holdings
-from ledgerloom.jobs.prices import ingest_price_payloads
-from ledgerloom.jobs.refresh import run_due_ticks
-from ledgerloom.operators.frames import matching, pin, stack, time_span
-from ledgerloom.operators.holdings import holding_deltas
+from ledgerloom.jobs.prices import append_prices
+from ledgerloom.jobs.refresh import first_late_effect, run_due_ticks
+from ledgerloom.operators.frames import matching, pin, span_of, stack
+from ledgerloom.operators.holdings import holding_deltas, trim_changes
 from ledgerloom.operators.valuation import portfolio_values
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.streaming.prices import start_current_prices, update_current_prices
+from ledgerloom.streaming.prices import entries_of, start_current_prices, update_current_prices
 from ledgerloom.streaming.sink import merge_streams, part_of, start_stream
 from ledgerloom.tables import CURRENT_PRICES, HOLDINGS, LIVE_VALUES, VALUED_PRICES
 
@@ -24,16 +24,16 @@ def stream_scheduled_refresh(
 ) -> StreamingQuery:
     """Store prices as they arrive, and run each tick of ``schedule`` once a fetch has reached its time.
 
-    A late payload counts by its own time: the ticks since then run again, on the present holdings.
-    When no payloads come, ``run_due_ticks`` moves the schedule on by itself.
+    A late payload counts by its own time: if it changes a past tick's price, the ticks since then
+    run again, on the present holdings. When no payloads come, ``run_due_ticks`` moves the schedule on.
     """
 
-    def apply(_: Transaction, batch: DataFrame) -> None:
-        if fetched := time_span(batch, "fetched_at"):
-            stored = time_span(ingest_price_payloads(warehouse, batch, supersede=True), "fetched_at")
-            run_due_ticks(warehouse, schedule, until=fetched[1], redo_from=stored and stored[0])
+    def apply(change: Transaction, entries: DataFrame) -> None:
+        if fetched := span_of(entries, "fetched_at"):
+            added = append_prices(change, entries, fetched, supersede=True)
+            run_due_ticks(warehouse, schedule, fetched.last, first_late_effect(change, added, fetched, schedule))
 
-    return start_stream(payloads, warehouse, "scheduled_refresh", apply, every)
+    return start_stream(entries_of(payloads), warehouse, "scheduled_refresh", apply, every)
 
 
 def stream_portfolio_values(
@@ -52,7 +52,7 @@ def stream_portfolio_values(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         feed = part_of(batch, "change")
-        update_current_prices(change, part_of(batch, "payload"))
+        update_current_prices(change, part_of(batch, "entry"))
         maintain_holdings(warehouse, feed)
 
         holdings, prices = change.read(HOLDINGS), change.read(CURRENT_PRICES)
@@ -63,4 +63,5 @@ def stream_portfolio_values(
         change.upsert(LIVE_VALUES, values.withColumn("total_value_usd", or_zero("total_value_usd")))
         change.clone(CURRENT_PRICES, VALUED_PRICES)
 
-    return start_stream(merge_streams(change=changes, payload=payloads), warehouse, "portfolio_values", apply, every)
+    both = merge_streams(change=trim_changes(changes), entry=entries_of(payloads))
+    return start_stream(both, warehouse, "portfolio_values", apply, every)

@@ -20,12 +20,18 @@ EXTERNAL_ID = ["user_id", "external_tx_id"]
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns with their Spark types, its key, and the sort order inside its files."""
+    """A table's columns with their Spark types, and its key.
+
+    Rows are ``sorted_by`` some columns inside each stored file, so that lookups skip row groups. A
+    table that grows with time is ``partitioned_by`` a column, of which each write covers one span.
+    An update never changes that column.
+    """
 
     name: str
     columns: dict[str, str]
     key: list[str]
     sorted_by: list[str] | None = None
+    partitioned_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -148,7 +154,6 @@ UPLOADS = Table(
         "processed_rows": "bigint",
         "invalid_rows": "bigint",
         "inserted_rows": "bigint",
-        "row_errors": "array<struct<row_no bigint, errors array<string>>>",
         "fatal": "string",
         "fatal_row_no": "bigint",
         "uploaded_at": "timestamp",
@@ -156,6 +161,12 @@ UPLOADS = Table(
     },
     key=["upload_id"],
 )
+UPLOAD_ERRORS = Table(
+    "upload_errors",
+    {"upload_id": "string", "row_no": "bigint", "user_id": "string", "errors": "array<string>"},
+    key=["upload_id", "row_no"],
+    sorted_by=["upload_id", "row_no"],
+)
 TOKEN_PRICES = Table(
     "token_prices",
     {
@@ -166,12 +177,15 @@ TOKEN_PRICES = Table(
         "payload_id": "bigint",
     },
     key=["token_symbol", "fetched_at"],
+    partitioned_by="fetched_at",
 )
 VALUE_HISTORY = Table(
     "value_history",
     {"user_id": "string", "total_value_usd": USD, "calculated_at": "timestamp"},
     key=["user_id", "calculated_at"],
+    partitioned_by="calculated_at",
 )
+BASELINE_VALUES = Table("baseline_values", VALUE_HISTORY.columns, key=["user_id"])
 LATEST_VALUES = Table(
     "latest_values",
     {"user_id": "string", "total_value_usd": USD, "pct_gain_24h": USD, "calculated_at": "timestamp"},
@@ -187,6 +201,7 @@ LEADERBOARD_SNAPSHOTS = Table(
         "pct_gain_24h": USD,
     },
     key=["snapshot_at", "user_id"],
+    partitioned_by="snapshot_at",
 )
 AUDIT_LOG = Table(
     "audit_log",
@@ -201,6 +216,7 @@ AUDIT_LOG = Table(
         "created_at": "timestamp",
     },
     key=["audit_id"],
+    partitioned_by="created_at",
 )
 EXPORT_REQUESTS = Table(
     "export_requests",
@@ -229,6 +245,7 @@ REFUSED_PAYLOADS = Table(
         "reason": "string",
     },
     key=["payload_id"],
+    partitioned_by="fetched_at",
 )
 INSERT_OUTCOMES = Table(
     "insert_outcomes",
@@ -241,8 +258,11 @@ INSERT_OUTCOMES = Table(
         "holding_after": AMOUNT,
     },
     key=["request_no"],
+    partitioned_by="request_no",
+)
+COUNTED_CHANGES = Table(
+    "counted_changes", {"seq": "bigint", "changed_at": "timestamp"}, key=["seq"], partitioned_by="changed_at"
 )
-COUNTED_CHANGES = Table("counted_changes", {"seq": "bigint"}, key=["seq"])
 LAST_TRANSACTION_CHANGES = Table(
     "last_transaction_changes", {"tx_id": "string", "last_seq": "bigint"}, key=["tx_id"]
 )
@@ -290,6 +310,7 @@ MONTHLY_STATEMENTS = Table(
     },
     key=[*POSITION, "month"],
     sorted_by=["month", *POSITION],
+    partitioned_by="month",
 )
 SEGMENT_PROFILES = Table(
     "segment_profiles",
@@ -309,8 +330,10 @@ OPENING_VALUES = Table("opening_values", LATEST_VALUES.columns, key=LATEST_VALUE
 CURRENT_PRICES = Table("current_prices", TOKEN_PRICES.columns, key=["token_symbol"])
 VALUED_PRICES = Table("valued_prices", CURRENT_PRICES.columns, key=CURRENT_PRICES.key)
 LIVE_VALUES = Table("live_values", {"user_id": "string", "total_value_usd": USD}, key=["user_id"])
-LIVE_QUOTES = Table("live_quotes", TOKEN_PRICES.columns, key=TOKEN_PRICES.key)
-POSITIVE_QUOTES = Table("positive_quotes", TOKEN_PRICES.columns, key=TOKEN_PRICES.key)
+# These two keep quotes as they came, repeats and rivals included, so they have no key.
+LIVE_QUOTES = Table("live_quotes", TOKEN_PRICES.columns, key=[], partitioned_by="fetched_at")
+POSITIVE_QUOTES = Table("positive_quotes", TOKEN_PRICES.columns, key=[], partitioned_by="fetched_at")
+LAST_POSITIVE_QUOTES = Table("last_positive_quotes", TOKEN_PRICES.columns, key=["token_symbol"])
 PRICED_REQUESTS = Table(
     "priced_requests",
     {
@@ -323,6 +346,7 @@ PRICED_REQUESTS = Table(
         "value_usd": USD,
     },
     key=["request_no"],
+    partitioned_by="received_at",
 )
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -335,6 +359,7 @@ PRICE_ALERTS = Table(
         "direction": "string",
     },
     key=TOKEN_PRICES.key,
+    partitioned_by="fetched_at",
 )
 TOKEN_FLOWS = Table(
     "token_flows",
@@ -361,3 +386,5 @@ EDIT_SESSIONS = Table(
     },
     key=["actor_id", "started_at"],
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

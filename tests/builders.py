@@ -111,3 +111,7 @@ def mapping(rows, key, *columns):
     found = tuples(rows, key, *columns)
     assert len({row[0] for row in found}) == len(found)
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -31,6 +31,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,11 +55,27 @@ def awkward_dir(awkward, tmp_path_factory):
 
 
 @pytest.fixture
-def tiny_tasks(spark):
+def setting(spark, request):
+    """Call with a name and a value to change a session setting for one test."""
+
+    def change(name, value):
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
+@pytest.fixture
+def tiny_tasks(setting):
     """Make a handful of rows too many for one task, so that small inputs take the paths of huge ones."""
-    spark.conf.set(TASK_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)
+    setting(TASK_ROWS_SETTING, "8")
+
+
+@pytest.fixture(params=["usual tasks", "tiny tasks"])
+def any_task_size(request):
+    """Run a test on the path of small inputs and on that of huge ones."""
+    if request.param == "tiny tasks":
+        request.getfixturevalue("tiny_tasks")
 
 
 @pytest.fixture

@@ -9,16 +9,15 @@ from tests.builders import NOW, fill, frame, mapping, tuples
 def offer_one_at_a_time(tokens, listings):
     tokens = list(tokens)
     for listing in sorted(listings, key=lambda row: row["listing_no"]):
-        clashes = any(listing[key] is not None and listing[key] == token[key] for token in tokens for key in ("symbol", "feed_id"))
-        if listing["symbol"] is not None and not clashes:
-            tokens.append({"decimals": 18, "is_active": True, "feed_id": None} | {k: v for k, v in listing.items() if v is not None})
+        given = {name: value for name, value in listing.items() if value is not None}
+        clashes = any(key in given and given[key] == token[key] for token in tokens for key in ("symbol", "feed_id"))
+        if "symbol" in given and not clashes:
+            tokens.append({"decimals": 18, "is_active": True, "feed_id": None} | given)
     return {token["symbol"]: (token.get("listing_no"), token["decimals"], token["is_active"]) for token in tokens}
 
 
-@pytest.mark.parametrize("many_passes", [False, True])
-def test_seeding_equals_offering_one_at_a_time(request, warehouse, awkward, many_passes):
-    if many_passes:
-        request.getfixturevalue("tiny_tasks")
+@pytest.mark.usefixtures("any_task_size")
+def test_seeding_equals_offering_one_at_a_time(warehouse, awkward):
     tokens, listings = awkward[TOKENS], awkward[TOKEN_LISTINGS]
     fill(warehouse, {TOKENS: tokens})
     seed_tokens(warehouse, frame(TOKEN_LISTINGS, listings), NOW)
@@ -34,7 +33,9 @@ def test_seeding_equals_offering_one_at_a_time(request, warehouse, awkward, many
     assert warehouse.version().number == version
 
 
-def test_every_other_listing_of_a_long_chain_is_accepted():
+@pytest.mark.parametrize("task_rows", [250_000, 999])
+def test_every_other_listing_of_a_long_chain_is_accepted(monkeypatch, task_rows):
+    monkeypatch.setattr("ledgerloom.session.DEFAULT_TASK_ROWS", task_rows)
     chain = [{"listing_no": n, "symbol": f"S{n // 2}", "feed_id": f"f{(n + 1) // 2}"} for n in range(3000)]
     added = new_tokens(frame(TOKENS, []), frame(TOKEN_LISTINGS, chain), NOW)
     assert sorted(tuples(added, "listing_no")) == [(n,) for n in range(0, 3000, 2)]

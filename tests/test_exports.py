@@ -2,11 +2,16 @@ import csv
 import json
 from decimal import Decimal
 
-from ledgerloom.jobs.exports import fulfil_export_requests, write_positions_csv, write_positions_json
+from ledgerloom.jobs.exports import (
+    fulfil_export_requests,
+    queue_export_requests,
+    write_positions_csv,
+    write_positions_json,
+)
 from ledgerloom.operators.exports import export_csv, export_json
 from ledgerloom.operators.valuation import value_positions
 from ledgerloom.tables import APP_USERS, EXPORT_REQUESTS, HOLDINGS, TOKEN_PRICES
-from tests.builders import NOW, USERS, ago, fill, frame, mapping, price
+from tests.builders import NOW, USERS, ago, fill, frame, mapping, price, tuples
 
 ODD_SYMBOL = ' a"b,\\\n🜲'
 HEADER = '"token_symbol","total_amount","value_usd"'
@@ -53,3 +58,11 @@ def test_each_run_serves_the_ten_oldest_and_redoes_none(warehouse):
     served = mapping(warehouse.read(EXPORT_REQUESTS), "request_id", "status", "result_url", "completed_at")
     empty_array = "data:application/json;base64,W10="
     assert served == {f"r{n}": ("READY", empty_array, ago(hours=1 if n < 2 else 2)) for n in range(12)}
+
+
+def test_requests_are_queued_once_and_bad_ones_turned_away(warehouse):
+    requests = frame(EXPORT_REQUESTS, [("a", "u1", "CSV"), ("a", "u1", "CSV"), ("b", "u1", "PDF")])
+    assert tuples(queue_export_requests(warehouse, requests, ago(hours=1))) == [("b", "export_format", "ENUM")]
+    fulfil_export_requests(warehouse, NOW)
+    queue_export_requests(warehouse, requests, NOW)
+    assert tuples(warehouse.read(EXPORT_REQUESTS), "status", "created_at") == [("READY", ago(hours=1))]

@@ -8,7 +8,7 @@ from ledgerloom.jobs.reports import integrity_report
 from ledgerloom.operators.access import authorize_changes, visible_to
 from ledgerloom.operators.holdings import holdings_for, lookup_holdings
 from ledgerloom.operators.quality import Rules, check_constraints, find_orphans
-from tests.builders import BASICS, CATALOGUE, NOW, Stop, change, fill, frame, mapping, price, tuples, tx, value
+from tests.builders import BASICS, CATALOGUE, NOW, Stop, change, fill, frame, mapping, plan_of, price, tuples, tx, value
 
 
 def test_viewers_see_their_own_rows_and_public_tables():
@@ -62,7 +62,7 @@ def test_lookups(warehouse):
     lookups = [(1, "u1", None), (2, "u2", "BTC"), (3, "u2", "ETH"), (4, None, None)]
     found = lookup_holdings(holdings, frame("no int, user_id string, token_symbol string", lookups))
     assert tuples(found) == [(1, "u1", "BTC", 0), (1, "u1", "ETH", -1), (2, "u2", "BTC", 2)]
-    assert "EqualTo(user_id,u1)" in holdings_for(holdings, "u1")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id,u1)" in plan_of(holdings_for(holdings, "u1"))
 
 
 def test_a_stopped_purge_is_finished_by_the_next(warehouse, stop_at_commit):

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerloom.jobs.transactions import import_file, import_uploads
 from ledgerloom.operators import imports
-from ledgerloom.tables import APP_USERS, AUDIT_LOG, HOLDINGS, LEDGER, TOKENS, UPLOAD_FILES, UPLOADS
+from ledgerloom.tables import APP_USERS, AUDIT_LOG, HOLDINGS, LEDGER, TOKENS, UPLOAD_ERRORS, UPLOAD_FILES, UPLOADS
 from tests.builders import BASICS, CATALOGUE, NOW, USERS, Stop, ago, fill, frame, mapping, tuples, tx, upload
 
 HEADER = "external_tx_id,token_symbol,tx_type,amount,occurred_at"
@@ -30,6 +30,8 @@ def test_statuses_and_counters():
         "repeated id": (csv(line("a"), line("a")), ("COMPLETED", 2, 2, 0, 1, None)),
         "no ids": (csv(line(), line()), ("COMPLETED", 2, 2, 0, 2, None)),
         "bad token on a duplicate": (csv(line("old", "NOPE")), ("COMPLETED", 1, 1, 0, 0, None)),
+        "bad token on a repeat": (csv(line("r"), line("r", "NOPE")), ("COMPLETED", 2, 2, 0, 1, None)),
+        "bad token repeated": (csv(line("s", "NOPE"), line("s")), ("FAILED", 2, 0, 1, 0, "UNKNOWN_TOKEN")),
         "one bad row": (csv(line(), "x,,,-1,nope"), ("PARTIAL", 2, 1, 1, 1, None)),
         "bad amounts": (csv(*(line(amount=a) for a in ("0", "abc", "1e-19"))), ("FAILED", 3, 0, 3, 0, None)),
         "bad type on a duplicate": (csv(line("old", tx_type="buy")), ("FAILED", 1, 0, 1, 0, "BAD_TYPE")),
@@ -39,10 +41,10 @@ def test_statuses_and_counters():
         "lost": (None, ("FAILED", 0, 0, 1, 0, "MALFORMED")),
     }
     outcome = trial([upload(name, text) for name, (text, _) in cases.items()], [tx("t", external_tx_id="old")])
-    found = mapping(outcome.reports, "upload_id", "status", *imports.COUNTERS, "fatal")
+    found = mapping(outcome.reports(outcome.transactions()), "upload_id", "status", *imports.COUNTERS, "fatal")
     assert found == {name: expected for name, (_, expected) in cases.items()}
 
-    errors = mapping(outcome.error_reports, "upload_id", "row_errors", "fatal_row_no")
+    errors = mapping(outcome.error_reports(), "upload_id", "row_errors", "fatal_row_no")
     every_fault = ["token_symbol missing", "tx_type missing", "amount invalid", "occurred_at invalid"]
     assert errors["one bad row"] == ([{"row_no": 2, "errors": every_fault}], None)
     assert errors["late bad type"] == ([], 501)
@@ -56,12 +58,12 @@ def test_the_earliest_accepted_file_claims_an_id():
         upload("other owner", csv(line("a")), "u2"),
         upload("unknown owner", csv(line("a")), "nobody"),
     ]
-    assert tuples(trial(uploads).transactions, "source_file_id", "row_no") == [("other owner", 1), ("z earlier", 2)]
+    assert tuples(trial(uploads).transactions(), "source_file_id", "row_no") == [("other owner", 1), ("z earlier", 2)]
 
 
 def test_malformed_uploads_name_their_first_broken_record():
     uploads = [upload("good", csv(line())), upload("short", csv(line(), "x", "y")), upload("lost", None)]
-    malformed = imports.malformed_uploads(imports.read_records(frame(UPLOAD_FILES, uploads)))
+    malformed = imports.malformed_uploads(imports.read_transactions_csv(frame(UPLOAD_FILES, uploads)))
     assert mapping(malformed, "upload_id", "first_broken_row", "broken_rows") == {"short": (2, 2), "lost": (0, 1)}
 
 
@@ -91,3 +93,15 @@ def test_a_stop_stores_nothing_and_reruns_store_nothing_twice(warehouse, stop_at
         import_uploads(warehouse, uploads, NOW)
         assert tuples(warehouse.read(HOLDINGS), "total_amount") == [(2,)]
         assert warehouse.read(LEDGER).count() == warehouse.read(AUDIT_LOG).count() == 2
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_large_file_is_imported_in_pieces_with_its_errors_row_by_row(warehouse, tmp_path):
+    fill(warehouse, BASICS)
+    path = tmp_path / "large.csv"
+    path.write_text(csv(*(line(f'"id\n{n % 250}"', amount="1" if n % 100 else "x") for n in range(1, 301))))
+
+    report = import_file(warehouse, "u1", str(path), NOW)
+    assert tuples(report, "status", *imports.COUNTERS) == [("PARTIAL", 300, 297, 3, 248)]
+    errors = mapping(warehouse.read(UPLOAD_ERRORS), "row_no", "errors")
+    assert errors == dict.fromkeys([100, 200, 300], ["amount invalid"])

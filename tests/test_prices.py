@@ -2,14 +2,18 @@ from decimal import Decimal
 
 from ledgerloom.jobs.prices import ingest_price_payloads
 from ledgerloom.operators import prices
-from ledgerloom.sources.price_payloads import payload_entries, refused_payloads
+from ledgerloom.sources.price_payloads import parse_price_payloads, refused_payloads
 from ledgerloom.tables import PRICE_PAYLOADS, REFUSED_PAYLOADS, TOKEN_PRICES, TOKENS
 from tests.builders import BASICS, CATALOGUE, NOW, ago, fill, frame, mapping, payload, price, tuples
 
 
+def parsed(*payloads):
+    return parse_price_payloads(frame(PRICE_PAYLOADS, payloads))
+
+
 def test_a_bad_entry_spoils_no_other():
     body = '{"bitcoin":{"usd":60000},"ethereum":{"usd":null},"usd-coin":{},"other":{"usd":1}}'
-    quotes = prices.match_quotes(frame(PRICE_PAYLOADS, [payload(1, body)]), frame(TOKENS, CATALOGUE))
+    quotes = prices.match_quotes(parsed(payload(1, body)), frame(TOKENS, CATALOGUE))
     assert tuples(quotes, "token_symbol", "price_usd") == [("BTC", 60000)]
 
 
@@ -30,7 +34,7 @@ def test_numbers_keep_every_digit():
         '"{\\"usd\\":1e1}"': None,
     }
     body = "{" + ",".join(f'"{number}":{entry}' for number, entry in enumerate(expected)) + "}"
-    found = mapping(payload_entries(frame(PRICE_PAYLOADS, [payload(1, body)])), "feed_id", "price_usd")
+    found = mapping(parsed(payload(1, body)), "feed_id", "price_usd")
     assert found == {str(number): usd and Decimal(usd) for number, usd in enumerate(expected.values())}
 
 
@@ -39,9 +43,9 @@ def test_refused_payloads():
     good = '{"bitcoin":{"usd":1}}'
     cases = [(good, None, "NO_ANSWER"), (good, 429, "BAD_STATUS"), (f"[{good}]", 200, "NOT_AN_OBJECT")]
     cases += [(body, 200, "NOT_JSON") for body in (None, "", good[:-1], good + good, f"{good},1", f"{good}]")]
-    payloads = frame(PRICE_PAYLOADS, [payload(n, body, NOW, status) for n, (body, status, _) in enumerate(cases)])
-    assert mapping(refused_payloads(payloads), "payload_id", "reason") == {n: case[2] for n, case in enumerate(cases)}
-    assert payload_entries(payloads).isEmpty()
+    entries = parsed(*(payload(n, body, NOW, status) for n, (body, status, _) in enumerate(cases)))
+    assert mapping(refused_payloads(entries), "payload_id", "reason") == {n: case[2] for n, case in enumerate(cases)}
+    assert entries.where("feed_id is not null").isEmpty()
 
 
 def test_stored_prices_never_change_and_reruns_add_nothing(warehouse):

@@ -142,3 +142,16 @@ def test_thinning_keeps_all_future_baselines(awkward):
     assert tuples(thin_history(thinned, ago(days=1))) == tuples(thinned)
     for as_of in (NOW, NOW + 13 * HOUR):
         assert tuples(baseline_values(thinned, as_of)) == tuples(baseline_values(history, as_of))
+
+
+def test_baselines_move_with_time_and_follow_a_backfill(warehouse):
+    def gain_at(hours):
+        refresh.refresh_portfolio_values(warehouse, ago(hours=hours))
+        return tuples(warehouse.read(LATEST_VALUES), "pct_gain_24h")[0][0]
+
+    history = [value("u1", 2, ago(days=9)), value("u1", 4, ago(hours=26))]
+    stored = {HOLDINGS: [holding("u1", "BTC", 8)], LEDGER: [tx("a")], TOKEN_PRICES: [price("BTC", 1, ago(days=9))]}
+    fill(warehouse, {**stored, VALUE_HISTORY: history})
+    assert [gain_at(4), gain_at(3), gain_at(2)] == [300, 300, 100]
+    refresh.backfill_snapshot_series(warehouse, Ticks(ago(hours=26), ago(hours=26), DAY))
+    assert gain_at(1) == 700

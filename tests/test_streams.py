@@ -1,14 +1,18 @@
 """Streams that are stopped in the middle of a batch, and streams whose input arrives out of order."""
 
+from datetime import timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import tables
+from ledgerloom.functions.times import HOUR, Ticks
 from ledgerloom.plans import replays, replays_sql
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.files import FileSystem
 from ledgerloom.streaming import activity, ledger, prices, sink, values
-from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, payload, tuples, tx
+from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, tuples, tx
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -54,13 +58,14 @@ def test_a_restarted_stream_ends_with_the_same_tables(spark, awkward_dir, two_st
     assert_same_table(result.toArrow(), run_sql(awkward_dir, getattr(replays_sql, name.upper())))
 
 
-def test_a_late_quote_withdraws_an_alert(warehouse, deliver):
-    def quote(payload_id, usd, hours):
-        return payload(payload_id, f'{{"bitcoin":{{"usd":{usd}}}}}', ago(hours=hours))
+def quote(payload_id, usd, hours):
+    return payload(payload_id, f'{{"bitcoin":{{"usd":{usd}}}}}', ago(hours=hours))
+
 
+def test_a_late_quote_withdraws_an_alert(warehouse, deliver):
     fill(warehouse, BASICS)
-    for arriving, alerts in [([quote(1, 100, 3), quote(3, 121, 1)], [(121, 100, "UP")]), ([quote(2, 110, 2)], [])]:
-        prices.stream_price_alerts(warehouse, deliver(tables.PRICE_PAYLOADS, arriving)).awaitTermination()
+    for arriving, alerts in [(quote(1, 100, 3), []), (quote(3, 121, 1), [(121, 100, "UP")]), (quote(2, 110, 2), [])]:
+        prices.stream_price_alerts(warehouse, deliver(tables.PRICE_PAYLOADS, [arriving])).awaitTermination()
         assert tuples(warehouse.read(tables.PRICE_ALERTS), "price_usd", "previous_usd", "direction") == alerts
 
 
@@ -88,3 +93,28 @@ def test_files_may_be_announced_by_path(warehouse, deliver, tmp_path):
     for _ in range(2):
         ledger.stream_csv_imports(warehouse, deliver(tables.UPLOAD_MANIFEST, [announcement])).awaitTermination()
     assert tuples(warehouse.read(tables.HOLDINGS), "total_amount") == [(2,)]
+
+
+def test_past_ticks_run_again_only_if_a_late_price_held_at_one_of_them(warehouse, deliver):
+    def run_on(*arriving):
+        feed = deliver(tables.PRICE_PAYLOADS, arriving)
+        values.stream_scheduled_refresh(warehouse, feed, Ticks.endless(ago(hours=2), HOUR)).awaitTermination()
+        return warehouse.version().folders(tables.VALUE_HISTORY)
+
+    fill(warehouse, {**BASICS, tables.HOLDINGS: [("u1", "BTC", Decimal(1))]})
+    folders = run_on(quote(1, 10, 2), quote(4, 40, 0))
+    assert run_on(quote(3, 30, 0.5)) == folders
+    run_on(quote(2, 20, 1.5))
+    history = mapping(warehouse.read(tables.VALUE_HISTORY), "calculated_at", "total_value_usd")
+    assert history == {ago(hours=2): 10, ago(hours=1): 20, NOW: 40}
+
+
+def test_a_promised_delay_bounds_the_state(warehouse, deliver):
+    def insert(seq, days):
+        return change(seq, None, tx(str(seq)), changed_at=ago(days=days))
+
+    for arriving in ([insert(seq, 9) for seq in range(50)], [insert(0, 9), insert(50, 0)], [insert(50, 0)]):
+        stream = activity.stream_token_flows(warehouse, deliver(tables.LEDGER_CHANGES, arriving), timedelta(days=1))
+        stream.awaitTermination()
+    assert sum(operator["numRowsTotal"] for operator in stream.lastProgress["stateOperators"]) == 1 + 4
+    assert tuples(warehouse.read(tables.TOKEN_FLOWS), "tx_count") == [(1,)] * 4 + [(50,)] * 4

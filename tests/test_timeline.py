@@ -1,7 +1,7 @@
 """Sliced running aggregates against plain loops."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from functools import reduce
 from operator import xor
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import timeline
 from ledgerloom.operators.timeline import Timeline, as_of_join, with_dense_rank
 from ledgerloom.tables import AMOUNT
-from tests.builders import frame, mapping, tuples
+from tests.builders import frame, mapping, plan_of, tuples
 
 SCHEMA = f"id int, key string, at int, x bigint, amount {AMOUNT}"
 
@@ -34,6 +34,10 @@ def skewed_rows(count):
     ]
 
 
+def place_in_time(row):
+    return -1 if row["at"] is None else row["at"], row["id"]
+
+
 @pytest.mark.parametrize("before", [False, True])
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_aggregates(before, backwards):
@@ -46,9 +50,10 @@ def test_running_aggregates(before, backwards):
         "toggled": timeline.toggled("x"),
         "last_seen": timeline.last_seen("x"),
     }
-    result = Timeline(frame(SCHEMA, rows), ["key"], ["at", "id"]).running(before=before, backwards=backwards, **aggregates)
+    in_order = Timeline(frame(SCHEMA, rows), ["key"], ["at", "id"])
+    result = in_order.running(before=before, backwards=backwards, **aggregates)
 
-    rows.sort(key=lambda row: (-1 if row["at"] is None else row["at"], row["id"]), reverse=backwards)
+    rows.sort(key=place_in_time, reverse=backwards)
     expected = {}
     for place, row in enumerate(rows):
         seen = [other for other in rows[: place + (not before)] if other["key"] == row["key"]]
@@ -59,17 +64,37 @@ def test_running_aggregates(before, backwards):
     assert mapping(result.rows, "id", *aggregates) == expected
 
 
-def test_a_hot_key_is_shared_among_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        counted = Timeline(frame(SCHEMA, skewed_rows(6000)), ["key"], ["at", "id"]).running(n=timeline.tally()).rows
-        placed = tuples(counted.withColumn("task", F.spark_partition_id()), "key", "task", "n")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_recent_values_reach_back_over_many_slices():
+    rows = skewed_rows(900)
+    result = Timeline(frame(SCHEMA, rows), ["key"], ["at", "id"]).recent("recent", F.col("x"), 4)
+
+    expected, seen = {}, defaultdict(list)
+    for row in sorted(rows, key=place_in_time):
+        expected[row["id"]] = seen[row["key"]][:4]
+        if row["x"] is not None:
+            seen[row["key"]].insert(0, row["x"])
+    assert result.is_sliced
+    assert mapping(result.rows, "id", "recent") == expected
+
+
+def test_a_hot_key_is_shared_among_tasks(setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counted = Timeline(frame(SCHEMA, skewed_rows(6000)), ["key"], ["at", "id"]).running(n=timeline.tally()).rows
+    placed = tuples(counted.withColumn("task", F.spark_partition_id()), "key", "task", "n")
     shares = Counter(task for key, task, _ in placed if key == "hot")
     assert max(shares.values()) < shares.total() / 3
 
 
+def test_too_many_cut_points_are_joined_without_a_broadcast(setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(timeline, "MAX_BROADCAST_CUTS", 3)
+    rows = skewed_rows(900)
+    counted = Timeline(frame(SCHEMA, rows), ["key"], ["id"]).running(n=timeline.tally()).rows
+    assert "Broadcast" not in plan_of(counted)
+    keys = [row["key"] for row in rows]
+    assert mapping(counted, "id", "n") == {number: keys[: number + 1].count(key) for number, key in enumerate(keys)}
+
+
 def test_dense_rank_with_a_tie_that_spans_slices():
     values = {number: 0 if number % 3 == 0 else number % 70 - 30 for number in range(600)}
     ranked = with_dense_rank(frame("id int, v int", list(values.items())), "v", "id")
@@ -77,6 +102,12 @@ def test_dense_rank_with_a_tie_that_spans_slices():
     assert mapping(ranked, "id", "rank") == expected
 
 
+def test_dense_ranks_per_group_tell_apart_decimals_that_are_one_double():
+    rows = [(number, "ab"[number % 2], 10**19 + Decimal(number % 90).scaleb(-18)) for number in range(600)]
+    ranked = with_dense_rank(frame(f"id int, board string, v {AMOUNT}", rows), "v", "id", within=["board"])
+    assert mapping(ranked, "id", "rank") == {number: 45 - number % 90 // 2 for number in range(600)}
+
+
 def test_as_of_join_includes_the_same_time_and_never_looks_ahead():
     events = [(number, "ab"[number % 2], number % 30) for number in range(200)]
     series = frame("key string, since int, level int", [("a", 10, 1), ("a", 20, 2), ("c", 0, 3)])

@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom import Warehouse
-from ledgerloom.operators.frames import lookup_side, pin, temporary_pins
+from ledgerloom.functions.spans import Span
+from ledgerloom.operators.frames import lookup_side, pin, temporary_pins, unseen
 from ledgerloom.session import shared_folder
 from ledgerloom.sources import warehouse as storage
 from ledgerloom.tables import Table
-from tests.builders import fill, frame, mapping, tuples, write_tables
+from tests.builders import fill, frame, mapping, plan_of, tuples, write_tables
 
-ITEMS = Table("items", {"id": "int", "label": "string"}, key=["id"])
+ITEMS = Table("items", {"id": "int", "label": "string"}, key=["id"], partitioned_by="id")
 OTHERS = Table("others", ITEMS.columns, key=["id"])
 
 
@@ -47,8 +48,9 @@ def test_upserts_deletes_and_compaction(warehouse, monkeypatch):
 
     with warehouse.transaction() as change:
         change.clone(ITEMS, OTHERS)
-        change.append(ITEMS, frame(ITEMS, [(0, "back again")]))
-    assert mapping(warehouse.read(ITEMS), "id", "label") == {**expected, 0: "back again"}
+        change.upsert(ITEMS, frame(ITEMS, [(0, "back again")]))
+        change.append(ITEMS, frame(ITEMS, [(99, "new")]))
+    assert mapping(warehouse.read(ITEMS), "id", "label") == {**expected, 0: "back again", 99: "new"}
     assert mapping(warehouse.read(OTHERS), "id", "label") == expected
     assert tuples(warehouse.version(1).read(ITEMS), "id") == [(0,), (10,)]
 
@@ -61,12 +63,37 @@ def test_replacing_rewrites_only_touched_folders_and_never_adopted_files(warehou
         change.append(ITEMS, frame(ITEMS, [(3, "b")]))
         untouched = change.folders(ITEMS)[-1]
         change.append(ITEMS, frame(ITEMS, [(4, "a"), (5, "c")]))
-        change.replace_where(ITEMS, F.col("label") == "a", frame(ITEMS, [(6, "a")]))
+        change.replace_span(ITEMS, frame(ITEMS, [(6, "a")]), Span(1, 6), only=F.col("label") == "a")
     assert mapping(warehouse.read(ITEMS), "id", "label") == {2: None, 3: "b", 5: "c", 6: "a"}
     assert untouched in warehouse.version().folders(ITEMS)
     assert adopted.read_bytes() == original
 
 
+def test_few_upserts_never_make_a_large_table_be_rewritten(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
+    fill(warehouse, {ITEMS: [(number, "old") for number in range(100)]})
+    (first_folder,) = warehouse.version().folders(ITEMS)
+    for row in [(0, None), (1, "a"), (1, "b"), (1, "c")]:
+        with warehouse.transaction() as change:
+            change.upsert(ITEMS, frame(ITEMS, [row]), deleted=F.col("label").isNull())
+    folders = warehouse.version().folders(ITEMS)
+    assert folders[0] == first_folder and len(folders) == 3
+    assert tuples(warehouse.read(ITEMS, Span(last=2))) == [(1, "c"), (2, "old")]
+
+
+def test_reading_a_span_leaves_other_partitions_unopened(warehouse):
+    with warehouse.transaction() as change:
+        for first in (0, 10, 20):
+            change.append(ITEMS, frame(ITEMS, [(first, "a"), (first + 9, "b")]).coalesce(1), Span(first, first + 9))
+    part = warehouse.read(ITEMS, Span(19, 20))
+    assert tuples(part, "id") == [(19,), (20,)] and len(part.inputFiles()) == 2
+
+    with warehouse.transaction() as change:
+        change.replace_span(ITEMS, frame(ITEMS, [(15, "c")]), Span(15, 29))
+    assert tuples(warehouse.read(ITEMS), "id") == [(0,), (10,), (15,), (9,)]
+    assert warehouse.version().partition_spans(ITEMS) == [Span(0, 9), Span(10, 10), Span(15, 29)]
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.transaction() as change:
         change.replace(ITEMS, frame(ITEMS, [(1, "slow")]))
@@ -92,11 +119,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(("keys", "is_broadcast"), [(10, True), (200_000, False)])
-def test_a_lookup_side_is_broadcast_only_if_its_measured_size_allows(spark, keys, is_broadcast):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
-    try:
-        rows = spark.range(200_000).withColumn("key", F.col("id") % keys)
-        joined = rows.join(lookup_side(rows.groupBy("key").count()), "key")
-        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_lookup_side_is_broadcast_only_if_its_measured_size_allows(spark, setting, keys, is_broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", "50k")
+    rows = spark.range(200_000).withColumn("key", F.col("id") % keys)
+    joined = rows.join(lookup_side(rows.groupBy("key").count()), "key")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize(("batch_size", "is_shuffled"), [(10, False), (100_000, True)])
+def test_a_small_batch_is_checked_against_a_large_table_without_a_shuffle(spark, setting, batch_size, is_shuffled):
+    setting("spark.sql.autoBroadcastJoinThreshold", "50k")
+    new = unseen(spark.range(-3, batch_size), spark.range(200_000), ["id"])
+    assert ("Exchange hashpartitioning" in plan_of(new)) == is_shuffled
+    assert tuples(new) == [(-1,), (-2,), (-3,)]
