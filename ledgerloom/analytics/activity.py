@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
@@ -65,20 +65,22 @@ def approx_active_users(
 ) -> DataFrame:
     """Estimated distinct users of each token in trailing windows of days, from one sketch per day."""
     reach = max(windows) - 1
-    in_range = (F.col("occurred_at") >= instant(first_day - reach * DAY)) & (F.col("occurred_at") < instant(last_day + DAY))
+    start, end = instant(first_day - reach * DAY), instant(last_day + DAY)
     sketches = (
-        ledger.where(in_range & F.col("user_id").isNotNull() & F.col("token_symbol").isNotNull())
+        ledger.dropna(subset=["user_id", "token_symbol"])
+        .where((F.col("occurred_at") >= start) & (F.col("occurred_at") < end))
         .groupBy("token_symbol", F.to_date("occurred_at").alias("active_day"))
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("sketch"))
     )
-    estimates = [
-        or_zero(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch"))))).alias(f"users_{days}d")
-        for days in windows
-    ]
+
+    def estimate(days: int) -> Column:
+        in_window = F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")))
+        return or_zero(F.hll_sketch_estimate(in_window)).alias(f"users_{days}d")
+
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(reach))))
         .withColumn("day", F.date_add("active_day", "age"))
         .where(F.col("day").between(first_day, last_day))
         .groupBy("token_symbol", "day")
-        .agg(*estimates)
+        .agg(*map(estimate, windows))
     )

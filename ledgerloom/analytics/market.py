@@ -84,6 +84,24 @@ def price_spikes(prices: DataFrame, lookback: int = 5, factor: Decimal = Decimal
     return compared.withColumn("reason", F.explode(F.array(reason))).where("reason is not null")
 
 
+def conflicting_quotes(prices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The tokens and times for which stored prices and quotes disagree, with the price that counts.
+
+    Only one price per token and time is kept, so without this report the others vanish unseen.
+    """
+    precedence = F.coalesce("payload_id", F.lit(-(2**63)))
+    return (
+        stack(prices.drop("payload_id"), quotes)
+        .groupBy("token_symbol", "fetched_at")
+        .agg(
+            F.min_by("price_usd", precedence).alias("kept_usd"),
+            F.min("price_usd").alias("lowest_usd"),
+            F.max("price_usd").alias("highest_usd"),
+        )
+        .where("lowest_usd < highest_usd")
+    )
+
+
 def price_jumps(prices: DataFrame, threshold: Decimal) -> DataFrame:
     """Positive prices that differ from their token's previous one by more than a share of it."""
     previous = last_seen(F.struct(F.col("fetched_at").alias("previous_at"), F.col("price_usd").alias("previous_usd")))
@@ -132,7 +150,8 @@ def token_correlations(prices: DataFrame, first_day: date, last_day: date, min_d
     returns = daily_closes(prices, first_day, last_day).where("growth is not null")
     # Closes are carried forward, so all series end on the same day and align from that end.
     newest_first = F.sort_array(F.collect_list(F.struct("day", F.log("growth").alias("log"))), asc=False)["log"]
-    series = pin(returns.groupBy("token_symbol").agg(newest_first.alias("returns")).where(F.size("returns") >= min_days))
+    series = returns.groupBy("token_symbol").agg(newest_first.alias("returns"))
+    series = pin(series.where(F.size("returns") >= min_days))
     numbered = Timeline(series, [], ["token_symbol"]).running(token_no=tally()).rows
     cells = (
         spread(numbered.where("token_no > 1"), "token_symbol")

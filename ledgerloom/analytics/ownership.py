@@ -55,13 +55,15 @@ def top_holders(holdings: DataFrame, count: int = 10) -> DataFrame:
 
 def token_baskets(holdings: DataFrame, min_share: Fraction = Fraction(2, 100), min_holders: int = 3) -> DataFrame:
     """Every set of two or more tokens that enough users hold together, and its lift over chance."""
-    baskets = pin(holdings.where("total_amount > 0").groupBy("user_id").agg(F.collect_set("token_symbol").alias("items")))
+    held = holdings.where("total_amount > 0")
+    baskets = pin(held.groupBy("user_id").agg(F.collect_set("token_symbol").alias("items")))
     users = baskets.count()
     needed = max(min_holders, math.ceil(min_share * users))
     # Half a user below the threshold keeps floating-point error from moving it.
     support = min(1.0, (needed - 0.5) / max(users, 1))
     frequent = pin(FPGrowth(minSupport=support).fit(spread(baskets)).freqItemsets.where(F.col("freq") >= needed))
-    shares = frequent.where("size(items) = 1").select(F.col("items")[0].alias("token"), (F.col("freq") / users).alias("share"))
+    single_tokens = frequent.where("size(items) = 1")
+    shares = single_tokens.select(F.col("items")[0].alias("token"), (F.col("freq") / users).alias("share"))
     return (
         frequent.where("size(items) > 1")
         .selectExpr("sort_array(items) as symbols", "freq as holder_count", "explode(items) as token")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.decimals import USD_SCALE, subtract
 from ledgerloom.operators.frames import lookup_side, pin
 from ledgerloom.operators.leaderboard import rank_portfolios
 from ledgerloom.operators.timeline import Timeline, last_seen, tally, with_dense_rank
@@ -30,6 +32,24 @@ def rank_movers(latest: DataFrame, history: DataFrame, compared_to: datetime) ->
     return now.join(before, "user_id", "full").withColumns({"places_gained": gained, "movement": movement})
 
 
+def rank_gaps(latest: DataFrame) -> DataFrame:
+    """Each user's rank, how many users are ahead, and how many dollars would draw level with the next of them."""
+    value = F.col("total_value_usd")
+    from_top = (
+        Timeline(latest.select("user_id", "total_value_usd"), [], ["total_value_usd", "user_id"])
+        .running(above=last_seen(value), users_above=tally(), before=True, backwards=True)
+        .derive(step=F.when(value < F.col("above"), F.struct("above", "users_above")))
+        .running(steps=tally(F.col("step").isNotNull()), last_step=last_seen("step"), backwards=True)
+    )
+    return from_top.rows.select(
+        "user_id",
+        (F.col("steps") + 1).cast("int").alias("rank"),
+        "total_value_usd",
+        or_zero("last_step.users_above").alias("users_ahead"),
+        subtract("last_step.above", value, USD_SCALE).alias("gap_usd"),
+    )
+
+
 def top_gainers(latest: DataFrame, places: int = 100) -> DataFrame:
     """The users in the best ``places`` by 24-hour gain, ties included, beside their rank by value."""
     leaders = top_places(latest.where("pct_gain_24h is not null"), "pct_gain_24h", places)
@@ -42,7 +62,10 @@ def top_gainers(latest: DataFrame, places: int = 100) -> DataFrame:
 def top_rank_streaks(history: DataFrame, places: int = 10) -> DataFrame:
     """The unbroken series of valuation runs in which a user ranked within ``places``.
 
-    A user who misses a run stays on its board with the stale value.
+    A user who misses a run stays on its board with the stale value. Those boards are never built,
+    as they would repeat every dormant user for every run. Each value competes instead in the few
+    aligned blocks of 1, 2, 4, ... runs that make up its time on the board. Whoever is beaten there
+    is beaten in all runs of the block, so only the best of each block go on to its runs.
     """
     times = pin(history.select("calculated_at").distinct())
     runs = pin(Timeline(times, [], ["calculated_at"]).running(run_no=tally()).rows)
@@ -50,9 +73,13 @@ def top_rank_streaks(history: DataFrame, places: int = 10) -> DataFrame:
     spans = Timeline(history.join(runs, "calculated_at"), ["user_id"], ["calculated_at"], like=history).running(
         stands_until=last_seen(F.col("run_no") - 1), before=True, backwards=True
     )
-    covered_runs = F.sequence("run_no", F.coalesce("stands_until", F.lit(last_run)))
-    boards = spans.rows.select("user_id", "total_value_usd", F.explode(covered_runs).alias("run_no"))
-    leaders = pin(top_places(boards, "total_value_usd", places, within=["run_no"]).join(runs, "run_no"))
+    blocks = _aligned_blocks(F.col("run_no"), F.coalesce("stands_until", F.lit(last_run)), last_run)
+    entries = spans.rows.select("user_id", "total_value_usd", F.inline(blocks)).where("first is not null")
+    contenders = top_places(entries, "total_value_usd", places, within=["first", "last"]).selectExpr(
+        "user_id", "total_value_usd", "explode(sequence(first, last)) as run_no"
+    )
+    ranked = rank_portfolios(pin(contenders), per="run_no")
+    leaders = pin(ranked.where(F.col("rank") <= places).join(runs, "run_no"))
     return (
         Timeline(leaders, ["user_id"], ["run_no"])
         .running(appearances=tally())
@@ -96,3 +123,18 @@ def approx_value_percentiles(history: DataFrame, percents: Sequence[int] = (10,
         .groupBy("calculated_at")
         .agg(F.count("*").alias("user_count"), *exact)
     )
+
+
+def _aligned_blocks(first: Column, last: Column, highest: int) -> Column:
+    """Split a range within 1 to ``highest`` into blocks that start at a multiple of their length, a power of 2.
+
+    Per length there is at most one block at each end of the range; the array has a null for each that is absent.
+    """
+    blocks = []
+    for level in range(max(1, highest.bit_length())):
+        length = 2**level
+        start, end = F.shiftright(first + length - 1, level), F.shiftright(last + 1, level)
+        for edge, block in ((start, start), (end, end - 1)):
+            bounds = F.struct((block * length).alias("first"), (block * length + length - 1).alias("last"))
+            blocks.append(F.when((start < end) & (edge % 2 == 1), bounds))
+    return F.array(*blocks)

@@ -72,7 +72,9 @@ def portfolio_value_at_risk(
         .withColumn("moves", F.transform(ages, lambda age: F.coalesce(F.col("moves")[age], F.lit(0.0))))
     )
     worst = F.slice(F.sort_array(F.collect_list("loss"), asc=False), 1, tail_days)
-    mean_excess = F.aggregate("worst", F.lit(0.0), lambda excess, loss: excess + (loss - F.array_min("worst"))) / tail_days
+    # The mean is taken of the excess, so that rounding cannot put it below the value at risk.
+    at_risk = F.array_min("worst")
+    mean_excess = F.aggregate("worst", F.lit(0.0), lambda excess, loss: excess + (loss - at_risk)) / tail_days
     return (
         spread(holdings.where("total_amount != 0"), "user_id")
         .join(pin(scenarios), "token_symbol")
@@ -82,9 +84,5 @@ def portfolio_value_at_risk(
         .agg(F.sum(-F.col("exposure") * F.col("move")).alias("loss"))
         .groupBy("user_id")
         .agg(worst.alias("worst"))
-        .select(
-            "user_id",
-            F.array_min("worst").alias("value_at_risk_usd"),
-            (F.array_min("worst") + mean_excess).alias("expected_shortfall_usd"),
-        )
+        .select("user_id", at_risk.alias("value_at_risk_usd"), (at_risk + mean_excess).alias("expected_shortfall_usd"))
     )

@@ -10,15 +10,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.lots import lot_matches
+from ledgerloom.analytics.balances import TIME_ORDER
+from ledgerloom.analytics.lots import fifo_realized_gains, lot_matches
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.decimals import USD_SCALE, add, subtract, value_of
+from ledgerloom.functions.times import DAY
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.holdings import movements
 from ledgerloom.operators.prices import positive_prices, with_price_then
+from ledgerloom.operators.timeline import Timeline, last_seen
+from ledgerloom.tables import POSITION
 
 TOTALS = [
     "disposal_count",
@@ -45,6 +51,23 @@ def tax_year_reports(ledger: DataFrame, prices: DataFrame, long_term_months: int
     return _carry_losses_forward(years)
 
 
+def wash_sales(ledger: DataFrame, prices: DataFrame, within: timedelta = 30 * DAY) -> DataFrame:
+    """The sales at a first-in, first-out loss that the same user followed with a purchase of the token.
+
+    Many tax regimes do not let such a loss count. ``tax_year_reports`` does, so this lists what to review.
+    """
+    trades = movements(ledger).where("tx_type in ('BUY', 'SELL')").select("tx_id", *POSITION, "tx_type", "occurred_at")
+    purchase = F.when(F.col("tx_type") == "BUY", F.struct("tx_id", "occurred_at"))
+    bought_back = (
+        Timeline(trades, POSITION, TIME_ORDER)
+        .running(next=last_seen(purchase), backwards=True)
+        .rows.where((F.col("tx_type") == "SELL") & (F.col("next.occurred_at") <= F.col("occurred_at") + F.lit(within)))
+        .selectExpr("tx_id", "occurred_at as sold_at", "next.tx_id as purchase_tx_id", "next.occurred_at as bought_at")
+    )
+    losses = fifo_realized_gains(ledger, prices).where("tx_type = 'SELL' and gain_usd < 0")
+    return losses.select("tx_id", *POSITION, "gain_usd").join(bought_back, "tx_id")
+
+
 def _disposals(ledger: DataFrame, prices: DataFrame, long_term_months: int) -> DataFrame:
     sales = lot_matches(ledger.where("tx_type not in ('STAKE', 'UNSTAKE')"), prices).where("tx_type = 'SELL'")
     is_long_term = F.col("occurred_at") > F.col("acquired_at") + F.make_ym_interval(months=F.lit(long_term_months))

@@ -42,8 +42,8 @@ def match_internal_transfers(ledger: DataFrame, max_delay: timedelta = MAX_DELAY
 
 def transfer_clusters(matches: DataFrame) -> DataFrame:
     """Group the users that chains of matched transfers link; a group is named after its lowest id."""
-    both_ways = "inline(array((from_user_id as node, to_user_id as neighbour), (to_user_id as node, from_user_id as neighbour)))"
-    links = pin(matches.selectExpr(both_ways).distinct())
+    forth, back = "(from_user_id as node, to_user_id as neighbour)", "(to_user_id as node, from_user_id as neighbour)"
+    links = pin(matches.selectExpr(f"inline(array({forth}, {back}))").distinct())
     partners = links.groupBy("node").agg(F.count("*").alias("partner_count"))
     members = pin(connected_components(links).join(partners, "node"))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))

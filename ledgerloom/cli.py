@@ -56,6 +56,7 @@ class Run:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and print or write its result if it has one."""
     options = _parser().parse_args(arguments)
     as_of = options.as_of or datetime.now(timezone.utc)
     result = options.handler(Run(Warehouse(build_session(), options.warehouse), options, as_of))

@@ -14,10 +14,12 @@ _UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
 
 
 def column(value: ColumnOrName) -> Column:
+    """A column, whether given as one or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """The value, with 0 in the place of null."""
     return F.coalesce(value, F.lit(0))
 
 

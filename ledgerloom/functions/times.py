@@ -33,6 +33,7 @@ def micros(value: date | datetime | timedelta) -> int:
 
 
 def from_micros(count: int) -> datetime:
+    """The time that lies a number of microseconds after 1970."""
     return EPOCH + count * MICROSECOND
 
 

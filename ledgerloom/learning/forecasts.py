@@ -23,9 +23,11 @@ def forecast_token_activity(
     for the weekday. Most tokens trade too rarely to show a weekly rhythm, so all share one.
     """
     day_no, oldest = F.col("day_no"), -history_weeks * WEEK
+    # Everything before the history counts as one day, which only shows that the token existed.
+    own_day = F.greatest(F.datediff("occurred_at", F.lit(first_day)), F.lit(oldest - 1))
     daily = pin(
         ledger.where(F.col("token_symbol").isNotNull() & (F.col("occurred_at") < instant(first_day + WEEK * DAY)))
-        .groupBy("token_symbol", F.greatest(F.datediff("occurred_at", F.lit(first_day)), F.lit(oldest - 1)).alias("day_no"))
+        .groupBy("token_symbol", own_day.alias("day_no"))
         .count()
     )
     is_history, weekday = day_no.between(oldest, -1), F.pmod(day_no, F.lit(WEEK))

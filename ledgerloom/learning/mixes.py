@@ -27,4 +27,5 @@ def portfolio_mixes(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def squared_length(mix: str = "mix") -> Column:
+    """The sum of a mix's squared shares."""
     return F.aggregate(mix, F.lit(0.0), lambda so_far, entry: so_far + entry["share"] * entry["share"])

@@ -43,7 +43,7 @@ def similar_portfolios(
     quality: float = 0.9,
     coverage: float = 0.95,
     block_size: int = 512,
-    audit_size: int = 1000,
+    audit_size: int = 2048,
 ) -> DataFrame:
     """Up to ``count`` neighbours per user with their true ``similarity``, numbered from the most alike.
 
@@ -91,7 +91,7 @@ def _search_blocks(vectors: DataFrame, count: int, block_size: int) -> DataFrame
     )
     numbered = Timeline(filed, [], ["token", "others", "weight", "user_id"]).running(entry_no=tally()).rows
     blocks = numbered.select(*vectors.columns, F.floor(F.col("entry_no") / block_size).alias("block"))
-    return blocks.groupBy("block").applyInPandas(search, _CANDIDATES)
+    return spread(blocks, "block").groupBy("block").applyInPandas(search, _CANDIDATES)
 
 
 def _search_everybody(group: DataFrame, vectors: DataFrame, count: int, block_size: int) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.columns import labels_where, or_zero
 from ledgerloom.functions.times import HOUR, micros
 from ledgerloom.operators.frames import pin
 from ledgerloom.operators.holdings import movements
@@ -38,8 +38,8 @@ def score_unusual_transactions(ledger: DataFrame, prices: DataFrame, threshold:
         "tx_id", *POSITION, "amount", "occurred_at", (F.signum(hours_late) * F.log1p(F.abs(hours_late))).alias("delay")
     )
     observed = pin(
-        with_price_then(rows, positive_prices(prices)).select(
-            "tx_id", *POSITION, "delay", F.log("amount").alias("units"), (F.log("amount") + F.log("price_usd")).alias("dollars")
+        with_price_then(rows, positive_prices(prices)).selectExpr(
+            "tx_id", *POSITION, "delay", "ln(amount) as units", "ln(amount) + ln(price_usd) as dollars"
         )
     )
     user_habits = pin(_habits(observed, "user_id", ["dollars", "delay"], PRIOR_WEIGHT))
@@ -47,7 +47,12 @@ def score_unusual_transactions(ledger: DataFrame, prices: DataFrame, threshold:
 
     size, timing = F.col("size_deviation"), F.col("timing_deviation")
     is_future = F.col("delay") < -threshold * MIN_SPREAD
-    flags = {"TOO_LARGE": size > threshold, "TOO_SMALL": size < -threshold, "BACKDATED": timing > threshold, "FUTURE_DATED": is_future}
+    flags = {
+        "TOO_LARGE": size > threshold,
+        "TOO_SMALL": size < -threshold,
+        "BACKDATED": timing > threshold,
+        "FUTURE_DATED": is_future,
+    }
     timing_part = F.when(is_future, threshold).otherwise(F.least(F.greatest(timing, F.lit(0.0)), F.lit(threshold)) / 2)
     return (
         observed.join(user_habits, "user_id")
@@ -66,7 +71,7 @@ def score_unusual_transactions(ledger: DataFrame, prices: DataFrame, threshold:
             size,
             timing,
             F.hypot(size, timing_part).alias("score"),
-            F.array_compact(F.array(*(F.when(flag, reason) for reason, flag in flags.items()))).alias("reasons"),
+            labels_where(flags).alias("reasons"),
         )
         .withColumn("is_unusual", F.col("score") >= threshold)
     )

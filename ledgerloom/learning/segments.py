@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.learning.mixes import squared_length
@@ -28,7 +28,8 @@ class Segmentation(NamedTuple):
 def segment_portfolios(mixes: DataFrame, count: int = 8, max_steps: int = 10, tolerance: float = 0.005) -> Segmentation:
     """Group users into ``count`` segments; stop once a step improves the fit by less than ``tolerance``."""
     mixes = pin(mixes)
-    profiles = _profiles(_by_largest_token(mixes, count)).collect()
+    grouped = _by_largest_token(mixes, count)
+    profiles = _profiles(grouped).collect()
     for _ in range(max_steps):
         grouped = mixes.withColumn("segment", _nearest(_distances(profiles, count)))
         earlier, profiles = profiles, _profiles(grouped).collect()
@@ -47,17 +48,19 @@ def _by_largest_token(mixes: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(grouped: DataFrame) -> DataFrame:
+    """One row per segment. Each user is counted at their largest token."""
+    summed_mix = F.map_from_entries(F.collect_list(F.struct("token", "share")))
     return (
         grouped.select("segment", F.posexplode("mix").alias("place", "entry"))
         .groupBy("segment", "entry.token")
         .agg(F.sum("entry.share").alias("share"), F.count_if(F.col("place") == 0).alias("users"))
         .groupBy("segment")
-        .agg(F.sum("users").alias("user_count"), F.map_from_entries(F.collect_list(F.struct("token", "share"))).alias("mean_mix"))
+        .agg(F.sum("users").alias("user_count"), summed_mix.alias("mean_mix"))
         .withColumn("mean_mix", F.transform_values("mean_mix", lambda _, share: share / F.col("user_count")))
     )
 
 
-def _distances(profiles: list, count: int) -> Column:
+def _distances(profiles: list[Row], count: int) -> Column:
     """The squared distance from a row's mix to each mean, less the mix's own squared length."""
     lengths = [float("inf")] * count
     by_token: dict[str, list[float]] = {}
@@ -75,9 +78,10 @@ def _distances(profiles: list, count: int) -> Column:
 
 def _nearest(distances: Column) -> Column:
     """Distances are rounded so that floating-point noise cannot part two equal mixes."""
-    return F.array_min(F.transform(distances, lambda d, i: F.struct(F.round(d, 12).alias("d"), i.alias("segment"))))["segment"]
+    rounded = F.transform(distances, lambda distance, place: F.struct(F.round(distance, 12), place.alias("segment")))
+    return F.array_min(rounded)["segment"]
 
 
-def _explained(profiles: list) -> float:
+def _explained(profiles: list[Row]) -> float:
     """How much of the mixes' total squared length the means account for."""
     return sum(profile.user_count * share * share for profile in profiles for share in profile.mean_mix.values())

@@ -9,10 +9,14 @@ per predictor and catalogue token, so its size does not depend on the number of
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +24,22 @@ from ledgerloom.functions.times import instant
 from ledgerloom.operators.frames import pin, spread
 from ledgerloom.operators.timeline import Timeline, tally
 
+# The model is solved in one place and broadcast, so it is kept to 64 MB.
 MAX_MODEL_WEIGHTS = 8_000_000
 
+_SUGGESTIONS = "user_id string, suggestion_no int, token_symbol string, score double"
+
+# The task functions below travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def recommend_tokens(ledger: DataFrame, tokens: DataFrame, cutoff: datetime, count: int = 5) -> DataFrame:
     """The ``count`` best active tokens that each user had not traded before ``cutoff``.
 
     Later rows play no part in that. They only tell whether a suggestion ``is_hit``.
     """
+    if tokens.count() > MAX_MODEL_WEIGHTS:
+        raise ValueError(f"the model has room for at most {MAX_MODEL_WEIGHTS} tokens")
     is_training = F.col("occurred_at") < instant(cutoff)
     trades = pin(
         ledger.dropna(subset=["user_id", "token_symbol"])
@@ -56,44 +68,56 @@ def _by_popularity(tokens: DataFrame, training: DataFrame) -> DataFrame:
 def _suggest(users: DataFrame, catalogue: pd.DataFrame, count: int) -> DataFrame:
     """Every token is scored. Only in a huge catalogue do the rarest not also serve as predictors."""
     size = len(catalogue)
-    predictors = min(size, max(1, MAX_MODEL_WEIGHTS // max(size, 1)))
-
-    def in_chunks(frames):
-        """Users with their trades as rows of zeros and ones, no more at a time than the model is large."""
-        for frame in frames:
-            for start in range(0, len(frame), max(predictors, 256)):
-                chunk = frame.iloc[start : start + max(predictors, 256)]
-                traded = np.zeros((len(chunk), size))
-                traded[np.repeat(np.arange(len(chunk)), chunk["traded"].map(len)), np.concatenate(chunk["traded"].to_numpy())] = 1
-                yield chunk["user_id"].to_numpy(), traded
-
-    def count_shared_traders(frames):
-        shared = sum((traded[:, :predictors].T @ traded for _, traded in in_chunks(frames)), np.zeros((predictors, size)))
-        cells = np.flatnonzero(shared)
-        yield pd.DataFrame({"cell": cells, "traders": shared.ravel()[cells]})
-
+    shape = min(size, MAX_MODEL_WEIGHTS // max(size, 1)), size
     cells = (
-        users.mapInPandas(count_shared_traders, "cell bigint, traders double")
+        users.mapInPandas(partial(_count_shared_traders, shape), "cell bigint, traders double")
         .groupBy("cell")
         .agg(F.sum("traders").alias("traders"))
         .toArrow()
     )
-    shared = np.zeros((predictors, size))
+    shared = np.zeros(shape)
     shared.flat[cells["cell"].to_numpy()] = cells["traders"].to_numpy()
-    model = users.sparkSession.sparkContext.broadcast(_weights(shared))
-    symbols, is_active = catalogue["token_symbol"].to_numpy(), catalogue["is_active"].to_numpy(bool)
+    model = users.sparkSession.sparkContext.broadcast((_weights(shared), catalogue))
+    return users.mapInPandas(partial(_score, model, count), _SUGGESTIONS)
 
-    def score(frames):
-        for user_ids, traded in in_chunks(frames):
-            scores = np.where((traded == 0) & is_active, traded[:, :predictors] @ model.value, -np.inf)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            token_no = best[row, place]
-            yield pd.DataFrame(
-                {"user_id": user_ids[row], "suggestion_no": place + 1, "token_symbol": symbols[token_no], "score": scores[row, token_no]}
-            )
-
-    return users.mapInPandas(score, "user_id string, suggestion_no int, token_symbol string, score double")
+
+def _count_shared_traders(shape: tuple[int, int], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many of one task's users trade both each predictor and each token."""
+    shared = np.zeros(shape)
+    for _, traded in _in_chunks(frames, shape[1]):
+        shared += traded[:, : shape[0]].T @ traded
+    cells = np.flatnonzero(shared)
+    yield pd.DataFrame({"cell": cells, "traders": shared.ravel()[cells]})
+
+
+def _score(model: Broadcast, count: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    weights, catalogue = model.value
+    symbols, is_active = catalogue["token_symbol"].to_numpy(), catalogue["is_active"].to_numpy(bool)
+    for user_ids, traded in _in_chunks(frames, len(catalogue)):
+        scores = np.where((traded == 0) & is_active, traded[:, : len(weights)] @ weights, -np.inf)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+        token_no = best[row, place]
+        yield pd.DataFrame(
+            {
+                "user_id": user_ids[row],
+                "suggestion_no": place + 1,
+                "token_symbol": symbols[token_no],
+                "score": scores[row, token_no],
+            }
+        )
+
+
+def _in_chunks(frames: Iterator[pd.DataFrame], token_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Users with their trades as rows of zeros and ones, no more at a time than the model may be large."""
+    for frame in frames:
+        chunk_size = MAX_MODEL_WEIGHTS // token_count
+        for start in range(0, len(frame), chunk_size):
+            chunk = frame.iloc[start : start + chunk_size]
+            traded = np.zeros((len(chunk), token_count))
+            row_of_trade = np.repeat(np.arange(len(chunk)), chunk["traded"].map(len))
+            traded[row_of_trade, np.concatenate(chunk["traded"].to_numpy())] = 1
+            yield chunk["user_id"].to_numpy(), traded
 
 
 def _weights(shared: np.ndarray) -> np.ndarray:

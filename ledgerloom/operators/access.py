@@ -63,6 +63,7 @@ def authorize_changes(changes: DataFrame, table: Table, actor: str = "actor_id")
 
 
 def closed_accounts(users: DataFrame) -> DataFrame:
+    """The users whose rows are due to be purged."""
     return users.where("deleted_at is not null").select("user_id")
 
 

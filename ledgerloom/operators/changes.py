@@ -17,6 +17,7 @@ from ledgerloom.tables import LEDGER, LEDGER_VERSIONS, POSITION, TRANSACTION_FIE
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
+    """Each change once. Rows with one ``seq`` are copies, so it does not matter which is kept."""
     return changes.dropDuplicates(["seq"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.frames import lookup_side
+from ledgerloom.operators.frames import lookup_side, spread
 from ledgerloom.tables import EXPORT_REQUESTS
 
 # The fields of a document in order, and what precedes it in the URL that carries it inline.
@@ -64,7 +64,7 @@ def fulfil_exports(requests: DataFrame, positions: DataFrame, as_of: datetime) -
     wishes = requests.select("user_id", "export_format").distinct()
     urls = _with_lines(wishes, positions).select(wish.alias("_wish"), url.alias("result_url"))
     return (
-        requests.drop("result_url")
+        spread(requests.drop("result_url"))
         .join(lookup_side(urls), wish == F.col("_wish"))
         .withColumns({"status": F.lit("READY"), "completed_at": instant(as_of)})
         .select(*EXPORT_REQUESTS.columns)

@@ -14,6 +14,7 @@ from ledgerloom.tables import HOLDINGS, POSITION
 
 
 def with_signed_amount(transactions: DataFrame) -> DataFrame:
+    """Add what each transaction does to its holding. It is derived on reading, so it cannot go stale."""
     return transactions.withColumn("signed_amount", signed_amount())
 
 

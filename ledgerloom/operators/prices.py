@@ -11,7 +11,7 @@ from ledgerloom.functions.columns import ColumnOrName
 from ledgerloom.functions.times import Ticks, instant
 from ledgerloom.operators.frames import first_per_key, lookup_side
 from ledgerloom.operators.ticks import newest_by_tick
-from ledgerloom.operators.timeline import as_of_join
+from ledgerloom.operators.timeline import as_of_lookup
 from ledgerloom.tables import TOKEN_PRICES
 
 
@@ -102,7 +102,7 @@ def with_price_then(
 ) -> DataFrame:
     """Add ``price_usd`` and ``fetched_at`` of the price that held at each row's own time."""
     series = prices.select("token_symbol", "price_usd", "fetched_at")
-    return as_of_join(rows, series, ["token_symbol"], at, "fetched_at", unique)
+    return as_of_lookup(rows, series, ["token_symbol"], at, "fetched_at", unique)
 
 
 def prices_by_tick(prices: DataFrame, ticks: Ticks) -> DataFrame:

@@ -32,6 +32,8 @@ SLICES_PER_TASK = 16
 HOT_KEY_CUTS = 4
 # Beyond this many cut points in all, Spark decides by itself how to join them and their summaries.
 MAX_BROADCAST_CUTS = 1_000_000
+# A series is broadcast if it has at most this many tasks' rows: 2 million, or 64 MB of prices, by default.
+BROADCAST_SERIES_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -236,11 +238,22 @@ class Timeline:
             rows = rows.join(by_key, F.struct(*self._keys) == F.col("_key"), "left")
         else:
             rows = rows.withColumn("_cuts", self._cuts.scalar())
-        rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
-        for power in reversed(range(most_cuts.bit_length())):
-            passed = F.try_element_at("_cuts", F.col("_slice") + 2**power) < F.struct(*self._order)
-            rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**power).otherwise(0))
-        return rows.drop("_key", "_cuts")
+        rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_place": F.struct(*self._order)})
+        return with_search(rows, "_slice", "_cuts", "_place", most_cuts).drop("_key", "_cuts", "_place")
+
+
+def with_search(rows: DataFrame, name: str, sorted_array: str, value: str, longest: int) -> DataFrame:
+    """Add how many elements of an array, of up to ``longest``, are at most ``value``; 0 if either is null.
+
+    The binary search is unrolled into projections, which Spark compiles into one loop body.
+    """
+    others = [f"`{other}`" for other in rows.columns]
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        further = f"{name} + {2**power}"
+        is_passed = f"try_element_at({sorted_array}, {further}) <= {value}"
+        rows = rows.selectExpr(*others, f"if({is_passed}, {further}, {name}) as {name}")
+    return rows
 
 
 def with_dense_rank(
@@ -268,3 +281,24 @@ def as_of_join(
     )
     timeline = Timeline(merged, keys, ["_at", "_is_event", unique]).running(_entry=last_seen("_entry"))
     return timeline.rows.where("_is_event").select(*events.columns, "_entry.*")
+
+
+def as_of_lookup(
+    events: DataFrame, series: DataFrame, keys: Sequence[str], at: ColumnOrName, series_at: str, unique: str
+) -> DataFrame:
+    """``as_of_join`` for a series that is usually far smaller than the events.
+
+    If a count shows that it is short, it is broadcast as one sorted array per key, in which each
+    event finds its row. The events are then neither shuffled nor sorted, so hot keys do not matter.
+    """
+    length = series.count()
+    if length > BROADCAST_SERIES_TASKS * task_rows(series.sparkSession):
+        return as_of_join(events, series, keys, at, series_at, unique)
+
+    added = [name for name in series.columns if name not in keys]
+    in_order = F.sort_array(F.collect_list(F.struct(series_at, *(name for name in added if name != series_at))))
+    arrays = series.groupBy(*keys).agg(*(in_order[name].alias(f"_all_{name}") for name in added))
+    joined = events.withColumn("_at", column(at)).join(F.broadcast(arrays), list(keys), "left")
+    return with_search(joined, "_found", f"_all_{series_at}", "_at", length).select(
+        *events.columns, *(F.get(f"_all_{name}", F.col("_found") - 1).alias(name) for name in added)
+    )

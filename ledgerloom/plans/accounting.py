@@ -75,6 +75,11 @@ def tax_year_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.tax_year_reports(*read_tables(spark, data_dir, LEDGER, TOKEN_PRICES))
 
 
+def wash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales at a loss after which the user bought the same token again within 30 days."""
+    return tax.wash_sales(*read_tables(spark, data_dir, LEDGER, TOKEN_PRICES))
+
+
 def match_internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing transfers paired with the incoming transfers that they became."""
     return transfers.match_internal_transfers(read_table(spark, data_dir, LEDGER))

@@ -127,6 +127,17 @@ valued AS (
 SELECT *, proceeds_usd - cost_usd AS gain_usd FROM valued
 """
 
+WASH_SALES = f"""
+SELECT g.tx_id, g.user_id, g.token_symbol, gain_usd, s.occurred_at AS sold_at,
+       b.tx_id AS purchase_tx_id, b.occurred_at AS bought_at
+FROM ({FIFO_REALIZED_GAINS}) AS g
+JOIN ledger AS s ON s.tx_id = g.tx_id
+JOIN ledger AS b ON b.user_id = s.user_id AND b.token_symbol = s.token_symbol AND b.tx_type = 'BUY'
+    AND (b.occurred_at, b.tx_id) > (s.occurred_at, s.tx_id) AND b.occurred_at <= s.occurred_at + INTERVAL 720 HOURS
+WHERE g.tx_type = 'SELL' AND gain_usd < 0
+QUALIFY row_number() OVER (PARTITION BY g.tx_id ORDER BY b.occurred_at, b.tx_id) = 1
+"""
+
 OPEN_LOT_GAINS = f"""
 WITH {_LOTS_CTE}, {NEWEST_CTE},
 valued AS (

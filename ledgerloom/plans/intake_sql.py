@@ -164,9 +164,7 @@ SELECT user_id, inserted_rows, value_before_usd, value_after_usd, rank_before, {
 FROM later LEFT JOIN earlier USING (user_id)
 """
 
-INSERT_TRANSACTIONS = f"""
-WITH {HOLDINGS_CTE},
-requests AS (
+_STORED_CTE = f"""requests AS (
     SELECT DISTINCT *,
            coalesce(tx_type IN {TX_TYPES} AND amount > 0 AND occurred_at IS NOT NULL, false) AS is_valid,
            EXISTS (FROM app_users AS u WHERE u.user_id = d.user_id) AS has_user,
@@ -184,9 +182,29 @@ judged AS (
         ELSE 'INSERTED' END AS outcome
     FROM requests AS r
 ),
-stored AS (SELECT *, if(outcome = 'INSERTED', {signed()}, NULL) AS signed_amount FROM judged)
+stored AS (SELECT *, if(outcome = 'INSERTED', {signed()}, NULL) AS signed_amount FROM judged)"""
+
+INSERT_TRANSACTIONS = f"""
+WITH {HOLDINGS_CTE}, {_STORED_CTE}
 SELECT request_no, outcome, signed_amount,
        CASE WHEN outcome = 'INSERTED' THEN coalesce(total_amount, 0)
            + sum(signed_amount) OVER (PARTITION BY user_id, token_symbol ORDER BY request_no) END AS holding_after
 FROM stored LEFT JOIN holdings USING (user_id, token_symbol)
 """
+
+APPEND_TRANSACTIONS = f"""
+WITH {_STORED_CTE}
+SELECT request_no, user_id, external_tx_id, token_symbol, tx_type, amount, coalesce(fee, 0) AS fee, occurred_at,
+       NULL::VARCHAR AS source_file_id, received_at AS created_at, received_at AS updated_at, signed_amount
+FROM stored WHERE outcome = 'INSERTED'
+"""
+
+HOLDINGS_AFTER_INSERT = f"""
+WITH {MOVES_CTE}, {_STORED_CTE}
+SELECT user_id, token_symbol, sum(signed_amount) AS total_amount, max(created_at) AS updated_at
+FROM (
+    SELECT user_id, token_symbol, signed_amount, created_at FROM moves
+    UNION ALL
+    SELECT user_id, token_symbol, signed_amount, received_at FROM stored WHERE outcome = 'INSERTED'
+) GROUP BY user_id, token_symbol
+"""

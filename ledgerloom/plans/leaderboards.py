@@ -63,6 +63,11 @@ def rank_movers(spark: SparkSession, data_dir: str, compared_to: datetime = AS_O
     return rankings.rank_movers(*read_tables(spark, data_dir, LATEST_VALUES, VALUE_HISTORY), compared_to)
 
 
+def rank_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users are ahead of each user, and how many dollars away the next place is."""
+    return rankings.rank_gaps(read_table(spark, data_dir, LATEST_VALUES))
+
+
 def top_rank_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long users stayed in the top ten without a break."""
     return rankings.top_rank_streaks(read_table(spark, data_dir, VALUE_HISTORY))

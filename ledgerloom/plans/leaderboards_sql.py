@@ -66,6 +66,13 @@ SELECT user_id, rank_now, rank_before, rank_before - rank_now AS places_gained,
 FROM present FULL JOIN earlier USING (user_id)
 """
 
+RANK_GAPS = f"""
+SELECT user_id, {rank()} AS rank, total_value_usd,
+       rank() OVER (ORDER BY total_value_usd DESC) - 1 AS users_ahead, next_usd - total_value_usd AS gap_usd
+FROM latest_values
+ASOF LEFT JOIN (SELECT DISTINCT total_value_usd AS next_usd FROM latest_values) ON total_value_usd < next_usd
+"""
+
 TOP_RANK_STREAKS = f"""
 WITH runs AS (
     SELECT calculated_at AS run_at, row_number() OVER (ORDER BY calculated_at) AS run_no

@@ -13,6 +13,7 @@ from ledgerloom.operators.frames import pin
 from ledgerloom.plans.defaults import AS_OF, new_warehouse
 from ledgerloom.session import scratch_folder
 from ledgerloom.sources.parquet import read_table, read_tables
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import (
     APP_USERS,
     EXPORT_REQUESTS,
@@ -48,9 +49,12 @@ def baseline_values(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def refresh_portfolio_values(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run a valuation and return the latest values and gains that it leaves."""
-    warehouse = new_warehouse(spark, data_dir, HOLDINGS, TOKEN_PRICES, VALUE_HISTORY, LATEST_VALUES)
-    refresh.refresh_portfolio_values(warehouse, as_of)
-    return warehouse.read(LATEST_VALUES)
+    return _after_valuation(spark, data_dir, as_of).read(LATEST_VALUES)
+
+
+def append_value_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run a valuation and return the value history, longer by one row per holder."""
+    return _after_valuation(spark, data_dir, as_of).read(VALUE_HISTORY)
 
 
 def gain_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +95,9 @@ def fulfil_export_requests(spark: SparkSession, data_dir: str, as_of: datetime =
     warehouse = new_warehouse(spark, data_dir, EXPORT_REQUESTS, HOLDINGS, TOKEN_PRICES)
     export_jobs.fulfil_export_requests(warehouse, as_of, limit=None)
     return warehouse.read(EXPORT_REQUESTS).drop("created_at")
+
+
+def _after_valuation(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
+    warehouse = new_warehouse(spark, data_dir, HOLDINGS, TOKEN_PRICES, VALUE_HISTORY, LATEST_VALUES)
+    refresh.refresh_portfolio_values(warehouse, as_of)
+    return warehouse

@@ -37,6 +37,13 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY calculated_at DESC) = 1
 
 REFRESH_PORTFOLIO_VALUES = f"WITH {HOLDINGS_CTE}, {NEWEST_CTE}, {REFRESHED_CTE} SELECT * FROM refreshed"
 
+APPEND_VALUE_HISTORY = f"""
+WITH {HOLDINGS_CTE}, {NEWEST_CTE}, {REFRESHED_CTE}
+SELECT user_id, total_value_usd, calculated_at FROM value_history WHERE calculated_at != {AS_OF}
+UNION ALL
+SELECT user_id, new_value, {AS_OF} FROM valued
+"""
+
 GAIN_HISTORY = f"""
 SELECT v.user_id, v.calculated_at, b.calculated_at AS baseline_at, b.total_value_usd AS baseline_usd,
        v.total_value_usd - b.total_value_usd AS change_usd,

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.analytics import market
 from ledgerloom.jobs import prices as jobs
 from ledgerloom.operators import prices
 from ledgerloom.operators.frames import spread
@@ -41,6 +42,13 @@ def refused_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused_payloads(parse_price_payloads(spread(read_table(spark, data_dir, PRICE_PAYLOADS))))
 
 
+def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the waiting payloads contradict each other or the price history, and which price is kept."""
+    prices_so_far, payloads, tokens = read_tables(spark, data_dir, TOKEN_PRICES, PRICE_PAYLOADS, TOKENS)
+    quotes = prices.match_quotes(parse_price_payloads(spread(payloads)), tokens)
+    return market.conflicting_quotes(prices_so_far, quotes)
+
+
 def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prices in the waiting payloads and return the whole price history afterwards."""
     warehouse = new_warehouse(spark, data_dir, TOKENS, TOKEN_PRICES)

@@ -24,6 +24,14 @@ SELECT payload_id, fetched_at, source, http_status,
 FROM answers WHERE reason IS NOT NULL
 """
 
+CONFLICTING_QUOTES = f"""
+WITH {QUOTES_CTE}
+SELECT token_symbol, fetched_at, kept.price_usd AS kept_usd,
+       min(given.price_usd) AS lowest_usd, max(given.price_usd) AS highest_usd
+FROM (FROM token_prices UNION ALL BY NAME FROM offers) AS given JOIN all_prices AS kept USING (token_symbol, fetched_at)
+GROUP BY ALL HAVING count(DISTINCT given.price_usd) > 1
+"""
+
 INGEST_PRICE_PAYLOADS = f"WITH {QUOTES_CTE} SELECT * FROM all_prices"
 
 LATEST_PRICES = f"WITH {NEWEST_CTE} SELECT token_symbol, price_usd, fetched_at FROM newest"

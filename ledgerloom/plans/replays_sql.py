@@ -60,8 +60,9 @@ ASOF LEFT JOIN value_history AS b ON b.user_id = s.user_id AND calculated_at <=
 STREAM_PORTFOLIO_VALUES = f"""
 WITH {QUOTES_CTE}, {HOLDINGS_CTE}, {FEED_CTE}, {newest_prices_cte("all_prices")}
 SELECT user_id, {sum_of_products("delta", "price_usd")} AS total_value_usd
-FROM (SELECT user_id, token_symbol, delta FROM deltas UNION ALL SELECT user_id, token_symbol, total_amount FROM holdings)
-LEFT JOIN newest USING (token_symbol) GROUP BY user_id
+FROM (
+    SELECT user_id, token_symbol, delta FROM deltas UNION ALL SELECT user_id, token_symbol, total_amount FROM holdings
+) LEFT JOIN newest USING (token_symbol) GROUP BY user_id
 """
 
 STREAM_PRICED_INSERTS = f"""
@@ -99,10 +100,13 @@ FROM windows GROUP BY window_start, token_symbol
 STREAM_EDIT_SESSIONS = f"""
 WITH {FEED_CTE},
 paced AS (
-    SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY actor_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS is_new
+    SELECT *,
+           changed_at > lag(changed_at) OVER (PARTITION BY actor_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS is_new
     FROM feed WHERE actor_id IS NOT NULL
 ),
-numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY actor_id ORDER BY changed_at) AS session_no FROM paced)
+numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY actor_id ORDER BY changed_at) AS session_no FROM paced
+)
 SELECT actor_id, min(changed_at) AS started_at, max(changed_at) AS ended_at,
        count(*) FILTER (op = 'INSERT') AS inserts, count(*) FILTER (op = 'UPDATE') AS updates,
        count(*) FILTER (op = 'DELETE') AS deletes,

@@ -12,6 +12,7 @@ from ledgerloom.tables import Table
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where a folder of input tables keeps one of them."""
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 

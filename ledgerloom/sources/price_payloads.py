@@ -44,7 +44,8 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
         .select(*REFUSED_PAYLOADS.columns, document.alias("_document"))
         .lateralJoin(payloads.sparkSession.tvf.variant_explode_outer(F.col("_document").outer()))
         .withColumn("_text", price_text)
-        .select(*REFUSED_PAYLOADS.columns, F.col("key").alias("feed_id"), parse_decimal("_text", USD).alias("price_usd"))
+        .withColumns({"feed_id": F.col("key"), "price_usd": parse_decimal("_text", USD)})
+        .select(*REFUSED_PAYLOADS.columns, "feed_id", "price_usd")
     )
 
 

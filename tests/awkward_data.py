@@ -21,7 +21,8 @@ NUDGES = [timedelta(microseconds=step) for step in (-1, 0, 0, 0, 1)]
 def awkward_tables(seed):
     rng = random.Random(seed)
     ledger = [_transaction(rng, f"t{number:03}", f"e{number}") for number in range(500)]
-    ledger += [{**row, "tx_id": f"again{row['tx_id']}", "source_file_id": "f9"} for row in ledger[:90] if not row["external_tx_id"]]
+    without_id = [row for row in ledger[:90] if not row["external_tx_id"]]
+    ledger += [{**row, "tx_id": f"again{row['tx_id']}", "source_file_id": "f9"} for row in without_id]
     ledger += _transfer_pairs(rng)
     return {
         tables.APP_USERS: [
@@ -29,8 +30,8 @@ def awkward_tables(seed):
             for user_id in USER_IDS[:-1] + ["idle"]
         ],
         tables.TOKENS: [
-            {"token_id": symbol, "symbol": symbol, "feed_id": f"id-{symbol}", "decimals": 8, "is_active": symbol != "OLD"}
-            for symbol in SYMBOLS
+            {"token_id": name, "symbol": name, "feed_id": f"id-{name}", "decimals": 8, "is_active": name != "OLD"}
+            for name in SYMBOLS
         ],
         tables.TOKEN_LISTINGS: [
             {
@@ -55,7 +56,7 @@ def awkward_tables(seed):
         ],
         tables.VALUE_HISTORY: [
             value(user_id, rng.randrange(-2, 40), at)
-            for at in sorted({_day(rng) - timedelta(days=2) for _ in range(12)} | {ago(hours=h) for h in (12, 24, 30, 48)})
+            for at in _valuation_times(rng)
             for user_id in USER_IDS[2:] + ["gone"]
             if rng.random() < 0.7 and (user_id != "u03" or at >= ago(hours=30))
         ],
@@ -89,6 +90,10 @@ def _recent(rng):
     return ago(minutes=30 * rng.randrange(26)) + rng.choice(NUDGES)
 
 
+def _valuation_times(rng):
+    return sorted({_day(rng) - timedelta(days=2) for _ in range(12)} | {ago(hours=h) for h in (12, 24, 30, 48)})
+
+
 def _with_repeats(rng, rows):
     rows = rows + rng.sample(rows, len(rows) // 8)
     return rng.sample(rows, len(rows))
@@ -151,15 +156,20 @@ def _upload(rng, upload_id):
             "token_symbol": (["BTC", " btc\t", '"LP ""A,B"""'], ["", "NOPE"]),
             "tx_type": (tables.TX_TYPES, ["", "SWAP"]),
             "amount": (["1", "+2.5", "1e3", ".5", "5e-19"], ["0", "1e20", "1e-19", "NaN", '"1,000"', "-1"]),
-            "occurred_at": (["2025-03-01", "2025-03-01 10:00", "2025-03-01T10:00:00.25+05:30"], ["2025-02-30", "10:00:00"]),
+            "occurred_at": (
+                ["2025-03-01", "2025-03-01 10:00", "2025-03-01T10:00:00.25+05:30"],
+                ["2025-02-30", "10:00:00"],
+            ),
             "fee": (["9", "\\"], ['"', "1,2"]),
         }[column]
         return rng.choice(unusual if rng.random() < 0.06 else usual)
 
-    columns = rng.sample(["external_tx_id", "token_symbol", "tx_type", "amount", "occurred_at", "fee"], rng.choice([5, 6, 6, 6]))
+    columns = ["external_tx_id", "token_symbol", "tx_type", "amount", "occurred_at", "fee"]
+    columns = rng.sample(columns, rng.choice([5, 6, 6, 6]))
     lines = [",".join(columns), "", *(",".join(map(cell, columns)) for _ in range(rng.randrange(9)))]
     content = rng.choice(["\n", "\r\n"]).join(lines) if rng.random() < 0.9 else rng.choice([None, ""])
-    return upload(upload_id, content, rng.choice(["u00", "u00", "u01", "idle", "u02", "u13"]), ago(hours=rng.randrange(3)))
+    owner = rng.choice(["u00", "u00", "u01", "idle", "u02", "u13"])
+    return upload(upload_id, content, owner, ago(hours=rng.randrange(3)))
 
 
 def _payload(rng, number):

@@ -52,8 +52,8 @@ def tx(tx_id, tx_type="BUY", amount=1, user_id="u1", token_symbol="BTC", **field
 
 def change(seq, old=None, new=None, actor_id="u1", changed_at=NOW):
     op = "UPDATE" if old and new else "INSERT" if new else "DELETE"
-    sides = {"old_row": old, "new_row": new}
-    return {"seq": seq, "op": op, "tx_id": (new or old)["tx_id"], "actor_id": actor_id, "changed_at": changed_at, **sides}
+    sides = {"tx_id": (new or old)["tx_id"], "old_row": old, "new_row": new}
+    return {"seq": seq, "op": op, "actor_id": actor_id, "changed_at": changed_at, **sides}
 
 
 def price(token_symbol, usd, fetched_at):
@@ -61,7 +61,8 @@ def price(token_symbol, usd, fetched_at):
 
 
 def payload(payload_id, body, fetched_at=NOW, http_status=200):
-    return {"payload_id": payload_id, "fetched_at": fetched_at, "source": "feed", "http_status": http_status, "body": body}
+    answer = {"http_status": http_status, "body": body}
+    return {"payload_id": payload_id, "fetched_at": fetched_at, "source": "feed", **answer}
 
 
 def value(user_id, usd, calculated_at, gain=None):
@@ -70,8 +71,8 @@ def value(user_id, usd, calculated_at, gain=None):
 
 
 def upload(upload_id, content, user_id="u1", uploaded_at=NOW):
-    path = f"inbox/{upload_id}.csv"
-    return {"upload_id": upload_id, "user_id": user_id, "file_path": path, "uploaded_at": uploaded_at, "content": content}
+    file = {"file_path": f"inbox/{upload_id}.csv", "content": content}
+    return {"upload_id": upload_id, "user_id": user_id, "uploaded_at": uploaded_at, **file}
 
 
 def arrow_table(schema, rows):

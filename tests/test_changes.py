@@ -83,7 +83,8 @@ def test_every_change_can_be_read_back_from_its_audit_row(spark, awkward, awkwar
     for entry in log:
         source = changes[entry["seq"]]
         sides = {side: source[f"{side}_row"] for side in ("new", "old") if source[f"{side}_row"]}
-        decoded = {side: {k: decode(k, v) for k, v in row.items()} for side, row in json.loads(entry["metadata"]).items()}
+        metadata = json.loads(entry["metadata"])
+        decoded = {side: {name: decode(name, text) for name, text in row.items()} for side, row in metadata.items()}
         assert decoded == {side: {**row, "signed_amount": signed(row)} for side, row in sides.items()}
         assert entry["user_id"] == next((row["user_id"] for row in sides.values() if row["user_id"]), None)
         assert entry["action"] == source["op"].replace("INSERT", "CREATE")

@@ -31,7 +31,8 @@ def test_active_users_are_within_five_percent():
 
 def test_percentiles_are_stored_values_close_to_their_rank():
     rng = random.Random(4)
-    runs = {NOW: [Decimal(rng.randrange(-(10**22), 10**24)).scaleb(-10) for _ in range(30_000)], ago(days=1): [Decimal(7)]}
+    large_run = [Decimal(rng.randrange(-(10**22), 10**24)).scaleb(-10) for _ in range(30_000)]
+    runs = {NOW: large_run, ago(days=1): [Decimal(7)]}
     history = frame(VALUE_HISTORY, [value(str(n), usd, at) for at, run in runs.items() for n, usd in enumerate(run)])
     result = tuples(approx_value_percentiles(history))
     assert {row[:2] for row in result} == {(at, len(run)) for at, run in runs.items()}

@@ -48,10 +48,8 @@ def test_files_can_be_read_back(tmp_path):
 
 
 def test_each_run_serves_the_ten_oldest_and_redoes_none(warehouse):
-    requests = [
-        {"request_id": f"r{n}", "user_id": "u2", "export_format": "JSON", "status": "PENDING", "created_at": ago(days=n)}
-        for n in range(12)
-    ]
+    pending = {"user_id": "u2", "export_format": "JSON", "status": "PENDING"}
+    requests = [{**pending, "request_id": f"r{n}", "created_at": ago(days=n)} for n in range(12)]
     fill(warehouse, {EXPORT_REQUESTS: requests})
     for hours in (2, 1, 0):
         fulfil_export_requests(warehouse, ago(hours=hours))

@@ -57,7 +57,8 @@ def test_integrity_report(warehouse):
 
 
 def test_lookups(warehouse):
-    fill(warehouse, {tables.HOLDINGS: [("u1", "BTC", Decimal(0)), ("u1", "ETH", Decimal(-1)), ("u2", "BTC", Decimal(2))]})
+    held = [("u1", "BTC", Decimal(0)), ("u1", "ETH", Decimal(-1)), ("u2", "BTC", Decimal(2))]
+    fill(warehouse, {tables.HOLDINGS: held})
     holdings = warehouse.read(tables.HOLDINGS)
     lookups = [(1, "u1", None), (2, "u2", "BTC"), (3, "u2", "ETH"), (4, None, None)]
     found = lookup_holdings(holdings, frame("no int, user_id string, token_symbol string", lookups))

@@ -122,8 +122,9 @@ def test_suggestions_beat_popularity_without_seeing_the_future(sample):
 @pytest.mark.parametrize("model_weights", [1000, 15])
 def test_suggestions_follow_taste_and_stop_when_tokens_run_out(monkeypatch, model_weights):
     monkeypatch.setattr("ledgerloom.learning.suggestions.MAX_MODEL_WEIGHTS", model_weights)
-    baskets = {f"p{n}": "AB" for n in range(9)} | {f"q{n}": "CD" for n in range(4)} | {"u1": "C", "all": "ABCD", "x": "?"}
-    ledger = [tx(user + token, user_id=user, token_symbol=token) for user, basket in baskets.items() for token in basket]
+    baskets = {f"p{n}": "AB" for n in range(9)} | {f"q{n}": "CD" for n in range(4)}
+    baskets |= {"u1": "C", "all": "ABCD", "x": "?"}
+    ledger = [tx(user + token, user_id=user, token_symbol=token) for user in baskets for token in baskets[user]]
     tokens = frame(TOKENS, [{"symbol": symbol, "is_active": symbol != "E"} for symbol in "ABCDE"])
     found = tuples(recommend_tokens(frame(LEDGER, ledger), tokens, NOW), "user_id", "suggestion_no", "token_symbol")
     offered = [token for user, _, token in found if user == "u1"]
@@ -161,7 +162,8 @@ def test_forecasts_beat_last_week_without_seeing_the_future(sample):
 def test_forecasts_continue_a_weekly_rhythm():
     rows = [("BTC", ago(days=back)) for back in range(1, 29) for _ in range(100 if back % 7 else 300)]
     rows += [("OLD", ago(days=700)), ("NEW", ago(days=7)), (None, ago(days=9))]
-    days = tuples(forecast_token_activity(frame("token_symbol string, occurred_at timestamp", rows), ago(days=7).date()))
+    ledger = frame("token_symbol string, occurred_at timestamp", rows)
+    days = tuples(forecast_token_activity(ledger, ago(days=7).date()))
     assert Counter(token for token, *_ in days) == {"BTC": 7, "OLD": 7}
     assert all(forecast == pytest.approx(actual, rel=0.01) and actual == last for _, _, forecast, actual, last in days)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import timeline
-from ledgerloom.operators.timeline import Timeline, as_of_join, with_dense_rank
+from ledgerloom.operators.timeline import Timeline, as_of_join, as_of_lookup, with_dense_rank
 from ledgerloom.tables import AMOUNT
 from tests.builders import frame, mapping, plan_of, tuples
 
@@ -108,8 +108,19 @@ def test_dense_ranks_per_group_tell_apart_decimals_that_are_one_double():
     assert mapping(ranked, "id", "rank") == {number: 45 - number % 90 // 2 for number in range(600)}
 
 
-def test_as_of_join_includes_the_same_time_and_never_looks_ahead():
+@pytest.mark.parametrize("join", [as_of_join, as_of_lookup])
+def test_as_of_joins_include_the_same_time_and_never_look_ahead(join):
     events = [(number, "ab"[number % 2], number % 30) for number in range(200)]
     series = frame("key string, since int, level int", [("a", 10, 1), ("a", 20, 2), ("c", 0, 3)])
-    joined = as_of_join(frame("id int, key string, at int", events), series, ["key"], "at", "since", "id")
+    joined = join(frame("id int, key string, at int", events), series, ["key"], "at", "since", "id")
     assert mapping(joined, "id", "level") == {n: at // 10 if key == "a" and at >= 10 else None for n, key, at in events}
+
+
+@pytest.mark.parametrize(("length", "is_sorted"), [(0, False), (63, False), (64, False), (65, True)])
+def test_only_a_series_that_is_counted_as_short_is_broadcast(length, is_sorted):
+    events = [(at, "a", at) for at in range(-1, 140)] + [(500, None, 5), (501, "a", None)]
+    series = frame("key string, since int, level int", [("a", 2 * level, level) for level in range(length)])
+    joined = as_of_lookup(frame("id int, key string, at int", events), series, ["key"], "at", "since", "id")
+    assert ("Window" in plan_of(joined)) == is_sorted
+    found = {at: min(at // 2, length - 1) for at in range(140) if length}
+    assert mapping(joined, "id", "level") == {number: found.get(number) for number, _, _ in events}
