@@ -192,15 +192,12 @@ def _look_up(run: Run) -> DataFrame:
 
 
 def _stream(run: Run) -> None:
-    """Run the named streams in one application, where they take turns to commit.
-
-    The first tick of the schedule is the last quarter of an hour by the time of the run.
-    """
+    """Run the named streams in one application, where they take turns to commit."""
     warehouse, every = run.warehouse, run.options.every
     started = []
     for name in run.options.names:
         if name == "schedule":
-            schedule = Ticks.endless(run.as_of, refresh.VALUATION_INTERVAL)
+            schedule = refresh.standing_schedule(warehouse, run.as_of)
             payloads = run.feed(tables.PRICE_PAYLOADS)
             started.append(value_streams.stream_scheduled_refresh(warehouse, payloads, schedule, every))
         else:

@@ -30,9 +30,10 @@ from ledgerloom.tables import (
 VALUATION_INTERVAL = timedelta(minutes=15)
 SNAPSHOT_INTERVAL = timedelta(minutes=30)
 
-# Marks: the time of the newest valuation, and the time at which the stored baselines stand.
+# Marks: the times of the newest valuation, of the stored baselines, and of the schedule's start.
 _VALUED_UNTIL = "valued_until"
 _BASELINES_AT = "baselines_at"
+_SCHEDULED_FROM = "scheduled_from"
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +92,13 @@ def run_refresh_cycle(warehouse: Warehouse, payloads: DataFrame, as_of: datetime
     return stored_leaderboard(warehouse)
 
 
+def standing_schedule(warehouse: Warehouse, now: datetime) -> Ticks:
+    """Every valuation time since this was first asked, so that a restart makes up for missed ticks."""
+    with warehouse.transaction() as change:
+        start = change.marks.setdefault(_SCHEDULED_FROM, micros(now))
+    return Ticks.endless(from_micros(start), VALUATION_INTERVAL)
+
+
 def run_due_ticks(
     warehouse: Warehouse,
     schedule: Ticks,

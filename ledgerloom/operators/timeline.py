@@ -34,6 +34,8 @@ HOT_KEY_CUTS = 4
 MAX_BROADCAST_CUTS = 1_000_000
 # A series is broadcast if it has at most this many tasks' rows: 2 million, or 64 MB of prices, by default.
 BROADCAST_SERIES_TASKS = 8
+# Spark compiles no steps with over 100 fields, nested ones included.
+MAX_COMPILED_COLUMNS = 50
 
 
 @dataclass(frozen=True)
@@ -239,13 +241,14 @@ class Timeline:
         else:
             rows = rows.withColumn("_cuts", self._cuts.scalar())
         rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_place": F.struct(*self._order)})
-        return with_search(rows, "_slice", "_cuts", "_place", most_cuts).drop("_key", "_cuts", "_place")
+        return _with_search(rows, "_slice", "_cuts", "_place", most_cuts).drop("_key", "_cuts", "_place")
 
 
-def with_search(rows: DataFrame, name: str, sorted_array: str, value: str, longest: int) -> DataFrame:
+def _with_search(rows: DataFrame, name: str, sorted_array: str, value: str, longest: int) -> DataFrame:
     """Add how many elements of an array, of up to ``longest``, are at most ``value``; 0 if either is null.
 
-    The binary search is unrolled into projections, which Spark compiles into one loop body.
+    The binary search is unrolled into projections, which Spark compiles into one loop body. Never
+    let a filter reach the result: pushing it through these steps would triple its size at each.
     """
     others = [f"`{other}`" for other in rows.columns]
     rows = rows.withColumn(name, F.lit(0))
@@ -291,14 +294,19 @@ def as_of_lookup(
     If a count shows that it is short, it is broadcast as one sorted array per key, in which each
     event finds its row. The events are then neither shuffled nor sorted, so hot keys do not matter.
     """
-    length = series.count()
-    if length > BROADCAST_SERIES_TASKS * task_rows(series.sparkSession):
+    spark, length = series.sparkSession, series.count()
+    # Only compiled code reads the arrays where they lie; otherwise each event would get a copy.
+    is_narrow = len(events.columns) <= MAX_COMPILED_COLUMNS
+    is_compiled = is_narrow and spark.conf.get("spark.sql.codegen.wholeStage") == "true"
+    if length > BROADCAST_SERIES_TASKS * task_rows(spark) or not is_compiled:
         return as_of_join(events, series, keys, at, series_at, unique)
 
     added = [name for name in series.columns if name not in keys]
     in_order = F.sort_array(F.collect_list(F.struct(series_at, *(name for name in added if name != series_at))))
     arrays = series.groupBy(*keys).agg(*(in_order[name].alias(f"_all_{name}") for name in added))
     joined = events.withColumn("_at", column(at)).join(F.broadcast(arrays), list(keys), "left")
-    return with_search(joined, "_found", f"_all_{series_at}", "_at", length).select(
-        *events.columns, *(F.get(f"_all_{name}", F.col("_found") - 1).alias(name) for name in added)
+    found = F.struct(*(F.get(f"_all_{name}", F.col("_found") - 1).alias(name) for name in added))
+    # The row is handed over by a generator, through which no later filter can be pushed.
+    return _with_search(joined, "_found", f"_all_{series_at}", "_at", length).select(
+        *events.columns, F.inline(F.array(found))
     )

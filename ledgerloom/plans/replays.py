@@ -81,7 +81,8 @@ def stream_scheduled_refresh(
     """The half-hourly leaderboard snapshots of a schedule that revalues every 15 minutes."""
     warehouse = new_warehouse(spark, data_dir, TOKENS, TOKEN_PRICES, HOLDINGS, VALUE_HISTORY, LATEST_VALUES)
     schedule = Ticks(start, end, VALUATION_INTERVAL)
-    values.stream_scheduled_refresh(warehouse, _feed(spark, data_dir, PRICE_PAYLOADS), schedule).awaitTermination()
+    payloads = _feed(spark, data_dir, PRICE_PAYLOADS)
+    values.stream_scheduled_refresh(warehouse, payloads, schedule, clock=lambda: end).awaitTermination()
     run_due_ticks(warehouse, schedule, until=end)
     return warehouse.read(LEADERBOARD_SNAPSHOTS)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from ledgerloom.functions.columns import or_zero
 from ledgerloom.jobs.changes import log_changes, maintain_holdings, merge_into_ledger
 from ledgerloom.jobs.transactions import process_uploads, waiting_uploads
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.streaming.sink import start_stream
+from ledgerloom.streaming.sink import start_stream, wall_clock
 from ledgerloom.tables import (
     HOLDINGS,
     LAST_HOLDING_CHANGES,
@@ -28,7 +28,7 @@ def stream_csv_imports(
     warehouse: Warehouse,
     announcements: DataFrame,
     every: str | None = None,
-    clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
+    clock: Callable[[], datetime] = wall_clock,
 ) -> StreamingQuery:
     """Import CSV files as they are announced, by path or with their content.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from ledgerloom.operators.frames import pin, stack, temporary_pins
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 
 
+def wall_clock() -> datetime:
+    """The present time. Streams that need it take a ``clock``, so that a replay can supply its own."""
+    return datetime.now(timezone.utc)
+
+
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import or_zero
-from ledgerloom.functions.times import Ticks
+from ledgerloom.functions.times import Ticks, utc
 from ledgerloom.jobs.changes import maintain_holdings
 from ledgerloom.jobs.prices import append_prices
 from ledgerloom.jobs.refresh import first_late_effect, run_due_ticks
@@ -15,12 +18,16 @@ from ledgerloom.operators.holdings import holding_deltas, trim_changes
 from ledgerloom.operators.valuation import portfolio_values
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.prices import entries_of, start_current_prices, update_current_prices
-from ledgerloom.streaming.sink import merge_streams, part_of, start_stream
+from ledgerloom.streaming.sink import merge_streams, part_of, start_stream, wall_clock
 from ledgerloom.tables import CURRENT_PRICES, HOLDINGS, LIVE_VALUES, VALUED_PRICES
 
 
 def stream_scheduled_refresh(
-    warehouse: Warehouse, payloads: DataFrame, schedule: Ticks, every: str | None = None
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    schedule: Ticks,
+    every: str | None = None,
+    clock: Callable[[], datetime] = wall_clock,
 ) -> StreamingQuery:
     """Store prices as they arrive, and run each tick of ``schedule`` once a fetch has reached its time.
 
@@ -31,7 +38,9 @@ def stream_scheduled_refresh(
     def apply(change: Transaction, entries: DataFrame) -> None:
         if fetched := span_of(entries, "fetched_at"):
             added = append_prices(change, entries, fetched, supersede=True)
-            run_due_ticks(warehouse, schedule, fetched.last, first_late_effect(change, added, fetched, schedule))
+            # One misdated payload must not run the ticks of years to come.
+            until = min(fetched.last, utc(clock()))
+            run_due_ticks(warehouse, schedule, until, first_late_effect(change, added, fetched, schedule))
 
     return start_stream(entries_of(payloads), warehouse, "scheduled_refresh", apply, every)
 

@@ -1,3 +1,5 @@
+"""Imports of CSV files. The invalid and broken records are made up for the tests."""
+
 from decimal import Decimal
 
 import pytest

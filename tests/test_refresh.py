@@ -155,3 +155,8 @@ def test_baselines_move_with_time_and_follow_a_backfill(warehouse):
     assert [gain_at(4), gain_at(3), gain_at(2)] == [300, 300, 100]
     refresh.backfill_snapshot_series(warehouse, Ticks(ago(hours=26), ago(hours=26), DAY))
     assert gain_at(1) == 700
+
+
+def test_the_standing_schedule_keeps_its_start_across_restarts(warehouse):
+    for now in (ago(minutes=50), NOW):
+        assert refresh.standing_schedule(warehouse, now).start == ago(hours=1)

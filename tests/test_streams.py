@@ -98,11 +98,12 @@ def test_files_may_be_announced_by_path(warehouse, deliver, tmp_path):
 def test_past_ticks_run_again_only_if_a_late_price_held_at_one_of_them(warehouse, deliver):
     def run_on(*arriving):
         feed = deliver(tables.PRICE_PAYLOADS, arriving)
-        values.stream_scheduled_refresh(warehouse, feed, Ticks.endless(ago(hours=2), HOUR)).awaitTermination()
+        schedule = Ticks.endless(ago(hours=2), HOUR)
+        values.stream_scheduled_refresh(warehouse, feed, schedule, clock=lambda: NOW).awaitTermination()
         return warehouse.version().folders(tables.VALUE_HISTORY)
 
     fill(warehouse, {**BASICS, tables.HOLDINGS: [("u1", "BTC", Decimal(1))]})
-    folders = run_on(quote(1, 10, 2), quote(4, 40, 0))
+    folders = run_on(quote(1, 10, 2), quote(4, 40, 0), quote(5, 50, -9000))
     assert run_on(quote(3, 30, 0.5)) == folders
     run_on(quote(2, 20, 1.5))
     history = mapping(warehouse.read(tables.VALUE_HISTORY), "calculated_at", "total_value_usd")

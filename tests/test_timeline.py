@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import timeline
 from ledgerloom.operators.timeline import Timeline, as_of_join, as_of_lookup, with_dense_rank
+from ledgerloom.session import TASK_ROWS_SETTING
 from ledgerloom.tables import AMOUNT
 from tests.builders import frame, mapping, plan_of, tuples
 
@@ -124,3 +125,12 @@ def test_only_a_series_that_is_counted_as_short_is_broadcast(length, is_sorted):
     assert ("Window" in plan_of(joined)) == is_sorted
     found = {at: min(at // 2, length - 1) for at in range(140) if length}
     assert mapping(joined, "id", "level") == {number: found.get(number) for number, _, _ in events}
+
+
+def test_a_filter_on_what_was_looked_up_does_not_grow_with_the_search(spark, setting):
+    setting(TASK_ROWS_SETTING, "250000")
+    series = spark.range(2**20).selectExpr("id % 64 as key", "id as since", "id as level")
+    events = spark.range(200).selectExpr("id", "0L as key", "id as at")
+    joined = as_of_lookup(events, series, ["key"], "at", "since", "id").where("level > 128")
+    assert len(plan_of(joined)) < 20_000
+    assert mapping(joined, "id", "level") == dict.fromkeys(range(192, 200), 192)
