@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero
@@ -73,8 +73,10 @@ def top_rank_streaks(history: DataFrame, places: int = 10) -> DataFrame:
     spans = Timeline(history.join(runs, "calculated_at"), ["user_id"], ["calculated_at"], like=history).running(
         stands_until=last_seen(F.col("run_no") - 1), before=True, backwards=True
     )
-    blocks = _aligned_blocks(F.col("run_no"), F.coalesce("stands_until", F.lit(last_run)), last_run)
-    entries = spans.rows.select("user_id", "total_value_usd", F.inline(blocks)).where("first is not null")
+    on_the_board = spans.rows.selectExpr(
+        "user_id", "total_value_usd", "run_no as first", f"coalesce(stands_until, {last_run}) as last"
+    )
+    entries = _in_aligned_blocks(on_the_board)
     contenders = top_places(entries, "total_value_usd", places, within=["first", "last"]).selectExpr(
         "user_id", "total_value_usd", "explode(sequence(first, last)) as run_no"
     )
@@ -125,16 +127,17 @@ def approx_value_percentiles(history: DataFrame, percents: Sequence[int] = (10,
     )
 
 
-def _aligned_blocks(first: Column, last: Column, highest: int) -> Column:
-    """Split a range within 1 to ``highest`` into blocks that start at a multiple of their length, a power of 2.
+def _in_aligned_blocks(ranges: DataFrame) -> DataFrame:
+    """Split each range from ``first`` to ``last`` into blocks that start at a multiple of their length.
 
-    Per length there is at most one block at each end of the range; the array has a null for each that is absent.
+    Lengths are powers of 2, and each occurs at most once at either end of a range that starts above 0.
     """
-    blocks = []
-    for level in range(max(1, highest.bit_length())):
-        length = 2**level
-        start, end = F.shiftright(first + length - 1, level), F.shiftright(last + 1, level)
-        for edge, block in ((start, start), (end, end - 1)):
-            bounds = F.struct((block * length).alias("first"), (block * length + length - 1).alias("last"))
-            blocks.append(F.when((start < end) & (edge % 2 == 1), bounds))
-    return F.array(*blocks)
+    kept = [name for name in ranges.columns if name not in ("first", "last")]
+    return (
+        ranges.selectExpr("*", "explode(sequence(0, length(bin(last - first + 1)) - 1)) as level")
+        .selectExpr("*", "shiftleft(1L, level) as width")
+        .selectExpr(*kept, "width", "(first + width - 1) div width as low", "(last + 1) div width as high")
+        .selectExpr("*", "explode(array(if(low % 2 = 1, low, null), if(high % 2 = 1, high - 1, null))) as block")
+        .where("low < high and block is not null")
+        .selectExpr(*kept, "block * width as first", "(block + 1) * width - 1 as last")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from ledgerloom.operators.valuation import value_positions
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import EXPORT_REQUESTS, HOLDINGS, TOKEN_PRICES
 
+log = logging.getLogger(__name__)
+
 
 def queue_export_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
     """Queue new requests, given by ``request_id``, ``user_id`` and ``export_format``, as PENDING.
@@ -48,8 +51,10 @@ def write_positions_csv(positions: DataFrame, folder: str) -> None:
     positions_as_text(positions).write.csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    log.info("holdings are exported to %s", folder)
 
 
 def write_positions_json(positions: DataFrame, folder: str) -> None:
     """Write valued holdings to a new folder of JSON Lines files, with null for unknown values."""
     positions_as_text(positions).write.json(folder, ignoreNullFields=False)
+    log.info("holdings are exported to %s", folder)

@@ -79,7 +79,7 @@ def holdings_after_insert(holdings: DataFrame, transactions: DataFrame) -> DataF
 
 
 def trim_changes(changes: DataFrame) -> DataFrame:
-    """Changes with only the fields that bear on holdings, which are a third of their bytes."""
+    """Changes with only the fields that bear on holdings, which makes them cheaper to shuffle and store."""
 
     def trimmed(row: str) -> Column:
         return F.struct(*(f"{row}.{name}" for name in (*POSITION, "tx_type", "amount"))).alias(row)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -19,10 +20,13 @@ PERIOD_START = utc(FIRST_DAY)
 LAST_MONTH_START = utc(LAST_DAY.replace(day=1))
 AS_OF = utc(LAST_DAY + DAY)
 
+log = logging.getLogger(__name__)
+
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A warehouse that starts from tables in ``data_dir``. Holdings are counted from its ledger."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    log.info("the tables of this run are stored in %s", warehouse.root)
     with warehouse.transaction():
         adopt_tables(warehouse, data_dir, *(LEDGER if table is HOLDINGS else table for table in tables))
         if HOLDINGS in tables:
