@@ -25,8 +25,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
+    """As on a cluster, a failed task gets another attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
