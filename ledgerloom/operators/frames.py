@@ -41,12 +41,14 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_pins(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that ``pin`` creates inside the block at its end, as a stream must."""
+def temporary_pins(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """Remove the folders that ``pin`` creates inside the block at its end. The last one may stay, as its result."""
     created: list[str] = []
-    token = _pinned_folders.set(created)
+    enclosing, token = _pinned_folders.get([]), _pinned_folders.set(created)
     try:
         yield
+        if keep_last:
+            enclosing.append(created.pop())
     finally:
         _pinned_folders.reset(token)
         for folder in created:
