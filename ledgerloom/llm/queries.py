@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from ledgerloom.llm.context_mixing import learn_bit_predictors, score_bits
 from ledgerloom.llm.corpus import in_fold, read_table, text_bytes
 from ledgerloom.llm.decontamination import contamination_report
 from ledgerloom.llm.language_id import identify_languages, learn_languages
+from ledgerloom.llm.near_duplicates import near_duplicate_classes
+from ledgerloom.llm.recompression import remove_repeated_passages
 from ledgerloom.llm.sharding import assign_shards
+from ledgerloom.llm.suffix_dedup import remove_repeated_bytes
 from ledgerloom.llm.top_k import quantize, top_k_inner_products
+from ledgerloom.llm.toxicity import learn_toxicity, score_toxicity
+from ledgerloom.llm.unigrams import learn_unigrams, score_unigrams
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -23,6 +29,34 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of the four fifths that are not held out."""
+    docs, held_out = _texts(spark, folder), in_fold(0, 5)
+    model = learn_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under word counts and under context mixing; a seventh is held out of both."""
+    docs, held_out = _texts(spark, folder), in_fold(2, 7)
+    unigrams, predictors = learn_unigrams(docs.where(~held_out)), learn_bit_predictors(docs.where(~held_out))
+    return score_unigrams(score_bits(docs, predictors), unigrams).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "unigrams.n_tokens",
+        "unigrams.n_known",
+        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigrams.log10_prob").alias("base_score"),
+        F.col("compression.log10_prob").alias("score"),
+        "compression.bits_per_byte",
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of at most 64 MiB of text to which each document belongs."""
     return assign_shards(_texts(spark, folder)).select(
@@ -48,6 +82,14 @@ def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 13-word windows of earlier ones, and a digest of the words it keeps."""
+    kept_words = F.trim(F.regexp_replace("deduplicated.text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_passages(_texts(spark, folder), window=13).select(
+        "doc_id", "deduplicated.n_words", "deduplicated.n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
     report = contamination_report(_texts(spark, folder), read_table(spark, folder, "benchmark"), window=10)
@@ -81,5 +123,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings that started earlier, and a digest of those it keeps."""
+    return remove_repeated_bytes(_texts(spark, folder), min_length=100).select(
+        "doc_id",
+        "deduplicated.n_bytes",
+        "deduplicated.n_removed",
+        F.size("deduplicated.spans").cast("long").alias("n_spans"),
+        F.sha2("deduplicated.kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicate_classes(_texts(spark, folder)).select("doc_id", "duplicates.*")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

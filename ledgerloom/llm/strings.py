@@ -93,9 +93,12 @@ class Words:
     def owner(self) -> np.ndarray:
         return owners(self.counts)
 
+    def to_arrow(self) -> pa.LargeBinaryArray:
+        return Strings(self.texts.data[self.inside], offsets_of(self.ends - self.starts)).to_arrow()
+
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """The place of each word in the batch's vocabulary, and that vocabulary."""
-        return dictionary_encode(Strings(self.texts.data[self.inside], offsets_of(self.ends - self.starts)).to_arrow())
+        return dictionary_encode(self.to_arrow())
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
