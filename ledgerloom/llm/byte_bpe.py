@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.corpus import BATCH_BYTES, batch_udf, for_python, valid_text
-from ledgerloom.llm.strings import Strings, dictionary_encode, list_array, list_lengths
+from ledgerloom.llm.strings import Strings, dictionary_encode, list_array, list_lengths, struct_array
 
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, words, numbers, signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,6 +88,12 @@ def decode_tokens(rows: DataFrame, tokenizer: ByteBpe, ids: str = "token_ids", o
     return rows.withColumn(output, batch_udf(_Codec(tokenizer).decode, "binary", BATCH_BYTES // 2)(F.col(ids)))
 
 
+def round_trip_texts(docs: DataFrame, tokenizer: ByteBpe, output: str = "tokens") -> DataFrame:
+    """Add the ``ids`` of each text and the bytes ``decoded`` from them, without sending the ids to Python again."""
+    round_trip = batch_udf(_Codec(tokenizer).round_trip, "struct<ids: array<int>, decoded: binary>")
+    return for_python(docs).withColumn(output, round_trip(valid_text()))
+
+
 class _Codec:
     """The tokenizer as one task uses it."""
 
@@ -118,6 +124,10 @@ class _Codec:
         tokens = Strings.of(self._token_bytes.take(ids.flatten()))
         return Strings(tokens.data, tokens.offsets[offsets_of(list_lengths(ids))]).to_arrow()
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return struct_array(ids=ids, decoded=self.decode(ids))
+
     def _recall(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of distinct pre-tokens. Only those that this task does not remember are merged."""
         places = pc.fill_null(pc.index_in(self._known, pre_tokens), -1).to_numpy()

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from ledgerloom.llm.byte_bpe import ByteBpe, round_trip_texts
 from ledgerloom.llm.context_mixing import learn_bit_predictors, score_bits
 from ledgerloom.llm.corpus import in_fold, read_table, text_bytes
 from ledgerloom.llm.decontamination import contamination_report
@@ -73,12 +73,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = default_tokenizer(tokenizer_dir)
-    return decode_tokens(encode_texts(_texts(spark, folder), tokenizer), tokenizer).select(
+    return round_trip_texts(_texts(spark, folder), default_tokenizer(tokenizer_dir)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
