@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_bpe import decode_tokens, encode_texts
+from ledgerloom.llm.byte_bpe import round_trip_texts
 from ledgerloom.llm.corpus import read_table, store, text_bytes, unused_name
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.language_id import identify_languages, learn_languages
@@ -64,11 +64,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and say whether the ids decode to the text again."""
     prepare(spark)
-    tokenizer = default_tokenizer()
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer, output="round_trips")
-    return decoded.withColumns(
-        {"round_trips": F.col("round_trips") == text_bytes(), "n_tokens": F.size("token_ids").cast("long")}
-    )
+    name = unused_name(docs, "tokens")
+    ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trips": decoded == text_bytes()}
+    return round_trip_texts(docs, default_tokenizer(), name).withColumns(added).drop(name)
 
 
 STAGES = [
