@@ -32,7 +32,7 @@ from ledgerloom.llm.corpus import (
     text_bytes,
     unused_name,
 )
-from ledgerloom.llm.strings import Strings, list_array, list_lengths, struct_array
+from ledgerloom.llm.strings import list_array, list_lengths, struct_array
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -67,29 +67,35 @@ def cut_excerpts(anchors: np.ndarray, offsets: np.ndarray, window: int, grams: n
     return {"owner": owner, "start": start, "end": end, "anchor": anchors[start], "fingerprint": fingerprint}
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The bytes of each document's ``text``, and the ``doc`` and ``text_hash`` by which its excerpts know it."""
+    return docs.select(*(key.alias(name) for name, key in _identity().items()), text_bytes().alias("text"))
+
+
 def sift_excerpts(
-    docs: DataFrame, cut: Callable[[Strings], Columns], within_documents: bool
+    texts: DataFrame, cut: Callable[[pa.RecordBatch], Columns], within_documents: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The copies and the contested excerpts of a corpus, as ``doc, text_hash, start, end``, the latter with ``anchor``.
+    """The copies and the contested excerpts of ``identified`` texts, as ``doc, text_hash, start, end``.
 
     ``cut`` gives the excerpts of a batch of texts, by positions in their own text, and says of each whether it
     is ``contested`` by itself. Only ``within_documents`` can an excerpt be a copy of one under its own id.
+    Contested excerpts keep their ``anchor``.
     """
     # The order makes the first of equal excerpts the earliest, and lets a retried task send the same records.
-    texts = for_python(_identified(docs)).sortWithinPartitions(*_DOCUMENT)
-    records = map_batches(texts, partial(_cut_partition, cut, within_documents), _RECORDS)
+    in_corpus_order = texts.sortWithinPartitions(*_DOCUMENT)
+    records = map_batches(in_corpus_order, partial(_cut_partition, cut, within_documents), _RECORDS)
 
-    place = [*_DOCUMENT, "start"]
+    place, content = [*_DOCUMENT, "start"], ["fingerprint", "anchor"]
     route = Window.partitionBy("route")
-    in_order = route.orderBy("fingerprint", *place)
-    same_text = _as_before(["anchor", "fingerprint"], in_order)
-    is_copy = (F.col("state") == _COPY) | same_text & ~_as_before(place if within_documents else ["doc"], in_order)
-    has_company = F.lag("doc").over(in_order).isNotNull() | F.lead("doc").over(in_order).isNotNull()
-    is_contested = F.bool_or(F.col("state") == _CONTESTED).over(route) | (F.count_if(~F.col("is_copy")).over(route) > 1)
+    neighbours = [near("doc").over(route.orderBy(*content)) for near in (F.lag, F.lead)]
+    seniority = F.struct(*place) if within_documents else F.col("doc")
+    is_copy = (F.col("state") == _COPY) | (F.min(seniority).over(Window.partitionBy("route", *content)) < seniority)
+    texts_differ = F.min("fingerprint").over(route) < F.max("fingerprint").over(route)
     sifted = store(
-        records.withColumns({"is_copy": is_copy, "has_company": has_company})
+        records.withColumn("has_company", F.coalesce(*neighbours).isNotNull())
         .where(F.col("has_company") | (F.col("state") != _UNDECIDED))
-        .withColumn("is_contested", is_contested)
+        .withColumn("is_contested", F.bool_or(F.col("state") == _CONTESTED).over(route) | texts_differ)
+        .withColumn("is_copy", is_copy)
         .where("is_copy or is_contested")
         .select(*place, "end", F.when(~F.col("is_copy"), F.col("anchor")).alias("anchor"))
     )
@@ -98,7 +104,7 @@ def sift_excerpts(
 
 def with_texts(excerpts: DataFrame, docs: DataFrame) -> DataFrame:
     """One row for each document that has excerpts: ``doc, text_hash``, its ``text`` and their list, ``spans``."""
-    return _listed(excerpts).join(_identified(docs), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    return _listed(excerpts).join(identified(docs), _DOCUMENT).dropDuplicates(_DOCUMENT)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, cut: Callable[[Column, Column], Column], output: str) -> DataFrame:
@@ -125,31 +131,20 @@ def _identity() -> dict[str, Column]:
     return {"doc": document_order(), "text_hash": F.xxhash64(text_bytes())}
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    return docs.select(*(key.alias(name) for name, key in _identity().items()), text_bytes().alias("text"))
-
-
 def _listed(spans: DataFrame) -> DataFrame:
     fields = [name for name in spans.columns if name not in _DOCUMENT]
     return spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("spans"))
 
 
-def _as_before(names: list[str], window: Window) -> Column:
-    same = F.lit(True)
-    for name in names:
-        same &= F.lag(name).over(window).eqNullSafe(F.col(name))
-    return same
-
-
 def _cut_partition(
-    cut: Callable[[Strings], Columns], within_documents: bool, batches: Iterator[pa.RecordBatch]
+    cut: Callable[[pa.RecordBatch], Columns], within_documents: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     held, n_held, last_document = [], 0, None
     for batch in text_batches(batches, _BATCH_BYTES):
         doc, text_hash = (batch[name].to_numpy() for name in _DOCUMENT)
         is_new = changes(doc, text_hash)
         is_new[0], last_document = (doc[0], text_hash[0]) != last_document, (doc[-1], text_hash[-1])
-        excerpts = cut(Strings.of(batch["text"].filter(is_new)))
+        excerpts = cut(batch.filter(is_new))
         owner = np.flatnonzero(is_new)[excerpts.pop("owner")]
         held.append(excerpts | {"doc": doc[owner], "text_hash": text_hash[owner]})
         n_held += len(owner)
@@ -161,22 +156,21 @@ def _cut_partition(
 
 
 def _route(parts: list[Columns], within_documents: bool) -> Columns:
-    """Decide what these records can decide among themselves, so that a hot anchor is sent only one of them.
+    """Decide what these records can decide among themselves, so that a hot anchor is sent only one text.
 
-    The first record of an anchor goes to the anchor, the first of each other text to its fingerprint, and
-    the rest, whose state is final, anywhere.
+    The first text of an anchor goes to the anchor, and each other text to its fingerprint. Copies may go anywhere.
     """
     records = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     order = np.lexsort((records["fingerprint"], records["anchor"]))
     anchor, fingerprint, doc = (records[name][order] for name in ("anchor", "fingerprint", "doc"))
     opens_anchor, opens_text = changes(anchor), changes(anchor, fingerprint)
-    is_copy = ~opens_text if within_documents else doc != doc[opens_text][np.cumsum(opens_text) - 1]
-    group = np.cumsum(opens_anchor) - 1
-    is_contested = (np.bincount(group, ~is_copy) > 1)[group] | records["contested"][order]
+    text_no, anchor_no = np.cumsum(opens_text) - 1, np.cumsum(opens_anchor) - 1
+    is_copy = ~opens_text if within_documents else doc != doc[opens_text][text_no]
+    is_contested = (np.bincount(anchor_no, opens_text) > 1)[anchor_no] | records["contested"][order]
 
     anywhere = combine(combine(records["doc"], records["text_hash"]), records["start"])[order]
     state, route = np.empty(len(order), np.int8), np.empty(len(order), np.uint64)
     state[order] = np.select([is_copy, is_contested], [_COPY, _CONTESTED], _UNDECIDED)
-    route[order] = np.select([opens_anchor, opens_text], [anchor, fingerprint], anywhere)
+    route[order] = np.select([is_copy, opens_anchor[opens_text][text_no]], [anywhere, anchor], fingerprint)
     hashes = {"route": route, "anchor": records["anchor"], "fingerprint": records["fingerprint"]}
     return records | {name: values.view(np.int64) for name, values in hashes.items()} | {"state": state}

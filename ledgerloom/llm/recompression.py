@@ -6,29 +6,27 @@ give the same names and no round needs a shuffle. Equal passages come out as the
 their ends, and each symbol keeps track of the words that decided it.
 
 The anchor of a window is the longest symbol that the window's own words decide. Anchors that several
-documents share reveal the repeats, and the windows around them are then verified word for word.
+documents share reveal the repeats, and each window around them is then verified by a 128-bit name of its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import blocks, combine, gram_hashes, ranges, runs
-from ledgerloom.llm.corpus import batch_udf, map_batches, store, text_batches
+from ledgerloom.llm.arrays import combine, gram_hashes, mix, ranges, runs
+from ledgerloom.llm.corpus import batch_udf, for_python
 from ledgerloom.llm.excerpts import (
     SPANS,
     Columns,
     cut_excerpts,
     cut_spans,
     flatten_spans,
+    identified,
     merged_spans,
     sift_excerpts,
     with_texts,
@@ -37,7 +35,6 @@ from ledgerloom.llm.strings import Strings, Words, struct_array
 
 # A shorter symbol is read on to this many words, so that common phrases do not pass for shared anchors.
 _ANCHOR_WORDS = 6
-_WINDOWS_AT_ONCE = 1 << 15
 _OUT_OF_REACH = 1 << 40
 
 
@@ -52,20 +49,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, output: str = "d
     """
     if window < 1:
         raise ValueError("window must be positive")
-    copies, contested = sift_excerpts(docs, partial(_excerpts, window), within_documents=False)
-    windows = store(
-        map_batches(
-            with_texts(contested.drop("anchor"), docs),
-            partial(_spell_windows, window),
-            "doc long, text_hash long, start int, words binary",
-        )
-    )
-    first_uses = windows.groupBy("words").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-    verified = (
-        windows.join(first_uses.where("first_doc < last_doc"), "words")
-        .where("doc > first_doc")
-        .select("doc", "text_hash", "start", (F.col("start") + window).alias("end"))
-    )
+    texts = for_python(identified(docs))
+    copies, contested = sift_excerpts(texts, partial(_excerpts, window), within_documents=False)
+    in_doubt = with_texts(contested.drop("anchor"), docs)
+    verified, _ = sift_excerpts(in_doubt, partial(_single_windows, window), within_documents=False)
     cut = batch_udf(_cut_words, f"struct<text: string, n_words: long, n_removed: long, spans: {SPANS}>")
     return cut_spans(docs, copies.unionByName(verified), cut, output)
 
@@ -143,8 +130,8 @@ def window_anchors(hashes: np.ndarray, window: int, grams: np.ndarray, gram: int
     return np.repeat(combine(symbols.names[chosen], grams[symbols.starts[chosen]]), count)
 
 
-def _excerpts(window: int, texts: Strings) -> Columns:
-    words, gram = Words.of(texts), min(_ANCHOR_WORDS, window)
+def _excerpts(window: int, batch: pa.RecordBatch) -> Columns:
+    words, gram = Words.of(Strings.of(batch["text"])), min(_ANCHOR_WORDS, window)
     hashes = words.hashes()
     grams = gram_hashes(hashes, gram)
     excerpts = cut_excerpts(window_anchors(hashes, window, grams, gram), words.offsets, window, grams, gram)
@@ -152,22 +139,20 @@ def _excerpts(window: int, texts: Strings) -> Columns:
     return excerpts | in_own_text | {"contested": np.zeros(len(excerpts["owner"]), bool)}
 
 
-def _spell_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each window of the listed excerpts, as its words joined by spaces."""
-    for batch in text_batches(batches):
-        words = Words.of(Strings.of(batch["text"]))
-        spellings = words.to_arrow()
-        owner, starts, ends = flatten_spans(batch["spans"], words.offsets)
-        counts = ends - starts - window + 1
-        owner, starts = np.repeat(owner, counts), ranges(starts, counts)
-        for part in blocks(len(starts), _WINDOWS_AT_ONCE):
-            columns = [spellings.take(starts[part] + offset) for offset in range(window)]
-            yield {
-                "doc": batch["doc"].take(owner[part]),
-                "text_hash": batch["text_hash"].take(owner[part]),
-                "start": starts[part] - words.offsets[owner[part]],
-                "words": pc.binary_join_element_wise(*columns, pa.scalar(b" ", spellings.type)),
-            }
+def _single_windows(window: int, batch: pa.RecordBatch) -> Columns:
+    """Each window of the listed excerpts as an excerpt of its own, with two independent names of all its words."""
+    words = Words.of(Strings.of(batch["text"]))
+    owner, starts, ends = flatten_spans(batch["spans"], words.offsets)
+    counts, hashes = ends - starts - window + 1, words.hashes()
+    owner, starts = np.repeat(owner, counts), ranges(starts, counts)
+    return {
+        "owner": owner,
+        "start": starts - words.offsets[owner],
+        "end": starts - words.offsets[owner] + window,
+        "anchor": gram_hashes(hashes, window)[starts],
+        "fingerprint": gram_hashes(mix(hashes), window)[starts],
+        "contested": np.zeros(len(owner), bool),
+    }
 
 
 def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:

@@ -32,13 +32,14 @@ from ledgerloom.llm.arrays import (
     runs,
     sliding_min,
 )
-from ledgerloom.llm.corpus import BATCH_BYTES, batch_udf, map_batches, store, text_batches
+from ledgerloom.llm.corpus import BATCH_BYTES, batch_udf, for_python, map_batches, store, text_batches
 from ledgerloom.llm.excerpts import (
     SPANS,
     Columns,
     cut_excerpts,
     cut_spans,
     flatten_spans,
+    identified,
     merged_spans,
     sift_excerpts,
     with_texts,
@@ -75,7 +76,8 @@ def remove_repeated_bytes(
     if not 8 <= min_length <= MAX_COMMON_PREFIX:
         raise ValueError(f"min_length must be between 8 and {MAX_COMMON_PREFIX}")
     sort_shard = partial(_sort_shard, min_length, Workspace(spill_folder(docs.sparkSession), memory_bytes))
-    copies, contested = sift_excerpts(docs, partial(_excerpts, min_length), within_documents=True)
+    texts = for_python(identified(docs))
+    copies, contested = sift_excerpts(texts, partial(_excerpts, min_length), within_documents=True)
 
     n_shards = _shard_count(contested, shard_bytes)
     salts = F.ceil(F.sum(F.col("end") - F.col("start")) / shard_bytes).alias("salts")
@@ -113,8 +115,9 @@ def _in_shards(excerpts: DataFrame, n_shards: int) -> DataFrame:
     return excerpts.repartitionById(n_shards, "shard").sortWithinPartitions("doc", "text_hash", "start")
 
 
-def _excerpts(min_length: int, texts: Strings) -> Columns:
+def _excerpts(min_length: int, batch: pa.RecordBatch) -> Columns:
     """Anchor each window at its least-hashed gram, the leftmost if several tie."""
+    texts = Strings.of(batch["text"])
     gram, size = min(_ANCHOR_BYTES, min_length), len(texts.data)
     eights = np.ndarray(max(size - 7, 0), "<u8", texts.data.tobytes(), strides=1)
     grams = np.zeros(size, np.uint64)
