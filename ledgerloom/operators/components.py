@@ -1,29 +1,34 @@
 """Connected components of an undirected graph, by randomised contraction.
 
-In each pass every node merges into the one among itself and its neighbours with the lowest hash.
-The graph shrinks by a constant share per pass whatever its shape, so long chains take a logarithmic
-number of passes, and a hub's neighbours are never gathered in one place. See Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020.
+In each pass, every task's worth of links works out its own components, and every node merges into the node
+with the lowest hash that it meets in any of them. The graph shrinks by at least a constant share per pass
+whatever its shape, so long chains take a logarithmic number of passes, and a hub's neighbours are never
+gathered in one place. See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import pin
+from ledgerloom.session import task_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``, which is the id of one of the nodes connected to it.
 
-    ``links`` is pinned and has the columns ``node`` and ``neighbour``, with each link in both directions.
+    ``links`` is pinned and has the columns ``node`` and ``neighbour``, in one direction or both.
     """
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
-        seed = len(merges)
-        leader = F.min(F.least(_priority("node", seed), _priority("neighbour", seed)))["id"]
-        merges.append(pin(links.groupBy("node").agg(leader.alias("component"))))
+    limit = task_rows(links.sparkSession)
+    while count := links.count():
+        merges.append(pin(_leaders(links.coalesce(math.ceil(count / limit)), limit, seed=len(merges))))
         links = pin(
             links.join(merges[-1], "node")
             .join(merges[-1].toDF("neighbour", "neighbour_component"), "neighbour")
@@ -32,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    components = merges.pop()
+    components = merges.pop() if merges else links.selectExpr("node", "node as component")
     for earlier in reversed(merges):
         components = earlier.join(components.toDF("component", "merged_into"), "component", "left").selectExpr(
             "node", "coalesce(merged_into, component) as component"
@@ -40,5 +45,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _priority(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+def rival_groups(claims: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that shares a ``claim`` with another, directly or through others."""
+    first_claimants = claims.groupBy("claim").agg(F.min("node").alias("neighbour"))
+    links = claims.join(first_claimants, "claim").where("node != neighbour").select("node", "neighbour")
+    return connected_components(pin(links))
+
+
+def _leaders(links: DataFrame, limit: int, seed: int) -> DataFrame:
+    def contract(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Nodes are numbered by hash. Each root hooks onto the lowest root that it is linked to, until none can."""
+        ends = pa.concat_arrays([batch["node"], batch["neighbour"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices.to_numpy()] = np.concatenate([batch["node_hash"], batch["neighbour_hash"]])
+        by_hash = np.argsort(hashes)
+        pairs, root = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1), np.arange(len(hashes))
+        while (root[pairs[0]] != root[pairs[1]]).any():
+            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes = ends.dictionary.take(by_hash)
+        return pa.record_batch({"node": nodes, "leader": nodes.take(root), "hash": hashes[by_hash][root]})
+
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield contract(pa.concat_batches(held))
+                held = []
+        if held:
+            yield contract(pa.concat_batches(held))
+
+    hashed = links.select(
+        "node", "neighbour", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("node", "neighbour"))
+    )
+    node_type = links.schema["node"].dataType.simpleString()
+    met = hashed.mapInArrow(contract_all, f"node {node_type}, leader {node_type}, hash bigint")
+    return met.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
