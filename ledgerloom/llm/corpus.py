@@ -115,6 +115,11 @@ def unused_name(docs: DataFrame, name: str) -> str:
 
 
 def look_up(docs: DataFrame, table: DataFrame, keys: dict[str, Column], into: str, how: str = "left") -> DataFrame:
-    """Join each document to the row of ``table`` that has its ``keys``, and add that row as one struct."""
+    """Join each document to the row of ``table`` that has its ``keys``, and add that row as one struct.
+
+    The keys are computed first, so that a text which serves only for its hash is not shuffled.
+    """
+    own = {name: unused_name(docs, f"{into}_{name}") for name in keys}
+    keyed = docs.withColumns({own[name]: key for name, key in keys.items()})
     found = table.select(F.struct(*table.columns).alias(into))
-    return docs.join(found, [F.col(into)[name] == key for name, key in keys.items()], how)
+    return keyed.join(found, [F.col(into)[name] == F.col(own[name]) for name in keys], how).drop(*own.values())
