@@ -36,6 +36,7 @@ from ledgerloom.llm.corpus import (
 from ledgerloom.llm.probminhash import Shingles
 from ledgerloom.llm.strings import Strings
 from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.frames import temporary_pins
 
 # Each filter on signatures may lose a pair exactly at the threshold with at most this probability.
 _MISS_PROBABILITY = 2e-5
@@ -114,24 +115,25 @@ def _digest() -> Column:
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each distinct text: ``digest, class_id, class_size`` and the ``keeper`` of its class."""
-    nodes = _nodes(docs, similarity)
-    members = _bucket_members(nodes, similarity)
-    texts = store(
-        docs.select(document_order().alias("doc"), _digest().alias("digest"), text_bytes().alias("text"))
-        .join(nodes.join(members, "node", "left_semi"), ["doc", "digest"])
-        .dropDuplicates(["doc", "digest"])
-        .select("node", "signature", "text")
-    )
-    families = _link(_star_seats(members, similarity), texts, similarity)
-    merged = _link(_tile_seats(_relabel(members, families), similarity), texts, similarity)
-
-    labelled = _relabel(_relabel(nodes.withColumn("label", F.col("node")), families), merged)
-    summaries = labelled.groupBy("label").agg(
-        F.min("doc_id").alias("class_id"),
-        F.sum("copies").alias("class_size"),
-        F.min(F.struct("doc", "digest")).alias("keeper"),
-    )
-    return store(labelled.select("digest", "label").join(summaries, "label"))
+    with temporary_pins(docs.sparkSession, keep_last=True):
+        nodes = _nodes(docs, similarity)
+        members = _bucket_members(nodes, similarity)
+        texts = store(
+            docs.select(document_order().alias("doc"), _digest().alias("digest"), text_bytes().alias("text"))
+            .join(nodes.join(members, "node", "left_semi"), ["doc", "digest"])
+            .dropDuplicates(["doc", "digest"])
+            .select("node", "signature", "text")
+        )
+        families = _link(_star_seats(members, similarity), texts, similarity)
+        merged = _link(_tile_seats(_relabel(members, families), similarity), texts, similarity)
+
+        labelled = _relabel(_relabel(nodes.withColumn("label", F.col("node")), families), merged)
+        summaries = labelled.groupBy("label").agg(
+            F.min("doc_id").alias("class_id"),
+            F.sum("copies").alias("class_size"),
+            F.min(F.struct("doc", "digest")).alias("keeper"),
+        )
+        return store(labelled.select("digest", "label").join(summaries, "label"))
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,16 +172,16 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _block_count(similarity: Similarity) -> Column:
-    load = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_bytes") / similarity.block_bytes)
-    return F.ceil(load).alias("blocks")
+def _load(similarity: Similarity) -> Column:
+    """Aggregate: how many blocks some nodes fill, as a fraction."""
+    return F.greatest(F.count("*") / similarity.block_texts, F.sum("n_bytes") / similarity.block_bytes)
 
 
 def _star_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each hub opposite every block of the nodes that share a bucket with it."""
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
     spokes = store(members.join(hubs, "bucket").where("node != hub").select("hub", "node", "n_bytes").distinct())
-    stars = spokes.groupBy("hub").agg(_block_count(similarity))
+    stars = spokes.groupBy("hub").agg(F.ceil(_load(similarity)).alias("blocks"))
     own_block, every_block = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     seats = stars.select("hub", F.col("hub").alias("node"), every_block.alias("block"), F.lit(_LEFT).alias("side"))
     seats = seats.union(spokes.join(stars, "hub").select("hub", "node", own_block, F.lit(_RIGHT)))
@@ -187,12 +189,22 @@ def _star_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tile_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat every two blocks of each bucket that spans several classes opposite each other."""
-    spans_classes = (F.min("label") < F.max("label")).alias("is_open")
-    buckets = members.groupBy("bucket").agg(_block_count(similarity), spans_classes).where("is_open")
-    seats = members.join(buckets, "bucket").withColumns(
-        {"own": F.pmod(F.xxhash64("node"), "blocks"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}
+    """Seat every two blocks of each bucket that spans several classes opposite each other.
+
+    The largest class of a bucket has blocks of its own, numbered last, which need not meet each other.
+    """
+    classes = members.groupBy("bucket", "label").agg(_load(similarity).alias("load"))
+    buckets = (
+        classes.groupBy("bucket")
+        .agg(F.count("*").alias("classes"), F.sum("load").alias("load"), F.max(F.struct("load", "label")).alias("main"))
+        .where("classes > 1")
+        .select("bucket", "main", F.ceil(F.col("load") - F.col("main.load")).alias("mixed_blocks"))
     )
+    mixed_blocks, main_blocks, node_hash = F.col("mixed_blocks"), F.ceil("main.load"), F.xxhash64("node")
+    is_main = F.col("label") == F.col("main.label")
+    own = F.when(is_main, mixed_blocks + F.pmod(node_hash, main_blocks)).otherwise(F.pmod(node_hash, mixed_blocks))
+    to_meet = F.sequence(F.lit(0), F.when(is_main, mixed_blocks).otherwise(mixed_blocks + main_blocks) - 1)
+    seats = members.join(buckets, "bucket").withColumns({"own": own, "other": F.explode(to_meet)})
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     side = F.when(F.col("own") < F.col("other"), _LEFT).when(F.col("own") > F.col("other"), _RIGHT).otherwise(_BOTH)
     return seats.select(tile.alias("tile"), side.alias("side"), "node", "label")
@@ -202,7 +214,7 @@ def _link(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     """Verify the tiles, and return the new label, ``merged_into``, of each ``label`` that got a link."""
     tiles = seats.join(texts, "node").repartition("tile").sortWithinPartitions("tile")
     links = store(map_batches(tiles, partial(_verify_tiles, similarity), "node long, neighbour long"))
-    return store(connected_components(links)).toDF("label", "merged_into")
+    return connected_components(links).toDF("label", "merged_into")
 
 
 def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -244,8 +256,7 @@ def _verify_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
             tile = slice(start, start + count)
             seated = shingles[tile], signatures[tile], sides[tile], labels[tile].copy()
             links.extend(_links_in_tile(*seated, similarity.threshold - _ROUNDING, least_slots))
-        one, other = np.array(links, np.int64).reshape(-1, 2).T
-        yield {"node": np.concatenate([one, other]), "neighbour": np.concatenate([other, one])}
+        yield dict(zip(("node", "neighbour"), np.array(links, np.int64).reshape(-1, 2).T))
 
 
 def _links_in_tile(
