@@ -1,7 +1,8 @@
 """Score how likely a document is toxic, after undoing the disguises that get abuse past word lists.
 
-The cues of a restored text are its words and their first four and five letters. Those that go with the toxic
-label far more often than chance would have it are the inputs of a logistic regression.
+The cues of a restored text are its words and their stems of three to eight letters. Those that go with the toxic
+label far more often than chance would have it are the inputs of a logistic regression, in which both labels weigh
+the same. A cue counts once for each distinct word that has it, and for more in a text of below average length.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +27,13 @@ from ledgerloom.llm.strings import Strings, Words, byte_class, dictionary_encode
 from ledgerloom.session import task_rows
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(3, 9)
+# How many times a cue counts at most, in the shortest texts.
+_MOST_EMPHASIS = 8
 # The G statistic from which a cue is not taken for chance, about one in 3,000.
 _SIGNIFICANCE = 13.0
 # The weight of the elastic net, in documents, and the share of it that is lasso.
-_PENALTY, _LASSO_SHARE = 0.1, 0.5
+_PENALTY, _LASSO_SHARE = 0.6, 0.1
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class ToxicityModel:
     """A character model, and the log odds that each cue adds to ``intercept``. A whole word ends in a space."""
 
     character_costs: np.ndarray
+    usual_bytes: float
     cues: list[str]
     weights: np.ndarray
     intercept: float
@@ -55,20 +59,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_cues: int = 20_000) -
     labelled = docs.select("doc_id", "text").join(verdicts, "doc_id")
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")
     examples = store(restore_texts(labelled, character_costs, "text").select("text", is_toxic))
-    n_docs, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    totals = examples.selectExpr("count(*)", "count_if(toxic = 1)", "avg(octet_length(text))")
+    n_docs, n_toxic, usual_bytes = totals.first()
 
     cues = _significant_cues(examples, n_docs, n_toxic, max_cues) if 0 < n_toxic < n_docs else []
     if not cues:
-        return ToxicityModel(character_costs, [], np.zeros(0), math.log((n_toxic + 0.5) / (n_docs - n_toxic + 1)))
-
-    list_cues = batch_udf(partial(_list_cues, pa.array(cues)), "array<string>")
-    patterns = store(for_python(examples).select("toxic", list_cues("text").alias("cues")))
-    patterns = patterns.coalesce(math.ceil(n_docs / task_rows(docs.sparkSession)))
-    vectors = CountVectorizerModel.from_vocabulary(cues, "cues", "features").transform(patterns)
+        return ToxicityModel(character_costs, 0, [], np.zeros(0), math.log((n_toxic + 0.5) / (n_docs - n_toxic + 1)))
+
+    list_cues = batch_udf(partial(_list_cues, pa.array(cues), usual_bytes), "cues array<string>, emphasis double")
+    weight = n_docs / 2 / F.when(F.col("toxic") == 1, n_toxic).otherwise(n_docs - n_toxic)
+    found = for_python(examples).withColumn("found", list_cues("text"))
+    found = store(found.select(F.col("toxic").alias("label"), weight.alias("weight"), "found.*"))
+    counts = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(found)
+    vectors = Interaction(inputCols=["emphasis", "counts"], outputCol="features").transform(counts)
     fitted = LogisticRegression(
-        labelCol="toxic", regParam=_PENALTY / n_docs, elasticNetParam=_LASSO_SHARE, standardization=False, maxIter=50
-    ).fit(vectors)
-    return ToxicityModel(character_costs, cues, fitted.coefficients.toArray(), fitted.intercept)
+        weightCol="weight", regParam=_PENALTY / n_docs, elasticNetParam=_LASSO_SHARE, standardization=False, maxIter=50
+    ).fit(vectors.coalesce(math.ceil(n_docs / task_rows(docs.sparkSession))))
+    return ToxicityModel(character_costs, usual_bytes, cues, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
@@ -97,16 +104,16 @@ def _surprise(observed: Column, expected: Column) -> Column:
 
 
 def _words_and_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The text of each word and its place in the vocabulary, and each kind of cue for that vocabulary.
+    """Each text and distinct word of it, by their places, and each kind of cue for the batch's vocabulary.
 
-    A word that is shorter than a stem has a null in its place.
+    A word that is no longer than a stem has a null in its place.
     """
     words = Words.of(Strings.of(texts), _WORD_BYTES)
     ids, vocabulary = words.encode()
     vocabulary = vocabulary.cast(pa.string())
     letters = pc.utf8_length(vocabulary).to_numpy()
-    stems = [pc.if_else(letters >= size, pc.utf8_slice_codeunits(vocabulary, 0, size), None) for size in _STEM_LENGTHS]
-    return words.owner, ids, [pc.binary_join_element_wise(vocabulary, "", " "), *stems]
+    stems = [pc.if_else(letters > size, pc.utf8_slice_codeunits(vocabulary, 0, size), None) for size in _STEM_LENGTHS]
+    return *_distinct_pairs(words.owner, ids), [pc.binary_join_element_wise(vocabulary, "", " "), *stems]
 
 
 def _distinct_pairs(owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,27 +134,31 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _find_cues(cues: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text and cue that it holds, once, by their places."""
+    """The text and the cue, by their places, for each cue of each distinct word."""
     owner, ids, kinds = _words_and_cues(texts)
-    found = np.array([pc.fill_null(pc.index_in(kind, cues), -1).to_numpy() for kind in kinds])
-    telling = np.flatnonzero((found >= 0).any(axis=0)[ids])
-    kind, word = np.nonzero(found[:, ids[telling]] >= 0)
-    return _distinct_pairs(owner[telling[word]], found[kind, ids[telling[word]]])
+    found = np.column_stack([pc.fill_null(pc.index_in(kind, cues), -1).to_numpy() for kind in kinds])
+    telling = np.flatnonzero((found >= 0).any(axis=1)[ids])
+    word, kind = np.nonzero(found[ids[telling]] >= 0)
+    return owner[telling[word]], found[ids[telling[word]], kind]
+
+
+def _emphasis(usual_bytes: float, texts: pa.Array) -> np.ndarray:
+    return (usual_bytes / Strings.of(texts).lengths.clip(1)).clip(1, _MOST_EMPHASIS)
 
 
 def _cue_lists(cues: pa.Array, owner: np.ndarray, cue: np.ndarray, n_texts: int) -> pa.Array:
     return list_array(np.searchsorted(owner, np.arange(n_texts + 1)), cues.take(cue))
 
 
-def _list_cues(cues: pa.Array, texts: pa.Array) -> pa.Array:
-    return _cue_lists(cues, *_find_cues(cues, texts), len(texts))
+def _list_cues(cues: pa.Array, usual_bytes: float, texts: pa.Array) -> pa.Array:
+    owner, cue = _find_cues(cues, texts)
+    return struct_array(cues=_cue_lists(cues, owner, cue, len(texts)), emphasis=_emphasis(usual_bytes, texts))
 
 
 def _score(model: ToxicityModel, restorer: Restorer, texts: pa.Array) -> pa.Array:
     cues = pa.array(model.cues, pa.string())
-    owner, cue = _find_cues(cues, restorer.restore(texts))
-    log_odds = model.intercept + np.bincount(owner, model.weights[cue], len(texts))
-    raises = model.weights[cue] > 0
-    return struct_array(
-        score=np.exp(-np.logaddexp(0, -log_odds)), cues=_cue_lists(cues, owner[raises], cue[raises], len(texts))
-    )
+    restored = restorer.restore(texts)
+    (owner, cue), emphasis = _find_cues(cues, restored), _emphasis(model.usual_bytes, restored)
+    log_odds = model.intercept + emphasis * np.bincount(owner, model.weights[cue], len(texts))
+    raising = _distinct_pairs(owner[model.weights[cue] > 0], cue[model.weights[cue] > 0])
+    return struct_array(score=np.exp(-np.logaddexp(0, -log_odds)), cues=_cue_lists(cues, *raising, len(texts)))
