@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,7 @@ def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> np.ndarray:
     pages = map_batches(counts.repartition("page"), _log_odds_pages, "page int, cells binary").toArrow()
     table = np.zeros((_PREDICTORS, 1 << table_bits), np.uint32)
     for page, cells in zip(pages["page"].to_pylist(), pages["cells"].to_pylist()):
-        table.reshape(-1, _PAGE_CELLS)[page] = _unzip(cells, np.uint32)
+        table.reshape(-1, _PAGE_CELLS)[page] = _unzip(cells)
     return table
 
 
@@ -72,9 +72,9 @@ def score_bits(docs: DataFrame, predictors: np.ndarray, output: str = "compressi
     The end mark counts as a byte, and is all that a null or empty text costs. Only the text is looked at, so
     repeated rows and null ids are nothing special.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(predictors)
+    shared = docs.sparkSession.sparkContext.broadcast([_zip(page) for page in predictors.reshape(-1, _PAGE_CELLS)])
     returns = "struct<log10_prob: double, bits: double, bits_per_byte: double>"
-    return for_python(docs).withColumn(output, batch_udf(partial(_score, shared), returns, _BATCH_BYTES)(text_bytes()))
+    return for_python(docs).withColumn(output, batch_udf(_Scorer(shared).score, returns, _BATCH_BYTES)(text_bytes()))
 
 
 def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:
@@ -187,7 +187,7 @@ def _log_odds_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     totals = defaultdict(partial(np.zeros, _PAGE_CELLS, np.int64))
     for batch in batches:
         for page, cells in zip(batch["page"].to_pylist(), batch["cells"].to_pylist()):
-            totals[page] += _unzip(cells, np.uint32)
+            totals[page] += _unzip(cells)
     for page, counts in totals.items():
         yield {"page": [page], "cells": [_zip(_log_odds(counts))]}
 
@@ -208,11 +208,24 @@ def _zip(cells: np.ndarray) -> bytes:
     return pa.compress(cells.tobytes(), "zstd", asbytes=True)
 
 
-def _unzip(cells: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(cells, _PAGE_CELLS * np.dtype(dtype).itemsize, "zstd"), dtype)
+def _unzip(page: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(page, 4 * _PAGE_CELLS, "zstd"), np.uint32)
 
 
-def _score(shared: Broadcast, column: pa.Array) -> pa.Array:
-    texts = Strings.of(column)
-    bits = code_lengths(texts, shared.value).clip(0)
-    return struct_array(log10_prob=-bits * math.log10(2), bits=bits, bits_per_byte=bits / (texts.lengths + 1))
+class _Scorer:
+    """The predictors as one task uses them. They are broadcast as compressed pages."""
+
+    def __init__(self, pages: Broadcast):
+        self._pages = pages
+
+    @cached_property
+    def _predictors(self) -> np.ndarray:
+        table = np.empty((len(self._pages.value), _PAGE_CELLS), np.uint32)
+        for row, page in zip(table, self._pages.value):
+            row[:] = _unzip(page)
+        return table.reshape(_PREDICTORS, -1)
+
+    def score(self, column: pa.Array) -> pa.Array:
+        texts = Strings.of(column)
+        bits = code_lengths(texts, self._predictors).clip(0)
+        return struct_array(log10_prob=-bits * math.log10(2), bits=bits, bits_per_byte=bits / (texts.lengths + 1))
