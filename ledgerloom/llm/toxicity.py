@@ -27,6 +27,8 @@ from ledgerloom.llm.strings import Strings, Words, byte_class, dictionary_encode
 from ledgerloom.session import task_rows
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
+# Up to this many labels are sent to the texts; with more, the texts are shuffled to the labels.
+_MAX_BROADCAST_LABELS = 2_000_000
 _STEM_LENGTHS = range(3, 9)
 # How many times a cue counts at most, in the shortest texts.
 _MOST_EMPHASIS = 8
@@ -56,7 +58,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_cues: int = 20_000) -
     """
     character_costs = learn_character_model(docs)
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(verdicts, "doc_id")
+    are_few = labels.count() <= _MAX_BROADCAST_LABELS
+    labelled = docs.select("doc_id", "text").join(F.broadcast(verdicts) if are_few else verdicts, "doc_id")
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")
     examples = store(restore_texts(labelled, character_costs, "text").select("text", is_toxic))
     totals = examples.selectExpr("count(*)", "count_if(toxic = 1)", "avg(octet_length(text))")
