@@ -71,10 +71,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_cues: int = 20_000) -
 
     list_cues = batch_udf(partial(_list_cues, pa.array(cues), usual_bytes), "cues array<string>, emphasis double")
     weight = n_docs / 2 / F.when(F.col("toxic") == 1, n_toxic).otherwise(n_docs - n_toxic)
-    found = for_python(examples).withColumn("found", list_cues("text"))
-    found = store(found.select(F.col("toxic").alias("label"), weight.alias("weight"), "found.*"))
+    found = for_python(examples).withColumn("found", list_cues("text")).select("toxic", "found.*")
     counts = CountVectorizerModel.from_vocabulary(cues, "cues", "counts").transform(found)
     vectors = Interaction(inputCols=["emphasis", "counts"], outputCol="features").transform(counts)
+    vectors = vectors.select(F.col("toxic").alias("label"), weight.alias("weight"), "features")
+    vectors = store(vectors.withMetadata("features", {}))
     fitted = LogisticRegression(
         weightCol="weight", regParam=_PENALTY / n_docs, elasticNetParam=_LASSO_SHARE, standardization=False, maxIter=50
     ).fit(vectors.coalesce(math.ceil(n_docs / task_rows(docs.sparkSession))))
