@@ -74,7 +74,8 @@ def score_bits(docs: DataFrame, predictors: np.ndarray, output: str = "compressi
     """
     shared = docs.sparkSession.sparkContext.broadcast([_zip(page) for page in predictors.reshape(-1, _PAGE_CELLS)])
     returns = "struct<log10_prob: double, bits: double, bits_per_byte: double>"
-    return for_python(docs).withColumn(output, batch_udf(_Scorer(shared).score, returns, _BATCH_BYTES)(text_bytes()))
+    score = batch_udf(_Scorer(shared).score, returns, _BATCH_BYTES, movable=True)
+    return for_python(docs).withColumn(output, score(text_bytes()))
 
 
 def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:

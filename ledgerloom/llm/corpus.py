@@ -67,8 +67,13 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
-def batch_udf(compute: Callable[..., pa.Array], returns: str, limit: int = BATCH_BYTES) -> Callable[..., Column]:
-    """A column function that calls ``compute`` on Arrow arrays, ``limit`` bytes or items of the first at a time."""
+def batch_udf(
+    compute: Callable[..., pa.Array], returns: str, limit: int = BATCH_BYTES, movable: bool = False
+) -> Callable[..., Column]:
+    """A column function that calls ``compute`` on Arrow arrays, ``limit`` bytes or items of the first at a time.
+
+    Spark runs neighbouring ``movable`` functions in one Python worker, but runs them again for a filter on them.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -76,8 +81,8 @@ def batch_udf(compute: Callable[..., pa.Array], returns: str, limit: int = BATCH
         parts = [compute(*(column[part] for column in columns)) for part in _slices(columns[0], limit)]
         return pa.concat_arrays([pa.array([], arrow_type), *(part.cast(arrow_type) for part in parts)])
 
-    # A deterministic function would be run a second time for a filter on its result.
-    return F.arrow_udf(in_slices, spark_type).asNondeterministic()
+    function = F.arrow_udf(in_slices, spark_type)
+    return function if movable else function.asNondeterministic()
 
 
 def map_batches(
@@ -90,6 +95,7 @@ def map_batches(
     def typed(batches):
         for columns in compute(batches):
             yield pa.record_batch(columns).select(schema.names).cast(schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, spark_schema)
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import (
-    BATCH_BYTES,
     batch_udf,
     for_python,
     look_up,
@@ -30,7 +29,7 @@ from ledgerloom.llm.corpus import (
 )
 from ledgerloom.llm.strings import Strings, Words, list_array, struct_array
 
-_COUNTS_COMBINED = 1_000_000
+_COUNTS_COMBINED = 400_000
 _LOOKED_UP = "struct<n_words: long, n_known: long, log_counts: double, rare_words: array<binary>>"
 
 
@@ -62,7 +61,7 @@ def score_unigrams(
     """
     common = model.counts.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(common_words).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
-    look_up_common = batch_udf(partial(_look_up_common, shared), _LOOKED_UP, 2 * BATCH_BYTES)
+    look_up_common = batch_udf(partial(_look_up_common, shared), _LOOKED_UP, movable=True)
 
     row, seen, rare = (unused_name(docs, f"{output}_{name}") for name in ("row", "common", "rare"))
     numbered = for_python(docs).withColumn(seen, look_up_common(text_bytes())).drop("text")
