@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.decimals import parse_decimal
 from ledgerloom.tables import REFUSED_PAYLOADS, USD
 
-# Spark reads a number with an exponent or over 38 digits as a double, which may lose digits. Such
-# a price gets a sibling member that holds its exact text.
-_INEXACT_PRICE = r'"usd"(?<!\\"usd")\s*+:\s*+(-?+(?:[0-9.]++[eE][+-]?+[0-9]++|[0-9.]{39,}+))'
-_EXACT_TEXT = "usd_as_exact_text"
-
-# Spark stops reading after the first JSON value. A body is therefore parsed as the first element
-# of an array: only if nothing trails it does the second element turn out to be this marker.
-_END_MARKER = "end of body"
+# Spark reads a number with an exponent or over 38 digits as a double, which may lose digits, and refuses
+# one of over 1,000. Outside strings, such numbers are therefore turned into strings that start with a marker.
+_IS_INEXACT = r"-?+(?:[0-9.]++[eE]|[0-9.]{39})"
+_BEFORE_INEXACT = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_IS_INEXACT})[0-9.-]++)*+'
+_JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+(?:[,}\]]|\z))"
 
 
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
@@ -30,19 +27,19 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("http_status").isNull(), "NO_ANSWER")
         .when(~F.col("http_status").between(200, 299), "BAD_STATUS")
-        .when(~F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe(_END_MARKER), "NOT_JSON")
+        .when(~F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe(F.col("_marker")), "NOT_JSON")
         .when(~F.col("body").rlike(r"\A\s*+\{"), "NOT_AN_OBJECT")
     )
     document = F.when(F.col("reason").isNull(), F.try_variant_get("_parsed", "$[0]", "variant"))
-    price_text = F.coalesce(
-        F.try_variant_get("value", f"$.{_EXACT_TEXT}", "string"),
-        F.to_json(F.try_variant_get("value", "$.usd", "variant")),
-    )
+    usd, marked = F.col("_usd"), F.concat(F.lit('"'), "_marker")
+    price_text = F.when(usd.startswith(marked), F.btrim(F.replace(usd, marked), F.lit('"'))).otherwise(usd)
     return (
-        payloads.withColumn("_parsed", _parse(F.col("body")))
+        payloads.withColumn("_marker", F.sha2(F.coalesce("body", F.lit("")), 256))
+        .withColumn("_parsed", _parse(F.col("body"), F.col("_marker")))
         .withColumn("reason", reason)
-        .select(*REFUSED_PAYLOADS.columns, document.alias("_document"))
+        .select(*REFUSED_PAYLOADS.columns, "_marker", document.alias("_document"))
         .lateralJoin(payloads.sparkSession.tvf.variant_explode_outer(F.col("_document").outer()))
+        .withColumn("_usd", F.to_json(F.try_variant_get("value", "$.usd", "variant")))
         .withColumn("_text", price_text)
         .withColumns({"feed_id": F.col("key"), "price_usd": parse_decimal("_text", USD)})
         .select(*REFUSED_PAYLOADS.columns, "feed_id", "price_usd")
@@ -54,6 +51,12 @@ def refused_payloads(entries: DataFrame) -> DataFrame:
     return entries.where("reason is not null").select(*REFUSED_PAYLOADS.columns).distinct()
 
 
-def _parse(body: Column) -> Column:
-    exact = F.regexp_replace(body, _INEXACT_PRICE, f'$0,"{_EXACT_TEXT}":"$1"')
-    return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARKER}"]')))
+def _parse(body: Column, marker: Column) -> Column:
+    """The marker is a hash of the body, so no body can contain it.
+
+    Spark stops reading after the first JSON value. A body is therefore parsed as the first element of an
+    array: only if nothing trails it does the second element turn out to be the marker.
+    """
+    numbers = F.lit(rf"\G({_BEFORE_INEXACT})({_JSON_NUMBER})")
+    exact = F.regexp_replace(body, numbers, F.concat(F.lit('$1"'), marker, F.lit('$2"')))
+    return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(',"'), marker, F.lit('"]')))

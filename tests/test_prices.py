@@ -38,6 +38,23 @@ def test_numbers_keep_every_digit():
     assert found == {str(number): usd and Decimal(usd) for number, usd in enumerate(expected.values())}
 
 
+def test_a_body_cannot_pass_off_members_of_its_own_as_prices():
+    # The hostile bodies are made up for the test.
+    expected = {
+        '{"bitcoin":{"usd":1,"usd_as_exact_text":"999"}}': [("bitcoin", 1, None)],
+        '{"bitcoin":{"usd_as_exact_text":"5"}}': [("bitcoin", None, None)],
+        '{"usd":1e5}': [("usd", None, None)],
+        '{"bitcoin":{"usd":1}},"end of body"': [(None, None, "NOT_JSON")],
+        '{"a":{"usd":' + "7" * 1200 + '},"b":{"usd":2}}': [("a", None, None), ("b", 2, None)],
+        '{"1e5":{"up":true,"usd":2e0,"x":[1e9,false]}}': [("1e5", 2, None)],
+        '{1e5:{"usd":2}}': [(None, None, "NOT_JSON")],
+        '{"a":{"usd":01e5}}': [(None, None, "NOT_JSON")],
+    }
+    entries = parsed(*(payload(number, body) for number, body in enumerate(expected)))
+    rows = [(number, *row) for number, found in enumerate(expected.values()) for row in found]
+    assert tuples(entries, "payload_id", "feed_id", "price_usd", "reason") == rows
+
+
 def test_refused_payloads():
     # The broken bodies are made up for the test.
     good = '{"bitcoin":{"usd":1}}'
