@@ -14,27 +14,23 @@ from ledgerloom.operators.frames import pin
 WEEK = 7
 
 
-def forecast_token_activity(
-    ledger: DataFrame, first_day: date, history_weeks: int = 8, half_life_days: float = 14
-) -> DataFrame:
+def forecast_token_activity(ledger: DataFrame, first_day: date, half_life_days: float = 14) -> DataFrame:
     """A ``forecast`` for the week from ``first_day``, beside the actual counts and last week's.
 
-    It is the token's own level, an exponentially weighted mean of its recent days, times a factor
+    It is the token's own level, an exponentially weighted mean of all its days, times a factor
     for the weekday. Most tokens trade too rarely to show a weekly rhythm, so all share one.
     """
-    day_no, oldest = F.col("day_no"), -history_weeks * WEEK
-    # Everything before the history counts as one day, which only shows that the token existed.
-    own_day = F.greatest(F.datediff("occurred_at", F.lit(first_day)), F.lit(oldest - 1))
+    day_no, own_day = F.col("day_no"), F.datediff("occurred_at", F.lit(first_day))
     daily = pin(
         ledger.where(F.col("token_symbol").isNotNull() & (F.col("occurred_at") < instant(first_day + WEEK * DAY)))
         .groupBy("token_symbol", own_day.alias("day_no"))
         .count()
     )
-    is_history, weekday = day_no.between(oldest, -1), F.pmod(day_no, F.lit(WEEK))
+    is_history, weekday = day_no < 0, F.pmod(day_no, F.lit(WEEK))
     rhythm = daily.agg(F.array(*(sum_where(is_history & (weekday == day), "count") + 1 for day in range(WEEK))))
 
     decay = 0.5 ** (1 / half_life_days)
-    days_listed = -F.greatest(F.min(day_no), F.lit(oldest))
+    days_listed = -F.min(day_no)
     weighted = F.pow(decay, -1 - day_no) * F.col("count") / F.col("rhythm")[weekday]
     level = F.try_divide(sum_where(is_history, weighted) * (1 - decay), 1 - F.pow(decay, days_listed))
     counts = F.map_from_entries(F.collect_list(F.when(day_no >= -WEEK, F.struct(day_no, "count"))))

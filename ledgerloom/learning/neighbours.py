@@ -1,143 +1,65 @@
 """For every user, the others whose portfolios are most alike, by the cosine of their mixes.
 
-1. Users are sorted by their largest tokens and cut into blocks of a fixed size. Each is compared
-   with the others in their blocks, at a cost that is linear in the number of users.
-2. A user's neighbours are good enough if their similarities add up to ``quality`` of the best
-   possible. No cosine exceeds 1, so a high sum proves that. The other users are in doubt.
-3. Those in doubt get an exact search, one random group of bounded size at a time: the group is
-   broadcast, and every task keeps the best of its own users. This ends when nobody is in doubt,
-   or when the groups so far show that well over ``coverage`` of all users are served.
+This is a sorted-neighbourhood search. Every user is filed under each token that they hold, and a token's file
+is sorted so that alike portfolios lie close: by how much of them the token is, and by their next largest
+tokens. A user is compared with those around them in the files of their leading tokens, under two such orders.
+The work is linear in the number of holdings and the same for every user at every size.
 
 Pairs of users are scored by matrix products inside tasks. Only each user's few best become rows.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast, cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.learning.mixes import squared_length
-from ledgerloom.operators.frames import pin, spread, stack
+from ledgerloom.operators.frames import pin, spread
 from ledgerloom.operators.timeline import Timeline, tally
 
-# A user is filed under each of their three largest tokens that has at least this weight.
+# A user searches under their largest token, and under any other that has at least this weight.
 LEADING_WEIGHT = 0.25
 
-_CANDIDATES = "user_id string, neighbour_id string, similarity double"
-
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def similar_portfolios(
-    mixes: DataFrame,
-    count: int = 5,
-    quality: float = 0.9,
-    coverage: float = 0.95,
-    block_size: int = 512,
-    audit_size: int = 2048,
-) -> DataFrame:
+def similar_portfolios(mixes: DataFrame, count: int = 5, reach: int = 128) -> DataFrame:
     """Up to ``count`` neighbours per user with their true ``similarity``, numbered from the most alike.
 
-    An exact search covers ``audit_size`` users. With a ``quality`` and a ``coverage`` of 1 the whole
-    result is exact.
+    In each file a user meets at least the ``reach`` entries on either side; more finds better neighbours.
     """
-    vectors = pin(_unit_vectors(mixes))
-    found = [pin(_best(_search_blocks(vectors, count, block_size), count))]
-    found_sums = vectors.join(_sums(found[0], "found_sum"), "user_id", "left").fillna(0.0)
-    in_doubt = pin(found_sums.where(F.col("found_sum") < quality * count))
-    doubts, allowed_misses = in_doubt.count(), (1 - coverage) * vectors.count()
-
-    searched = misses = 0
-    while searched < doubts:
-        group = in_doubt.orderBy(F.xxhash64("user_id"), "user_id").limit(audit_size)
-        found.append(pin(_best(_search_everybody(group, vectors, count, block_size), count)))
-        searched += audit_size
-        if searched < doubts:
-            compared = _sums(found[-1], "best_sum").join(group, "user_id")
-            misses += compared.where(F.col("found_sum") < quality * F.col("best_sum")).count()
-            # Three standard deviations above the count, taking it as Poisson.
-            highest_miss_rate = (math.sqrt(misses + 1) + 1.5) ** 2 / searched
-            if highest_miss_rate * (doubts - searched) <= allowed_misses:
-                break
-            in_doubt = pin(in_doubt.join(group.select("user_id"), "user_id", "left_anti"))
-    return _best(stack(*found), count)
-
-
-def _unit_vectors(mixes: DataFrame) -> DataFrame:
-    weights = F.transform("mix.share", lambda share: share / F.col("length"))
-    return mixes.withColumn("length", F.sqrt(squared_length())).select(
-        "user_id", F.col("mix.token").alias("tokens"), weights.alias("weights")
-    )
-
-
-def _search_blocks(vectors: DataFrame, count: int, block_size: int) -> DataFrame:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        return _nearest(block, [block], count)
-
-    leading = F.filter(F.slice("tokens", 1, 3), lambda _, i: (i == 0) | (F.col("weights")[i] >= LEADING_WEIGHT))
-    filed = (
-        vectors.withColumn("leading", leading)
-        .select("*", F.posexplode("leading").alias("place", "token"))
-        .withColumns({"others": F.array_remove("leading", F.col("token")), "weight": F.col("weights")[F.col("place")]})
+    order = ["pass_no", "token", "is_minor", "others", "lightness", "user_id"]
+    numbered = Timeline(pin(_file_entries(mixes)), [], order).running(entry_no=tally()).rows
+    block_size, entry_no = 4 * reach, F.col("entry_no")
+    in_reach = F.sequence(F.floor((entry_no - reach) / block_size), F.floor((entry_no + reach) / block_size))
+    blocks = numbered.withColumn("block", F.explode(in_reach)).select(
+        "block",
+        "user_id",
+        "tokens",
+        "weights",
+        (~F.col("is_minor") & (F.floor(entry_no / block_size) == F.col("block"))).alias("asks"),
     )
-    numbered = Timeline(filed, [], ["token", "others", "weight", "user_id"]).running(entry_no=tally()).rows
-    blocks = numbered.select(*vectors.columns, F.floor(F.col("entry_no") / block_size).alias("block"))
-    return spread(blocks, "block").groupBy("block").applyInPandas(search, _CANDIDATES)
-
 
-def _search_everybody(group: DataFrame, vectors: DataFrame, count: int, block_size: int) -> DataFrame:
-    """``group`` must have been cut to a bounded number of users."""
-    asking = vectors.sparkSession.sparkContext.broadcast(group.toArrow().to_pandas())
-    return spread(vectors).mapInPandas(partial(_search_partition, asking, count, block_size), _CANDIDATES)
+    def search(block):
+        users = block.take(np.unique(block["user_id"].to_numpy(), return_index=True)[1])
+        tokens = users["tokens"].combine_chunks()
+        columns = tokens.flatten().dictionary_encode()
+        vectors = np.zeros((len(users), len(columns.dictionary)))
+        vectors[tokens.value_parent_indices(), columns.indices] = users["weights"].combine_chunks().flatten()
+        ids = users["user_id"].to_numpy()
+        asking = np.unique(np.searchsorted(ids, block.filter(block["asks"])["user_id"].to_numpy()))
+        cosines = vectors[asking] @ vectors.T
+        best = np.argpartition(-cosines, min(count, len(users) - 1), axis=1)[:, : count + 1]
+        found = np.repeat(asking, best.shape[1]), best.ravel()
+        pairs = [*map(users["user_id"].take, found), np.take_along_axis(cosines, best, axis=1).ravel()]
+        return pa.table(pairs, ["user_id", "neighbour_id", "similarity"])
 
-
-def _search_partition(
-    asking: Broadcast, count: int, block_size: int, frames: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    blocks = (frame.iloc[start : start + block_size] for frame in frames for start in range(0, len(frame), block_size))
-    yield _nearest(asking.value, blocks, count)
-
-
-def _nearest(asking: pd.DataFrame, blocks: Iterable[pd.DataFrame], count: int) -> pd.DataFrame:
-    """Each asking user's best matches among the blocks: one more than ``count``, as one may be the user."""
-    vocabulary = pd.Index(pd.unique(np.concatenate(asking["tokens"].to_numpy())))
-    questions = _as_matrix(asking, vocabulary)
-    cosines, ids = np.empty((len(asking), 0)), np.empty((len(asking), 0), object)
-    for block in blocks:
-        block_ids = np.broadcast_to(block["user_id"].to_numpy(), (len(asking), len(block)))
-        block_cosines, block_ids = _highest(questions @ _as_matrix(block, vocabulary).T, block_ids, count + 1)
-        cosines, ids = _highest(np.hstack([cosines, block_cosines]), np.hstack([ids, block_ids]), count + 1)
-    askers = np.repeat(asking["user_id"].to_numpy(), ids.shape[1])
-    return pd.DataFrame({"user_id": askers, "neighbour_id": ids.ravel(), "similarity": cosines.ravel()})
-
-
-def _highest(scores: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    best = np.argpartition(-scores, min(count, scores.shape[1]) - 1, axis=1)[:, :count]
-    return np.take_along_axis(scores, best, axis=1), np.take_along_axis(labels, best, axis=1)
-
-
-def _as_matrix(users: pd.DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """Tokens outside the vocabulary get index -1, and so land in a spare last column."""
-    matrix = np.zeros((len(users), len(vocabulary) + 1))
-    row_of_entry = np.repeat(np.arange(len(users)), users["tokens"].map(len))
-    column_of_entry = vocabulary.get_indexer(np.concatenate(users["tokens"].to_numpy()))
-    matrix[row_of_entry, column_of_entry] = np.concatenate(users["weights"].to_numpy())
-    return matrix[:, :-1]
-
-
-def _best(candidates: DataFrame, count: int) -> DataFrame:
     most_alike_first = Window.partitionBy("user_id").orderBy(F.desc("similarity"), "neighbour_id")
     return (
-        candidates.where("user_id != neighbour_id and similarity > 0")
+        spread(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(search, "user_id string, neighbour_id string, similarity double")
+        .where("user_id != neighbour_id and similarity > 0")
         .groupBy("user_id", "neighbour_id")
         .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
         .select("user_id", "neighbour_id", F.row_number().over(most_alike_first).alias("neighbour_no"), "similarity")
@@ -145,5 +67,17 @@ def _best(candidates: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _sums(neighbours: DataFrame, name: str) -> DataFrame:
-    return neighbours.groupBy("user_id").agg(F.sum("similarity").alias(name))
+def _file_entries(mixes: DataFrame) -> DataFrame:
+    """Each user's unit vector under every token by its weight, and under the leading ones also by the other leaders."""
+    weights = F.transform("mix.share", lambda share: share / F.col("length"))
+    leading = F.filter("tokens", lambda _, place: (place == 0) | (F.col("weights")[place] >= LEADING_WEIGHT))
+    return (
+        mixes.withColumn("length", F.sqrt(squared_length()))
+        .select("user_id", F.col("mix.token").alias("tokens"), weights.alias("weights"))
+        .withColumn("leading", leading)
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("is_minor", F.col("place") >= F.size("leading"))
+        .withColumn("pass_no", F.explode(F.expr("if(is_minor, array(0), array(0, 1))")))
+        .withColumn("others", F.when(F.col("pass_no") == 1, F.array_remove("leading", F.col("token"))))
+        .withColumn("lightness", -F.col("weights")[F.col("place")])
+    )

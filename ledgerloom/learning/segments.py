@@ -2,19 +2,18 @@
 
 The search starts from the obvious grouping, by the tokens that are most often a user's largest.
 No step of k-means makes a grouping worse, so the result is at least as good as that one, and it is
-repeatable; MLlib's random start promises neither. Each step is one aggregation, and only the mean
-mixes, one number per segment and token, leave the executors.
+repeatable; MLlib's random start promises neither. The means are a table with a row per token, to
+which the users' shares are joined, and only two numbers per segment ever leave the executors.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.learning.mixes import squared_length
 from ledgerloom.operators.frames import pin
 
 
@@ -25,18 +24,36 @@ class Segmentation(NamedTuple):
     profiles: DataFrame
 
 
+class _Means(NamedTuple):
+    """Each token's ``sums`` of shares by segment, and each segment's size and the squared length of its mean."""
+
+    by_token: DataFrame
+    sizes: list[int]
+    lengths: list[float]
+
+    @property
+    def explained(self) -> float:
+        """How much of the mixes' total squared length the means account for."""
+        return sum(size * length for size, length in zip(self.sizes, self.lengths) if size)
+
+
 def segment_portfolios(mixes: DataFrame, count: int = 8, max_steps: int = 10, tolerance: float = 0.005) -> Segmentation:
     """Group users into ``count`` segments; stop once a step improves the fit by less than ``tolerance``."""
     mixes = pin(mixes)
-    grouped = _by_largest_token(mixes, count)
-    profiles = _profiles(grouped).collect()
+    shares = mixes.select("user_id", F.posexplode("mix").alias("place", "entry")).select("user_id", "place", "entry.*")
+    segments = _by_largest_token(mixes, count)
+    means = _means(shares.join(segments, "user_id"), count)
     for _ in range(max_steps):
-        grouped = mixes.withColumn("segment", _nearest(_distances(profiles, count)))
-        earlier, profiles = profiles, _profiles(grouped).collect()
-        if _explained(profiles) <= _explained(earlier) * (1 + tolerance):
+        # Distances are rounded so that floating-point noise cannot part two equal mixes.
+        nearest = F.expr("array_min(transform(distances, (d, segment) -> (round(d, 9) as d, segment as segment)))")
+        segments = pin(_distances(shares, means).select("user_id", nearest["segment"].alias("segment")))
+        earlier, means = means, _means(shares.join(segments, "user_id"), count)
+        if means.explained <= earlier.explained * (1 + tolerance):
             break
-    distance = F.greatest(squared_length() + _distances(profiles, count)[F.col("segment")], F.lit(0.0))
-    return Segmentation(grouped.select("user_id", "segment", distance.alias("squared_distance")), _profiles(grouped))
+    members = segments.join(_distances(shares, means), "user_id").selectExpr(
+        "user_id", "segment", "greatest(distances[segment], 0D) as squared_distance"
+    )
+    return Segmentation(members, _profiles(means))
 
 
 def _by_largest_token(mixes: DataFrame, count: int) -> DataFrame:
@@ -44,44 +61,41 @@ def _by_largest_token(mixes: DataFrame, count: int) -> DataFrame:
     largest = F.col("mix")[0]["token"]
     commonest = mixes.groupBy(largest.alias("token")).count().orderBy(F.desc("count"), "token").head(count - 1)
     leaders = F.lit([row.token for row in commonest]).cast("array<string>")
-    return mixes.withColumn("segment", F.array_position(leaders, largest).cast("int"))
-
-
-def _profiles(grouped: DataFrame) -> DataFrame:
-    """One row per segment. Each user is counted at their largest token."""
-    summed_mix = F.map_from_entries(F.collect_list(F.struct("token", "share")))
-    return (
-        grouped.select("segment", F.posexplode("mix").alias("place", "entry"))
-        .groupBy("segment", "entry.token")
-        .agg(F.sum("entry.share").alias("share"), F.count_if(F.col("place") == 0).alias("users"))
-        .groupBy("segment")
-        .agg(F.sum("users").alias("user_count"), summed_mix.alias("mean_mix"))
-        .withColumn("mean_mix", F.transform_values("mean_mix", lambda _, share: share / F.col("user_count")))
-    )
+    return mixes.select("user_id", F.array_position(leaders, largest).cast("int").alias("segment"))
 
 
-def _distances(profiles: list[Row], count: int) -> Column:
-    """The squared distance from a row's mix to each mean, less the mix's own squared length."""
-    lengths = [float("inf")] * count
-    by_token: dict[str, list[float]] = {}
-    for profile in profiles:
-        lengths[profile.segment] = sum(share * share for share in profile.mean_mix.values())
-        for token, share in profile.mean_mix.items():
-            by_token.setdefault(token, [0.0] * count)[profile.segment] = share
-    means = F.from_json(F.lit(json.dumps(by_token)), "map<string, array<double>>")
+def _means(grouped_shares: DataFrame, count: int) -> _Means:
+    """Each user is counted at their largest token."""
 
-    def take_in(so_far: Column, entry: Column) -> Column:
-        return F.zip_with(so_far, means[entry["token"]], lambda distance, mean: distance - 2 * entry["share"] * mean)
+    def per_segment(template: str) -> str:
+        return f"array({', '.join(template.format(segment) for segment in range(count))})"
 
-    return F.aggregate("mix", F.lit(lengths).cast("array<double>"), take_in)
+    by_token = pin(
+        grouped_shares.groupBy("token").agg(
+            F.expr(per_segment("sum(if(segment = {}, share, 0))")).alias("sums"),
+            F.expr(per_segment("count_if(segment = {} and place = 0)")).alias("users"),
+        )
+    )
+    sizes, squares = by_token.selectExpr(per_segment("sum(users[{}])"), per_segment("sum(pow(sums[{}], 2))")).first()
+    lengths = [square / size**2 if size else math.inf for size, square in zip(sizes, squares)]
+    return _Means(by_token, [size or 0 for size in sizes], lengths)
 
 
-def _nearest(distances: Column) -> Column:
-    """Distances are rounded so that floating-point noise cannot part two equal mixes."""
-    rounded = F.transform(distances, lambda distance, place: F.struct(F.round(distance, 12), place.alias("segment")))
-    return F.array_min(rounded)["segment"]
+def _distances(shares: DataFrame, means: _Means) -> DataFrame:
+    """The squared ``distances`` from each user's mix to the mean of every segment."""
+    distances = [
+        F.expr(f"sum(share * (share - 2 * sums[{segment}] / {size or 1}))") + length
+        for segment, (size, length) in enumerate(zip(means.sizes, means.lengths))
+    ]
+    return shares.join(means.by_token, "token").groupBy("user_id").agg(F.array(*distances).alias("distances"))
 
 
-def _explained(profiles: list[Row]) -> float:
-    """How much of the mixes' total squared length the means account for."""
-    return sum(profile.user_count * share * share for profile in profiles for share in profile.mean_mix.values())
+def _profiles(means: _Means) -> DataFrame:
+    mean_share = F.struct("token", F.col("total") / F.col("user_count"))
+    return (
+        means.by_token.select("token", F.posexplode("sums").alias("segment", "total"))
+        .where("total > 0")
+        .withColumn("user_count", F.lit(means.sizes).cast("array<long>")[F.col("segment")])
+        .groupBy("segment", "user_count")
+        .agg(F.map_from_entries(F.collect_list(mean_share)).alias("mean_mix"))
+    )

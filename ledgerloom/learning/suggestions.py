@@ -1,134 +1,76 @@
 """Suggest tokens from who trades what.
 
-Each token's traders are predicted from the other tokens that they trade, by ridge regression in
-closed form (Steck, "Embarrassingly shallow autoencoders for sparse data", WWW 2019). It needs only
-how often two tokens share a trader, which one pass over the users adds up. The model has one weight
-per predictor and catalogue token, so its size does not depend on the number of users.
+A user is offered the tokens that a short random walk reaches most often: to one of their tokens, on to another
+trader of it, and on to one of that trader's tokens (Cooper and others, "Random walks in recommender systems",
+WWW 2014). The model is a sparse table with one row for each two tokens that share a trader. It stays in
+Spark, and neither it nor the scores grow with the tokens that nobody trades.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
-from ledgerloom.operators.frames import pin, spread
+from ledgerloom.operators.frames import lookup_side, pin, spread, stack
 from ledgerloom.operators.timeline import Timeline, tally
+from ledgerloom.tables import POSITION
 
-# The model is solved in one place and broadcast, so it is kept to 64 MB.
-MAX_MODEL_WEIGHTS = 8_000_000
-
-_SUGGESTIONS = "user_id string, suggestion_no int, token_symbol string, score double"
-
-# The task functions below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A token counts as if it had this many more traders, so that the tastes of two or three prove little.
+SHRINKAGE = 10
 
 
 def recommend_tokens(ledger: DataFrame, tokens: DataFrame, cutoff: datetime, count: int = 5) -> DataFrame:
     """The ``count`` best active tokens that each user had not traded before ``cutoff``.
 
-    Later rows play no part in that. They only tell whether a suggestion ``is_hit``.
+    Tokens that no walk reaches score 0 and come by popularity. Later rows only tell whether a suggestion ``is_hit``.
     """
-    if tokens.count() > MAX_MODEL_WEIGHTS:
-        raise ValueError(f"the model has room for at most {MAX_MODEL_WEIGHTS} tokens")
     is_training = F.col("occurred_at") < instant(cutoff)
+    catalogue = tokens.selectExpr("symbol as token_symbol", "is_active")
     trades = pin(
-        ledger.dropna(subset=["user_id", "token_symbol"])
-        .groupBy("user_id", "token_symbol")
+        ledger.dropna(subset=POSITION)
+        .groupBy(*POSITION)
         .agg(F.bool_or(is_training).alias("earlier"), F.bool_or(~is_training).alias("is_hit"))
+        .join(catalogue, "token_symbol", "left_semi")
     )
-    training = trades.where("earlier")
-    catalogue = _by_popularity(tokens, training)
-    traded = training.join(catalogue, "token_symbol").groupBy("user_id").agg(F.collect_list("token_no").alias("traded"))
+    training = trades.where("earlier").select(*POSITION)
+    breadth = training.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    traders = lookup_side(training.groupBy("token_symbol").agg(F.count("*").alias("traders")))
+    eligible = pin(_by_popularity(catalogue.where("is_active").join(traders, "token_symbol", "left").fillna(0)))
+
+    own_tokens = spread(training, "user_id").selectExpr("user_id", "token_symbol as via")
+    walks = own_tokens.join(pin(_steps(training, breadth, traders)), "via")
+    fallbacks = breadth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("breadth") + count)).alias("place"))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
     return (
-        _suggest(spread(pin(traded)), catalogue.toPandas().sort_values("token_no"), count)
-        .join(trades, ["user_id", "token_symbol"], "left")
+        stack(walks, fallbacks.join(eligible, "place").withColumn("chance", F.lit(0.0)))
+        .groupBy(*POSITION)
+        .agg(F.round(F.sum("chance"), 12).alias("score"))
+        .join(eligible, "token_symbol")
+        .join(trades, POSITION, "left")
+        .where("not earlier <=> true")
+        .withColumn("suggestion_no", F.row_number().over(best_first))
+        .where(F.col("suggestion_no") <= count)
         .selectExpr("user_id", "suggestion_no", "token_symbol", "score", "is_hit <=> true as is_hit")
     )
 
 
-def _by_popularity(tokens: DataFrame, training: DataFrame) -> DataFrame:
-    """The catalogue with each token's ``traders`` and a ``token_no`` that is 0 for the most traded."""
-    traders = training.groupBy("token_symbol").agg(F.count("*").alias("traders"))
-    listed = tokens.selectExpr("symbol as token_symbol", "is_active")
-    counted = pin(listed.join(traders, "token_symbol", "left").fillna(0))
-    numbered = Timeline(counted, [], ["traders", "token_symbol"]).running(token_no=tally(), backwards=True)
-    return numbered.rows.withColumn("token_no", F.col("token_no") - 1)
-
-
-def _suggest(users: DataFrame, catalogue: pd.DataFrame, count: int) -> DataFrame:
-    """Every token is scored. Only in a huge catalogue do the rarest not also serve as predictors."""
-    size = len(catalogue)
-    shape = min(size, MAX_MODEL_WEIGHTS // max(size, 1)), size
-    cells = (
-        users.mapInPandas(partial(_count_shared_traders, shape), "cell bigint, traders double")
-        .groupBy("cell")
-        .agg(F.sum("traders").alias("traders"))
-        .toArrow()
+def _steps(training: DataFrame, breadth: DataFrame, traders: DataFrame) -> DataFrame:
+    """The ``chance`` of getting from the token ``via`` to each other token through a shared trader."""
+    starts = spread(training, "user_id").join(breadth, "user_id").withColumnRenamed("token_symbol", "via")
+    return (
+        starts.join(training, "user_id")
+        .where("via != token_symbol")
+        .groupBy("via", "token_symbol")
+        .agg(F.sum(1 / F.col("breadth")).alias("shared"))
+        .join(traders.withColumnRenamed("token_symbol", "via"), "via")
+        .select("via", "token_symbol", (F.col("shared") / (F.col("traders") + SHRINKAGE)).alias("chance"))
     )
-    shared = np.zeros(shape)
-    shared.flat[cells["cell"].to_numpy()] = cells["traders"].to_numpy()
-    model = users.sparkSession.sparkContext.broadcast((_weights(shared), catalogue))
-    return users.mapInPandas(partial(_score, model, count), _SUGGESTIONS)
-
-
-def _count_shared_traders(shape: tuple[int, int], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many of one task's users trade both each predictor and each token."""
-    shared = np.zeros(shape)
-    for _, traded in _in_chunks(frames, shape[1]):
-        shared += traded[:, : shape[0]].T @ traded
-    cells = np.flatnonzero(shared)
-    yield pd.DataFrame({"cell": cells, "traders": shared.ravel()[cells]})
 
 
-def _score(model: Broadcast, count: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    weights, catalogue = model.value
-    symbols, is_active = catalogue["token_symbol"].to_numpy(), catalogue["is_active"].to_numpy(bool)
-    for user_ids, traded in _in_chunks(frames, len(catalogue)):
-        scores = np.where((traded == 0) & is_active, traded[:, : len(weights)] @ weights, -np.inf)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        token_no = best[row, place]
-        yield pd.DataFrame(
-            {
-                "user_id": user_ids[row],
-                "suggestion_no": place + 1,
-                "token_symbol": symbols[token_no],
-                "score": scores[row, token_no],
-            }
-        )
-
-
-def _in_chunks(frames: Iterator[pd.DataFrame], token_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Users with their trades as rows of zeros and ones, no more at a time than the model may be large."""
-    for frame in frames:
-        chunk_size = MAX_MODEL_WEIGHTS // token_count
-        for start in range(0, len(frame), chunk_size):
-            chunk = frame.iloc[start : start + chunk_size]
-            traded = np.zeros((len(chunk), token_count))
-            row_of_trade = np.repeat(np.arange(len(chunk)), chunk["traded"].map(len))
-            traded[row_of_trade, np.concatenate(chunk["traded"].to_numpy())] = 1
-            yield chunk["user_id"].to_numpy(), traded
-
-
-def _weights(shared: np.ndarray) -> np.ndarray:
-    """Ridge weights under the constraint that no token predicts itself.
-
-    The penalty grows with the sampling noise of the largest count.
-    """
-    predictors = len(shared)
-    penalty = 8 * math.sqrt(shared.max(initial=1.0))
-    # Not np.linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark does.
-    inverse = np.linalg.pinv(shared[:, :predictors] + penalty * np.eye(predictors), hermitian=True)
-    weights = inverse @ shared
-    weights[:, :predictors] = np.eye(predictors) - inverse / np.diag(inverse)
-    return weights
+def _by_popularity(counted: DataFrame) -> DataFrame:
+    """Each token's ``place``, from 1 for the most traded; ties go to the first symbol."""
+    ranked = Timeline(pin(counted.withColumn("fewer", -F.col("traders"))), [], ["fewer", "token_symbol"])
+    return ranked.running(place=tally()).rows.select("token_symbol", "place")

@@ -53,15 +53,10 @@ def before(ledger, cutoff):
     return ledger.where(F.col("occurred_at") < cutoff)
 
 
-@pytest.mark.parametrize(
-    ("options", "quality", "coverage"),
-    [
-        ({}, 0.9, 0.95),
-        ({"block_size": 8, "audit_size": 60}, 0.9, 0.95),
-        ({"block_size": 8, "audit_size": 60, "quality": 1, "coverage": 1}, 1 - 1e-12, 1),
-    ],
-)
-def test_neighbours_against_all_pairs(mixes, options, quality, coverage):
+@pytest.mark.parametrize(("scale", "options"), [("sf0.01", {}), ("sf0.1", {}), ("sf0.1", {"reach": 16})])
+def test_neighbours_against_all_pairs(spark, data_root, scale, options):
+    ledger, prices = (read_table(spark, data_root / scale, table) for table in (LEDGER, TOKEN_PRICES))
+    mixes = pin(portfolio_mixes(compute_holdings(ledger), prices))
     units = as_matrix(mixes).pipe(lambda shares: shares.div(np.linalg.norm(shares, axis=1), axis=0))
     cosines = units @ units.T * (1 - np.eye(len(units)))
     best = pd.Series(np.sort(cosines, axis=1)[:, -5:].sum(axis=1), cosines.index)
@@ -72,7 +67,7 @@ def test_neighbours_against_all_pairs(mixes, options, quality, coverage):
         assert list(own.neighbour_no) == [1, 2, 3, 4, 5][: len(own)]
         assert own.neighbour_id.is_unique and own.similarity.is_monotonic_decreasing
     sums = found.groupby("user_id").similarity.sum().reindex(best.index, fill_value=0)
-    assert (sums >= quality * best).mean() >= coverage
+    assert (sums >= 0.9 * best).mean() >= 0.95
 
 
 def test_neighbours_must_share_a_token():
@@ -119,9 +114,17 @@ def test_suggestions_beat_popularity_without_seeing_the_future(sample):
     assert_same_table(blind.drop("is_hit").toArrow(), suggestions.drop("is_hit").toArrow())
 
 
-@pytest.mark.parametrize("model_weights", [1000, 15])
-def test_suggestions_follow_taste_and_stop_when_tokens_run_out(monkeypatch, model_weights):
-    monkeypatch.setattr("ledgerloom.learning.suggestions.MAX_MODEL_WEIGHTS", model_weights)
+def test_rare_tokens_count_as_evidence_in_a_large_catalogue():
+    baskets = {f"r{n}": ["RA", "RB"] for n in range(10)} | {"u1": ["RA"]}
+    baskets |= {f"c{n}": [f"T{n % 100 * 5 + k}" for k in range(5)] for n in range(1200)}
+    ledger = [tx(user + token, user_id=user, token_symbol=token) for user in baskets for token in baskets[user]]
+    symbols = ["RA", "RB", *(f"T{n}" for n in range(19_998))]
+    tokens = frame(TOKENS, [{"symbol": symbol, "is_active": True} for symbol in symbols])
+    offered = recommend_tokens(frame(LEDGER, ledger), tokens, NOW).where("user_id = 'u1'")
+    assert mapping(offered, "suggestion_no", "token_symbol") == {1: "RB", 2: "T0", 3: "T1", 4: "T10", 5: "T100"}
+
+
+def test_suggestions_follow_taste_and_stop_when_tokens_run_out():
     baskets = {f"p{n}": "AB" for n in range(9)} | {f"q{n}": "CD" for n in range(4)}
     baskets |= {"u1": "C", "all": "ABCD", "x": "?"}
     ledger = [tx(user + token, user_id=user, token_symbol=token) for user in baskets for token in baskets[user]]
@@ -168,6 +171,11 @@ def test_forecasts_continue_a_weekly_rhythm():
     assert all(forecast == pytest.approx(actual, rel=0.01) and actual == last for _, _, forecast, actual, last in days)
 
 
+def test_forecasts_learn_from_the_whole_history():
+    ledger = frame("token_symbol string, occurred_at timestamp", [("OLD", ago(days=100))] * 500)
+    assert forecast_token_activity(ledger, NOW.date()).where("forecast > 0").count() == 7
+
+
 def test_mistyped_and_misdated_transactions_stand_out():
     usual = [
         tx(f"{user}{token}{n}", "BUY", size * (10 + n % 7), user, token)
