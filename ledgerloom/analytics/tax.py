@@ -3,7 +3,7 @@
 - Only sales are taxable disposals. Their cost is that of the oldest lots. Staking and unstaking
   leave the owner and the lots unchanged; a transfer out takes lots away without a gain.
 - Gains on lots held for more than a year are long-term. What was sold beyond the recorded lots has
-  no known cost, so all its proceeds are a short-term gain.
+  no known cost, so all its proceeds are a short-term gain. Nor has a lot from before its token's first price.
 - Airdrops are income at their value on receipt, which is also their cost later.
 - A net loss is carried forward without limit and set against later gains, never against income.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.balances import TIME_ORDER
-from ledgerloom.analytics.lots import fifo_realized_gains, lot_matches
+from ledgerloom.analytics.lots import lot_matches
 from ledgerloom.functions.columns import or_zero
-from ledgerloom.functions.decimals import USD_SCALE, add, subtract, value_of
+from ledgerloom.functions.decimals import USD_SCALE, add, subtract, total_value, value_of
 from ledgerloom.functions.times import DAY
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.holdings import movements
@@ -26,11 +26,14 @@ from ledgerloom.operators.prices import positive_prices, with_price_then
 from ledgerloom.operators.timeline import Timeline, last_seen
 from ledgerloom.tables import POSITION
 
+LONG_TERM_MONTHS = 12
+
 TOTALS = [
     "disposal_count",
     "proceeds_usd",
     "cost_usd",
     "uncovered_proceeds_usd",
+    "unknown_cost_proceeds_usd",
     "short_term_gain_usd",
     "long_term_gain_usd",
     "income_usd",
@@ -38,10 +41,11 @@ TOTALS = [
 ]
 
 
-def tax_year_reports(ledger: DataFrame, prices: DataFrame, long_term_months: int = 12) -> DataFrame:
+def tax_year_reports(ledger: DataFrame, prices: DataFrame, long_term_months: int = LONG_TERM_MONTHS) -> DataFrame:
     """One row per user and calendar year with a sale or an airdrop.
 
-    ``unpriced_count`` counts those of them that were valued at 0 for want of a price.
+    ``unpriced_count`` counts those of them that were valued at 0 for want of a price. The gains are too
+    high by the cost of ``unknown_cost_proceeds_usd``: the proceeds of unpriced lots, and those that no lot covers.
     """
     prices = positive_prices(prices)
     entries = stack(_disposals(ledger, prices, long_term_months), _income(ledger, prices))
@@ -64,33 +68,39 @@ def wash_sales(ledger: DataFrame, prices: DataFrame, within: timedelta = 30 * DA
         .rows.where((F.col("tx_type") == "SELL") & (F.col("next.occurred_at") <= F.col("occurred_at") + F.lit(within)))
         .selectExpr("tx_id", "occurred_at as sold_at", "next.tx_id as purchase_tx_id", "next.occurred_at as bought_at")
     )
-    losses = fifo_realized_gains(ledger, prices).where("tx_type = 'SELL' and gain_usd < 0")
+    losses = _disposals(ledger, positive_prices(prices), LONG_TERM_MONTHS).where("gain_usd < 0")
     return losses.select("tx_id", *POSITION, "gain_usd").join(bought_back, "tx_id")
 
 
 def _disposals(ledger: DataFrame, prices: DataFrame, long_term_months: int) -> DataFrame:
     sales = lot_matches(ledger.where("tx_type not in ('STAKE', 'UNSTAKE')"), prices).where("tx_type = 'SELL'")
     is_long_term = F.col("occurred_at") > F.col("acquired_at") + F.make_ym_interval(months=F.lit(long_term_months))
-    pieces = sales.withColumns(
-        {
-            "covered": value_of("quantity", "price_usd"),
-            "cost": value_of("quantity", or_zero("lot_price")),
-            "uncovered": value_of("uncovered", "price_usd"),
-        }
-    )
-    long_term_gain = F.when(is_long_term, _minus("covered", "cost")).otherwise(0)
+    long_term = F.when(is_long_term, F.col("quantity"))
+    unpriced = or_zero(F.when(F.col("lot_price") == 0, F.col("quantity")))
     return (
-        pieces.groupBy("user_id", "token_symbol", "tx_id", "occurred_at", "price_usd")
+        sales.groupBy("user_id", "token_symbol", "tx_id", "occurred_at", "price_usd")
         .agg(
-            add(F.sum("covered"), F.sum("uncovered"), USD_SCALE).alias("proceeds_usd"),
-            F.sum("cost").alias("cost_usd"),
-            F.sum("uncovered").alias("uncovered_proceeds_usd"),
-            F.sum(long_term_gain).alias("long_term_gain_usd"),
+            F.sum("quantity").alias("covered"),
+            F.sum("uncovered").alias("uncovered"),
+            F.sum(unpriced).alias("unpriced"),
+            or_zero(F.sum(long_term)).alias("long_term"),
+            total_value("quantity", "lot_price").alias("cost_usd"),
+            total_value(long_term, "lot_price").alias("long_term_cost"),
+        )
+        .withColumns({"sold": add("covered", "uncovered"), "of_unknown_cost": add("unpriced", "uncovered")})
+        .withColumns(
+            {
+                "proceeds_usd": value_of("sold", "price_usd"),
+                "uncovered_proceeds_usd": value_of("uncovered", "price_usd"),
+                "unknown_cost_proceeds_usd": value_of("of_unknown_cost", "price_usd"),
+                "long_term_proceeds": value_of("long_term", "price_usd"),
+            }
         )
-        .withColumn("gain", _minus("proceeds_usd", "cost_usd"))
+        .withColumn("gain_usd", _minus("proceeds_usd", "cost_usd"))
+        .withColumn("long_term_gain_usd", _minus("long_term_proceeds", "long_term_cost"))
         .withColumns(
             {
-                "short_term_gain_usd": _minus("gain", "long_term_gain_usd"),
+                "short_term_gain_usd": _minus("gain_usd", "long_term_gain_usd"),
                 "disposal_count": F.lit(1),
                 "unpriced_count": (F.col("price_usd") == 0).cast("int"),
             }

@@ -128,13 +128,19 @@ SELECT *, proceeds_usd - cost_usd AS gain_usd FROM valued
 """
 
 WASH_SALES = f"""
-SELECT g.tx_id, g.user_id, g.token_symbol, gain_usd, s.occurred_at AS sold_at,
+WITH ledger AS (FROM main.ledger WHERE tx_type NOT IN ('STAKE', 'UNSTAKE')),
+token_prices AS (FROM main.token_prices WHERE price_usd > 0),
+sales AS (
+    SELECT l.*, {product("amount", "coalesce(price_usd, 0)")} AS sold_for
+    FROM ledger AS l ASOF LEFT JOIN token_prices AS p ON p.token_symbol = l.token_symbol AND fetched_at <= occurred_at
+)
+SELECT g.tx_id, g.user_id, g.token_symbol, sold_for - cost_usd AS gain_usd, s.occurred_at AS sold_at,
        b.tx_id AS purchase_tx_id, b.occurred_at AS bought_at
 FROM ({FIFO_REALIZED_GAINS}) AS g
-JOIN ledger AS s ON s.tx_id = g.tx_id
+JOIN sales AS s ON s.tx_id = g.tx_id
 JOIN ledger AS b ON b.user_id = s.user_id AND b.token_symbol = s.token_symbol AND b.tx_type = 'BUY'
     AND (b.occurred_at, b.tx_id) > (s.occurred_at, s.tx_id) AND b.occurred_at <= s.occurred_at + INTERVAL 720 HOURS
-WHERE g.tx_type = 'SELL' AND gain_usd < 0
+WHERE g.tx_type = 'SELL' AND sold_for < cost_usd
 QUALIFY row_number() OVER (PARTITION BY g.tx_id ORDER BY b.occurred_at, b.tx_id) = 1
 """
 

@@ -3,11 +3,11 @@
 from collections import defaultdict, deque
 from datetime import date
 
-from ledgerloom.analytics.tax import tax_year_reports
+from ledgerloom.analytics.tax import tax_year_reports, wash_sales
 from ledgerloom.functions.times import utc
 from ledgerloom.plans import accounting
 from ledgerloom.tables import LEDGER, TOKEN_PRICES
-from tests.builders import dollars, frame, mapping, price, price_at, signed, tx
+from tests.builders import ago, dollars, frame, mapping, price, price_at, signed, tuples, tx
 
 
 def test_first_in_first_out(spark, awkward, awkward_dir):
@@ -56,6 +56,7 @@ def test_tax_years():
         "proceeds_usd": [200, 200, 900],
         "cost_usd": [500, 100, 300],
         "uncovered_proceeds_usd": [0, 0, 300],
+        "unknown_cost_proceeds_usd": [0, 0, 300],
         "short_term_gain_usd": [-300, 0, 400],
         "long_term_gain_usd": [0, 100, 200],
         "income_usd": [0, 200, 0],
@@ -65,3 +66,19 @@ def test_tax_years():
         "taxable_gain_usd": [0, 0, 400],
         "loss_carried_out_usd": [300, 200, 0],
     }
+
+
+def test_wash_sales_are_losses_of_the_tax_report():
+    story = [("BUY", 100), ("STAKE", 100), ("UNSTAKE", 50), ("SELL", 80), ("BUY", 80)]
+    ledger = frame(LEDGER, [tx(str(n), kind, occurred_at=ago(days=9 - n)) for n, (kind, _) in enumerate(story)])
+    prices = frame(TOKEN_PRICES, [price("BTC", usd, ago(days=9 - n)) for n, (_, usd) in enumerate(story)])
+    assert tuples(wash_sales(ledger, prices), "tx_id", "gain_usd", "purchase_tx_id") == [("3", -20, "4")]
+    assert tuples(tax_year_reports(ledger, prices), "net_gain_usd") == [(-20,)]
+
+
+def test_proceeds_of_lots_older_than_any_price_are_reported_as_of_unknown_cost():
+    story = [("BUY", 1, 30), ("BUY", 2, 10), ("SELL", 2, 5)]
+    ledger = frame(LEDGER, [tx(str(days), kind, amount, occurred_at=ago(days=days)) for kind, amount, days in story])
+    prices = frame(TOKEN_PRICES, [price("BTC", 70, ago(days=10)), price("BTC", 100, ago(days=5))])
+    report = tax_year_reports(ledger, prices)
+    assert tuples(report, "net_gain_usd", "uncovered_proceeds_usd", "unknown_cost_proceeds_usd") == [(130, 0, 100)]
