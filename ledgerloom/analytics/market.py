@@ -6,7 +6,7 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.decimals import USD_SCALE, exceeds, ratio, subtract
@@ -144,25 +144,40 @@ def token_correlations(prices: DataFrame, first_day: date, last_day: date, min_d
     """The correlation matrix of the log returns between daily closes, one row per two tokens.
 
     The history is first reduced to one short vector per token, so what follows depends on the size
-    of the catalogue alone. Each token then fetches the vectors of those before it by number: that
-    join makes one row per cell of the result and no other.
+    of the catalogue alone. With the tokens seated in a ring, each fetches the vectors of the half that
+    follows it. That join makes one row per cell of the result and no other, and no key of it is hot.
     """
     returns = daily_closes(prices, first_day, last_day).where("growth is not null")
     # Closes are carried forward, so all series end on the same day and align from that end.
     newest_first = F.sort_array(F.collect_list(F.struct("day", F.log("growth").alias("log"))), asc=False)["log"]
     series = returns.groupBy("token_symbol").agg(newest_first.alias("returns"))
     series = pin(series.where(F.size("returns") >= min_days))
-    numbered = Timeline(series, [], ["token_symbol"]).running(token_no=tally()).rows
+    numbered, size = pin(Timeline(series, [], ["token_symbol"]).running(token_no=tally()).rows), series.count()
+    # Where two tokens sit right opposite each other, only the first of them fetches the other.
+    partners = F.lit((size - 1) // 2) + (F.lit(size % 2 == 0) & (F.col("token_no") <= size // 2)).cast("int")
     cells = (
-        spread(numbered.where("token_no > 1"), "token_symbol")
-        .selectExpr("token_symbol as token_b", "returns as b", "explode(sequence(1L, token_no - 1)) as token_no")
-        .join(numbered.selectExpr("token_symbol as token_a", "returns as a", "token_no"), "token_no")
+        spread(numbered.where(partners > 0), "token_symbol")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), partners)))
+        .selectExpr("token_symbol as one", "returns as a", f"(token_no + step - 1) % {size or 1} + 1 as token_no")
+        .join(numbered.selectExpr("token_symbol as other", "returns as b", "token_no"), "token_no")
+        .withColumn("day_count", F.least(F.size("a"), F.size("b")))
+        .withColumns({side: F.slice(side, 1, F.col("day_count")) for side in "ab"})
+        .withColumns({f"mean_{side}": F.aggregate(side, F.lit(0.0), _plus) / F.col("day_count") for side in "ab"})
     )
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
-    return (
-        cells.select("token_a", "token_b", F.inline(F.arrays_zip("a", "b")))
-        .dropna()
-        .groupBy("token_a", "token_b")
-        .agg(F.count("*").cast("int").alias("day_count"), F.when(varies, pearson).alias("correlation"))
+    varies = (F.array_min("a") < F.array_max("a")) & (F.array_min("b") < F.array_max("b"))
+    pearson = _co_moment("a", "b") / F.sqrt(_co_moment("a", "a") * _co_moment("b", "b"))
+    return cells.select(
+        F.least("one", "other").alias("token_a"),
+        F.greatest("one", "other").alias("token_b"),
+        "day_count",
+        F.when(varies, pearson).alias("correlation"),
     )
+
+
+def _co_moment(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: (x - F.col(f"mean_{left}")) * (y - F.col(f"mean_{right}")))
+    return F.aggregate(products, F.lit(0.0), _plus)
+
+
+def _plus(total: Column, term: Column) -> Column:
+    return total + term
