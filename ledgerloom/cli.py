@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +17,7 @@ from ledgerloom.operators.access import visible_to
 from ledgerloom.operators.catalogue import starter_listings
 from ledgerloom.operators.holdings import holdings_for
 from ledgerloom.plans import all_queries
+from ledgerloom.plans.defaults import times_as_of
 from ledgerloom.session import build_session
 from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.warehouse import Warehouse
@@ -24,6 +25,8 @@ from ledgerloom.streaming import activity as activity_streams
 from ledgerloom.streaming import ledger as ledger_streams
 from ledgerloom.streaming import prices as price_streams
 from ledgerloom.streaming import values as value_streams
+from ledgerloom.streaming.service import stream_service
+from ledgerloom.streaming.sink import wall_clock
 from ledgerloom.tables import Table
 
 # Each stream that needs nothing but its feeds, and the tables of those feeds.
@@ -48,6 +51,10 @@ class Run:
     options: argparse.Namespace
     as_of: datetime
 
+    def clock(self) -> datetime:
+        """The time for streams: it stands still if ``--as-of`` was given."""
+        return self.options.as_of or wall_clock()
+
     def source(self, table: Table) -> DataFrame:
         return self.warehouse.spark.read.schema(table.ddl).parquet(self.options.source)
 
@@ -58,7 +65,7 @@ class Run:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and print or write its result if it has one."""
     options = _parser().parse_args(arguments)
-    as_of = options.as_of or datetime.now(timezone.utc)
+    as_of = options.as_of or wall_clock()
     result = options.handler(Run(Warehouse(build_session(), options.warehouse), options, as_of))
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -69,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("warehouse", help="folder of the stored tables")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="time of a job's run, in UTC (default: now)")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="time of a job or query, in UTC (default: now)")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -88,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_take_in, "import", "import CSV uploads", "Parquet manifest of owners and file paths")
     command(_take_in, "import-file", "import one CSV file", "absolute path or URI of the file").add_argument("user_id")
     command(_take_in, "insert", "store submitted transactions", "Parquet requests")
-    command(_take_in, "apply-changes", "apply changes to the ledger, holdings and audit log", "Parquet change feed")
+    apply = command(_take_in, "apply-changes", "apply changes to ledger, holdings and audit log", "Parquet change feed")
+    apply.add_argument("--enforce", action="store_true", help="refuse changes that break a rule, and record why")
     command(_take_in, "prices", "store new prices", "Parquet price payloads")
     command(_take_in, "request-exports", "queue export requests", "Parquet export requests")
 
@@ -102,10 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_upkeep, "statements", "write the statements of a month").add_argument("day", type=date.fromisoformat)
     command(_upkeep, "purge", "delete closed accounts")
     command(_upkeep, "thin-history", "thin out the value history")
-    compact = command(_upkeep, "compact", "rewrite tables that many small writes have scattered")
+    compact = command(_upkeep, "compact", "rewrite the partitions that many appends have scattered")
     compact.add_argument("tables", nargs="+", choices=tables.BY_NAME, metavar="table")
 
     command(_look_up, "check", "count the stored rows that break a constraint")
+    command(_look_up, "unused", "list the replaced folders, which may be deleted and must be after a purge")
     command(_look_up, "leaderboard", "print the current leaderboard")
     holdings = command(_look_up, "holdings", "print one user's holdings")
     holdings.add_argument("user_id")
@@ -118,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 
     feeds = "folder with one subfolder of Parquet files per feed, named after its table"
     stream = command(_stream, "stream", "keep tables current from feeds", feeds)
-    stream.add_argument("names", nargs="+", choices=[*STREAMS, "schedule"])
+    stream.add_argument("names", nargs="+", choices=[*STREAMS, "schedule", "service"])
     stream.add_argument("--every", help='how often to poll, such as "1 minute" (default: catch up and stop)')
     return parser
 
@@ -141,7 +150,7 @@ def _take_in(run: Run) -> DataFrame | None:
         case "insert":
             transactions.insert_transactions(warehouse, run.source(tables.DIRECT_INSERTS))
         case "apply-changes":
-            changes.apply_changes(warehouse, run.source(tables.LEDGER_CHANGES))
+            changes.apply_changes(warehouse, run.source(tables.LEDGER_CHANGES), options.enforce)
         case "prices":
             prices.ingest_price_payloads(warehouse, run.source(tables.PRICE_PAYLOADS))
         case "request-exports":
@@ -154,7 +163,7 @@ def _upkeep(run: Run) -> DataFrame | None:
     warehouse, options = run.warehouse, run.options
     match options.command:
         case "values":
-            refresh.refresh_portfolio_values(warehouse, run.as_of)
+            return refresh.refresh_portfolio_values(warehouse, run.as_of)
         case "snapshot":
             refresh.snapshot_leaderboard(warehouse, run.as_of)
         case "cycle":
@@ -181,14 +190,18 @@ def _look_up(run: Run) -> DataFrame:
     match options.command:
         case "check":
             return reports.integrity_report(warehouse)
+        case "unused":
+            folders = [(folder,) for table in tables.BY_NAME.values() for folder in warehouse.unused_folders(table)]
+            return warehouse.spark.createDataFrame(folders, "folder string")
         case "leaderboard":
             return refresh.stored_leaderboard(warehouse).orderBy("rank")
         case "holdings":
-            return holdings_for(warehouse.read(tables.HOLDINGS), options.user_id, options.token_symbol)
+            return holdings_for(warehouse.read(tables.HOLDINGS, options.user_id), options.user_id, options.token_symbol)
         case "show":
             table = tables.BY_NAME[options.table]
             return visible_to(warehouse.read(table), table, options.viewer) if options.viewer else warehouse.read(table)
-    return all_queries()[options.name](warehouse.spark, options.warehouse)
+    query = all_queries()[options.name]
+    return query(warehouse.spark, options.warehouse, **times_as_of(query, run.as_of))
 
 
 def _stream(run: Run) -> None:
@@ -199,7 +212,10 @@ def _stream(run: Run) -> None:
         if name == "schedule":
             schedule = refresh.standing_schedule(warehouse, run.as_of)
             payloads = run.feed(tables.PRICE_PAYLOADS)
-            started.append(value_streams.stream_scheduled_refresh(warehouse, payloads, schedule, every))
+            started.append(value_streams.stream_scheduled_refresh(warehouse, payloads, schedule, every, run.clock))
+        elif name == "service":
+            inputs = map(run.feed, (tables.UPLOAD_MANIFEST, tables.PRICE_PAYLOADS))
+            started.append(stream_service(warehouse, *inputs, run.as_of, every, run.clock))
         else:
             start, feeds = STREAMS[name]
             started.append(start(warehouse, *map(run.feed, feeds), every=every))

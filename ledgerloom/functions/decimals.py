@@ -91,9 +91,10 @@ def approximate(total: ColumnOrName) -> Column:
 
 
 def percent_gain(new: ColumnOrName, old: ColumnOrName) -> Column:
-    """``(new - old) / old * 100`` rounded once to 6 places, or null unless ``old`` is positive."""
+    """``(new - old) / old * 100`` rounded once to 6 places; null unless ``old`` is positive and the gain fits."""
     new_pips, old_pips = _to_pips(new), _to_pips(old)
-    return F.when(old_pips > 0, ((new_pips - old_pips) * 100 / old_pips).cast(USD))
+    change = F.try_multiply(F.try_subtract(new_pips, old_pips), F.lit(100))
+    return F.when(old_pips > 0, F.try_divide(change, old_pips).try_cast(USD))
 
 
 def exceeds(value: ColumnOrName, factor: Decimal, base: ColumnOrName) -> Column:

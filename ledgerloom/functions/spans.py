@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -21,29 +22,16 @@ class Span:
     first: Bound | None = None
     last: Bound | None = None
 
-    def contains(self, value: ColumnOrName) -> Column:
-        from_first = F.lit(True) if self.first is None else column(value) >= _literal(self.first)
-        return from_first if self.last is None else from_first & (column(value) <= _literal(self.last))
+    @property
+    def is_one_day(self) -> bool:
+        are_times = isinstance(self.first, date) and isinstance(self.last, date)
+        return are_times and utc(self.first).date() == utc(self.last).date()
 
-    def overlaps(self, other: Span) -> bool:
-        return _in_order(self.first, other.last) and _in_order(other.first, self.last)
-
-    def to_json(self) -> list[str | int | None]:
-        return [utc(end).isoformat() if isinstance(end, date) else end for end in (self.first, self.last)]
-
-    @classmethod
-    def from_json(cls, ends: list[str | int | None]) -> Span:
-        return cls(*(datetime.fromisoformat(end) if isinstance(end, str) else end for end in ends))
-
-
-EVERYTHING = Span()
+    def contains(self, value: ColumnOrName, convert: Callable[[Column], Column] = lambda end: end) -> Column:
+        """Whether a value lies between the ends, or between what an order-preserving ``convert`` makes of them."""
+        from_first = F.lit(True) if self.first is None else column(value) >= convert(_literal(self.first))
+        return from_first if self.last is None else from_first & (column(value) <= convert(_literal(self.last)))
 
 
 def _literal(bound: Bound) -> Column:
     return instant(bound) if isinstance(bound, date) else F.lit(bound)
-
-
-def _in_order(earlier: Bound | None, later: Bound | None) -> bool:
-    if earlier is None or later is None:
-        return True
-    return utc(earlier) <= utc(later) if isinstance(earlier, date) else earlier <= later

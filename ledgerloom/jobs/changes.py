@@ -10,34 +10,44 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spans import Span
 from ledgerloom.operators.audit import audit_changes
-from ledgerloom.operators.changes import distinct_changes, final_states, merge_states
-from ledgerloom.operators.frames import lookup_side, matching, pin, span_of
+from ledgerloom.operators.changes import distinct_changes, final_states
+from ledgerloom.operators.enforcement import judge_changes
+from ledgerloom.operators.frames import lookup_side, matching, pin, span_of, stack
 from ledgerloom.operators.holdings import holdings_after_changes, trim_changes
-from ledgerloom.sources.warehouse import Version, Warehouse
+from ledgerloom.sources.warehouse import Transaction, Version, Warehouse
 from ledgerloom.tables import (
+    APP_USERS,
     AUDIT_LOG,
+    CHANGE_OUTCOMES,
     COUNTED_CHANGES,
     HOLDINGS,
     LAST_HOLDING_CHANGES,
     LAST_TRANSACTION_CHANGES,
     LEDGER,
+    TOKENS,
     Table,
 )
 
 
-def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Update the audit log, the ledger and the holdings in one commit."""
-    with warehouse.transaction():
-        log_changes(warehouse, changes)
-        merge_into_ledger(warehouse, changes)
-        maintain_holdings(warehouse, changes)
+def apply_changes(warehouse: Warehouse, changes: DataFrame, enforce: bool = False) -> None:
+    """Update the audit log, the ledger and the holdings in one commit.
 
+    A feed normally reports what has happened, and is applied as it is. With ``enforce`` it is taken as requests:
+    those that break a constraint or the owner-only rule are refused, and every outcome is recorded.
+    """
+    with warehouse.transaction() as change:
+        if changed := span_of(changes, "changed_at"):
+            if enforce:
+                changes = _allowed(change, changes, changed)
+            log_changes(warehouse, changes, changed)
+            merge_into_ledger(warehouse, changes)
+            maintain_holdings(warehouse, changes, changed)
 
-def merge_into_ledger(warehouse: Warehouse, changes: DataFrame, rewrite: bool = False) -> None:
-    """Let each transaction's highest ``seq`` decide its state.
 
-    That ``seq`` is remembered even for deleted transactions, which a late change therefore cannot
-    revive. Only the changed rows are written, unless ``rewrite`` asks for the whole merged ledger.
+def merge_into_ledger(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Let each transaction's highest ``seq`` decide its state, and rewrite the buckets of its old and new owner.
+
+    That ``seq`` is remembered even for deleted transactions, which a late change therefore cannot revive.
     """
     with warehouse.transaction() as change:
         states = final_states(changes)
@@ -46,43 +56,48 @@ def merge_into_ledger(warehouse: Warehouse, changes: DataFrame, rewrite: bool =
             applied = lookup_side(applied.withColumnRenamed("last_seq", "applied_seq"))
             states = states.join(applied, LEDGER.key, "left").where("applied_seq is null or applied_seq < last_seq")
         states = pin(states)
-        if states.isEmpty():
-            return
         change.upsert(LAST_TRANSACTION_CHANGES, states)
-        if rewrite:
-            change.replace(LEDGER, merge_states(change.read(LEDGER), states))
-        else:
-            change.upsert(LEDGER, states, deleted=F.col("is_deleted"))
+        owners = stack(states.where("not is_deleted"), matching(change.read(LEDGER), states, LEDGER.key))
+        change.upsert(LEDGER, states, F.col("is_deleted"), change.partitions(LEDGER, owners))
 
 
-def maintain_holdings(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Upsert the holdings that changes touch and delete the removed ones, without reading the ledger."""
+def maintain_holdings(warehouse: Warehouse, changes: DataFrame, changed: Span | None = None) -> None:
+    """Upsert the holdings that changes touch and delete the removed ones, without reading the ledger.
+
+    Pass the span of ``changed_at`` as ``changed`` if it is known.
+    """
     with warehouse.transaction() as change:
-        unseen, changed = _not_yet_in(change, COUNTED_CHANGES, changes)
-        if changed is None:
+        if (changed := changed or span_of(changes, "changed_at")) is None:
             return
-        fresh = pin(distinct_changes(trim_changes(unseen)))
+        fresh = pin(not_yet_in(change, COUNTED_CHANGES, trim_changes(changes), changed))
         change.append(COUNTED_CHANGES, fresh, changed)
-        touched = pin(holdings_after_changes(change.read(HOLDINGS), fresh, change.read(LAST_HOLDING_CHANGES)))
-        change.upsert(HOLDINGS, touched, deleted=F.col("removed"))
-        change.upsert(LAST_HOLDING_CHANGES, touched)
+        owners = fresh.select(F.explode(F.array("old_row.user_id", "new_row.user_id")).alias("user_id")).dropna()
+        if buckets := change.partitions(HOLDINGS, owners):
+            holdings, last_changes = (change.read(table, buckets) for table in (HOLDINGS, LAST_HOLDING_CHANGES))
+            touched = pin(holdings_after_changes(holdings, fresh, last_changes))
+            change.upsert(HOLDINGS, touched, F.col("removed"), buckets)
+            change.upsert(LAST_HOLDING_CHANGES, touched, partitions=buckets)
 
 
-def log_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+def log_changes(warehouse: Warehouse, changes: DataFrame, changed: Span | None = None) -> None:
     """Append one audit row per change."""
     with warehouse.transaction() as change:
-        unseen, changed = _not_yet_in(change, AUDIT_LOG, changes)
-        if changed is not None:
-            change.append(AUDIT_LOG, audit_changes(distinct_changes(unseen)), changed)
+        if changed := changed or span_of(changes, "changed_at"):
+            change.append(AUDIT_LOG, audit_changes(not_yet_in(change, AUDIT_LOG, changes, changed)), changed)
 
 
-def _not_yet_in(version: Version, table: Table, changes: DataFrame) -> tuple[DataFrame, Span | None]:
-    """The changes whose ``seq`` the table lacks, and a span that covers their times; None if there are none.
+def not_yet_in(version: Version, table: Table, changes: DataFrame, changed: Span) -> DataFrame:
+    """Each change whose ``seq`` a table that is partitioned by the changes' time lacks, once.
 
-    A repeat has the time of its original, so only that span of the table has to be searched.
+    A repeat has the time of its original, so only the span ``changed`` of the table has to be searched.
     """
-    changed = span_of(changes, "changed_at")
-    if changed is None or not any(map(changed.overlaps, version.partition_spans(table))):
-        return changes, changed
-    unseen = changes.join(version.read(table, changed).select("seq"), "seq", "left_anti")
-    return unseen, None if unseen.isEmpty() else changed
+    return distinct_changes(changes.join(version.read(table, changed).select("seq"), "seq", "left_anti"))
+
+
+def _allowed(change: Transaction, changes: DataFrame, changed: Span) -> DataFrame:
+    waiting = not_yet_in(change, CHANGE_OUTCOMES, changes, changed)
+    judged = pin(judge_changes(waiting, *map(change.read, (LEDGER, TOKENS, APP_USERS))))
+    is_applied = F.col("outcome") == "APPLIED"
+    afterwards = judged.withColumn("stored", F.when(is_applied, F.col("new_row")).otherwise(F.col("old_row")))
+    change.append(CHANGE_OUTCOMES, afterwards.select("seq", "tx_id", "changed_at", "outcome", "stored.*"), changed)
+    return judged.where(is_applied)

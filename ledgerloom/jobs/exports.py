@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import instant
+from ledgerloom.jobs.prices import current_prices
 from ledgerloom.operators.exports import REQUESTS_PER_RUN, fulfil_exports, pending_exports, positions_as_text
-from ledgerloom.operators.frames import first_per_key, matching, unseen
+from ledgerloom.operators.frames import first_per_key, matching, stack, unseen
 from ledgerloom.operators.quality import TABLE_RULES, check_constraints
 from ledgerloom.operators.valuation import value_positions
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import EXPORT_REQUESTS, HOLDINGS, TOKEN_PRICES
+from ledgerloom.tables import EXPORT_REQUESTS, HOLDINGS
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +30,7 @@ def queue_export_requests(warehouse: Warehouse, requests: DataFrame, as_of: date
     pending = requests.withColumns({"status": F.lit("PENDING"), "created_at": instant(as_of), **unserved})
     with warehouse.transaction() as change:
         sound = first_per_key(pending.where(F.size(rules.broken()) == 0), ["request_id"], ["user_id", "export_format"])
-        new = unseen(sound, change.read(EXPORT_REQUESTS), EXPORT_REQUESTS.key)
-        if not new.isEmpty():
-            change.append(EXPORT_REQUESTS, new)
+        change.append(EXPORT_REQUESTS, unseen(sound, change.read(EXPORT_REQUESTS), EXPORT_REQUESTS.key))
     return check_constraints(pending, rules, EXPORT_REQUESTS.key)
 
 
@@ -39,11 +38,11 @@ def fulfil_export_requests(warehouse: Warehouse, as_of: datetime, limit: int | N
     """Serve the oldest ``limit`` pending requests, or with None all. Only their users are valued."""
     with warehouse.transaction() as change:
         chosen = pending_exports(change.read(EXPORT_REQUESTS), limit)
-        if chosen.isEmpty():
-            return
-        holdings = matching(change.read(HOLDINGS), chosen, ["user_id"])
-        positions = value_positions(holdings, change.read(TOKEN_PRICES))
-        change.upsert(EXPORT_REQUESTS, fulfil_exports(chosen, positions, as_of))
+        if buckets := change.partitions(EXPORT_REQUESTS, chosen):
+            holdings = matching(change.read(HOLDINGS, buckets), chosen, ["user_id"])
+            served = fulfil_exports(chosen, value_positions(holdings, current_prices(change)), as_of)
+            others = change.read(EXPORT_REQUESTS, buckets).join(chosen, EXPORT_REQUESTS.key, "left_anti")
+            change.replace(EXPORT_REQUESTS, stack(others, served), buckets)
 
 
 def write_positions_csv(positions: DataFrame, folder: str) -> None:

@@ -5,23 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.spans import EVERYTHING, Span
+from ledgerloom.functions.spans import Span
+from ledgerloom.functions.times import DAY, instant, utc
 from ledgerloom.operators.catalogue import new_tokens, refused_listings
-from ledgerloom.operators.frames import pin, span_of, spread, unseen
-from ledgerloom.operators.prices import match_quotes, new_prices
+from ledgerloom.operators.frames import matching, pin, span_of, spread, stack, unseen
+from ledgerloom.operators.prices import match_quotes, new_prices, newest_quotes
 from ledgerloom.sources.price_payloads import parse_price_payloads, refused_payloads
-from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import REFUSED_LISTINGS, REFUSED_PAYLOADS, TOKEN_PRICES, TOKENS, Table
+from ledgerloom.sources.warehouse import Transaction, Version, Warehouse
+from ledgerloom.tables import CURRENT_PRICES, REFUSED_LISTINGS, REFUSED_PAYLOADS, TOKEN_PRICES, TOKENS, Table
 
 
 def seed_tokens(warehouse: Warehouse, listings: DataFrame, as_of: datetime) -> None:
     """Add the offered tokens whose symbol and feed id are free, and report those without a symbol."""
     with warehouse.transaction() as change:
         _report(change, REFUSED_LISTINGS, refused_listings(listings))
-        added = new_tokens(change.read(TOKENS), listings, as_of)
-        if not added.isEmpty():
-            change.append(TOKENS, added)
+        change.append(TOKENS, new_tokens(change.read(TOKENS), listings, as_of))
 
 
 def ingest_price_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -29,9 +29,9 @@ def ingest_price_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
 
     A stored price never changes, so the same answers may be given again.
     """
-    entries = pin(parse_price_payloads(spread(payloads)))
-    if fetched := span_of(entries, "fetched_at"):
-        with warehouse.transaction() as change:
+    with warehouse.transaction() as change:
+        entries = pin(parse_price_payloads(spread(payloads)))
+        if fetched := span_of(entries, "fetched_at"):
             append_prices(change, entries, fetched)
 
 
@@ -43,15 +43,35 @@ def append_prices(change: Transaction, entries: DataFrame, fetched: Span, supers
     """
     _report(change, REFUSED_PAYLOADS, refused_payloads(entries), fetched)
     added = pin(new_prices(change.read(TOKEN_PRICES, fetched), match_quotes(entries, change.read(TOKENS))))
-    fresh, corrections = added.where("not is_correction"), added.where("is_correction")
-    if not fresh.isEmpty():
-        change.append(TOKEN_PRICES, fresh, fetched)
-    if supersede and not corrections.isEmpty():
-        change.upsert(TOKEN_PRICES, corrections)
-    return added if supersede else fresh
-
-
-def _report(change: Transaction, table: Table, refused: DataFrame, span: Span = EVERYTHING) -> None:
-    news = unseen(refused, change.read(table, span), table.key)
-    if not news.isEmpty():
-        change.append(table, news, span)
+    fresh = added.where("not is_correction")
+    if supersede:
+        change.upsert(TOKEN_PRICES, added.where("is_correction"))
+    change.append(TOKEN_PRICES, fresh, fetched)
+    added = (added if supersede else fresh).drop("is_correction")
+    if change.has(CURRENT_PRICES) and not added.isEmpty():
+        change.replace(CURRENT_PRICES, newest_quotes(stack(change.read(CURRENT_PRICES), added)))
+    return added
+
+
+def current_prices(change: Transaction) -> DataFrame:
+    """Each token's newest price. The history is scanned for it only once; ``append_prices`` then keeps it up."""
+    if not change.has(CURRENT_PRICES):
+        change.replace(CURRENT_PRICES, newest_quotes(change.read(TOKEN_PRICES)))
+    return change.read(CURRENT_PRICES)
+
+
+def rewind(version: Version, history: Table, newest: DataFrame, key: str, cutoff: datetime) -> DataFrame:
+    """Rows of a history among which is each key's newest at ``cutoff``, given its ``newest`` at some later time.
+
+    This reads the day before the cut-off. Older days are searched only for keys that have nothing in it.
+    """
+    is_later = F.col(history.partitioned_by) > instant(cutoff)
+    recent = version.read(history, Span(utc(cutoff) - DAY, cutoff))
+    found, lacking = stack(newest.where(~is_later), recent), newest.where(is_later).join(recent, key, "left_anti")
+    if lacking.isEmpty():
+        return found
+    return stack(found, matching(version.read(history, Span(last=utc(cutoff) - DAY)), lacking, [key]))
+
+
+def _report(change: Transaction, table: Table, refused: DataFrame, span: Span | None = None) -> None:
+    change.append(table, unseen(refused, change.read(table, span), table.key), span)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.operators.access import closed_accounts, without_users
-from ledgerloom.operators.frames import lookup_side, pin, stack
+from ledgerloom.operators.frames import lookup_side, stack, temporary_pins
 from ledgerloom.sources.warehouse import Version, Warehouse
 from ledgerloom.tables import Table
 
@@ -17,9 +18,11 @@ PURGED_TABLES = [
     tables.LEDGER,
     tables.HOLDINGS,
     tables.UPLOAD_FILES,
+    tables.UPLOAD_MANIFEST,
     tables.UPLOADS,
     tables.UPLOAD_ERRORS,
     tables.INSERT_OUTCOMES,
+    tables.CHANGE_OUTCOMES,
     tables.VALUE_HISTORY,
     tables.BASELINE_VALUES,
     tables.LATEST_VALUES,
@@ -30,38 +33,45 @@ PURGED_TABLES = [
     tables.MONTHLY_STATEMENTS,
     tables.USER_SEGMENTS,
     tables.LIVE_VALUES,
-    tables.OPENING_LEDGER,
+    tables.TICK_VALUES,
+    tables.OPENING_IDS,
     tables.OPENING_VALUES,
     tables.APP_USERS,
 ]
 
 
 def purge_deleted_users(warehouse: Warehouse) -> DataFrame:
-    """Rewrite every table that has rows of closed accounts, and report what each lost and kept.
+    """Rewrite the partitions that have rows of closed accounts, and report what each table lost and kept.
 
     Each table commits on its own, so a run after a stop rewrites only those that are left. Old
-    leaderboards keep their ranks.
+    leaderboards keep their ranks. ``Warehouse.unused_folders`` names the folders that still hold the purged rows.
     """
     before = warehouse.version()
     present = [table for table in PURGED_TABLES if before.has(table) or table is tables.APP_USERS]
-    closed = lookup_side(closed_accounts(before.read(tables.APP_USERS)))
-    removed = pin(
-        _owners(before, present)
-        .join(closed, "user_id", "left_semi")
-        .groupBy("table_name")
-        .agg(F.count("*").alias("rows_removed"), F.count_distinct("user_id").alias("users_removed"))
-    )
-    affected = removed.agg(F.collect_set("table_name")).first()[0]
-    for table in present:
-        if table.name in affected:
-            with warehouse.transaction() as change:
-                change.replace(table, without_users(change.read(table), closed))
+    with temporary_pins(warehouse.spark):
+        closed = lookup_side(closed_accounts(before.read(tables.APP_USERS)))
+        losses = (
+            _owners(before, present)
+            .join(closed, "user_id", "left_semi")
+            .groupBy("table_name")
+            .agg(F.count("*"), F.count_distinct("user_id"), F.collect_set("partition"))
+        )
+        removed = {name: (rows, users, frozenset(touched)) for name, rows, users, touched in losses.collect()}
+        for table in present:
+            if touched := removed.setdefault(table.name, (0, 0, None))[2]:
+                with warehouse.transaction() as change:
+                    change.replace(table, without_users(change.read(table, touched), closed), touched)
+                    change.wait()
 
-    kept = _owners(warehouse.version(), present).groupBy("table_name").agg(F.count("*").alias("rows_kept"))
-    names = warehouse.spark.tvf.explode(F.lit([table.name for table in present])).toDF("table_name")
-    report = names.join(removed, "table_name", "left").join(kept, "table_name", "left").fillna(0)
-    return report.select("table_name", "rows_removed", "rows_kept", "users_removed")
+    kept = dict(_owners(warehouse.version(), present).groupBy("table_name").count().collect())
+    report = [(name, rows, kept.get(name, 0), users) for name, (rows, users, _) in removed.items()]
+    names = ["table_name", "rows_removed", "rows_kept", "users_removed"]
+    return warehouse.spark.createDataFrame(pa.table(list(map(list, zip(*report))), names))
 
 
 def _owners(version: Version, owned: list[Table]) -> DataFrame:
-    return stack(*(version.read(table).select(F.lit(table.name).alias("table_name"), "user_id") for table in owned))
+    def of(table: Table) -> DataFrame:
+        placed = F.lit(table.name).alias("table_name"), version.partition_of(table).alias("partition")
+        return version.read(table).select(*placed, "user_id")
+
+    return stack(*map(of, owned))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.spans import Span
 from ledgerloom.functions.times import DAY, MICROSECOND, Ticks, from_micros, instant, micros, utc
-from ledgerloom.jobs.prices import ingest_price_payloads
+from ledgerloom.jobs.prices import current_prices, ingest_price_payloads, rewind
 from ledgerloom.jobs.transactions import process_uploads, waiting_uploads
 from ledgerloom.operators import leaderboard, valuation
 from ledgerloom.operators.frames import pin, span_of, stack
@@ -23,37 +23,40 @@ from ledgerloom.tables import (
     LEDGER,
     OPENING_VALUES,
     TOKEN_PRICES,
-    UPLOADS,
     VALUE_HISTORY,
 )
 
 VALUATION_INTERVAL = timedelta(minutes=15)
 SNAPSHOT_INTERVAL = timedelta(minutes=30)
 
-# Marks: the times of the newest valuation, of the stored baselines, and of the schedule's start.
+# Marks: the times of the newest valuation, of the stored baselines, of the last thinning and of the first tick.
 _VALUED_UNTIL = "valued_until"
 _BASELINES_AT = "baselines_at"
+_THINNED_UNTIL = "thinned_until"
 _SCHEDULED_FROM = "scheduled_from"
 
 log = logging.getLogger(__name__)
 
 
-def refresh_portfolio_values(warehouse: Warehouse, as_of: datetime) -> None:
+def refresh_portfolio_values(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Value all portfolios at the newest prices, extend the history, and update values and gains.
 
-    Latest values only move forward, so a time that has been reached already changes nothing.
+    Latest values only move forward, so a time that has been reached already changes nothing. Returns the
+    users whose gain is too large to store and has been left null.
     """
     with warehouse.transaction() as change:
         if utc(as_of) <= _valued_until(change):
             log.info("portfolios are already valued up to %s", as_of)
-            return
-        _move_baselines(change, utc(as_of) - DAY)
-        values = valuation.portfolio_values(change.read(HOLDINGS), change.read(TOKEN_PRICES))
-        values = append_value_history(change, values, as_of)
-        latest = valuation.upsert_latest_values(change.read(LATEST_VALUES), values)
-        baselines = valuation.as_baselines(change.read(BASELINE_VALUES))
-        change.replace(LATEST_VALUES, valuation.with_gain(latest, baselines))
-        change.marks[_VALUED_UNTIL] = micros(as_of)
+        else:
+            _move_baselines(change, utc(as_of) - DAY)
+            values = valuation.portfolio_values(change.read(HOLDINGS), current_prices(change))
+            values = append_value_history(change, values, as_of)
+            latest = valuation.upsert_latest_values(change.read(LATEST_VALUES), values)
+            baselines = valuation.as_baselines(change.read(BASELINE_VALUES))
+            change.replace(LATEST_VALUES, valuation.with_gain(latest, baselines))
+            change.marks[_VALUED_UNTIL] = micros(as_of)
+    baselines = valuation.as_baselines(change.read(BASELINE_VALUES))
+    return valuation.gains_out_of_range(change.read(LATEST_VALUES), baselines)
 
 
 def append_value_history(change: Transaction, values: DataFrame, as_of: datetime) -> DataFrame:
@@ -65,19 +68,16 @@ def append_value_history(change: Transaction, values: DataFrame, as_of: datetime
 def snapshot_leaderboard(warehouse: Warehouse, snapshot_at: datetime) -> None:
     """Store the ranking of the latest values, unless it is empty or that time has a snapshot."""
     with warehouse.transaction() as change:
-        latest = change.read(LATEST_VALUES)
-        if _lacks_snapshot(change, snapshot_at) and not latest.isEmpty():
-            snapshot = leaderboard.take_snapshot(latest, snapshot_at)
+        if _lacks_snapshot(change, snapshot_at):
+            snapshot = leaderboard.take_snapshot(change.read(LATEST_VALUES), snapshot_at)
             change.append(LEADERBOARD_SNAPSHOTS, snapshot, Span(snapshot_at, snapshot_at))
 
 
 def stored_leaderboard(warehouse: Warehouse) -> DataFrame:
-    """The newest stored snapshot. Older partitions are read only if the newest one is empty."""
+    """The newest stored snapshot, from the partition of the last day that has any."""
     version = warehouse.version()
-    starts = [span.first for span in version.partition_spans(LEADERBOARD_SNAPSHOTS) if span.first]
-    snapshots = version.read(LEADERBOARD_SNAPSHOTS, Span(first=max(starts, default=None)))
-    if starts and snapshots.isEmpty():
-        snapshots = version.read(LEADERBOARD_SNAPSHOTS)
+    days = version.stored_partitions(LEADERBOARD_SNAPSHOTS)
+    snapshots = version.read(LEADERBOARD_SNAPSHOTS, frozenset([max(days)]) if days else None)
     return leaderboard.current_leaderboard(snapshots)
 
 
@@ -99,51 +99,70 @@ def standing_schedule(warehouse: Warehouse, now: datetime) -> Ticks:
     return Ticks.endless(from_micros(start), VALUATION_INTERVAL)
 
 
-def run_due_ticks(
-    warehouse: Warehouse,
-    schedule: Ticks,
-    until: datetime,
-    redo_from: datetime | None = None,
-    snapshot_interval: timedelta = SNAPSHOT_INTERVAL,
-) -> None:
+def run_due_ticks(warehouse: Warehouse, schedule: Ticks, until: datetime, late: DataFrame | None = None) -> None:
     """Value the stored holdings at every tick up to ``until`` that has not run, all in one plan.
 
-    Each tick uses the prices fetched by then, and those on a multiple of ``snapshot_interval`` also
-    take a snapshot. Ticks from ``redo_from`` on run again and replace their earlier results.
+    Each tick uses the prices fetched by then. ``late`` has the ``token_symbol`` and ``fetched_at`` of prices
+    that past ticks have missed: only those tokens' holders are valued again, and the snapshots ranked anew.
     """
     with warehouse.transaction() as change:
-        done = _valued_until(change)
-        first = done + MICROSECOND if redo_from is None else min(done + MICROSECOND, utc(redo_from))
-        ticks = schedule.between(first, max(done, utc(until)))
+        done, missed = _valued_until(change), late and span_of(late, "fetched_at")
+        ticks = schedule.between(missed.first if missed else done + MICROSECOND, max(done, utc(until)))
         if ticks is None:
             return
-        if not change.has(OPENING_VALUES):
-            change.clone(LATEST_VALUES, OPENING_VALUES)
-
-        span = Span(ticks.start, ticks.last)
-        _move_baselines(change, ticks.start - DAY)
-        values = valuation.revalue_at_ticks(change.read(HOLDINGS), change.read(TOKEN_PRICES), ticks)
-        change.replace_span(VALUE_HISTORY, values, span, only=ticks.contains("calculated_at"))
-        day_before = change.read(VALUE_HISTORY, Span(ticks.start - DAY + MICROSECOND, ticks.last - DAY))
-        history = stack(change.read(BASELINE_VALUES), day_before)
-
-        # A tick that runs again must not inherit the gain that a later tick has left.
-        opening_gains = change.read(OPENING_VALUES).select("user_id", "pct_gain_24h")
-        latest = change.read(LATEST_VALUES).drop("pct_gain_24h").join(opening_gains, "user_id", "left")
-        states = valuation.latest_values_by_tick(latest, change.last_written(VALUE_HISTORY), history, ticks)
-        is_last = F.col("snapshot_at") == instant(ticks.last)
-        is_due = ticks.contains("snapshot_at") & (F.unix_micros("snapshot_at") % micros(snapshot_interval) == 0)
-        states = pin(states.withColumnRenamed("tick_at", "snapshot_at").where(is_last | is_due))
+        holdings, since = change.read(HOLDINGS), instant(done + MICROSECOND)
+        if missed:
+            holders = holdings.join(late, "token_symbol").groupBy("user_id").agg(F.min("fetched_at").alias("since"))
+            holdings, since = holdings.join(holders, "user_id", "left"), F.least("since", since)
+        prices = stack(
+            rewind(change, TOKEN_PRICES, current_prices(change), "token_symbol", ticks.start),
+            change.read(TOKEN_PRICES, Span(ticks.start, ticks.last)),
+        )
+        due = holdings.where(since <= instant(ticks.last))
+        record_ticks(change, valuation.revalue_at_ticks(due, prices, ticks, ticks.first_from(since)), ticks)
 
-        if ticks.last >= done:
-            change.replace(LATEST_VALUES, states.where(is_last))
-            change.marks[_VALUED_UNTIL] = micros(ticks.last)
-        boards = leaderboard.rank_portfolios(states.where(is_due), per="snapshot_at")
-        change.replace_span(LEADERBOARD_SNAPSHOTS, boards, span, only=is_due)
 
+def record_ticks(change: Transaction, values: DataFrame, ticks: Ticks) -> DataFrame:
+    """Store the values of several ticks, the latest values that they leave, and a snapshot for each half hour.
 
-def first_late_effect(version: Version, added: DataFrame, fetched: Span, schedule: Ticks) -> datetime | None:
-    """From when ticks that have already run are made wrong by newly ``added`` prices, if at all.
+    At ticks that have run before, users without a new value keep what they had. Returns the latest values by tick.
+    """
+    done, span = _valued_until(change), Span(ticks.start, ticks.last)
+    is_redo = utc(ticks.start) <= done
+    if not change.has(OPENING_VALUES):
+        change.replace(OPENING_VALUES, change.read(LATEST_VALUES))
+    _move_baselines(change, ticks.start - DAY)
+    if is_redo:
+        change.upsert(VALUE_HISTORY, values := pin(values))
+    else:
+        change.replace_span(VALUE_HISTORY, values, span, only=ticks.contains("calculated_at"))
+        values = change.last_written(VALUE_HISTORY)
+    day_before = change.read(VALUE_HISTORY, Span(ticks.start - DAY + MICROSECOND, ticks.last - DAY))
+
+    # A tick that runs again must not inherit the gain that a later tick has left.
+    opening_gains = change.read(OPENING_VALUES).select("user_id", "pct_gain_24h")
+    latest = change.read(LATEST_VALUES).drop("pct_gain_24h").join(opening_gains, "user_id", "left")
+    states = valuation.latest_values_by_tick(latest, values, stack(change.read(BASELINE_VALUES), day_before), ticks)
+    states = pin(states.where((F.col("tick_at") > instant(done)) | (F.col("tick_at") == F.col("calculated_at"))))
+
+    last_states = states.where(F.col("tick_at") == instant(ticks.last))
+    if ticks.last > done:
+        change.replace(LATEST_VALUES, last_states)
+        change.marks[_VALUED_UNTIL] = micros(ticks.last)
+    elif ticks.last == done:
+        change.upsert(LATEST_VALUES, last_states)
+
+    is_due = ticks.contains("snapshot_at") & (F.unix_micros("snapshot_at") % micros(SNAPSHOT_INTERVAL) == 0)
+    boards = states.withColumnRenamed("tick_at", "snapshot_at").where(is_due)
+    if is_redo:
+        stored = change.read(LEADERBOARD_SNAPSHOTS, span).where(is_due)
+        boards = stack(boards, stored.join(boards, LEADERBOARD_SNAPSHOTS.key, "left_anti").drop("rank"))
+    change.replace_span(LEADERBOARD_SNAPSHOTS, leaderboard.rank_portfolios(boards, per="snapshot_at"), span, is_due)
+    return states
+
+
+def missed_prices(version: Version, added: DataFrame, fetched: Span, schedule: Ticks) -> DataFrame | None:
+    """Each token's earliest newly ``added`` price that a past tick should have used; None if all are in time.
 
     A late price matters only if it is its token's last one before some tick.
     """
@@ -155,8 +174,8 @@ def first_late_effect(version: Version, added: DataFrame, fetched: Span, schedul
         .groupBy("token_symbol", schedule.first_from("fetched_at"))
         .agg(F.max("fetched_at").alias("fetched_at"))
     )
-    effective = span_of(last_before_tick.join(added, TOKEN_PRICES.key, "left_semi"), "fetched_at")
-    return effective and effective.first
+    missed = last_before_tick.join(added, TOKEN_PRICES.key, "left_semi")
+    return pin(missed.groupBy("token_symbol").agg(F.min("fetched_at").alias("fetched_at")))
 
 
 def backfill_snapshot_series(warehouse: Warehouse, ticks: Ticks) -> None:
@@ -167,34 +186,41 @@ def backfill_snapshot_series(warehouse: Warehouse, ticks: Ticks) -> None:
         history = series.withColumnRenamed("tick_at", "calculated_at")
         change.replace_span(VALUE_HISTORY, history, span, only=ticks.contains("calculated_at"))
         change.marks.pop(_BASELINES_AT, None)
+        change.marks.pop(_THINNED_UNTIL, None)
         boards = leaderboard.rank_portfolios(series.withColumnRenamed("tick_at", "snapshot_at"), per="snapshot_at")
         change.replace_span(LEADERBOARD_SNAPSHOTS, boards, span, only=ticks.contains("snapshot_at"))
 
 
 def compact_value_history(warehouse: Warehouse, as_of: datetime) -> None:
-    """Thin the history to weekly values, short of what gains from ``as_of`` on will look back to."""
+    """Thin the history to weekly values, short of what gains from ``as_of`` on will look back to.
+
+    Only the weeks since the last thinning are read, and only the days that lose a row are rewritten.
+    """
     with warehouse.transaction() as change:
-        change.replace(VALUE_HISTORY, valuation.thin_history(change.read(VALUE_HISTORY), utc(as_of) - DAY))
+        cutoff, previous = utc(as_of) - DAY, change.marks.get(_THINNED_UNTIL)
+        recent = change.read(VALUE_HISTORY, Span(previous and from_micros(previous) - 7 * DAY, cutoff))
+        surplus = recent.join(valuation.thin_history(recent, cutoff), VALUE_HISTORY.key, "left_anti")
+        change.upsert(VALUE_HISTORY, pin(surplus), deleted=F.lit(True))
+        change.marks[_THINNED_UNTIL] = micros(cutoff)
 
 
 def import_and_rerank(warehouse: Warehouse, uploads: DataFrame, as_of: datetime) -> DataFrame:
     """Import uploads and snapshot the holders' new ranking in one commit; return what changed for each."""
 
-    def standings(version: Version) -> DataFrame:
-        values = valuation.portfolio_values(version.read(HOLDINGS), version.read(TOKEN_PRICES))
+    def standings(change: Transaction) -> DataFrame:
+        values = valuation.portfolio_values(change.read(HOLDINGS), current_prices(change))
         return leaderboard.rank_portfolios(pin(values))
 
-    with warehouse.transaction() as change:
+    with warehouse.transaction(keep_pins=True) as change:
         before = standings(change).selectExpr("user_id", "total_value_usd as value_before_usd", "rank as rank_before")
-        waiting = waiting_uploads(change, uploads)
-        if not waiting.isEmpty():
-            process_uploads(change, waiting, as_of)
+        waiting, now = waiting_uploads(change, uploads), Span(as_of, as_of)
+        stored = waiting if waiting.isEmpty() else process_uploads(change, waiting, now)
         after = standings(change)
-        if _lacks_snapshot(change, as_of) and not after.isEmpty():
+        if _lacks_snapshot(change, as_of):
             gains = change.read(LATEST_VALUES).select("user_id", "pct_gain_24h")
             snapshot = after.join(gains, "user_id", "left").withColumn("snapshot_at", instant(as_of))
-            change.append(LEADERBOARD_SNAPSHOTS, snapshot, Span(as_of, as_of))
-        inserted = change.last_written(UPLOADS).groupBy("user_id").agg(F.sum("inserted_rows").alias("inserted_rows"))
+            change.append(LEADERBOARD_SNAPSHOTS, snapshot, now)
+        inserted = stored.groupBy("user_id").agg(F.count("*").alias("inserted_rows"))
 
     return (
         after.join(before, "user_id", "left")
@@ -217,8 +243,10 @@ def _move_baselines(change: Transaction, cutoff: datetime) -> None:
     follows the number of users and not the length of their history.
     """
     previous = change.marks.get(_BASELINES_AT)
-    if previous is None or previous > micros(cutoff):
+    if previous is None:
         history = change.read(VALUE_HISTORY, Span(last=cutoff))
+    elif previous > micros(cutoff):
+        history = rewind(change, VALUE_HISTORY, change.read(BASELINE_VALUES), "user_id", cutoff)
     else:
         history = stack(change.read(BASELINE_VALUES), change.read(VALUE_HISTORY, Span(from_micros(previous), cutoff)))
     change.replace(BASELINE_VALUES, valuation.values_as_of(history, cutoff))

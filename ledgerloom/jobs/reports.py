@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.analytics.balances import monthly_statements
 from ledgerloom.functions.spans import Span
+from ledgerloom.jobs.prices import current_prices
 from ledgerloom.learning.mixes import portfolio_mixes
 from ledgerloom.learning.segments import segment_portfolios
 from ledgerloom.operators.changes import ledger_versions
@@ -20,6 +21,7 @@ from ledgerloom.tables import (
     MONTHLY_STATEMENTS,
     SEGMENT_PROFILES,
     TOKEN_PRICES,
+    UPLOADS,
     USER_SEGMENTS,
 )
 
@@ -40,12 +42,16 @@ def write_ledger_versions(warehouse: Warehouse, changes: DataFrame) -> None:
 def write_segments(warehouse: Warehouse) -> None:
     """Learn segments from the stored holdings; store each user's segment and each segment's profile."""
     with warehouse.transaction() as change:
-        segments = segment_portfolios(portfolio_mixes(change.read(HOLDINGS), change.read(TOKEN_PRICES)))
+        segments = segment_portfolios(portfolio_mixes(change.read(HOLDINGS), current_prices(change)))
         change.replace(USER_SEGMENTS, segments.members)
         change.replace(SEGMENT_PROFILES, segments.profiles)
 
 
 def integrity_report(warehouse: Warehouse) -> DataFrame:
-    """Count what a database would have refused to store, since Parquet itself enforces nothing."""
+    """Count what a database would have refused to store, since Parquet itself enforces nothing.
+
+    The uploads that transactions name are checked once the warehouse keeps a table of uploads.
+    """
     version = warehouse.version()
-    return count_violations({table: version.read(table) for table in TABLE_RULES})
+    checked = [table for table in TABLE_RULES if table is not UPLOADS or version.has(UPLOADS)]
+    return count_violations({table: version.read(table) for table in checked})

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import first_per_key
+from ledgerloom.operators.frames import first_per_key, pin
 from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.sources.files import FileSystem
-from ledgerloom.sources.parquet import table_path
+from ledgerloom.sources.parquet import read_table, table_path
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import (
     APP_USERS,
@@ -26,11 +26,13 @@ STARTING_TABLES = (APP_USERS, TOKENS, LEDGER, TOKEN_PRICES, VALUE_HISTORY, LATES
 
 
 def initialise(warehouse: Warehouse, folder: str) -> None:
-    """Adopt whichever starting tables a folder has, and count the holdings."""
+    """Copy whichever starting tables a folder has into their partitions, and count the holdings."""
     files = FileSystem(warehouse.spark, folder)
     present = [table for table in STARTING_TABLES if files.exists(table_path(folder, table))]
-    with warehouse.transaction():
-        adopt_tables(warehouse, folder, *present)
+    with warehouse.transaction() as change:
+        for table in present:
+            if not change.has(table):
+                change.replace(table, read_table(warehouse.spark, folder, table))
         rebuild_holdings(warehouse)
 
 
@@ -42,12 +44,8 @@ def adopt_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:
     other = Warehouse(warehouse.spark, folder).version()
     with warehouse.transaction() as change:
         for table in tables:
-            if change.has(table):
-                continue
-            if other.has(table):
-                change.clone(table, table, origin=other)
-            else:
-                change.adopt(table, table_path(folder, table))
+            if not change.has(table):
+                change.adopt(table, other.folders(table) if other.number else [table_path(folder, table)])
 
 
 def rebuild_holdings(warehouse: Warehouse) -> None:
@@ -60,12 +58,12 @@ def update_users(warehouse: Warehouse, accounts: DataFrame) -> None:
     """Store accounts that were opened or closed. Of two rows for one account, the closed one counts."""
     accounts = first_per_key(accounts.dropna(subset=APP_USERS.key), APP_USERS.key, [F.desc("deleted_at"), "created_at"])
     with warehouse.transaction() as change:
-        change.upsert(APP_USERS, accounts)
+        change.upsert(APP_USERS, pin(accounts))
 
 
 def compact_tables(warehouse: Warehouse, *tables: Table) -> None:
-    """Rewrite tables that many small writes have scattered, each in a commit of its own."""
+    """Rewrite the partitions that several appends have scattered, each table in a commit of its own."""
     for table in tables:
         with warehouse.transaction() as change:
-            if len(change.folders(table)) > 1:
-                change.compact(table)
+            scattered = frozenset(part for part, folders in change.stored_partitions(table).items() if folders > 1)
+            change.replace(table, change.read(table, scattered), scattered)

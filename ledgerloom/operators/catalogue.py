@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import stable_id
 from ledgerloom.functions.times import instant
+from ledgerloom.operators.components import rival_groups
 from ledgerloom.operators.frames import first_per_key, pin, stack
-from ledgerloom.session import task_rows
 from ledgerloom.tables import TOKEN_LISTINGS, TOKENS
 
 # What a token gets where its listing says nothing.
@@ -39,25 +38,18 @@ def starter_listings(spark: SparkSession) -> DataFrame:
 def new_tokens(tokens: DataFrame, listings: DataFrame, as_of: datetime) -> DataFrame:
     """The tokens gained by offering listings one at a time in ``listing_no`` order.
 
-    A listing is accepted unless its symbol or feed id is taken, and a skipped one blocks nothing,
-    so clashes form chains. A parallel pass accepts every listing that is first in line for both of
-    its keys, and discards those it beats. That settles all but long chains, which it shortens by
-    one link. So when few listings are left, or a pass settled few, the next pass instead walks in
-    order through the earliest undecided listings, as many as one task may take.
+    A listing is accepted unless its symbol or feed id is taken, and a skipped one blocks nothing, so clashes
+    form chains. Every listing that is first in line for both of its keys is accepted at once, and those it
+    beats are discarded, which settles hot keys. Each connected group of the rest is then decided by itself.
     """
-    limit = task_rows(listings.sparkSession)
-    undecided = _without_clashes(listings.where("symbol is not null"), tokens)
-    accepted, remaining, is_stalled = [], math.inf, False
-    while remaining:
-        winners = _walk_in_order(undecided, limit) if is_stalled else _first_in_both_lines(undecided)
-        accepted.append(pin(winners))
-        if is_stalled and remaining <= limit:
-            break
-        undecided = pin(_without_clashes(undecided, accepted[-1]))
-        before, remaining = remaining, undecided.count()
-        is_stalled = min(remaining, before - remaining) <= limit
+    offered = _without_clashes(listings.where("symbol is not null"), tokens)
+    leaders = pin(_first_in_both_lines(offered))
+    undecided = pin(first_per_key(_without_clashes(offered, leaders), ["symbol", "feed_id"], ["listing_no"]))
+    keys = F.array(F.concat(F.lit("symbol "), "symbol"), F.concat(F.lit("feed "), "feed_id"))
+    groups = rival_groups(undecided.select(F.col("listing_no").alias("node"), F.explode(keys).alias("claim")).dropna())
+    grouped = undecided.join(groups.toDF("listing_no", "group"), "listing_no", "left")
     return (
-        stack(*accepted)
+        stack(leaders, _winners_of_groups(grouped.withColumn("group", F.coalesce("group", "listing_no"))))
         .fillna(TOKEN_DEFAULTS)
         .withColumns({"token_id": stable_id("token", "symbol"), "created_at": instant(as_of)})
         .select(*TOKENS.columns)
@@ -79,18 +71,20 @@ def _first_in_both_lines(listings: DataFrame) -> DataFrame:
     )
 
 
-def _walk_in_order(listings: DataFrame, limit: int) -> DataFrame:
-    """The winners among the earliest ``limit`` listings, whose fate no later one can change."""
+def _winners_of_groups(listings: DataFrame) -> DataFrame:
+    """Offer the listings of each ``group`` in order. No two groups share a key, so they are spread over tasks."""
 
-    def walk(batches):
-        symbols, feed_ids = set(), set()
+    def offer(batches):
+        current, symbols, feed_ids = None, set(), set()
         for batch in batches:
             keep = []
-            for symbol, feed_id in zip(batch["symbol"].to_pylist(), batch["feed_id"].to_pylist()):
+            for group, symbol, feed_id in zip(*(batch[name].to_pylist() for name in ("group", "symbol", "feed_id"))):
+                if group != current:
+                    current, symbols, feed_ids = group, set(), set()
                 keep.append(symbol not in symbols and (feed_id is None or feed_id not in feed_ids))
                 if keep[-1]:
                     symbols.add(symbol)
                     feed_ids.add(feed_id)
             yield batch.filter(keep)
 
-    return listings.orderBy("listing_no").limit(limit).mapInArrow(walk, listings.schema)
+    return listings.repartition("group").sortWithinPartitions("group", "listing_no").mapInArrow(offer, listings.schema)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import ColumnOrName, column
-from ledgerloom.functions.flows import reversed_amount, signed_amount
+from ledgerloom.functions.columns import ColumnOrName, column, or_zero
+from ledgerloom.functions.decimals import AMOUNT_SCALE
+from ledgerloom.functions.flows import is_inflow, reversed_amount, signed_amount
 from ledgerloom.functions.times import Ticks, instant
-from ledgerloom.operators.frames import matching, pin, spread, stack
+from ledgerloom.operators.frames import first_per_key, matching, pin, spread, stack
 from ledgerloom.operators.ticks import repeat_until_next
 from ledgerloom.tables import HOLDINGS, POSITION
 
+_AMOUNT_LIMIT = 10.0 ** (38 - AMOUNT_SCALE)
+
 
 def with_signed_amount(transactions: DataFrame) -> DataFrame:
     """Add what each transaction does to its holding. It is derived on reading, so it cannot go stale."""
@@ -38,9 +43,13 @@ def holdings_by_tick(transactions: DataFrame, ticks: Ticks, counts_from: ColumnO
     Transactions are netted per tick before they are shuffled, so a user has at most one row per
     token and tick, however much they trade. The result is partitioned by user.
     """
+    return amounts_by_tick(movements(transactions), ticks, counts_from)
+
+
+def amounts_by_tick(amounts: DataFrame, ticks: Ticks, counts_from: ColumnOrName) -> DataFrame:
+    """``holdings_by_tick`` for any rows with a user, a token and a ``signed_amount``."""
     steps = (
-        movements(transactions)
-        .where(column(counts_from) <= instant(ticks.last))
+        amounts.where(column(counts_from) <= instant(ticks.last))
         .groupBy(*POSITION, ticks.first_from(counts_from).alias("tick_no"))
         .agg(F.sum("signed_amount").alias("total_amount"))
     )
@@ -70,14 +79,47 @@ def lookup_holdings(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def holdings_after_insert(holdings: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The new state of just those holdings that newly stored transactions touch."""
+    """The holdings with newly stored transactions added."""
+    added = movements(transactions).selectExpr(*POSITION, "signed_amount as total_amount", "created_at as updated_at")
     return (
-        stack(matching(holdings, transactions, POSITION), compute_holdings(transactions))
+        stack(holdings, added)
         .groupBy(*POSITION)
         .agg(F.sum("total_amount").alias("total_amount"), F.max("updated_at").alias("updated_at"))
     )
 
 
+def may_overflow(holdings: DataFrame, transactions: DataFrame) -> bool:
+    """A cheap test that almost always rules ``first_overflows`` out: all amounts together are far from the limit."""
+    amount = F.col("amount").cast("double").alias("amount")
+    sizes = stack(holdings.selectExpr("abs(double(total_amount)) as held"), transactions.select(amount))
+    return sizes.agg(or_zero(F.max("held")) + or_zero(F.sum("amount"))).collect()[0][0] > _AMOUNT_LIMIT / 2
+
+
+def first_overflows(holdings: DataFrame, transactions: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """The units of transactions, such as files, that can be refused right away for overflowing a holding.
+
+    Units are stored in order of their ``unit`` columns. One overflows if a holding would not fit its type with
+    all its inflows, or with all its outflows, up to that unit. That is certain for a unit that does so alone, and
+    else for each user's first. Ask again without those, since the units after them may then fit.
+    """
+    direction = [*POSITION, "is_inflow"]
+    sums = (
+        movements(transactions)
+        .groupBy(*unit, *POSITION, is_inflow().alias("is_inflow"))
+        .agg(F.try_sum("signed_amount").alias("own"))
+        .join(holdings.select(*POSITION, "total_amount"), POSITION, "left")
+    )
+
+    def overflows(amount: Column) -> Column:
+        units = [F.concat(part.cast("string"), F.lit(f"E{AMOUNT_SCALE}")) for part in (amount, or_zero("total_amount"))]
+        return F.try_add(*(text.cast("decimal(38,0)") for text in units)).isNull()
+
+    alone = sums.where(overflows(F.col("own"))).select("user_id", *unit)
+    so_far = F.try_sum("own").over(Window.partitionBy(*direction).orderBy(*unit))
+    together = sums.join(alone, "user_id", "left_anti").withColumn("so_far", so_far).where(overflows(F.col("so_far")))
+    return stack(alone, first_per_key(together, ["user_id"], unit)).select(*unit).distinct()
+
+
 def trim_changes(changes: DataFrame) -> DataFrame:
     """Changes with only the fields that bear on holdings, which makes them cheaper to shuffle and store."""
 

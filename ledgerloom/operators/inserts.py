@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_zero, stable_id
 from ledgerloom.operators.frames import lookup_side, matching, pin, stack
-from ledgerloom.operators.holdings import with_signed_amount
+from ledgerloom.operators.holdings import first_overflows, may_overflow, with_signed_amount
 from ledgerloom.operators.quality import TRANSACTION_RULES
 from ledgerloom.operators.timeline import Timeline, total
 from ledgerloom.tables import EXTERNAL_ID, INSERT_OUTCOMES, LEDGER, POSITION
@@ -51,6 +51,19 @@ def judge_requests(requests: DataFrame, ledger: DataFrame, tokens: DataFrame, us
     )
 
 
+def judge_within_limits(
+    requests: DataFrame, ledger: DataFrame, tokens: DataFrame, users: DataFrame, holdings: DataFrame
+) -> DataFrame:
+    """``judge_requests``, pinned, where a request that would take a holding beyond its type is an OVERFLOW."""
+    judged, refused = pin(judge_requests(requests, ledger, tokens, users)), []
+    if may_overflow(holdings, inserted_transactions(judged)):
+        while not (numbers := pin(first_overflows(holdings, inserted_transactions(judged), ["request_no"]))).isEmpty():
+            refused.append(judged.join(numbers, "request_no").withColumn("outcome", F.lit("OVERFLOW")))
+            others = judged.drop("outcome").join(numbers, "request_no", "left_anti")
+            judged = pin(judge_requests(others, ledger, tokens, users))
+    return stack(judged, *refused)
+
+
 def inserted_transactions(judged: DataFrame) -> DataFrame:
     """The ledger rows of the inserted requests, stored at the time they were received."""
     defaults = {

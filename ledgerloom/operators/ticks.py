@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import Ticks, instant
@@ -30,6 +30,6 @@ def newest_by_tick(series: DataFrame, key: str, value: str, at: str, ticks: Tick
     return repeat_until_next(newest, [key], ticks)
 
 
-def at_every_tick(rows: DataFrame, ticks: Ticks) -> DataFrame:
-    """Repeat rows that do not change for all ticks."""
-    return rows.withColumn("tick_no", F.explode(F.sequence(F.lit(0), F.lit(ticks.count - 1).cast("bigint"))))
+def at_every_tick(rows: DataFrame, ticks: Ticks, first: Column | int = 0) -> DataFrame:
+    """Repeat rows that do not change for all ticks, from the one numbered ``first``."""
+    return rows.withColumn("tick_no", F.explode(F.sequence(F.lit(first), F.lit(ticks.count - 1).cast("bigint"))))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.decimals import USD_SCALE, percent_gain, subtract, total_value, value_of
 from ledgerloom.functions.times import DAY, Ticks, instant, utc
 from ledgerloom.operators.frames import pin, spread, stack
-from ledgerloom.operators.holdings import holdings_by_tick, movements
+from ledgerloom.operators.holdings import amounts_by_tick, holdings_by_tick, movements
 from ledgerloom.operators.prices import prices_by_tick, with_latest_price, with_prices_at
-from ledgerloom.operators.ticks import at_every_tick, newest_by_tick
+from ledgerloom.operators.ticks import at_every_tick, newest_by_tick, repeat_until_next
 from ledgerloom.operators.timeline import as_of_join
 from ledgerloom.tables import LATEST_VALUES, POSITION
 
@@ -65,6 +65,12 @@ def with_gain(latest: DataFrame, baselines: DataFrame) -> DataFrame:
     return joined.withColumn("pct_gain_24h", _gain_or_earlier()).select(*LATEST_VALUES.columns)
 
 
+def gains_out_of_range(latest: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The users whose gain is null only because it is too large for its column."""
+    lacking = latest.where("pct_gain_24h is null").join(baselines.where("baseline_usd > 0"), "user_id")
+    return lacking.select("user_id", "total_value_usd", "baseline_usd")
+
+
 def gain_history(history: DataFrame, lookback: timedelta = DAY) -> DataFrame:
     """The baseline, change and gain of every stored value."""
     baselines = as_baselines(history)
@@ -125,7 +131,7 @@ def value_series(ledger: DataFrame, prices: DataFrame, ticks: Ticks, lookback: t
 
     A user has a row at every tick from their first, so the baseline is a fixed number of rows back.
     """
-    values = _values_by_tick(holdings_by_tick(ledger, ticks, known_from()), prices, ticks)
+    values = _values_by_tick(holdings_by_tick(ledger, ticks, known_from()), prices_by_tick(prices, ticks))
     ticks_back = -(-lookback // ticks.step)
     baseline = F.lag("total_value_usd", ticks_back).over(Window.partitionBy("user_id").orderBy("tick_no"))
     return values.withColumn("baseline_usd", baseline).select(
@@ -136,10 +142,23 @@ def value_series(ledger: DataFrame, prices: DataFrame, ticks: Ticks, lookback: t
     )
 
 
-def revalue_at_ticks(holdings: DataFrame, prices: DataFrame, ticks: Ticks) -> DataFrame:
-    """Value history rows for fixed holdings at the prices of every tick."""
-    values = _values_by_tick(at_every_tick(spread(holdings, "user_id"), ticks), prices, ticks)
-    return values.select("user_id", "total_value_usd", ticks.time_of().alias("calculated_at"))
+def revalue_at_ticks(holdings: DataFrame, prices: DataFrame, ticks: Ticks, first_tick: Column | int = 0) -> DataFrame:
+    """Value history rows for fixed holdings at the prices of every tick, from each user's ``first_tick``."""
+    positions = at_every_tick(spread(holdings, "user_id"), ticks, first_tick)
+    return _as_history(_values_by_tick(positions, prices_by_tick(prices, ticks)), ticks)
+
+
+def revalue_as_stored(amounts: DataFrame, prices: DataFrame, ticks: Ticks) -> DataFrame:
+    """Value history rows at every tick, from the signed amounts and the newest prices ``stored_at`` or before it."""
+    so_far = Window.partitionBy("token_symbol").orderBy("tick_no")
+    steps = (
+        prices.where(F.col("stored_at") <= instant(ticks.last))
+        .groupBy("token_symbol", ticks.first_from("stored_at").alias("tick_no"))
+        .agg(F.max(F.struct("fetched_at", "price_usd")).alias("newest"))
+        .select("token_symbol", "tick_no", F.max("newest").over(so_far)["price_usd"].alias("price_usd"))
+    )
+    grid = repeat_until_next(steps, ["token_symbol"], ticks)
+    return _as_history(_values_by_tick(amounts_by_tick(amounts, ticks, "stored_at"), grid), ticks)
 
 
 def latest_values_by_tick(
@@ -147,36 +166,36 @@ def latest_values_by_tick(
 ) -> DataFrame:
     """The latest values as each tick leaves them, starting from ``latest``, for all ticks at once.
 
-    ``values`` comes from ``revalue_at_ticks`` and is already part of ``history``. No tick has to
-    wait for the one before it: a gain only carries over while its user has never had a baseline,
+    ``values`` has each valued user at every tick from their first, and is already part of ``history``. No tick
+    has to wait for the one before it: a gain only carries over while its user has never had a baseline,
     and until then it is still the gain in ``latest``.
     """
-    valued = values.select("*", ticks.first_from("calculated_at").alias("tick_no")).join(
-        latest.select("user_id", "pct_gain_24h"), "user_id", "left"
-    )
-    valued_users = values.where(F.col("calculated_at") == instant(ticks.start)).select("user_id")
-    stale = at_every_tick(latest.join(valued_users, "user_id", "left_anti"), ticks)
+    valued = values.select("*", ticks.first_from("calculated_at").alias("tick_no"))
+    unvalued = at_every_tick(latest, ticks).join(valued, ["user_id", "tick_no"], "left_anti")
     earlier = Ticks(utc(ticks.start) - lookback, ticks.last - lookback, ticks.step)
     baselines = newest_by_tick(history, "user_id", "total_value_usd", "calculated_at", earlier).selectExpr(
         "user_id", "tick_no", "total_value_usd as baseline_usd"
     )
     return (
-        stack(valued, stale)
+        stack(valued.join(latest.select("user_id", "pct_gain_24h"), "user_id", "left"), unvalued)
         .join(baselines, ["user_id", "tick_no"], "left")
         .withColumn("pct_gain_24h", _gain_or_earlier())
         .select(ticks.time_of().alias("tick_at"), *LATEST_VALUES.columns)
     )
 
 
-def _values_by_tick(positions: DataFrame, prices: DataFrame, ticks: Ticks) -> DataFrame:
-    grid = pin(prices_by_tick(prices, ticks).drop("fetched_at"))
+def _values_by_tick(positions: DataFrame, price_grid: DataFrame) -> DataFrame:
     return (
-        positions.join(grid, ["token_symbol", "tick_no"], "left")
+        positions.join(pin(price_grid.drop("fetched_at")), ["token_symbol", "tick_no"], "left")
         .groupBy("user_id", "tick_no")
         .agg(total_value("total_amount", "price_usd").alias("total_value_usd"))
     )
 
 
+def _as_history(values: DataFrame, ticks: Ticks) -> DataFrame:
+    return values.select("user_id", "total_value_usd", ticks.time_of().alias("calculated_at"))
+
+
 def _newest_value() -> list[Column]:
     return [
         F.max_by("total_value_usd", "calculated_at").alias("total_value_usd"),

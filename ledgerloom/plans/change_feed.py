@@ -11,16 +11,32 @@ from ledgerloom.operators.audit import field_changes
 from ledgerloom.operators.holdings import with_signed_amount
 from ledgerloom.plans.defaults import new_warehouse
 from ledgerloom.sources.parquet import read_table, read_tables
-from ledgerloom.tables import AUDIT_LOG, HOLDINGS, LEDGER, LEDGER_CHANGES, LEDGER_VERSIONS
+from ledgerloom.tables import (
+    APP_USERS,
+    AUDIT_LOG,
+    CHANGE_OUTCOMES,
+    HOLDINGS,
+    LEDGER,
+    LEDGER_CHANGES,
+    LEDGER_VERSIONS,
+    TOKENS,
+)
 
 
 def apply_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the ledger and return the ledger's next state."""
     warehouse = new_warehouse(spark, data_dir, LEDGER)
-    jobs.merge_into_ledger(warehouse, read_table(spark, data_dir, LEDGER_CHANGES), rewrite=True)
+    jobs.merge_into_ledger(warehouse, read_table(spark, data_dir, LEDGER_CHANGES))
     return with_signed_amount(warehouse.read(LEDGER))
 
 
+def enforce_ledger_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only the changes that keep the ledger's rules; return each one's outcome and its transaction afterwards."""
+    warehouse = new_warehouse(spark, data_dir, HOLDINGS, TOKENS, APP_USERS)
+    jobs.apply_changes(warehouse, read_table(spark, data_dir, LEDGER_CHANGES), enforce=True)
+    return warehouse.read(CHANGE_OUTCOMES).drop("changed_at")
+
+
 def maintain_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger's holdings, bring them up to date from the feed alone, and return them."""
     warehouse = new_warehouse(spark, data_dir, HOLDINGS)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,14 @@ AS_OF = utc(LAST_DAY + DAY)
 log = logging.getLogger(__name__)
 
 
+def times_as_of(query: Callable, as_of: datetime) -> dict[str, date]:
+    """The arguments that run a query at another time: ``as_of`` itself, and its period moved along by whole days."""
+    shift = utc(as_of).date() - AS_OF.date()
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    times = {name: default for name, default in defaults.items() if isinstance(default, date)}
+    return {name: utc(as_of) if name == "as_of" else default + shift for name, default in times.items()}
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A warehouse that starts from tables in ``data_dir``. Holdings are counted from its ledger."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -140,6 +140,20 @@ WITH {IMPORT_CTE}
 SELECT upload_id, user_id, filename, status, total_rows, processed_rows, invalid_rows, inserted_rows FROM reports
 """
 
+RECONCILE_UPLOADS = f"""
+WITH {IMPORT_CTE},
+traced AS (
+    SELECT source_file_id AS upload_id, count(*) AS n, if(count(DISTINCT user_id) = 1, min(user_id), NULL) AS only_user
+    FROM (SELECT source_file_id, user_id FROM ledger UNION ALL SELECT source_file_id, user_id FROM imported)
+    WHERE source_file_id IS NOT NULL GROUP BY source_file_id
+)
+SELECT upload_id, if(status IS NULL, only_user, user_id) AS user_id, inserted_rows AS reported_rows,
+       coalesce(n, 0) AS ledger_rows,
+       CASE WHEN status IS NULL THEN 'MISSING_UPLOAD' WHEN reported_rows != ledger_rows THEN 'COUNT_MISMATCH'
+            ELSE 'OK' END AS verdict
+FROM reports FULL JOIN traced USING (upload_id)
+"""
+
 IMPORT_AND_RERANK = f"""
 WITH {IMPORT_CTE}, {MOVES_CTE}, {NEWEST_CTE},
 priced AS (

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.times import HOUR, Ticks
-from ledgerloom.jobs.refresh import VALUATION_INTERVAL, run_due_ticks
+from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.spans import Span
+from ledgerloom.functions.times import HOUR, MICROSECOND, Ticks
+from ledgerloom.jobs.refresh import VALUATION_INTERVAL
 from ledgerloom.operators.frames import lookup_side
 from ledgerloom.plans.defaults import AS_OF, new_warehouse
-from ledgerloom.sources.feeds import replay
+from ledgerloom.session import scratch_folder
+from ledgerloom.sources.feeds import read_feed, replay
 from ledgerloom.sources.parquet import read_table
-from ledgerloom.streaming import activity, ledger, prices, values
+from ledgerloom.streaming import activity, ledger, prices, service, values
 from ledgerloom.tables import (
     APP_USERS,
     CURRENT_PRICES,
@@ -28,6 +31,7 @@ from ledgerloom.tables import (
     PRICE_ALERTS,
     PRICE_PAYLOADS,
     PRICED_REQUESTS,
+    TICK_VALUES,
     TOKEN_FLOWS,
     TOKEN_PRICES,
     TOKENS,
@@ -83,10 +87,47 @@ def stream_scheduled_refresh(
     schedule = Ticks(start, end, VALUATION_INTERVAL)
     payloads = _feed(spark, data_dir, PRICE_PAYLOADS)
     values.stream_scheduled_refresh(warehouse, payloads, schedule, clock=lambda: end).awaitTermination()
-    run_due_ticks(warehouse, schedule, until=end)
     return warehouse.read(LEADERBOARD_SNAPSHOTS)
 
 
+def run_service_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = AS_OF - 12 * HOUR + service.IMPORT_INTERVAL,
+    end: datetime = AS_OF,
+    batches: int = 3,
+) -> DataFrame:
+    """Run the service while its inputs arrive; return each user's imports, value, gain and rank by quarter hour."""
+    stored = (HOLDINGS, TOKENS, APP_USERS, TOKEN_PRICES, VALUE_HISTORY, LATEST_VALUES)
+    warehouse, feeds = new_warehouse(spark, data_dir, *stored), scratch_folder(spark, "feeds")
+
+    def arrivals(table: Table, arrived_at: str, span: Span) -> DataFrame:
+        folder = f"{feeds}/{table.name}"
+        read_table(spark, data_dir, table).where(span.contains(arrived_at)).write.parquet(folder, mode="append")
+        return read_feed(spark, folder, table)
+
+    since = None
+    for now in (start + (end - start) * number / batches for number in range(1, batches + 1)):
+        span, since = Span(since, now), now + MICROSECOND
+        inputs = arrivals(UPLOAD_FILES, "uploaded_at", span), arrivals(PRICE_PAYLOADS, "fetched_at", span)
+        service.stream_service(warehouse, *inputs, start, clock=lambda now=now: now).awaitTermination()
+
+    quarters = Ticks.endless(start, VALUATION_INTERVAL)
+    imported = (
+        warehouse.read(UPLOADS)
+        .groupBy(quarters.time_of(quarters.first_from("completed_at")).alias("tick_at"), "user_id")
+        .agg(F.sum("inserted_rows").alias("inserted_rows"))
+    )
+    ranks = warehouse.read(LEADERBOARD_SNAPSHOTS).selectExpr("snapshot_at as tick_at", "user_id", "rank")
+    so_far = or_zero(F.sum("inserted_rows").over(Window.partitionBy("user_id").orderBy("tick_at")))
+    return (
+        warehouse.read(TICK_VALUES)
+        .join(imported, TICK_VALUES.key, "left")
+        .join(ranks, TICK_VALUES.key, "left")
+        .select(*TICK_VALUES.key, so_far.alias("imported_rows"), "total_value_usd", "pct_gain_24h", "rank")
+    )
+
+
 def stream_portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's live value after all changes and payloads."""
     warehouse = new_warehouse(spark, data_dir, TOKENS, TOKEN_PRICES, HOLDINGS)

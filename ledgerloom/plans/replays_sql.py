@@ -57,6 +57,40 @@ FROM states AS s
 ASOF LEFT JOIN value_history AS b ON b.user_id = s.user_id AND calculated_at <= snapshot_at - INTERVAL 24 HOURS
 """
 
+RUN_SERVICE_SCHEDULE = f"""
+WITH {QUOTES_CTE}, {HOLDINGS_CTE},
+quarters AS (SELECT unnest(generate_series({AS_OF} - INTERVAL 705 MINUTES, {AS_OF}, INTERVAL 15 MINUTES)) AS tick_at),
+new_rows AS (
+    SELECT i.*, f.uploaded_at
+    FROM (WITH {IMPORT_CTE} FROM imported) AS i JOIN upload_files AS f ON f.upload_id = source_file_id
+),
+amounts AS (
+    SELECT tick_at, user_id, token_symbol, total_amount AS amount, false AS is_new FROM quarters, holdings
+    UNION ALL
+    SELECT tick_at, user_id, token_symbol, signed_amount, true FROM quarters JOIN new_rows ON uploaded_at <= tick_at
+),
+stored_prices AS (
+    SELECT tick_at, token_symbol, arg_max(p.price_usd, fetched_at) AS price_usd
+    FROM quarters, (all_prices AS p LEFT JOIN token_prices AS old USING (token_symbol, fetched_at))
+    WHERE old.price_usd IS NOT NULL
+        OR (tick_at >= {AS_OF} - INTERVAL 11 HOURS AND fetched_at <= date_trunc('hour', tick_at))
+    GROUP BY ALL
+),
+valued AS (
+    SELECT tick_at, user_id, count(*) FILTER (is_new) AS n, {sum_of_products("amount", "price_usd")} AS new_value
+    FROM amounts LEFT JOIN stored_prices USING (tick_at, token_symbol) GROUP BY tick_at, user_id
+),
+states AS (
+    SELECT tick_at, user_id, n, coalesce(new_value, total_value_usd) AS value, pct_gain_24h AS earlier_gain
+    FROM valued FULL JOIN (FROM quarters, latest_values) USING (tick_at, user_id)
+)
+SELECT tick_at, s.user_id, coalesce(n, 0) AS imported_rows, value AS total_value_usd,
+       if(b.user_id IS NULL, earlier_gain, {gain("value", "b.total_value_usd")}) AS pct_gain_24h,
+       if(minute(tick_at) % 30 = 0, {rank("value", "tick_at")}, NULL) AS rank
+FROM states AS s
+ASOF LEFT JOIN value_history AS b ON b.user_id = s.user_id AND calculated_at <= tick_at - INTERVAL 24 HOURS
+"""
+
 STREAM_PORTFOLIO_VALUES = f"""
 WITH {QUOTES_CTE}, {HOLDINGS_CTE}, {FEED_CTE}, {newest_prices_cte("all_prices")}
 SELECT user_id, {sum_of_products("delta", "price_usd")} AS total_value_usd

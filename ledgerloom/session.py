@@ -24,11 +24,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Unattended jobs serve no web page.
     "spark.ui.enabled": "false",
-    # Streaming state lives on disk rather than in the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every column expression more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a stream compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
@@ -49,6 +46,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # Spark would otherwise list the files of a read in one task for each path.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark))
     return spark
 
 

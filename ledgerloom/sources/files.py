@@ -3,9 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+# The errors by which Hadoop says that a path will never be readable, however often it is tried.
+_LASTING_ERRORS = {
+    "FileNotFoundException",
+    "UnsupportedFileSystemException",
+    "AccessControlException",
+    "AccessDeniedException",
+    "ClassNotFoundException",
+}
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``."""
@@ -14,6 +27,27 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, folder: str) -> tuple[FileSystem | None, str]:
+        """The file system of a folder that anybody may have named, and its absolute path; None if it has none."""
+        with _unless_unusable():
+            files = cls(spark, folder)
+            return files, files.absolute(folder)
+        return None, folder
+
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file; None if the path is not one."""
+        with _unless_unusable():
+            status = self._files.getFileStatus(self._path(path))
+            return status.getLen() if status.isFile() else None
+        return None
+
+    def subfolders(self, path: str) -> list[str]:
+        """The folders directly inside ``path``, if it exists, less Spark's own hidden ones."""
+        statuses = self._files.listStatus(self._path(path)) if self.exists(path) else []
+        names = sorted(status.getPath().getName() for status in statuses)
+        return [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
@@ -40,3 +74,16 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+
+@contextmanager
+def _unless_unusable() -> Iterator[None]:
+    """Leave the block if its path is malformed or can never be read. Errors that may pass are raised."""
+    try:
+        yield
+    except IllegalArgumentException:
+        pass
+    except Py4JJavaError as error:
+        causes = (error.java_exception, error.java_exception.getCause())
+        if not any(cause is not None and cause.getClass().getSimpleName() in _LASTING_ERRORS for cause in causes):
+            raise

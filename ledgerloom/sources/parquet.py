@@ -25,6 +25,6 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     """Read several tables; those of a warehouse all come from the same commit."""
     stored = Warehouse(spark, folder).version()
     return [
-        stored.read(table) if stored.has(table) else spark.read.schema(table.ddl).parquet(table_path(folder, table))
+        stored.read(table) if stored.number else spark.read.schema(table.ddl).parquet(table_path(folder, table))
         for table in tables
     ]

@@ -1,9 +1,9 @@
-"""A folder of Parquet tables that jobs change together or not at all.
+"""Partitioned Parquet tables that a job changes together or not at all.
 
 An import has to extend the ledger, the holdings and the audit log as one step, which plain Parquet
-folders cannot do. So every write goes to a new folder, and a job ends by publishing one small,
-numbered JSON file that lists the folders of each table. Readers follow the newest list. A job that
-stops halfway has therefore changed nothing, and no file is ever overwritten or deleted.
+folders cannot do. So Spark writes the partitions that change into a new folder, and the job ends by
+publishing one small JSON file that names the current folders of each table. A job that stops halfway
+has changed nothing. Layout and pruning are Spark's own, by the partition column ``part``.
 
 One application writes to a warehouse at a time; its jobs and streams take turns.
 """
@@ -14,180 +14,188 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.spans import EVERYTHING, Span
-from ledgerloom.operators.frames import first_per_key, span_of
-from ledgerloom.session import prepare
+from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.spans import Span
+from ledgerloom.operators.frames import stack, temporary_pins
+from ledgerloom.session import parallelism, prepare
 from ledgerloom.sources.files import FileSystem
 from ledgerloom.tables import Table
 
-# Upserts are merged once there are more than this many, and their table is rewritten only when
-# they have grown to this share of it.
-MAX_PENDING_UPSERTS = 16
-REWRITE_SHARE = 0.1
+PART = "part"
+NUMBERS_PER_PARTITION = 10_000_000
+
+Partitions = frozenset[int]
 
 
 class Version:
-    """The tables as one commit left them, and the ``marks`` in which jobs note their progress."""
+    """The tables as the last commit left them, and the ``marks`` in which jobs note their progress."""
 
     def __init__(self, spark: SparkSession, root: str, number: int, listing: dict):
         self.spark, self.root, self.number = spark, root, number
         self.marks: dict[str, int] = listing.get("marks", {})
-        # Per table: each folder of rows with the span that it covers, and the folders of upserts.
-        self._rows: dict[str, dict[str, list]] = listing.get("rows", {})
-        self._upserts: dict[str, list[str]] = listing.get("upserts", {})
+        # Fixed by the session that first writes to the warehouse.
+        self.buckets: int = listing.get("buckets") or parallelism(spark)
+        self._folders: dict[str, list[str]] = listing.get("folders", {})
+        self._adopted: dict[str, list[str]] = listing.get("adopted", {})
 
     def has(self, table: Table) -> bool:
-        return table.name in self._rows
+        return table.name in self._folders
 
     def folders(self, table: Table) -> list[str]:
-        """The paths that hold a table. Others under the root serve only earlier versions."""
-        return [*self._rows.get(table.name, {}), *self._upserts.get(table.name, [])]
-
-    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
-        """A table, or a span of the column it is partitioned by; other folders are not even listed."""
-        rows = _within(self._scan(table, list(self._partitions(table, span))), table, span)
-        if not self._upserts.get(table.name):
-            return rows
-        replaced = _within(self._scan(table, self._upserts[table.name]), table, span)
-        untouched = rows.join(replaced.select(*table.key), table.key, "left_anti")
-        return self._newest_upserts(table, span).where("not _deleted").select(*table.columns).unionByName(untouched)
-
-    def partition_spans(self, table: Table) -> list[Span]:
-        """The span of each folder of a table, in the order they were written."""
-        return list(self._partitions(table, EVERYTHING).values())
+        """The paths that hold a table."""
+        return [*self._adopted.get(table.name, []), *self._folders.get(table.name, [])]
+
+    def partition_of(self, table: Table, value: Column | None = None) -> Column:
+        """The partition of a row: a hash bucket of text, the day of a time, or a range of numbers."""
+        if table.partitioned_by is None:
+            return F.lit(0)
+        value = F.col(table.partitioned_by) if value is None else value
+        match table.columns[table.partitioned_by]:
+            case "string":
+                return F.pmod(F.xxhash64(value), self.buckets)
+            case "timestamp" | "date":
+                return or_zero(F.year(value).cast("long") * 10_000 + F.month(value) * 100 + F.day(value))
+        return or_zero(F.floor(value / NUMBERS_PER_PARTITION))
+
+    def partitions(self, table: Table, rows: DataFrame) -> Partitions:
+        """The partitions of ``table`` in which these rows belong."""
+        return frozenset(rows.agg(F.collect_set(self.partition_of(table))).collect()[0][0])
+
+    def stored_partitions(self, table: Table) -> Counter[int]:
+        """How many folders each partition of a table has."""
+        return Counter(map(_partition_of_folder, self._folders.get(table.name, [])))
+
+    def read(self, table: Table, within: Span | Partitions | str | None = None) -> DataFrame:
+        """A table, some of its partitions, or the rows whose partitioning column is in a span or is a given text."""
+        parts = []
+        if own := self._folders.get(table.name):
+            reader = self.spark.read.schema(f"{table.ddl}, {PART} bigint").option("basePath", self._home(table))
+            parts.append(reader.parquet(*own))
+        if adopted := self._adopted.get(table.name):
+            parts.append(self.spark.read.schema(table.ddl).parquet(*adopted).withColumn(PART, self.partition_of(table)))
+        if not parts:
+            # In this form, the optimizer drops the joins and unions that an empty table takes part in.
+            nulls = ", ".join(f"cast(null as {dtype})" for dtype in table.columns.values())
+            return self.spark.sql(f"select * from values ({nulls}) as t({', '.join(table.columns)}) where false")
+        rows = stack(*parts) if within is None else stack(*parts).where(self._selects(table, within))
+        return rows.selectExpr(*table.columns)
 
     def listing(self) -> str:
-        return json.dumps({"marks": self.marks, "rows": self._rows, "upserts": self._upserts})
-
-    def _partitions(self, table: Table, span: Span) -> dict[str, Span]:
-        covered = {folder: Span.from_json(ends) for folder, ends in self._rows.get(table.name, {}).items()}
-        return {folder: own for folder, own in covered.items() if own.overlaps(span)}
+        tables = {"folders": self._folders, "adopted": self._adopted}
+        return json.dumps({"marks": self.marks, "buckets": self.buckets, **tables})
 
-    def _newest_upserts(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
-        folders = self._upserts[table.name]
-        upserts = self.spark.read.schema(f"{table.ddl}, _deleted boolean, _turn int").parquet(*folders)
-        upserts = _within(upserts, table, span)
-        return upserts if len(folders) == 1 else first_per_key(upserts, table.key, [F.desc("_turn")])
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(table.ddl).parquet(*folders)
-        # In this form, the optimizer drops the joins and unions that an empty table takes part in.
-        nulls = [f"cast(null as {dtype}) as {name}" for name, dtype in table.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+    def _selects(self, table: Table, within: Span | Partitions | str) -> Column:
+        if isinstance(within, Span):
+            in_partitions = within.contains(PART, lambda bound: self.partition_of(table, bound))
+            return within.contains(table.partitioned_by) & in_partitions
+        if isinstance(within, str):
+            return (F.col(table.partitioned_by) == within) & (F.col(PART) == self.partition_of(table, F.lit(within)))
+        return F.expr(f"{PART} in ({', '.join(map(str, within))})") if within else F.lit(False)
 
 
 class Transaction(Version):
-    """The next version in the making. Its writes run side by side, and its reads see them."""
+    """The next commit in the making. Writes to different tables run side by side, and reads see them."""
 
-    def __init__(self, base: Version, pool: ThreadPoolExecutor):
+    def __init__(self, base: Version, files: FileSystem, pool: ThreadPoolExecutor):
         super().__init__(base.spark, base.root, base.number + 1, json.loads(base.listing()))
-        self._pool = pool
-        self._writes: list[tuple[Table, str, Future]] = []
+        self._files, self._pool = files, pool
+        self._writes: list[tuple[Table, Future]] = []
+        self._last_written: dict[Table, list[str]] = {}
 
-    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
+    def has(self, table: Table) -> bool:
+        return super().has(table) or any(target is table for target, _ in self._writes)
+
+    def read(self, table: Table, within: Span | Partitions | str | None = None) -> DataFrame:
         self.wait(table)
-        return super().read(table, span)
+        return super().read(table, within)
 
     def last_written(self, table: Table) -> DataFrame:
-        """The rows just stored in a table, read back so that later steps need not compute them again."""
+        """The rows just appended to a table, read back so that later steps need not compute them again."""
         self.wait(table)
-        return self._scan(table, [folder for target, folder, _ in self._writes if target is table][-1:])
+        folders = {table.name: self._last_written.get(table, [])}
+        return Version(self.spark, self.root, self.number, {"buckets": self.buckets, "folders": folders}).read(table)
 
     def wait(self, table: Table | None = None) -> None:
         """Wait for the writes to one table, or to all, and raise the error of any that failed."""
-        for target, _, write in self._writes:
-            if table in (None, target):
-                write.result()
-
-    def adopt(self, table: Table, path: str) -> None:
-        """Let existing Parquet data be a table's rows. It is neither copied nor ever changed."""
-        self._start_over(table, FileSystem(self.spark, path).absolute(path))
-
-    def clone(self, source: Table, target: Table, origin: Version | None = None) -> None:
-        """Let ``target`` hold the present rows of ``source``, here or in ``origin``, without copying them."""
-        self.wait(source)
-        origin = origin or self
-        self._rows[target.name] = dict(origin._rows.get(source.name, {}))
-        self._upserts[target.name] = list(origin._upserts.get(source.name, []))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._start_over(table, self._write(table, rows))
-
-    def append(self, table: Table, rows: DataFrame, span: Span = EVERYTHING) -> None:
-        """Add rows with keys that the table never had. Give the ``span`` that they lie in, if it is known."""
-        self._rows.setdefault(table.name, {})[self._write(table, rows)] = span.to_json()
-
-    def upsert(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
+        for target, write in [entry for entry in self._writes if table in (None, entry[0])]:
+            self._last_written[target] = write.result()
+            self._writes.remove((target, write))
+            if write.result():
+                self._folders.setdefault(target.name, []).extend(write.result())
+
+    def adopt(self, table: Table, paths: list[str]) -> None:
+        """Let existing Parquet data be a table's rows. It is never changed, and copied only once a row must go."""
+        self._folders[table.name] = []
+        self._adopted[table.name] = [FileSystem(self.spark, path).absolute(path) for path in paths]
+
+    def append(self, table: Table, rows: DataFrame, span: Span | None = None) -> None:
+        """Add rows, if there are any. A ``span`` of one day, in which they are known to lie, saves a shuffle."""
+        folder = f"{self._home(table)}/write=v{self.number:08d}-{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*(f"cast({name} as {dtype}) as {name}" for name, dtype in table.columns.items()))
+        rows = rows.withColumn(PART, self.partition_of(table))
+        if table.partitioned_by and not (span and span.is_one_day):
+            rows = rows.hint("rebalance", PART)
+        writer = rows.sortWithinPartitions(PART, *table.sorted_by).write.partitionBy(PART)
+
+        def write() -> list[str]:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+            written = self._files.subfolders(folder)
+            if not written:
+                self._files.remove_folder(folder)
+            return written
+
+        self._writes.append((table, self._pool.submit(inheritable_thread_target(self.spark)(write))))
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Let ``rows`` be the table, or the given partitions of it, in which they must belong."""
+        self.wait(table)
+        if partitions is not None and not partitions:
+            return
+        if partitions is not None and self._adopted.get(table.name):
+            others = self.read(table).withColumn(PART, self.partition_of(table))
+            rows, partitions = stack(rows.select(*table.columns), others.where(~self._selects(table, partitions))), None
+        stored = self._folders.get(table.name, []) if partitions else []
+        self._folders[table.name] = [folder for folder in stored if _partition_of_folder(folder) not in partitions]
+        self._adopted.pop(table.name, None)
+        self.append(table, rows)
+
+    def upsert(
+        self, table: Table, rows: DataFrame, deleted: Column | None = None, partitions: Partitions | None = None
+    ) -> None:
         """Insert or replace rows by key, and delete the keys of those where ``deleted`` holds.
 
-        Only these rows are written, and readers lay them over the table.
+        This rewrites the partitions of ``rows``, which should be pinned. Name the ``partitions`` if they are known,
+        or if a key may be stored in another one.
         """
-        deleted = F.lit(False) if deleted is None else deleted
-        if not self.has(table):
-            self.replace(table, rows.where(~deleted))
+        live = rows if deleted is None else rows.where(~deleted)
+        self.wait(table)
+        if not self.folders(table):
+            self.append(table, live)
             return
-        pending = self._upserts.setdefault(table.name, [])
-        flagged = rows.withColumns({"_deleted": deleted, "_turn": F.lit(len(pending))})
-        pending.append(self._write(table, flagged, "_deleted", "_turn"))
-        if len(pending) > MAX_PENDING_UPSERTS:
-            self._merge_upserts(table)
+        partitions = self.partitions(table, rows) if partitions is None else partitions
+        kept = self.read(table, partitions).join(rows.select(*table.key), table.key, "left_anti")
+        self.replace(table, stack(kept, live.select(*table.columns)), partitions)
 
     def replace_span(self, table: Table, rows: DataFrame, span: Span, only: Column | None = None) -> None:
         """Put ``rows`` in the place of those in ``span``, or of those there for which ``only`` holds."""
-        if self._upserts.get(table.name):
-            self.compact(table)
-        self.wait(table)
-        is_outdated = span.contains(table.partitioned_by) & (F.lit(True) if only is None else only)
-        touched = [
-            folder
-            for folder, covered in self._partitions(table, span).items()
-            if covered != EVERYTHING or not self._scan(table, [folder]).where(is_outdated).isEmpty()
-        ]
-        for folder in touched:
-            del self._rows[table.name][folder]
-        kept = self._scan(table, touched).where(~is_outdated.eqNullSafe(True))
-        if touched and not kept.isEmpty():
-            self.append(table, kept, span_of(kept, table.partitioned_by) or EVERYTHING)
+        if self.has(table):
+            is_outdated = (span.contains(table.partitioned_by) & (True if only is None else only)).eqNullSafe(True)
+            if touched := self.partitions(table, self.read(table, span).where(is_outdated)):
+                self.replace(table, self.read(table, touched).where(~is_outdated), touched)
         self.append(table, rows, span)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder."""
-        rows = self.read(table)
-        span = span_of(rows, table.partitioned_by) if table.partitioned_by else None
-        self._start_over(table, self._write(table, rows), span or EVERYTHING)
-
-    def _merge_upserts(self, table: Table) -> None:
-        self.wait(table)
-        pending, stored = (self._scan(table, list(part[table.name])).count() for part in (self._upserts, self._rows))
-        if pending >= REWRITE_SHARE * stored:
-            self.compact(table)
-        else:
-            merged = self._newest_upserts(table).withColumn("_turn", F.lit(0))
-            self._upserts[table.name] = [self._write(table, merged, "_deleted", "_turn")]
-
-    def _start_over(self, table: Table, folder: str, span: Span = EVERYTHING) -> None:
-        self._rows[table.name] = {folder: span.to_json()}
-        self._upserts.pop(table.name, None)
-
-    def _write(self, table: Table, rows: DataFrame, *extra_columns: str) -> str:
-        folder = f"{self.root}/{table.name}/{self.number:08d}-{uuid.uuid4().hex}"
-        typed = [f"cast({name} as {dtype}) as {name}" for name, dtype in table.columns.items()]
-        rows = rows.selectExpr(*typed, *extra_columns)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.sorted_by)
-        write = inheritable_thread_target(self.spark)(rows.write.parquet)
-        self._writes.append((table, folder, self._pool.submit(write, folder)))
-        return folder
-
 
 class Warehouse:
     """The stored tables under ``root``. A table that was never written reads as empty."""
@@ -199,26 +207,36 @@ class Warehouse:
         self._turn = threading.RLock()
         self._open: Transaction | None = None
 
-    def read(self, table: Table, span: Span = EVERYTHING) -> DataFrame:
+    def read(self, table: Table, within: Span | Partitions | str | None = None) -> DataFrame:
         """A table as last committed. Later commits do not disturb the returned DataFrame."""
-        return self.version().read(table, span)
+        return self.version().read(table, within)
 
-    def version(self, number: int | None = None) -> Version:
-        """The newest version or an earlier one. Version 0 is the empty warehouse."""
-        number = self._newest_number() if number is None else number
+    def version(self) -> Version:
+        """All tables as last committed."""
+        number = self._newest_number()
         listing = json.loads(self._files.read_text(self._listing_path(number))) if number else {}
         return Version(self.spark, self.root, number, listing)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """A table's replaced partitions, which still hold purged rows. Delete them once no job reads them."""
+        with self._turn:
+            writes = self._files.subfolders(f"{self.root}/{table.name}")
+            written = {folder for write in writes for folder in self._files.subfolders(write)}
+            return sorted(written.difference(self.version().folders(table)))
+
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the changes made in the block, unless it raises. Nested blocks join the outer one."""
+    def transaction(self, keep_pins: bool = False) -> Iterator[Transaction]:
+        """Commit the changes made in the block, unless it raises. Nested blocks join the outer one.
+
+        What the block pinned is then removed, unless a result still needs it and ``keep_pins`` says so.
+        """
         with self._turn:
             if self._open:
                 yield self._open
                 return
             base = self.version()
-            with ThreadPoolExecutor() as pool:
-                self._open = change = Transaction(base, pool)
+            with nullcontext() if keep_pins else temporary_pins(self.spark), ThreadPoolExecutor() as pool:
+                self._open = change = Transaction(base, self._files, pool)
                 try:
                     yield change
                     change.wait()
@@ -231,7 +249,7 @@ class Warehouse:
         return f"{self.root}/_commits/{number:08d}.json"
 
     def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a search finds the last without listing them all."""
+        """Commits are numbered without gaps, so a search finds the last without listing them all."""
 
         def missing(number: int) -> bool:
             return not self._files.exists(self._listing_path(number))
@@ -242,5 +260,5 @@ class Warehouse:
         return bisect_left(range(1, bound), True, key=missing)
 
 
-def _within(rows: DataFrame, table: Table, span: Span) -> DataFrame:
-    return rows if span == EVERYTHING else rows.where(span.contains(table.partitioned_by))
+def _partition_of_folder(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -1,8 +1,8 @@
 """Streams that summarise the change feed over time: token flows and editing sessions.
 
-By default a change counts once however late it comes or is repeated, so no watermark is set and
-Spark's state store keeps every ``seq``. Where the feed promises a ``max_delay``, pass it: the state
-then covers only that much time, and changes that break the promise are dropped.
+A change counts once however late it comes or is repeated, so no watermark is set. Instead of streaming
+state, each stream notes the changes that it has counted in a table partitioned by day, and a batch
+looks only at its own days.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import sum_where
 from ledgerloom.functions.flows import is_inflow, signed_amount
-from ledgerloom.functions.times import instant, micros, period_no
-from ledgerloom.operators.frames import matching, span_of, stack
+from ledgerloom.functions.spans import Span
+from ledgerloom.functions.times import instant, period_no
+from ledgerloom.jobs.changes import not_yet_in
+from ledgerloom.operators.frames import matching, pin, span_of, stack
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
-from ledgerloom.tables import EDIT_SESSIONS, TOKEN_FLOWS
+from ledgerloom.tables import CHANGES_IN_FLOWS, CHANGES_IN_SESSIONS, EDIT_SESSIONS, TOKEN_FLOWS, Table
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -31,15 +33,11 @@ _SESSION_COUNTS = {
 }
 
 
-def token_flows(
-    changes: DataFrame, length: str = "1 hour", slide: str = "15 minutes", max_delay: timedelta | None = None
-) -> DataFrame:
-    """Inflow and outflow of newly stored transactions per token and sliding window. Takes streams."""
-    inserts = changes.where("op = 'INSERT' and new_row.token_symbol is not null").select(
-        "seq", "changed_at", "new_row.token_symbol", "new_row.tx_type", "new_row.amount"
-    )
+def token_flows(changes: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Inflow and outflow of newly stored transactions per token and sliding window. Each change must occur once."""
     return (
-        _once_each(inserts, "changed_at", max_delay)
+        changes.where("op = 'INSERT' and new_row.token_symbol is not null")
+        .select("changed_at", "new_row.token_symbol", "new_row.tx_type", "new_row.amount")
         .groupBy(F.window("changed_at", length, slide), "token_symbol")
         .agg(
             F.count("*").alias("tx_count"),
@@ -52,23 +50,23 @@ def token_flows(
     )
 
 
-def stream_token_flows(
-    warehouse: Warehouse, changes: DataFrame, max_delay: timedelta | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Keep the totals of ``token_flows`` in a table; each batch writes the windows that it changed."""
+def stream_token_flows(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the totals of ``token_flows`` in a table; each batch rewrites the days of the windows that it changes."""
 
-    def apply(change: Transaction, windows: DataFrame) -> None:
-        change.upsert(TOKEN_FLOWS, windows)
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        if changed := span_of(batch, "changed_at"):
+            added = token_flows(_count_once(change, CHANGES_IN_FLOWS, batch, changed))
+            days = change.partitions(TOKEN_FLOWS, added)
+            totals = [F.sum(name).alias(name) for name in TOKEN_FLOWS.columns if name not in TOKEN_FLOWS.key]
+            merged = stack(change.read(TOKEN_FLOWS, days), added).groupBy(*TOKEN_FLOWS.key).agg(*totals)
+            change.replace(TOKEN_FLOWS, merged, days)
 
-    return start_stream(token_flows(changes, max_delay=max_delay), warehouse, "token_flows", apply, every)
+    inserts = changes.where("op = 'INSERT'").select("seq", "op", "changed_at", "new_row")
+    return start_stream(inserts, warehouse, "token_flows", apply, every)
 
 
 def stream_edit_sessions(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    gap: timedelta = SESSION_GAP,
-    max_delay: timedelta | None = None,
-    every: str | None = None,
+    warehouse: Warehouse, changes: DataFrame, gap: timedelta = SESSION_GAP, every: str | None = None
 ) -> StreamingQuery:
     """Keep each actor's sessions: runs of changes that follow each other within ``gap``.
 
@@ -76,28 +74,27 @@ def stream_edit_sessions(
     are stored too, and a late change may extend one or join two.
     """
 
-    def apply(change: Transaction, edits: DataFrame) -> None:
-        if span := span_of(edits, "started_at"):
-            earliest, latest = instant(span.first - gap), instant(span.last + gap)
-            is_near = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
-            stored = matching(change.read(EDIT_SESSIONS).where(is_near), edits, ["actor_id"])
-            change.upsert(EDIT_SESSIONS, _merge_sessions(stored, edits, gap), deleted=F.col("is_absorbed"))
-
-    edits = changes.where("actor_id is not null").selectExpr(
-        "seq",
-        "actor_id",
-        "changed_at as started_at",
-        "changed_at as ended_at",
-        *(f"if({condition}, 1, 0) as {name}" for name, condition in _SESSION_COUNTS.items()),
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        if changed := span_of(batch, "changed_at"):
+            fresh = _count_once(change, CHANGES_IN_SESSIONS, batch, changed)
+            edits = fresh.withColumns({"started_at": F.col("changed_at"), "ended_at": F.col("changed_at")})
+            near = change.read(EDIT_SESSIONS, Span(first=changed.first - gap))
+            stored = matching(near.where(F.col("started_at") <= instant(changed.last + gap)), edits, ["actor_id"])
+            merged = pin(_merge_sessions(stored, edits, gap))
+            days = change.partitions(EDIT_SESSIONS, stack(stored, merged))
+            change.upsert(EDIT_SESSIONS, merged, F.col("is_absorbed"), days)
+
+    counted = changes.where("actor_id is not null").selectExpr(
+        "seq", "actor_id", "changed_at", *(f"if({test}, 1, 0) as {name}" for name, test in _SESSION_COUNTS.items())
     )
-    return start_stream(_once_each(edits, "started_at", max_delay), warehouse, "edit_sessions", apply, every)
+    return start_stream(counted, warehouse, "edit_sessions", apply, every)
 
 
-def _once_each(changes: DataFrame, at: str, max_delay: timedelta | None) -> DataFrame:
-    """A repeat has the time of its original, so that time can be part of the key and expire it."""
-    if max_delay is not None:
-        changes = changes.withWatermark(at, f"{micros(max_delay)} microseconds")
-    return changes.dropDuplicates(["seq", at])
+def _count_once(change: Transaction, counted: Table, batch: DataFrame, changed: Span) -> DataFrame:
+    """The changes of a batch that the table ``counted`` lacks, which it has from now on."""
+    fresh = pin(not_yet_in(change, counted, batch, changed))
+    change.append(counted, fresh, changed)
+    return fresh
 
 
 def _merge_sessions(stored: DataFrame, edits: DataFrame, gap: timedelta) -> DataFrame:

@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import or_zero
+from ledgerloom.functions.spans import Span
 from ledgerloom.jobs.changes import log_changes, maintain_holdings, merge_into_ledger
-from ledgerloom.jobs.transactions import process_uploads, waiting_uploads
+from ledgerloom.jobs.transactions import opening_ids, process_uploads, waiting_uploads
+from ledgerloom.operators.frames import span_of
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream, wall_clock
-from ledgerloom.tables import (
-    HOLDINGS,
-    LAST_HOLDING_CHANGES,
-    LAST_TRANSACTION_CHANGES,
-    LEDGER,
-    OPENING_LEDGER,
-    POSITION,
-)
+from ledgerloom.tables import HOLDINGS, LAST_HOLDING_CHANGES, LAST_TRANSACTION_CHANGES, LEDGER, POSITION
 
 
 def stream_csv_imports(
@@ -38,9 +33,8 @@ def stream_csv_imports(
     """
 
     def apply(change: Transaction, uploads: DataFrame) -> None:
-        if not change.has(OPENING_LEDGER):
-            change.clone(LEDGER, OPENING_LEDGER)
-        process_uploads(change, waiting_uploads(change, uploads), clock(), judge_by=change.read(OPENING_LEDGER))
+        now = clock()
+        process_uploads(change, waiting_uploads(change, uploads), Span(now, now), judge_by=opening_ids(change))
 
     return start_stream(announcements, warehouse, "csv_imports", apply, every)
 
@@ -49,8 +43,9 @@ def stream_holdings(warehouse: Warehouse, changes: DataFrame, every: str | None
     """Keep the holdings and the audit log in step with the change feed."""
 
     def apply(_: Transaction, batch: DataFrame) -> None:
-        log_changes(warehouse, batch)
-        maintain_holdings(warehouse, batch)
+        if changed := span_of(batch, "changed_at"):
+            log_changes(warehouse, batch, changed)
+            maintain_holdings(warehouse, batch, changed)
 
     return start_stream(changes, warehouse, "holdings", apply, every)
 

@@ -17,6 +17,7 @@ from ledgerloom.analytics.market import price_jumps
 from ledgerloom.functions.decimals import value_of
 from ledgerloom.functions.spans import Span
 from ledgerloom.functions.times import HOUR, MICROSECOND, from_micros, micros
+from ledgerloom.jobs.prices import current_prices, rewind
 from ledgerloom.operators.frames import pin, span_of, spread, stack
 from ledgerloom.operators.prices import match_quotes, newest_quotes, positive_prices, winning_quotes, with_price_then
 from ledgerloom.sources.price_payloads import parse_price_payloads
@@ -29,7 +30,6 @@ from ledgerloom.tables import (
     POSITIVE_QUOTES,
     PRICE_ALERTS,
     PRICED_REQUESTS,
-    TOKEN_PRICES,
     TOKENS,
 )
 
@@ -42,12 +42,6 @@ def entries_of(payloads: DataFrame) -> DataFrame:
     return parse_price_payloads(spread(payloads))
 
 
-def start_current_prices(change: Transaction) -> None:
-    """Fill the table of current prices from the price history, unless that has been done."""
-    if not change.has(CURRENT_PRICES):
-        change.replace(CURRENT_PRICES, newest_quotes(change.read(TOKEN_PRICES)))
-
-
 def update_current_prices(change: Transaction, entries: DataFrame) -> None:
     """Let the quotes of a batch replace the current prices that are older."""
     quotes = match_quotes(entries, change.read(TOKENS))
@@ -57,7 +51,7 @@ def update_current_prices(change: Transaction, entries: DataFrame) -> None:
 def stream_latest_prices(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each token's current price. A late, older quote never replaces a newer one."""
     with warehouse.transaction() as change:
-        start_current_prices(change)
+        current_prices(change)
     return start_stream(entries_of(payloads), warehouse, "latest_prices", update_current_prices, every)
 
 
@@ -80,7 +74,8 @@ def stream_price_alerts(
         alerted_until = from_micros(change.marks.get(_ALERTED_UNTIL, -1))
         affected = Span(fetched.first, max(fetched.last, alerted_until))
         if fetched.first <= alerted_until:
-            previous = newest_quotes(change.read(POSITIVE_QUOTES, Span(last=fetched.first - MICROSECOND)))
+            just_before = fetched.first - MICROSECOND
+            previous = newest_quotes(rewind(change, POSITIVE_QUOTES, previous, "token_symbol", just_before))
         recent = winning_quotes(stack(change.read(POSITIVE_QUOTES, affected), quotes))
         change.append(POSITIVE_QUOTES, quotes, fetched)
         change.replace_span(PRICE_ALERTS, price_jumps(pin(stack(previous, recent)), threshold), affected)
@@ -111,7 +106,7 @@ def stream_priced_inserts(
         waiting = pin(waiting.distinct())
         if received := span_of(waiting, "received_at"):
             quotes = winning_quotes(change.read(LIVE_QUOTES, Span(received.first - max_age, received.last)))
-            change.upsert(PRICED_REQUESTS, price_requests(waiting, pin(quotes), max_age))
+            change.upsert(PRICED_REQUESTS, pin(price_requests(waiting, pin(quotes), max_age)))
 
     both = merge_streams(request=requests.select(*columns), entry=entries_of(payloads))
     return start_stream(both, warehouse, "priced_inserts", apply, every)

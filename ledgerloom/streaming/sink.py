@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         with temporary_pins(warehouse.spark):
-            # Pinning runs the stream's stateful steps once, and leaves its session, in which
+            # Pinning runs the stream's own steps once, and leaves its session, in which
             # adaptive execution is switched off.
             rows = pin(batch, warehouse.spark)
             with warehouse.transaction() as change:
@@ -52,6 +52,11 @@ def start_stream(
     )
 
 
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger. Merged into another, it makes batches run while that one is silent."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def merge_streams(**streams: DataFrame) -> DataFrame:
     """Several streams as one, each in a struct column, so that one checkpoint covers them all."""
     return stack(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()))

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.columns import or_zero
-from ledgerloom.functions.times import Ticks, utc
+from ledgerloom.functions.times import Ticks
 from ledgerloom.jobs.changes import maintain_holdings
-from ledgerloom.jobs.prices import append_prices
-from ledgerloom.jobs.refresh import first_late_effect, run_due_ticks
+from ledgerloom.jobs.prices import append_prices, current_prices
+from ledgerloom.jobs.refresh import missed_prices, run_due_ticks
 from ledgerloom.operators.frames import matching, pin, span_of, stack
 from ledgerloom.operators.holdings import holding_deltas, trim_changes
 from ledgerloom.operators.valuation import portfolio_values
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.streaming.prices import entries_of, start_current_prices, update_current_prices
-from ledgerloom.streaming.sink import merge_streams, part_of, start_stream, wall_clock
+from ledgerloom.streaming.prices import entries_of, update_current_prices
+from ledgerloom.streaming.sink import heartbeat, merge_streams, part_of, start_stream, wall_clock
 from ledgerloom.tables import CURRENT_PRICES, HOLDINGS, LIVE_VALUES, VALUED_PRICES
 
 
@@ -29,20 +29,20 @@ def stream_scheduled_refresh(
     every: str | None = None,
     clock: Callable[[], datetime] = wall_clock,
 ) -> StreamingQuery:
-    """Store prices as they arrive, and run each tick of ``schedule`` once a fetch has reached its time.
+    """Store prices as they arrive, and run each tick of ``schedule`` once the ``clock`` has reached it.
 
-    A late payload counts by its own time: if it changes a past tick's price, the ticks since then
-    run again, on the present holdings. When no payloads come, ``run_due_ticks`` moves the schedule on.
+    Ticks run whether or not a payload has come. A late payload counts by its own time: if it changes a past
+    tick's price, that token's present holders are valued again from then on.
     """
 
-    def apply(change: Transaction, entries: DataFrame) -> None:
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        entries, late = part_of(batch, "entry"), None
         if fetched := span_of(entries, "fetched_at"):
-            added = append_prices(change, entries, fetched, supersede=True)
-            # One misdated payload must not run the ticks of years to come.
-            until = min(fetched.last, utc(clock()))
-            run_due_ticks(warehouse, schedule, until, first_late_effect(change, added, fetched, schedule))
+            late = missed_prices(change, append_prices(change, entries, fetched, supersede=True), fetched, schedule)
+        run_due_ticks(warehouse, schedule, clock(), late)
 
-    return start_stream(entries_of(payloads), warehouse, "scheduled_refresh", apply, every)
+    inputs = merge_streams(entry=entries_of(payloads), beat=heartbeat(warehouse.spark))
+    return start_stream(inputs, warehouse, "scheduled_refresh", apply, every)
 
 
 def stream_portfolio_values(
@@ -54,10 +54,9 @@ def stream_portfolio_values(
     no longer the one that the stored values rest on.
     """
     with warehouse.transaction() as change:
-        start_current_prices(change)
         if not change.has(LIVE_VALUES):
-            change.replace(LIVE_VALUES, portfolio_values(change.read(HOLDINGS), change.read(CURRENT_PRICES)))
-            change.clone(CURRENT_PRICES, VALUED_PRICES)
+            change.replace(LIVE_VALUES, portfolio_values(change.read(HOLDINGS), current_prices(change)))
+            change.replace(VALUED_PRICES, current_prices(change))
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         feed = part_of(batch, "change")
@@ -69,8 +68,8 @@ def stream_portfolio_values(
         holders = matching(holdings, repriced, ["token_symbol"])
         users = pin(stack(holders.select("user_id"), holding_deltas(feed).select("user_id")).distinct())
         values = users.join(portfolio_values(holdings.join(users, "user_id", "left_semi"), prices), "user_id", "left")
-        change.upsert(LIVE_VALUES, values.withColumn("total_value_usd", or_zero("total_value_usd")))
-        change.clone(CURRENT_PRICES, VALUED_PRICES)
+        change.upsert(LIVE_VALUES, pin(values.withColumn("total_value_usd", or_zero("total_value_usd"))))
+        change.replace(VALUED_PRICES, prices)
 
     both = merge_streams(change=trim_changes(changes), entry=entries_of(payloads))
     return start_stream(both, warehouse, "portfolio_values", apply, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 AMOUNT = "decimal(38,18)"
@@ -23,14 +24,13 @@ class Table:
     """A table's columns with their Spark types, and its key.
 
     Rows are ``sorted_by`` some columns inside each stored file, so that lookups skip row groups. A
-    table that grows with time is ``partitioned_by`` a column, of which each write covers one span.
-    An update never changes that column.
+    table that grows is ``partitioned_by`` a column: by the day of a time, or by a hash bucket of an id.
     """
 
     name: str
     columns: dict[str, str]
     key: list[str]
-    sorted_by: list[str] | None = None
+    sorted_by: Sequence[str] = ()
     partitioned_by: str | None = None
 
     @property
@@ -121,6 +121,7 @@ APP_USERS = Table(
     "app_users",
     {"user_id": "string", "created_at": "timestamp", "deleted_at": "timestamp"},
     key=["user_id"],
+    partitioned_by="user_id",
 )
 TOKENS = Table(
     "tokens",
@@ -136,12 +137,15 @@ TOKENS = Table(
     },
     key=["token_id"],
 )
-LEDGER = Table("ledger", {"tx_id": "string", **TRANSACTION_FIELDS}, key=["tx_id"], sorted_by=POSITION)
+LEDGER = Table(
+    "ledger", {"tx_id": "string", **TRANSACTION_FIELDS}, key=["tx_id"], sorted_by=POSITION, partitioned_by="user_id"
+)
 HOLDINGS = Table(
     "holdings",
     {"user_id": "string", "token_symbol": "string", "total_amount": AMOUNT, "updated_at": "timestamp"},
     key=POSITION,
     sorted_by=POSITION,
+    partitioned_by="user_id",
 )
 UPLOADS = Table(
     "uploads",
@@ -160,6 +164,7 @@ UPLOADS = Table(
         "completed_at": "timestamp",
     },
     key=["upload_id"],
+    partitioned_by="user_id",
 )
 UPLOAD_ERRORS = Table(
     "upload_errors",
@@ -230,6 +235,7 @@ EXPORT_REQUESTS = Table(
         "completed_at": "timestamp",
     },
     key=["request_id"],
+    partitioned_by="user_id",
 )
 
 # What became of each input. Jobs consult these tables so that nothing is applied twice.
@@ -260,11 +266,23 @@ INSERT_OUTCOMES = Table(
     key=["request_no"],
     partitioned_by="request_no",
 )
+CHANGE_OUTCOMES = Table(
+    "change_outcomes",
+    {
+        "seq": "bigint",
+        "tx_id": "string",
+        "outcome": "string",
+        **{name: TRANSACTION_FIELDS[name] for name in (*POSITION, "tx_type", "amount")},
+        "changed_at": "timestamp",
+    },
+    key=["seq"],
+    partitioned_by="changed_at",
+)
 COUNTED_CHANGES = Table(
     "counted_changes", {"seq": "bigint", "changed_at": "timestamp"}, key=["seq"], partitioned_by="changed_at"
 )
 LAST_TRANSACTION_CHANGES = Table(
-    "last_transaction_changes", {"tx_id": "string", "last_seq": "bigint"}, key=["tx_id"]
+    "last_transaction_changes", {"tx_id": "string", "last_seq": "bigint"}, key=["tx_id"], partitioned_by="tx_id"
 )
 LAST_HOLDING_CHANGES = Table(
     "last_holding_changes",
@@ -276,6 +294,7 @@ LAST_HOLDING_CHANGES = Table(
         "is_removal": "boolean",
     },
     key=POSITION,
+    partitioned_by="user_id",
 )
 
 # Stored reports.
@@ -325,11 +344,21 @@ USER_SEGMENTS = Table(
 
 # Tables that the streams keep current.
 
-OPENING_LEDGER = Table("opening_ledger", LEDGER.columns, key=LEDGER.key)
+OPENING_IDS = Table("opening_ids", dict.fromkeys(EXTERNAL_ID, "string"), key=EXTERNAL_ID, partitioned_by="user_id")
+TICK_VALUES = Table(
+    "tick_values",
+    {"tick_at": "timestamp", **LATEST_VALUES.columns},
+    key=["tick_at", "user_id"],
+    partitioned_by="tick_at",
+)
+CHANGES_IN_FLOWS = Table("changes_in_flows", COUNTED_CHANGES.columns, key=["seq"], partitioned_by="changed_at")
+CHANGES_IN_SESSIONS = Table("changes_in_sessions", COUNTED_CHANGES.columns, key=["seq"], partitioned_by="changed_at")
 OPENING_VALUES = Table("opening_values", LATEST_VALUES.columns, key=LATEST_VALUES.key)
 CURRENT_PRICES = Table("current_prices", TOKEN_PRICES.columns, key=["token_symbol"])
 VALUED_PRICES = Table("valued_prices", CURRENT_PRICES.columns, key=CURRENT_PRICES.key)
-LIVE_VALUES = Table("live_values", {"user_id": "string", "total_value_usd": USD}, key=["user_id"])
+LIVE_VALUES = Table(
+    "live_values", {"user_id": "string", "total_value_usd": USD}, key=["user_id"], partitioned_by="user_id"
+)
 # These two keep quotes as they came, repeats and rivals included, so they have no key.
 LIVE_QUOTES = Table("live_quotes", TOKEN_PRICES.columns, key=[], partitioned_by="fetched_at")
 POSITIVE_QUOTES = Table("positive_quotes", TOKEN_PRICES.columns, key=[], partitioned_by="fetched_at")
@@ -372,6 +401,7 @@ TOKEN_FLOWS = Table(
         "net_flow": AMOUNT,
     },
     key=["window_start", "token_symbol"],
+    partitioned_by="window_start",
 )
 EDIT_SESSIONS = Table(
     "edit_sessions",
@@ -385,6 +415,7 @@ EDIT_SESSIONS = Table(
         "foreign_changes": "bigint",
     },
     key=["actor_id", "started_at"],
+    partitioned_by="ended_at",
 )
 
 BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.tables import APP_USERS, INFLOW_TYPES, TOKENS, TRANSACTION_FIELDS, Table
+from ledgerloom.operators.prices import newest_quotes
+from ledgerloom.tables import APP_USERS, CURRENT_PRICES, INFLOW_TYPES, TOKEN_PRICES, TOKENS, TRANSACTION_FIELDS, Table
 
 getcontext().prec = 100
 
@@ -96,6 +97,8 @@ def fill(warehouse, contents):
     with warehouse.transaction() as transaction:
         for table, rows in contents.items():
             transaction.replace(table, frame(table, rows).coalesce(1))
+        if TOKEN_PRICES in contents and transaction.has(CURRENT_PRICES):
+            transaction.replace(CURRENT_PRICES, newest_quotes(transaction.read(TOKEN_PRICES)))
 
 
 def records(rows):

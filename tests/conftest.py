@@ -6,9 +6,10 @@ from hypothesis import HealthCheck, Phase, settings
 
 from ledgerloom import Warehouse, build_session
 from ledgerloom.session import TASK_ROWS_SETTING
+from ledgerloom.sources.feeds import read_feed
 from ledgerloom.sources.files import FileSystem
 from tests.awkward_data import awkward_tables
-from tests.builders import Stop, write_tables
+from tests.builders import Stop, frame, write_tables
 
 # Every example is a Spark job over many rows, so few are needed, and shrinking would take too long.
 settings.register_profile(
@@ -84,6 +85,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add rows to a feed as one more file, and return the feed as a stream."""
+
+    def add(table, rows):
+        folder = str(tmp_path / table.name)
+        frame(table, rows).coalesce(1).write.parquet(folder, mode="append")
+        return read_feed(spark, folder, table)
+
+    return add
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Call with n to make the n-th commit from then on fail once, after its data has been written."""

@@ -7,8 +7,23 @@ from ledgerloom.jobs.purge import purge_deleted_users
 from ledgerloom.jobs.reports import integrity_report
 from ledgerloom.operators.access import authorize_changes, visible_to
 from ledgerloom.operators.holdings import holdings_for, lookup_holdings
-from ledgerloom.operators.quality import Rules, check_constraints, find_orphans
-from tests.builders import BASICS, CATALOGUE, NOW, Stop, change, fill, frame, mapping, plan_of, price, tuples, tx, value
+from ledgerloom.operators.quality import Rules, check_constraints, find_orphans, reconcile_uploads
+from tests.builders import (
+    BASICS,
+    CATALOGUE,
+    NOW,
+    Stop,
+    ago,
+    change,
+    fill,
+    frame,
+    mapping,
+    plan_of,
+    price,
+    tuples,
+    tx,
+    value,
+)
 
 
 def test_viewers_see_their_own_rows_and_public_tables():
@@ -56,6 +71,28 @@ def test_integrity_report(warehouse):
     ]
 
 
+def test_unknown_uploads_and_wrong_reports_are_found_where_uploads_are_stored(warehouse):
+    ledger = [tx(str(n), source_file_id=source) for n, source in enumerate(["f", "g", "g", None])]
+    report = {"user_id": "u1", "filename": "a.csv", "status": "COMPLETED", "inserted_rows": 1}
+    fill(warehouse, {**BASICS, tables.LEDGER: ledger, tables.UPLOADS: [report | {"upload_id": name} for name in "fh"]})
+    assert tuples(integrity_report(warehouse)) == [("ledger", "source_file_id", "FOREIGN_KEY", 2)]
+    assert tuples(reconcile_uploads(warehouse.read(tables.LEDGER), warehouse.read(tables.UPLOADS))) == [
+        ("f", "u1", 1, 1, "OK"),
+        ("g", "u1", None, 2, "MISSING_UPLOAD"),
+        ("h", "u1", 1, 0, "COUNT_MISMATCH"),
+    ]
+
+
+def test_a_purge_rewrites_only_the_days_of_closed_accounts_and_names_their_old_folders(warehouse):
+    history = [value("u2", 1, ago(days=1)), value("u1", 2, NOW), value("u2", 3, NOW)]
+    fill(warehouse, {tables.APP_USERS: [("u1", NOW, NOW), ("u2", NOW, None)], tables.VALUE_HISTORY: history})
+    yesterday, today = warehouse.version().folders(tables.VALUE_HISTORY)
+    purge_deleted_users(warehouse)
+    assert warehouse.version().stored_partitions(tables.VALUE_HISTORY) == {20250331: 1, 20250401: 1}
+    assert yesterday in warehouse.version().folders(tables.VALUE_HISTORY)
+    assert warehouse.unused_folders(tables.VALUE_HISTORY) == [today]
+
+
 def test_lookups(warehouse):
     held = [("u1", "BTC", Decimal(0)), ("u1", "ETH", Decimal(-1)), ("u2", "BTC", Decimal(2))]
     fill(warehouse, {tables.HOLDINGS: held})

@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerloom import tables as stored
+from ledgerloom.jobs.refresh import import_and_rerank
 from ledgerloom.jobs.transactions import import_file, import_uploads
 from ledgerloom.operators import imports
 from ledgerloom.tables import APP_USERS, AUDIT_LOG, HOLDINGS, LEDGER, TOKENS, UPLOAD_ERRORS, UPLOAD_FILES, UPLOADS
-from tests.builders import BASICS, CATALOGUE, NOW, USERS, Stop, ago, fill, frame, mapping, tuples, tx, upload
+from tests.builders import BASICS, CATALOGUE, NOW, USERS, Stop, ago, fill, frame, mapping, price, tuples, tx, upload
 
 HEADER = "external_tx_id,token_symbol,tx_type,amount,occurred_at"
 
@@ -107,3 +109,32 @@ def test_a_large_file_is_imported_in_pieces_with_its_errors_row_by_row(warehouse
     assert tuples(report, "status", *imports.COUNTERS) == [("PARTIAL", 300, 297, 3, 248)]
     errors = mapping(warehouse.read(UPLOAD_ERRORS), "row_no", "errors")
     assert errors == dict.fromkeys([100, 200, 300], ["amount invalid"])
+
+
+def test_unusable_paths_and_overflowing_files_fail_alone(warehouse, tmp_path):
+    huge = line(amount="6e19")
+    contents = {"0 huge": csv(huge, huge), "1 fits": csv(huge), "2 too much": csv(huge), "3 [a+b]{%20}*": csv(line())}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    paths = {name: str(tmp_path / name) for name in contents}
+    unusable = {"scheme": "nosuch://x/a.csv", "folder": str(tmp_path), "gone": f"{tmp_path}/x", "odd": ":", "no": None}
+    fill(warehouse, BASICS)
+    manifest = [(name, "u1", path, NOW) for name, path in (paths | unusable).items()]
+    import_uploads(warehouse, frame(stored.UPLOAD_MANIFEST, manifest), NOW)
+
+    fates = dict(zip(contents, ["OVERFLOW", None, "OVERFLOW", None])) | dict.fromkeys(unusable, "MALFORMED")
+    found = mapping(warehouse.read(UPLOADS), "upload_id", "status", "fatal")
+    assert found == {name: ("FAILED" if fatal else "COMPLETED", fatal) for name, fatal in fates.items()}
+    assert tuples(warehouse.read(HOLDINGS), "total_amount") == [(Decimal("6e19") + 1,)]
+
+
+def test_a_stopped_rerank_leaves_one_snapshot_of_the_holdings_after_the_import(warehouse, stop_at_commit):
+    fill(warehouse, {**BASICS, HOLDINGS: [("u2", "BTC", Decimal(2))], stored.TOKEN_PRICES: [price("BTC", 10, NOW)]})
+    uploads = frame(UPLOAD_FILES, [upload("up", csv(line(amount="3")))])
+    stop_at_commit(1)
+    with pytest.raises(Stop):
+        import_and_rerank(warehouse, uploads, NOW)
+    assert warehouse.read(stored.LEADERBOARD_SNAPSHOTS).isEmpty()
+    assert tuples(import_and_rerank(warehouse, uploads, NOW)) == [("u1", 1, None, 30, None, 1), ("u2", 0, 20, 20, 1, 2)]
+    import_and_rerank(warehouse, uploads, NOW)
+    assert tuples(warehouse.read(stored.LEADERBOARD_SNAPSHOTS)) == [(NOW, "u1", 1, 30, None), (NOW, "u2", 2, 20, None)]

@@ -1,5 +1,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -101,7 +103,7 @@ def test_ticks_run_together_equal_ticks_run_in_turn(spark, warehouse, tmp_path):
     fill(warehouse, {**start, TOKEN_PRICES: quotes[1:]})
     refresh.run_due_ticks(warehouse, schedule, until=times[2])
     fill(warehouse, {TOKEN_PRICES: quotes})
-    refresh.run_due_ticks(warehouse, schedule, until=NOW, redo_from=times[0])
+    refresh.run_due_ticks(warehouse, schedule, until=NOW, late=frame(TOKEN_PRICES, quotes[:1]))
     for table in (VALUE_HISTORY, LATEST_VALUES, LEADERBOARD_SNAPSHOTS):
         assert tuples(warehouse.read(table)) == tuples(in_turn.read(table))
 
@@ -160,3 +162,49 @@ def test_baselines_move_with_time_and_follow_a_backfill(warehouse):
 def test_the_standing_schedule_keeps_its_start_across_restarts(warehouse):
     for now in (ago(minutes=50), NOW):
         assert refresh.standing_schedule(warehouse, now).start == ago(hours=1)
+
+
+def test_one_extreme_gain_is_reported_and_stops_nobody_else(warehouse):
+    history = [value("whale", "0.01", ago(days=1)), value("u1", 1, ago(days=1))]
+    holdings = [holding("whale", "BTC", "9e19"), holding("u1", "BTC", "0.00002")]
+    fill(warehouse, {HOLDINGS: holdings, TOKEN_PRICES: [price("BTC", 100_000, NOW)], VALUE_HISTORY: history})
+    assert tuples(refresh.refresh_portfolio_values(warehouse, NOW), "user_id") == [("whale",)]
+    assert mapping(warehouse.read(LATEST_VALUES), "user_id", "pct_gain_24h") == {"whale": None, "u1": 100}
+
+
+def test_later_valuations_read_no_old_prices(warehouse):
+    holdings = [holding("u1", "BTC", 2), holding("u1", "ETH", 1)]
+    old_prices = [price("BTC", 1, ago(days=30)), price("ETH", 100, ago(days=30))]
+    fill(warehouse, {**BASICS, HOLDINGS: holdings, TOKEN_PRICES: old_prices})
+    refresh.refresh_portfolio_values(warehouse, ago(hours=3))
+    # The damage is made up for the test: any job that opened these files again would fail.
+    for file in warehouse.read(TOKEN_PRICES).inputFiles():
+        Path(urlparse(file).path).write_text("not Parquet")
+
+    payloads = frame(PRICE_PAYLOADS, [payload(1, '{"bitcoin":{"usd":5}}', ago(hours=2))])
+    refresh.run_refresh_cycle(warehouse, payloads, ago(hours=2))
+    refresh.run_due_ticks(warehouse, Ticks(ago(hours=1), NOW, HOUR), until=NOW)
+    assert tuples(warehouse.read(VALUE_HISTORY), "total_value_usd") == [(102,), (110,), (110,), (110,)]
+
+
+def test_a_late_price_revalues_only_its_holders_and_ranks_all_again(warehouse):
+    schedule, quotes = Ticks(ago(hours=1), NOW, HOUR), [price("BTC", 1, ago(days=3)), price("ETH", 2, ago(days=3))]
+    fill(warehouse, {HOLDINGS: [holding("u1", "BTC", 1), holding("u2", "ETH", 1)], TOKEN_PRICES: quotes})
+    refresh.run_due_ticks(warehouse, schedule, until=NOW)
+    late = [price("BTC", 3, ago(minutes=30))]
+    fill(warehouse, {HOLDINGS: [holding("u1", "BTC", 1), holding("u2", "ETH", 50)], TOKEN_PRICES: quotes + late})
+    refresh.run_due_ticks(warehouse, schedule, until=NOW, late=frame(TOKEN_PRICES, late))
+    assert tuples(warehouse.read(LEADERBOARD_SNAPSHOTS).drop("pct_gain_24h")) == [
+        (ago(hours=1), "u1", 2, 1),
+        (ago(hours=1), "u2", 1, 2),
+        (NOW, "u1", 1, 3),
+        (NOW, "u2", 2, 2),
+    ]
+    assert mapping(warehouse.read(LATEST_VALUES), "user_id", "total_value_usd") == {"u1": 3, "u2": 2}
+
+
+def test_thinning_leaves_thin_days_alone(warehouse):
+    fill(warehouse, {VALUE_HISTORY: [value("u1", days, ago(days=days)) for days in (30, 4, 3, 0)]})
+    thin, _, newest_of_week, today = warehouse.version().folders(VALUE_HISTORY)
+    refresh.compact_value_history(warehouse, NOW)
+    assert warehouse.version().folders(VALUE_HISTORY) == [thin, newest_of_week, today]

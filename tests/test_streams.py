@@ -1,6 +1,5 @@
 """Streams that are stopped in the middle of a batch, and streams whose input arrives out of order."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,20 +7,24 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom import tables
 from ledgerloom.functions.times import HOUR, Ticks
-from ledgerloom.plans import replays, replays_sql
-from ledgerloom.sources.feeds import read_feed
+from ledgerloom.operators.holdings import compute_holdings
+from ledgerloom.plans import change_feed_sql, replays, replays_sql
 from ledgerloom.sources.files import FileSystem
 from ledgerloom.streaming import activity, ledger, prices, sink, values
-from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, tuples, tx
+from tests.builders import BASICS, NOW, Stop, ago, change, fill, mapping, payload, tuples, tx
 from tests.comparison import assert_same_table, run_sql
 
 
 @pytest.fixture
 def two_stops(monkeypatch):
-    """Kill each stream just before its second batch commits and just after, restarting it both times."""
-    publish = FileSystem.publish_text
+    """Kill each stream just before its second batch commits and just after, restarting it both times.
+
+    Gives the list of the warehouses that the streams wrote to.
+    """
+    publish, warehouses = FileSystem.publish_text, []
 
     def start_and_restart(stream, warehouse, name, *arguments):
+        warehouses.append(warehouse)
         for has_committed in (False, True):
 
             def publish_or_stop(files, path, text, has_committed=has_committed):
@@ -38,25 +41,30 @@ def two_stops(monkeypatch):
 
     for module in (activity, ledger, prices, values):
         monkeypatch.setattr(module, "start_stream", start_and_restart)
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Add rows to a feed as one more file, and return the feed as a stream."""
-
-    def add(table, rows):
-        folder = str(tmp_path / table.name)
-        frame(table, rows).coalesce(1).write.parquet(folder, mode="append")
-        return read_feed(spark, folder, table)
-
-    return add
+    return warehouses
 
 
 @pytest.mark.parametrize("name", [name for name in vars(replays) if name.startswith("stream_")])
-def test_a_restarted_stream_ends_with_the_same_tables(spark, awkward_dir, two_stops, name):
+def test_a_restarted_stream_ends_with_the_same_tables(spark, awkward, awkward_dir, two_stops, name):
     result = getattr(replays, name)(spark, awkward_dir)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, getattr(replays_sql, name.upper())))
 
+    stored = two_stops[0].read
+    if name == "stream_holdings":
+        logged = mapping(stored(tables.AUDIT_LOG), "seq", "entity_id")
+        assert logged == {row["seq"]: row["tx_id"] for row in awkward[tables.LEDGER_CHANGES]}
+        assert_same_table(stored(tables.HOLDINGS).toArrow(), run_sql(awkward_dir, change_feed_sql.MAINTAIN_HOLDINGS))
+    if name == "stream_csv_imports":
+        imported = set(mapping(stored(tables.LEDGER), "tx_id")) - {row["tx_id"] for row in awkward[tables.LEDGER]}
+        assert imported
+        assert mapping(stored(tables.AUDIT_LOG), "entity_id", "action") == dict.fromkeys(imported, "CREATE")
+        assert tuples(stored(tables.HOLDINGS)) == tuples(compute_holdings(stored(tables.LEDGER)))
+    if name == "stream_scheduled_refresh":
+        holders = {user for (user,) in tuples(stored(tables.HOLDINGS), "user_id")}
+        valued = [(user, ago(minutes=15 * back)) for user in holders for back in range(48)]
+        earlier = [(row["user_id"], row["calculated_at"]) for row in awkward[tables.VALUE_HISTORY]]
+        assert tuples(stored(tables.VALUE_HISTORY), *tables.VALUE_HISTORY.key) == sorted({*earlier, *valued}, key=str)
+
 
 def quote(payload_id, usd, hours):
     return payload(payload_id, f'{{"bitcoin":{{"usd":{usd}}}}}', ago(hours=hours))
@@ -110,12 +118,21 @@ def test_past_ticks_run_again_only_if_a_late_price_held_at_one_of_them(warehouse
     assert history == {ago(hours=2): 10, ago(hours=1): 20, NOW: 40}
 
 
-def test_a_promised_delay_bounds_the_state(warehouse, deliver):
+def test_the_schedule_runs_its_ticks_although_no_payload_comes(warehouse, deliver):
+    fill(warehouse, {**BASICS, tables.HOLDINGS: [("u1", "BTC", Decimal(1))]})
+    feed, schedule = deliver(tables.PRICE_PAYLOADS, [quote(1, 10, 2)]), Ticks.endless(ago(hours=2), HOUR / 4)
+    for now in (ago(hours=1), NOW):
+        values.stream_scheduled_refresh(warehouse, feed, schedule, clock=lambda now=now: now).awaitTermination()
+    assert warehouse.read(tables.VALUE_HISTORY).count() == 9
+    assert warehouse.read(tables.LEADERBOARD_SNAPSHOTS).count() == 5
+
+
+def test_flows_count_very_late_changes_once_without_streaming_state(warehouse, deliver):
     def insert(seq, days):
         return change(seq, None, tx(str(seq)), changed_at=ago(days=days))
 
-    for arriving in ([insert(seq, 9) for seq in range(50)], [insert(0, 9), insert(50, 0)], [insert(50, 0)]):
-        stream = activity.stream_token_flows(warehouse, deliver(tables.LEDGER_CHANGES, arriving), timedelta(days=1))
+    for arriving in ([insert(seq, 90) for seq in range(50)], [insert(50, 0)], [insert(0, 90), insert(51, 90)]):
+        stream = activity.stream_token_flows(warehouse, deliver(tables.LEDGER_CHANGES, arriving))
         stream.awaitTermination()
-    assert sum(operator["numRowsTotal"] for operator in stream.lastProgress["stateOperators"]) == 1 + 4
-    assert tuples(warehouse.read(tables.TOKEN_FLOWS), "tx_count") == [(1,)] * 4 + [(50,)] * 4
+    assert not stream.lastProgress["stateOperators"]
+    assert tuples(warehouse.read(tables.TOKEN_FLOWS), "tx_count") == [(1,)] * 4 + [(51,)] * 4

@@ -1,3 +1,5 @@
+import re
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Warehouse
 from ledgerloom.functions.spans import Span
+from ledgerloom.jobs.setup import compact_tables
 from ledgerloom.operators.frames import lookup_side, pin, temporary_pins, unseen
 from ledgerloom.session import shared_folder
-from ledgerloom.sources import warehouse as storage
-from ledgerloom.tables import Table
-from tests.builders import fill, frame, mapping, plan_of, tuples, write_tables
+from ledgerloom.sources.warehouse import NUMBERS_PER_PARTITION
+from ledgerloom.tables import HOLDINGS, VALUE_HISTORY, Table
+from tests.builders import ago, fill, frame, mapping, plan_of, tuples, value, write_tables
 
 ITEMS = Table("items", {"id": "int", "label": "string"}, key=["id"], partitioned_by="id")
 OTHERS = Table("others", ITEMS.columns, key=["id"])
@@ -35,63 +38,61 @@ def test_only_the_transaction_sees_its_writes_before_the_outermost_block_ends(wa
     assert warehouse.version().number == 1
 
 
-def test_upserts_deletes_and_compaction(warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 3)
+def test_upserts_and_deletes(warehouse):
     expected = {}
-    for step in range(6):
-        rows = [(step % 3, f"step {step}"), ((step + 1) % 3, None), (10 + step, "kept")]
+    for step in range(4):
+        rows = [(step % 3, f"step {step}"), ((step + 1) % 3, None), (NUMBERS_PER_PARTITION * step + 10, "kept")]
         with warehouse.transaction() as change:
             change.upsert(ITEMS, frame(ITEMS, rows), deleted=F.col("label").isNull())
         expected = {key: label for key, label in (expected | dict(rows)).items() if label}
         assert mapping(warehouse.read(ITEMS), "id", "label") == expected
-    assert len(warehouse.version().folders(ITEMS)) == 2
-
-    with warehouse.transaction() as change:
-        change.clone(ITEMS, OTHERS)
-        change.upsert(ITEMS, frame(ITEMS, [(0, "back again")]))
-        change.append(ITEMS, frame(ITEMS, [(99, "new")]))
-    assert mapping(warehouse.read(ITEMS), "id", "label") == {**expected, 0: "back again", 99: "new"}
-    assert mapping(warehouse.read(OTHERS), "id", "label") == expected
-    assert tuples(warehouse.version(1).read(ITEMS), "id") == [(0,), (10,)]
+    assert warehouse.version().stored_partitions(ITEMS) == dict.fromkeys(range(4), 1)
 
 
-def test_replacing_rewrites_only_touched_folders_and_never_adopted_files(warehouse, tmp_path):
-    adopted = Path(write_tables(tmp_path, {ITEMS: [(1, "a"), (2, None)]})) / "items.parquet"
+def test_adopted_files_are_never_changed(warehouse, tmp_path):
+    far = 5 * NUMBERS_PER_PARTITION
+    adopted = Path(write_tables(tmp_path, {ITEMS: [(1, "a"), (2, None), (far, "a")]})) / "items.parquet"
     original = adopted.read_bytes()
     with warehouse.transaction() as change:
-        change.adopt(ITEMS, str(adopted))
-        change.append(ITEMS, frame(ITEMS, [(3, "b")]))
-        untouched = change.folders(ITEMS)[-1]
+        change.adopt(ITEMS, [str(adopted)])
         change.append(ITEMS, frame(ITEMS, [(4, "a"), (5, "c")]))
         change.replace_span(ITEMS, frame(ITEMS, [(6, "a")]), Span(1, 6), only=F.col("label") == "a")
-    assert mapping(warehouse.read(ITEMS), "id", "label") == {2: None, 3: "b", 5: "c", 6: "a"}
-    assert untouched in warehouse.version().folders(ITEMS)
+    assert mapping(warehouse.read(ITEMS), "id", "label") == {2: None, 5: "c", 6: "a", far: "a"}
     assert adopted.read_bytes() == original
 
 
-def test_few_upserts_never_make_a_large_table_be_rewritten(warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
-    fill(warehouse, {ITEMS: [(number, "old") for number in range(100)]})
-    (first_folder,) = warehouse.version().folders(ITEMS)
-    for row in [(0, None), (1, "a"), (1, "b"), (1, "c")]:
-        with warehouse.transaction() as change:
-            change.upsert(ITEMS, frame(ITEMS, [row]), deleted=F.col("label").isNull())
-    folders = warehouse.version().folders(ITEMS)
-    assert folders[0] == first_folder and len(folders) == 3
-    assert tuples(warehouse.read(ITEMS, Span(last=2))) == [(1, "c"), (2, "old")]
-
+def test_only_the_days_of_a_span_are_read_replaced_and_compacted(warehouse):
+    fill(warehouse, {VALUE_HISTORY: [value("u1", days, ago(days=days)) for days in range(3)]})
+    oldest, middle, newest = warehouse.version().folders(VALUE_HISTORY)
+    yesterday = Span(ago(days=1), ago(hours=1))
+    assert re.search(r"PartitionFilters: \[[^]]*20250331", plan_of(warehouse.read(VALUE_HISTORY, yesterday)))
 
-def test_reading_a_span_leaves_other_partitions_unopened(warehouse):
     with warehouse.transaction() as change:
-        for first in (0, 10, 20):
-            change.append(ITEMS, frame(ITEMS, [(first, "a"), (first + 9, "b")]).coalesce(1), Span(first, first + 9))
-    part = warehouse.read(ITEMS, Span(19, 20))
-    assert tuples(part, "id") == [(19,), (20,)] and len(part.inputFiles()) == 2
+        change.replace_span(VALUE_HISTORY, frame(VALUE_HISTORY, [value("u1", 7, ago(hours=5))]), yesterday)
+        change.append(VALUE_HISTORY, frame(VALUE_HISTORY, [value("u1", 8, ago(hours=4))]))
+    compact_tables(warehouse, VALUE_HISTORY)
+    folders = warehouse.version().folders(VALUE_HISTORY)
+    assert folders[:2] == [oldest, newest] and len(folders) == 3
+    assert middle in warehouse.unused_folders(VALUE_HISTORY)
+    assert sorted(tuples(warehouse.read(VALUE_HISTORY), "total_value_usd")) == [(0,), (2,), (7,), (8,)]
+
+
+def test_one_users_rows_are_read_and_rewritten_in_one_bucket(warehouse):
+    fill(warehouse, {HOLDINGS: [(f"u{number}", "BTC", Decimal(1)) for number in range(100)]})
+    before = set(warehouse.version().folders(HOLDINGS))
+    with warehouse.transaction() as change:
+        change.upsert(HOLDINGS, frame(HOLDINGS, [("u7", "BTC", Decimal(2))]))
+    assert len(before) == 8 and len(before - set(warehouse.version().folders(HOLDINGS))) == 1
+    own = warehouse.read(HOLDINGS, "u7")
+    assert re.search(r"PartitionFilters: \[[^]]*part#\w+ = \d", plan_of(own))
+    assert tuples(own, "user_id", "total_amount") == [("u7", 2)]
+
 
+def test_a_transaction_releases_what_it_pinned(warehouse):
     with warehouse.transaction() as change:
-        change.replace_span(ITEMS, frame(ITEMS, [(15, "c")]), Span(15, 29))
-    assert tuples(warehouse.read(ITEMS), "id") == [(0,), (10,), (15,), (9,)]
-    assert warehouse.version().partition_spans(ITEMS) == [Span(0, 9), Span(10, 10), Span(15, 29)]
+        change.append(ITEMS, rows := pin(frame(ITEMS, [(1, "a")])))
+    assert not Path(urlparse(rows.inputFiles()[0]).path).exists()
+    assert tuples(warehouse.read(ITEMS)) == [(1, "a")]
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
