@@ -2,11 +2,12 @@
 
 A text is its bytes with A to Z lower-cased, and then an end mark. Every bit is predicted under several hashed
 contexts, from how often it followed them in the whole training corpus. A mixer adds the predictions as log
-odds, with a set of weights that is gated by which of the long contexts are well attested. An adaptive
+odds, with a set of weights that is gated by whether the long contexts are well attested. An adaptive
 probability map then refines the sum. Mixer and map learn from each stretch of a text after they have scored
 it, and start afresh for every text, so a score is a true probability that no other row can influence.
 
-As in PAQ, a context's statistics are kept by half bytes, so one look-up serves four bits.
+As in PAQ, a context's statistics are kept by nibbles, so one look-up serves four bits. Bytes are spelled in a
+prefix code of one to three nibbles, which leaves fewer bits to predict.
 """
 
 from __future__ import annotations
@@ -25,25 +26,26 @@ from ledgerloom.llm.arrays import GOLDEN, blocks, covered, offsets_of, owners, r
 from ledgerloom.llm.corpus import batch_udf, for_python, map_batches, text_batches, text_bytes
 from ledgerloom.llm.strings import Strings, struct_array
 
-# No UTF-8 text has this byte. It ends a text, and fills the history before one.
+# No UTF-8 text has this byte.
 _END = 0xFF
+# The commonest bytes of text in Latin letters take one nibble, the next take two, and all others three.
+_ONE_NIBBLE, _TWO_NIBBLES = b" etaoinsrhldcu", b"mfpgwyb,.vk\n-xq\xc3"
 _HISTORY = 8
-# The contexts are the last 2, 4 and 6 bytes, and the length and last 4 bytes of the word so far.
-_ORDERS, _WORD_BYTES = (2, 4, 6), 4
+# The contexts are the last 3, 5 and 7 nibbles, and the length and last 5 nibbles of the word so far.
+_ORDERS, _WORD_NIBBLES = (3, 5, 7), 5
 _PREDICTORS = len(_ORDERS) + 1
-# The weights with which a text starts, if none, the first, the second or both of the last two contexts are attested.
-_FIRST_WEIGHTS = np.array(
-    [[0.5, 0.35, 0.1, 0.35], [0.5, 0.35, 0.1, 0.35], [0.2, 0.5, 0.25, 0.15], [0.15, 0.45, 0.25, 0.25]], np.float32
-)
+# The weights with which a text starts: unless and if the last two contexts are both attested.
+_FIRST_WEIGHTS = np.array([[0.25, 0.4, 0.25, 0.2], [0.1, 0.5, 0.35, 0.2]], np.float32)
 _ATTESTED_FROM = 12
 _PRIOR_COUNT = 0.2
-_MIXER_RATE, _MAP_RATE = 0.002, 0.002
-_MAP_BUCKETS = 12
+_MIXER_RATE, _MAP_RATE = 0.002, 0.004
+# The map has a gain for each whole nat of log odds, and learns from every fifth bit.
+_MAP_BUCKETS, _MAP_STRIDE = 12, 5
 # Log odds are stored as a signed byte, in these steps. The lowest bit says whether the context is attested.
 _ODDS_STEP = 0.1
 
-# The mixer learns after every stretch of bytes. It restarts after so many, so that long texts are scored in parallel.
-_STRETCH, _STRETCHES_PER_LANE = 128, 64
+# The mixer learns after every stretch of nibbles. It restarts after so many, so that a long text runs in parallel.
+_STRETCH, _STRETCHES_PER_LANE = 192, 48
 _LANES_AT_ONCE = 32
 _BATCH_BYTES = 1 << 20
 _PAGE_CELLS = 1 << 16
@@ -81,11 +83,10 @@ def score_bits(docs: DataFrame, predictors: np.ndarray, output: str = "compressi
 def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:
     """The bits that each text costs."""
     stream, is_coded, n_stretches = _lay_out(texts)
-    inputs = np.empty((len(is_coded) // _STRETCH, _PREDICTORS, 2, _STRETCH), np.uint32)
-    for part, predictor, half, cells in _cells(stream, predictors.shape[1]):
+    inputs = np.empty((len(is_coded) // _STRETCH, _PREDICTORS, _STRETCH), np.uint32)
+    for part, predictor, cells in _cells(stream, predictors.shape[1]):
         found = predictors[predictor].take(cells) * is_coded[part]
-        inputs[part.start // _STRETCH : part.stop // _STRETCH, predictor, half] = found.reshape(-1, _STRETCH)
-    inputs = inputs.reshape(len(inputs), _PREDICTORS, -1).view(np.int8)
+        inputs[part.start // _STRETCH : part.stop // _STRETCH, predictor] = found.reshape(-1, _STRETCH)
 
     n_lanes = -(-n_stretches // _STRETCHES_PER_LANE)
     text, skipped = owners(n_lanes), ranges(0, n_lanes) * _STRETCHES_PER_LANE
@@ -94,10 +95,10 @@ def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:
     nats, longest_first = np.zeros(len(text)), np.argsort(-lengths)
     for part in blocks(len(text), _LANES_AT_ONCE):
         lanes = longest_first[part]
-        nats[lanes] = _mix(inputs, firsts[lanes], lengths[lanes])
+        nats[lanes] = _mix(inputs.view(np.int8), firsts[lanes], lengths[lanes])
     # Filling has even odds under every predictor, so it costs one bit for each of its bits and teaches nothing.
-    filling = n_stretches * _STRETCH - texts.lengths - 1
-    return np.bincount(text, nats, len(texts)) / math.log(2) - 8 * filling
+    filling = np.bincount(owners(n_stretches), np.count_nonzero(~is_coded.reshape(-1, _STRETCH), axis=1), len(texts))
+    return np.bincount(text, nats, len(texts)) / math.log(2) - 4 * filling
 
 
 def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -107,61 +108,72 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """
     weights = np.tile(_FIRST_WEIGHTS * _ODDS_STEP, (len(firsts), 1, 1))
     gains, nats = np.ones(len(firsts) * _MAP_BUCKETS, np.float32), np.zeros(len(firsts))
-    gates, first_buckets = np.arange(4, dtype=np.int8)[:, None], np.arange(len(firsts))[:, None] * _MAP_BUCKETS
+    first_buckets = np.arange(len(firsts), dtype=np.int32)[:, None] * _MAP_BUCKETS
     for step in range(lengths[0]):
         active = np.count_nonzero(lengths > step)
         stored = inputs[firsts[:active] + step]
-        odds = (stored & -2).astype(np.float32)
-        is_open = ((stored[:, -2:-1] & 1) + 2 * (stored[:, -1:] & 1) == gates).astype(np.float32)
-        mixed = np.einsum("lgb,lgb->lb", weights[:active] @ odds, is_open)
+        odds, gate = (stored & -2).astype(np.float32), (stored[:, -2] & stored[:, -1] & 1).astype(np.float32)
+        by_gate = weights[:active] @ odds
+        mixed = by_gate[:, 0] + gate * (by_gate[:, 1] - by_gate[:, 0])
 
-        buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int64) + first_buckets[:active]
-        against = np.exp(-(mixed * gains.take(buckets)).clip(-16, 16))
+        buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int32) + first_buckets[:active]
+        against = np.exp((mixed * (-gains).take(buckets)).clip(-16, 16))
         total = 1 + against
         nats[:active] += np.log(total).sum(axis=1)
 
         error = against / total
-        is_open *= error[:, None]
-        weights[:active] += (_MIXER_RATE * _ODDS_STEP * is_open @ odds.mT).clip(-0.1, 0.1) * _ODDS_STEP
-        gains += (_MAP_RATE * np.bincount(buckets.ravel(), (error * mixed).ravel(), len(gains))).clip(-0.1, 0.1)
+        np.subtract(error, np.multiply(error, gate, out=by_gate[:, 1]), out=by_gate[:, 0])
+        weights[:active] += (by_gate @ odds.mT * (_MIXER_RATE * _ODDS_STEP)).clip(-0.1, 0.1) * _ODDS_STEP
+        buckets, error, mixed = (values[:, ::_MAP_STRIDE].ravel() for values in (buckets, error, mixed))
+        gains += (_MAP_RATE * np.bincount(buckets, error * mixed, len(gains))).clip(-0.1, 0.1)
     return nats
 
 
-def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts behind a history of end marks, each filled up to whole stretches with at least as many more.
+def _spell(byte: int) -> list[int]:
+    """The nibbles of a byte, each with its place in the byte's code above it, filled up to four with 0xFF."""
+    if byte in _ONE_NIBBLE:
+        return [_ONE_NIBBLE.index(byte), 0xFF, 0xFF, 0xFF]
+    if byte in _TWO_NIBBLES:
+        return [14, 0x10 | _TWO_NIBBLES.index(byte), 0xFF, 0xFF]
+    return [15, 0x20 | byte >> 4, 0x30 | byte & 15, 0xFF]
 
-    Also returns which bytes after that history are coded, and how many stretches each text takes.
-    """
-    n_stretches = -(-(texts.lengths + _HISTORY) // _STRETCH)
-    bounds = offsets_of(n_stretches * _STRETCH)
-    starts, size = bounds[:-1], bounds[-1]
-    stream = np.full(_HISTORY + size, _END, np.uint8)
-    stream[_HISTORY:][covered(size, starts, starts + texts.lengths)] = texts.lower().data
-    return stream, covered(size, starts, starts + texts.lengths + 1), n_stretches
 
+_SPELLINGS = np.array([_spell(byte) for byte in range(256)], np.uint8)
 
-def _cells(stream: np.ndarray, n_cells: int) -> Iterator[tuple[slice, int, int, np.ndarray]]:
-    """The cell of each half byte under each predictor, for a cache's worth of bytes at a time.
 
-    A context hashes to a row of 16 cells for the high half of the next byte. The 16 rows after it are for the low half.
-    """
-    coded = stream[_HISTORY:]
-    histories = np.ndarray(len(coded), "<u8", stream, strides=1)
-    word_length = _word_lengths(stream[_HISTORY - 1 : -1])
-    for part in blocks(len(coded), 128 * _STRETCH):
-        history, length = histories[part].copy(), word_length[part].astype(np.uint64)
-        word = (history >> 64 - 8 * (length + 1).clip(2, _WORD_BYTES) << 8) + length
-        halves = coded[part].astype(np.int64) >> 4, coded[part].astype(np.int64) + 16
-        for predictor, context in enumerate([*(history >> 64 - 8 * order for order in _ORDERS), word]):
-            row = (context * GOLDEN >> 65 - n_cells.bit_length()).view(np.int64) & -16
-            for half, offsets in enumerate(halves):
-                yield part, predictor, half, row + offsets & n_cells - 1
+def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nibbles of the texts behind a history of spaces, each filled up to whole stretches with as many more.
 
+    Also returns which nibbles after that history are coded, and how many stretches each text takes.
+    """
+    ended = np.insert(texts.lower().data, texts.offsets[1:], _END)
+    nibbles = np.frombuffer(_SPELLINGS.view(np.uint32).take(ended).tobytes().translate(None, b"\xff"), np.uint8)
+    code_sizes = np.frombuffer(ended.tobytes().translate(bytes((_SPELLINGS != 0xFF).sum(axis=1).tolist())), np.uint8)
+    lengths = np.add.reduceat(code_sizes, offsets_of(texts.lengths + 1)[:-1], dtype=np.int64)
 
-def _word_lengths(previous: np.ndarray) -> np.ndarray:
-    """How many bytes of a word end with each byte."""
-    places = np.arange(len(previous), dtype=np.int32)
-    return places - np.maximum.accumulate(places * ((previous <= ord(" ")) | (previous == _END)))
+    n_stretches = -(-(lengths + _HISTORY) // _STRETCH)
+    bounds = offsets_of(n_stretches * _STRETCH)
+    is_coded = covered(bounds[-1], bounds[:-1], bounds[:-1] + lengths)
+    stream = np.zeros(_HISTORY + bounds[-1], np.uint8)
+    stream[_HISTORY:][is_coded] = nibbles
+    return stream, is_coded, n_stretches
+
+
+def _cells(stream: np.ndarray, n_cells: int) -> Iterator[tuple[slice, int, np.ndarray]]:
+    """The cell of each nibble under each predictor, a cache's worth at a time. A context hashes to 16 cells."""
+    for part in blocks(len(stream) - _HISTORY, 256 * _STRETCH):
+        symbols = stream[part.start : part.stop + _HISTORY]
+        history, word_length = (symbols[:-1] & 15).astype(np.uint32), np.zeros(part.stop - part.start, np.uint8)
+        for width in (1, 2, 4):
+            history = history[:-width] << 4 * width | history[width:]
+        for back in range(_HISTORY):
+            word_length = (word_length + 1) * (symbols[back : back - _HISTORY] != 0)
+        word_length, coded = word_length.astype(np.uint32), symbols[_HISTORY:].astype(np.uint32)
+        word = history & (16 << 4 * word_length.clip(1, _WORD_NIBBLES - 1)) - 1 | word_length << 4 * _WORD_NIBBLES
+        nibble, place = coded & 15, coded >> 4
+        for predictor, context in enumerate([*(history & 16**order - 1 for order in _ORDERS), word]):
+            row = (context << 2 | place) * np.uint32(GOLDEN >> 32) >> 37 - n_cells.bit_length()
+            yield part, predictor, (row << 4 | nibble).astype(np.int64)
 
 
 def _count_nibbles(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -172,7 +184,7 @@ def _count_nibbles(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield _count_pages(counts)
             counts[:], counted = 0, 0
         counted += len(stream)
-        for part, predictor, _, cells in _cells(stream, counts.shape[1]):
+        for part, predictor, cells in _cells(stream, counts.shape[1]):
             np.add.at(counts[predictor], cells, is_coded[part].astype(np.uint32))
     if counted:
         yield _count_pages(counts)

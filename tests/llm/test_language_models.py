@@ -69,7 +69,7 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(predictors, monkeypat
 
     def without_end_mark(texts):
         stream, is_coded, n_stretches = lay_out(texts)
-        return stream, is_coded & np.roll(is_coded, -1), n_stretches
+        return stream, is_coded & np.roll(is_coded, -3), n_stretches
 
     monkeypatch.setattr(context_mixing, "_lay_out", without_end_mark)
     start = prose(random.Random(5), 70).encode()
@@ -86,7 +86,7 @@ def test_every_row_is_scored_as_if_it_were_alone(spark, predictors):
         assert tuple(row.compression) == pytest.approx((-alone * math.log10(2), alone, alone / n_bytes), rel=1e-4)
 
 
-def test_without_training_every_byte_costs_eight_bits(spark):
+def test_without_training_every_nibble_costs_four_bits(spark):
     nothing = learn_bit_predictors(documents(spark, []), table_bits=16)
-    assert bits(["", "four"], nothing) == pytest.approx([8, 40], abs=1e-3)
+    assert bits(["", "four"], nothing) == pytest.approx([4 * 3, 4 * (2 + 1 + 1 + 1 + 3)], abs=1e-3)
     assert score_bits(documents(spark, []), nothing).collect() == []
