@@ -94,9 +94,10 @@ def merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return owner[opens], starts[opens], reach[np.roll(opens, -1)]
 
 
-def blocks(length: int, size: int) -> list[slice]:
+def blocks(length: int, size: int, backwards: bool = False) -> Iterator[slice]:
     """Cut a range into slices of at most ``size``."""
-    return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+    starts = range(0, length, size)
+    return (slice(start, min(start + size, length)) for start in (reversed(starts) if backwards else starts))
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -50,7 +50,7 @@ class _Text:
         self.position_type = np.int32 if len(symbols) < 2**31 else np.int64
         self.is_rising = space.array(len(symbols), bool)
         self.is_rising[-1] = True
-        for part in reversed(space.blocks(len(symbols) - 1)):
+        for part in space.blocks(len(symbols) - 1, backwards=True):
             here, following = symbols[part], symbols[part.start + 1 : part.stop + 1]
             steps = np.flatnonzero(here != following)
             rises = np.append(here[steps] < following[steps], self.is_rising[part.stop])
@@ -131,7 +131,7 @@ class _Text:
         # A sweep queues all its seeds before it yields, so the second one may overwrite the first one's result.
         seeds = (
             (positions[part][::-1], common[part.start + 1 : part.stop + 1][::-1])
-            for part in reversed(self.space.blocks(filled))
+            for part in self.space.blocks(filled, backwards=True)
         )
         free = size
         for found, shared in self._sweep(seeds, -1, limit):

@@ -6,10 +6,11 @@ The files have no name and are private to one attempt of one task. They vanish w
 from __future__ import annotations
 
 import heapq
+import os
+import struct
 import tempfile
 import weakref
-from collections import deque
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import IO
@@ -24,6 +25,10 @@ from ledgerloom.session import shared_folder
 
 SPILL_FOLDER_SETTING = "spark.ledgerloom.spillDir"
 
+# A page of a queue starts with where the next page of its priority is, and with its own size.
+_PAGE_HEADER = struct.Struct("<qq")
+_NO_PAGE = -1
+
 
 def spill_folder(spark: SparkSession) -> str:
     """The shared folder, or ``spark.ledgerloom.spillDir``, which is needed where that is not a mounted path."""
@@ -44,20 +49,20 @@ class Workspace:
     @property
     def block(self) -> int:
         """How many items a step may work on at once."""
-        return max(2, self.memory_bytes >> 10)
+        return max(2, self.memory_bytes >> 9)
 
-    def blocks(self, length: int) -> list[slice]:
-        return blocks(length, self.block)
+    def blocks(self, length: int, backwards: bool = False) -> Iterator[slice]:
+        return blocks(length, self.block, backwards)
 
     def file(self) -> IO[bytes]:
         """A file that stays in memory for as long as it is small."""
         Path(self.folder).mkdir(parents=True, exist_ok=True)
-        return tempfile.SpooledTemporaryFile(self.memory_bytes // 8, dir=self.folder)
+        return tempfile.SpooledTemporaryFile(self.memory_bytes // 16, dir=self.folder)
 
     def array(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        """Zeros: in memory while all live arrays take at most a third of it, and else mapped from a file."""
+        """Zeros: in memory while all live arrays take at most a quarter of it, and else mapped from a file."""
         size = length * np.dtype(dtype).itemsize
-        if self._array_bytes + size <= self.memory_bytes // 3:
+        if self._array_bytes + size <= self.memory_bytes // 4:
             array = np.zeros(length, dtype)
             self._account(size)
             weakref.finalize(array, self._account, -size)
@@ -70,12 +75,13 @@ class Workspace:
         self._array_bytes += size
 
 
-@dataclass
+@dataclass(slots=True)
 class _Waiting:
-    """The items of one priority: first those on disk, as pages of offset and count, then those in memory."""
+    """The items of one priority: first a chain of pages on disk, then those in memory."""
 
-    pages: deque[tuple[int, int]] = field(default_factory=deque)
-    arrays: list[np.ndarray] = field(default_factory=list)
+    first_page: int = _NO_PAGE
+    last_page: int = _NO_PAGE
+    held: bytearray = field(default_factory=bytearray)
 
 
 class DiskQueue:
@@ -98,26 +104,23 @@ class DiskQueue:
         if priority not in self._waiting:
             heapq.heappush(self._priorities, priority)
             self._waiting[priority] = _Waiting()
-        self._waiting[priority].arrays.append(items.copy())
+        self._waiting[priority].held += items.tobytes()
         self._bytes_held += items.nbytes
-        if self._bytes_held > self._space.memory_bytes // 8:
+        if self._bytes_held > self._space.memory_bytes // 16:
             self._spill()
 
     def pop(self) -> np.ndarray:
         """The next items of the lowest priority, at most a block of them."""
         waiting = self._waiting[self.lowest]
-        if waiting.pages:
-            offset, count = waiting.pages.popleft()
-            self._file.seek(offset)
-            items = np.frombuffer(self._file.read(8 * count), np.int64)
+        if waiting.first_page == _NO_PAGE:
+            data = self._take_block(waiting)
         else:
-            held = waiting.arrays[0] if len(waiting.arrays) == 1 else np.concatenate(waiting.arrays)
-            items, rest = held[: self._space.block], held[self._space.block :]
-            waiting.arrays = [rest] if len(rest) else []
-            self._bytes_held -= items.nbytes
-        if not waiting.pages and not waiting.arrays:
+            self._file.seek(waiting.first_page)
+            waiting.first_page, size = _PAGE_HEADER.unpack(self._file.read(_PAGE_HEADER.size))
+            data = self._file.read(size)
+        if waiting.first_page == _NO_PAGE and not waiting.held:
             del self._waiting[heapq.heappop(self._priorities)]
-        return items
+        return np.frombuffer(data, np.int64)
 
     def pop_all(self, priority: Hashable) -> np.ndarray:
         """All items of ``priority``, which none may precede."""
@@ -129,12 +132,20 @@ class DiskQueue:
     def close(self) -> None:
         self._file.close()
 
+    def _take_block(self, waiting: _Waiting) -> bytearray:
+        data = waiting.held[: 8 * self._space.block]
+        del waiting.held[: len(data)]
+        self._bytes_held -= len(data)
+        return data
+
     def _spill(self) -> None:
-        self._file.seek(0, 2)
         for waiting in self._waiting.values():
-            if waiting.arrays:
-                items, waiting.arrays = np.concatenate(waiting.arrays), []
-                for page in self._space.blocks(len(items)):
-                    waiting.pages.append((self._file.tell(), page.stop - page.start))
-                    self._file.write(items[page].tobytes())
-        self._bytes_held = 0
+            while data := self._take_block(waiting):
+                page = self._file.seek(0, os.SEEK_END)
+                self._file.write(_PAGE_HEADER.pack(_NO_PAGE, len(data)) + data)
+                if waiting.first_page == _NO_PAGE:
+                    waiting.first_page = page
+                else:
+                    self._file.seek(waiting.last_page)
+                    self._file.write(page.to_bytes(8, "little"))
+                waiting.last_page = page

@@ -119,7 +119,7 @@ def test_a_small_corpus_is_one_shard(spark, small):
 
 
 def run_pipeline(spark, folder, rows, item):
-    columns = [(doc_id, text, lang, None, text and len(text)) for doc_id, text, lang in rows]
+    columns = [(doc_id, text, lang, None, None if text is None else len(text)) for doc_id, text, lang in rows]
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in columns], DOCUMENTS)
     for name in ("language", "deduplicated", "keeper"):
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
