@@ -26,7 +26,7 @@ from ledgerloom.session import shared_folder
 SPILL_FOLDER_SETTING = "spark.ledgerloom.spillDir"
 
 # A page of a queue starts with where the next page of its priority is, and with its own size.
-_PAGE_HEADER = struct.Struct("<qq")
+_PAGE_HEADER = "<qq"
 _NO_PAGE = -1
 
 
@@ -116,7 +116,7 @@ class DiskQueue:
             data = self._take_block(waiting)
         else:
             self._file.seek(waiting.first_page)
-            waiting.first_page, size = _PAGE_HEADER.unpack(self._file.read(_PAGE_HEADER.size))
+            waiting.first_page, size = struct.unpack(_PAGE_HEADER, self._file.read(struct.calcsize(_PAGE_HEADER)))
             data = self._file.read(size)
         if waiting.first_page == _NO_PAGE and not waiting.held:
             del self._waiting[heapq.heappop(self._priorities)]
@@ -142,7 +142,7 @@ class DiskQueue:
         for waiting in self._waiting.values():
             while data := self._take_block(waiting):
                 page = self._file.seek(0, os.SEEK_END)
-                self._file.write(_PAGE_HEADER.pack(_NO_PAGE, len(data)) + data)
+                self._file.write(struct.pack(_PAGE_HEADER, _NO_PAGE, len(data)) + data)
                 if waiting.first_page == _NO_PAGE:
                     waiting.first_page = page
                 else:
