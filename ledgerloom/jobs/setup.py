@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.frames import first_per_key, pin
 from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.sources.files import FileSystem
-from ledgerloom.sources.parquet import read_table, table_path
+from ledgerloom.sources.parquet import is_stored, read_table, table_path
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import (
     APP_USERS,
@@ -45,7 +45,7 @@ def adopt_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:
     with warehouse.transaction() as change:
         for table in tables:
             if not change.has(table):
-                change.adopt(table, other.folders(table) if other.number else [table_path(folder, table)])
+                change.adopt(table, other.folders(table) if is_stored(other, table) else [table_path(folder, table)])
 
 
 def rebuild_holdings(warehouse: Warehouse) -> None:

@@ -116,7 +116,13 @@ def first_overflows(holdings: DataFrame, transactions: DataFrame, unit: Sequence
 
     alone = sums.where(overflows(F.col("own"))).select("user_id", *unit)
     so_far = F.try_sum("own").over(Window.partitionBy(*direction).orderBy(*unit))
-    together = sums.join(alone, "user_id", "left_anti").withColumn("so_far", so_far).where(overflows(F.col("so_far")))
+    at_risk = sums.groupBy(*direction, "total_amount").agg(F.try_sum("own").alias("all")).where(overflows(F.col("all")))
+    together = (
+        sums.join(at_risk, direction, "left_semi")
+        .join(alone, "user_id", "left_anti")
+        .withColumn("so_far", so_far)
+        .where(overflows(F.col("so_far")))
+    )
     return stack(alone, first_per_key(together, ["user_id"], unit)).select(*unit).distinct()
 
 

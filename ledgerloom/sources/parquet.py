@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.files import FileSystem
+from ledgerloom.sources.warehouse import Version, Warehouse
 from ledgerloom.tables import Table
 
 
@@ -24,7 +25,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Read several tables; those of a warehouse all come from the same commit."""
     stored = Warehouse(spark, folder).version()
-    return [
-        stored.read(table) if stored.number else spark.read.schema(table.ddl).parquet(table_path(folder, table))
-        for table in tables
-    ]
+
+    def from_files(table: Table) -> DataFrame:
+        return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+
+    return [stored.read(table) if is_stored(stored, table) else from_files(table) for table in tables]
+
+
+def is_stored(version: Version, table: Table) -> bool:
+    """Whether a folder is a warehouse that answers for a table, if only to say that it is empty."""
+    if version.has(table) or not version.number:
+        return version.has(table)
+    return not FileSystem(version.spark, version.root).exists(table_path(version.root, table))
