@@ -112,8 +112,11 @@ def recompress(hashes: np.ndarray, reach: int) -> Symbols:
 
 
 def window_anchors(hashes: np.ndarray, window: int, grams: np.ndarray, gram: int) -> np.ndarray:
-    """For the window at each word, the longest symbol that it decides; ties go by name, then by place."""
-    symbols = recompress(hashes, window)
+    """For the window at each word, the longest symbol that it decides; ties go by name, then by place.
+
+    Only symbols that two thirds of a window decide take part, so that each can serve several windows in a row.
+    """
+    symbols = recompress(hashes, 2 * window // 3)
     needed = np.maximum(symbols.decided_to, symbols.starts + gram)
     width = np.where(needed <= len(hashes), needed - symbols.decided_from, 0)
     length = np.minimum(symbols.ends - symbols.starts, 255).astype(np.uint64)
