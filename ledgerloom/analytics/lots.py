@@ -18,7 +18,7 @@ from ledgerloom.functions.flows import is_inflow
 from ledgerloom.operators.frames import pin
 from ledgerloom.operators.holdings import movements, with_signed_amount
 from ledgerloom.operators.prices import with_latest_price, with_price_then
-from ledgerloom.operators.timeline import Timeline, highest, last_seen, lowest, total
+from ledgerloom.operators.timeline import Timeline, highest, last_seen, total
 from ledgerloom.tables import POSITION
 
 
@@ -144,8 +144,7 @@ def _stock(rows: DataFrame, like: DataFrame | None = None) -> Timeline:
     """Add all that was ``acquired`` so far, and what is held before and after each transaction."""
     return (
         Timeline(with_signed_amount(rows), POSITION, TIME_ORDER, like)
-        .running(balance=total("signed_amount"), acquired=total(F.greatest("signed_amount", F.lit(0))))
-        .running(lowest_balance=lowest("balance"), before=True)
+        .balances("lowest_balance", balance="signed_amount", acquired=F.greatest("signed_amount", F.lit(0)))
         .derive(unclamped=subtract("balance", F.least("lowest_balance", F.lit(0))))
         .derive(held=F.greatest("unclamped", F.lit(0)), held_before=subtract("unclamped", "signed_amount"))
     )

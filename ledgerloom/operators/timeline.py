@@ -47,6 +47,10 @@ class Running:
     merge: Callable[[Column, Column, DataType], Column]
     depends_on_order: bool = False
 
+    def continued(self, earlier: Column, later: Column, dtype: DataType) -> Column:
+        """Merge two partial results, either of which may be null."""
+        return F.coalesce(self.merge(earlier, later, dtype), later, earlier)
+
 
 def total(value: ColumnOrName) -> Running:
     """The sum so far, exact for decimals."""
@@ -96,7 +100,8 @@ class Timeline:
         self._keys, self._order = list(keys), list(order)
         self._cuts, self._cut_count, most_cuts = self._find_cuts(rows if like is None else like)
         if self.is_sliced:
-            rows = self._with_slice(rows if like is None else pin(rows), most_cuts)
+            sliced = self._with_slice(rows, most_cuts)
+            rows = sliced if like is None else pin(sliced)
         self._rows = rows
 
     @property
@@ -141,10 +146,39 @@ class Timeline:
             nearest = F.min_by(name, place) if backwards else F.max_by(name, place)
             summaries.append((nearest if running.depends_on_order else running.fold(name)).alias(name))
             carried.append(running.fold(name).over(earlier_slices).alias(name))
-            merged[name] = F.coalesce(running.merge(earlier, later, rows.schema[name].dataType), later, earlier)
+            merged[name] = running.continued(earlier, later, rows.schema[name].dataType)
         slices = stack(inputs.where(F.col("_hot") & has_input), self._slices).groupBy(*self._groups).agg(*summaries)
         return self._carry(rows, slices.withColumn("_carried", F.struct(*carried)), merged)
 
+    def balances(self, lowest_before: str, **changes: ColumnOrName) -> Timeline:
+        """Add the running total of each of ``changes``, and the least that the first has been before each row.
+
+        Two calls of ``running`` give the same, but need two summaries of each slice instead of one.
+        """
+        first, in_slice = next(iter(changes)), self._in_slice(self._order)
+        so_far, before = (in_slice.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+        summed = self._rows.withColumns({name: F.sum(change).over(so_far) for name, change in changes.items()})
+        rows = summed.withColumn(lowest_before, F.min(first).over(before))
+        if not self.is_sliced:
+            return self._continue(rows)
+
+        def raised(name: str, opening: Column) -> Column:
+            return total(name).continued(opening, F.col(name), rows.schema[name].dataType)
+
+        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        slices = (
+            summed.where("_hot")
+            .groupBy(*self._groups)
+            .agg(F.min(first).alias(lowest_before), *(F.sum(change).alias(name) for name, change in changes.items()))
+            .withColumns({name: F.sum(name).over(earlier_slices) for name in changes})
+            .withColumn(lowest_before, F.min(raised(lowest_before, F.col(first))).over(earlier_slices))
+            .withColumn("_carried", F.struct(*changes, lowest_before))
+        )
+        carried = F.col("_carried")
+        merged = {name: raised(name, carried[name]) for name in changes}
+        merged[lowest_before] = F.least(carried[lowest_before], raised(lowest_before, carried[first]))
+        return self._carry(rows, slices, merged)
+
     def recent(self, name: str, value: Column, count: int) -> Timeline:
         """Add the array of the last ``count`` non-null values before each row, nearest first."""
 

@@ -65,6 +65,22 @@ def test_running_aggregates(before, backwards):
     assert mapping(result.rows, "id", *aggregates) == expected
 
 
+@pytest.mark.parametrize("change", ["amount", "x"])
+def test_balances_and_their_lows_carry_over_slices(change):
+    rows = skewed_rows(900)
+    skewed = frame(SCHEMA, rows)
+    result = Timeline(skewed, ["key"], ["at", "id"], like=skewed).balances("low", balance=change, n=F.lit(1))
+
+    expected, states = {}, defaultdict(lambda: (None, None, 0))
+    for row in sorted(rows, key=place_in_time):
+        balance, low, count = states[row["key"]]
+        low = balance if low is None else min(low, balance)
+        balance = balance if row[change] is None else (balance or 0) + row[change]
+        expected[row["id"]] = states[row["key"]] = balance, low, count + 1
+    assert result.is_sliced
+    assert mapping(result.rows, "id", "balance", "low", "n") == expected
+
+
 def test_recent_values_reach_back_over_many_slices():
     rows = skewed_rows(900)
     result = Timeline(frame(SCHEMA, rows), ["key"], ["at", "id"]).recent("recent", F.col("x"), 4)
