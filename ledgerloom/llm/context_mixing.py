@@ -1,6 +1,6 @@
 """Score texts by online logistic context mixing, as the PAQ compressors do (Mahoney, 2005).
 
-A text is its bytes with A to Z lower-cased, and then an end mark. Every bit is predicted under several hashed
+A text is its bytes with A to Z lower-cased, and then an end mark. Every bit is predicted under several
 contexts, from how often it followed them in the whole training corpus. A mixer adds the predictions as log
 odds, with a set of weights that is gated by whether the long contexts are well attested. An adaptive
 probability map then refines the sum. Mixer and map learn from each stretch of a text after they have scored
@@ -8,23 +8,37 @@ it, and start afresh for every text, so a score is a true probability that no ot
 
 As in PAQ, a context's statistics are kept by nibbles, so one look-up serves four bits. Bytes are spelled in a
 prefix code of one to three nibbles, which leaves fewer bits to predict.
+
+Every context has counts of its own, so the model grows with the corpus. The commonest contexts are broadcast in a
+hash table, and all others are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-
-from ledgerloom.llm.arrays import GOLDEN, blocks, covered, offsets_of, owners, ranges
-from ledgerloom.llm.corpus import batch_udf, for_python, map_batches, text_batches, text_bytes
-from ledgerloom.llm.strings import Strings, struct_array
+from pyspark.sql import functions as F
+
+from ledgerloom.llm.arrays import blocks, changes, covered, offsets_of, owners, ranges
+from ledgerloom.llm.context_counts import ODDS_STEP, ContextTable, add_counts, commonest, context_odds, count_pages
+from ledgerloom.llm.corpus import (
+    batch_udf,
+    for_python,
+    look_up,
+    map_batches,
+    store,
+    text_batches,
+    text_bytes,
+    unused_name,
+)
+from ledgerloom.llm.strings import Strings, list_array, struct_array
 
 # No UTF-8 text has this byte.
 _END = 0xFF
@@ -34,59 +48,130 @@ _HISTORY = 8
 # The contexts are the last 3, 5 and 7 nibbles, and the length and last 5 nibbles of the word so far.
 _ORDERS, _WORD_NIBBLES = (3, 5, 7), 5
 _PREDICTORS = len(_ORDERS) + 1
+# A position holds, from its lowest bit: a nibble, its place in the byte's code, the word's length and the history.
+_PLACE_AT, _LENGTH_AT, _HISTORY_AT, _PREDICTOR_AT = 4, 9, 13, 61
 # The weights with which a text starts: unless and if the last two contexts are both attested.
 _FIRST_WEIGHTS = np.array([[0.25, 0.4, 0.25, 0.2], [0.1, 0.5, 0.35, 0.2]], np.float32)
-_ATTESTED_FROM = 12
-_PRIOR_COUNT = 0.2
 _MIXER_RATE, _MAP_RATE = 0.002, 0.004
 # The map has a gain for each whole nat of log odds, and learns from every fifth bit.
 _MAP_BUCKETS, _MAP_STRIDE = 12, 5
-# Log odds are stored as a signed byte, in these steps. The lowest bit says whether the context is attested.
-_ODDS_STEP = 0.1
 
 # The mixer learns after every stretch of nibbles. It restarts after so many, so that a long text runs in parallel.
 _STRETCH, _STRETCHES_PER_LANE = 192, 48
 _LANES_AT_ONCE = 32
 _BATCH_BYTES = 1 << 20
-_PAGE_CELLS = 1 << 16
+_POSITIONS_AT_ONCE = 128 * _STRETCH
+_POSITIONS_COMBINED = 1_500_000
+# Counts are added up in pages, of which there is one more for every so many bytes of text.
+_LEAST_PAGES, _BYTES_PER_PAGE = 256, 2 << 20
+
+
+@dataclass(frozen=True)
+class BitPredictors:
+    """The ``common`` contexts in memory, and the stored ``odds`` of each other ``context`` if there are any."""
+
+    common: ContextTable
+    rare: DataFrame | None
 
 
-def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> np.ndarray:
-    """Count all texts into ``2 ** table_bits`` cells for each predictor, and return the cells' log odds.
+def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> BitPredictors:
+    """Count what follows each context in all texts, and return the log odds of its bits.
 
-    The result takes ``16 * 2 ** table_bits`` bytes however large the corpus is. Null text is empty, repeated
-    rows count each time, and without any rows every bit is even odds.
+    The common contexts take at most ``16 * 2 ** table_bits`` bytes, which has no bearing on any score. Null text is
+    empty, repeated rows count each time, and in a context that was never seen every bit is even odds.
     """
     if not 16 <= table_bits <= 26:
         raise ValueError("table_bits must be between 16 and 26")
-    texts = for_python(docs.select(text_bytes().alias("text")))
-    counts = map_batches(texts, partial(_count_nibbles, table_bits), "page int, cells binary")
-    pages = map_batches(counts.repartition("page"), _log_odds_pages, "page int, cells binary").toArrow()
-    table = np.zeros((_PREDICTORS, 1 << table_bits), np.uint32)
-    for page, cells in zip(pages["page"].to_pylist(), pages["cells"].to_pylist()):
-        table.reshape(-1, _PAGE_CELLS)[page] = _unzip(cells)
-    return table
+    texts = docs.select(text_bytes().alias("text"))
+    n_pages = _LEAST_PAGES + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_PAGE
+    pages = map_batches(for_python(texts), partial(_count_nibbles, n_pages), "page long, size long, cells binary")
+    return BitPredictors(*commonest(store(context_odds(pages)), 1 << table_bits - 1))
 
 
-def score_bits(docs: DataFrame, predictors: np.ndarray, output: str = "compression") -> DataFrame:
+def score_bits(docs: DataFrame, predictors: BitPredictors, output: str = "compression") -> DataFrame:
     """Add to each document the ``log10_prob`` of its whole text, and the ``bits`` and ``bits_per_byte`` that it costs.
 
     The end mark counts as a byte, and is all that a null or empty text costs. Only the text is looked at, so
-    repeated rows and null ids are nothing special.
+    repeated rows and null ids are nothing special. With rare contexts, ``docs`` is read twice and must not change.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([_zip(page) for page in predictors.reshape(-1, _PAGE_CELLS)])
+    shared = docs.sparkSession.sparkContext.broadcast(predictors.common)
     returns = "struct<log10_prob: double, bits: double, bits_per_byte: double>"
-    score = batch_udf(_Scorer(shared).score, returns, _BATCH_BYTES, movable=True)
-    return for_python(docs).withColumn(output, score(text_bytes()))
-
-
-def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:
-    """The bits that each text costs."""
+    score = batch_udf(partial(_score, shared), returns, _BATCH_BYTES, movable=True)
+    docs = for_python(docs)
+    if predictors.rare is None:
+        return docs.withColumn(output, score(text_bytes()))
+
+    # Texts whose hashes collide only get each other's entries besides their own.
+    text_hash, rare = F.xxhash64(text_bytes()), unused_name(docs, f"{output}_rare")
+    list_absent = batch_udf(lambda texts: _absent(Strings.of(texts), shared.value), "array<long>", _BATCH_BYTES)
+    entries = store(
+        docs.select(text_hash.alias("text_hash"), list_absent(text_bytes()).alias("contexts"))
+        .distinct()
+        .select("text_hash", F.explode("contexts").alias("context"))
+        .join(predictors.rare, "context")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("context", "odds")).alias("entries"))
+    )
+    supplied = look_up(docs, entries, {"text_hash": text_hash}, rare)
+    return supplied.withColumn(output, score(text_bytes(), F.col(rare)["entries"])).drop(rare)
+
+
+def code_lengths(texts: Strings, predictors: BitPredictors) -> np.ndarray:
+    """The bits that each of a few texts in memory costs."""
+    if predictors.rare is None:
+        return _code_lengths(texts, predictors.common, None)
+    absent = pa.table({"context": _absent(texts, predictors.common).flatten()})
+    entries = predictors.rare.join(predictors.rare.sparkSession.createDataFrame(absent), "context", "left_semi")
+    return _code_lengths(texts, predictors.common, ContextTable.of(entries.toArrow()))
+
+
+def _score(common: Broadcast, column: pa.Array, entries: pa.Array | None = None) -> pa.Array:
+    texts = Strings.of(column)
+    rare = None if entries is None else ContextTable.of(pa.Table.from_struct_array(entries.flatten()))
+    bits = _code_lengths(texts, common.value, rare).clip(0)
+    return struct_array(log10_prob=-bits * math.log10(2), bits=bits, bits_per_byte=bits / (texts.lengths + 1))
+
+
+def _absent(texts: Strings, common: ContextTable) -> pa.Array:
+    """For each text, its distinct contexts that are not among the common ones."""
     stream, is_coded, n_stretches = _lay_out(texts)
-    inputs = np.empty((len(is_coded) // _STRETCH, _PREDICTORS, _STRETCH), np.uint32)
-    for part, predictor, cells in _cells(stream, predictors.shape[1]):
-        found = predictors[predictor].take(cells) * is_coded[part]
-        inputs[part.start // _STRETCH : part.stop // _STRETCH, predictor] = found.reshape(-1, _STRETCH)
+    # A shorter context is at least as common as a longer one that ends in it.
+    is_open = is_coded.copy()
+    for part in blocks(len(stream), _POSITIONS_AT_ONCE):
+        longest, word = (common.rows_of(_contexts(stream[part], _PREDICTORS - back)) for back in (2, 1))
+        is_open[part] &= (longest == 0) | (word == 0)
+    places = np.flatnonzero(is_open)
+    contexts = np.concatenate([_contexts(stream[places], predictor) for predictor in range(_PREDICTORS)])
+    owner = np.tile(owners(n_stretches)[places // _STRETCH], _PREDICTORS)
+    absent = np.flatnonzero(common.rows_of(contexts) == 0)
+    absent = absent[np.lexsort((contexts[absent], owner[absent]))]
+    absent = absent[changes(owner[absent], contexts[absent])]
+    return list_array(np.searchsorted(owner[absent], np.arange(len(texts) + 1)), contexts[absent])
+
+
+def _inputs(stream: np.ndarray, is_coded: np.ndarray, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
+    """For each stretch and predictor, the stored log odds of the bits that did occur."""
+    inputs = np.empty((len(stream) // _STRETCH, _PREDICTORS, 4, _STRETCH), np.int8)
+    later_bits = np.arange(4, dtype=np.int8)[::-1, None]
+    for part in blocks(len(stream), _POSITIONS_AT_ONCE):
+        stretches = slice(part.start // _STRETCH, part.stop // _STRETCH)
+        path = (stream[part].astype(np.int8) & 15 | 16) >> later_bits
+        nodes, signs = (path >> 1).astype(np.int64), 2 * (path & 1) - 1
+        for predictor in range(_PREDICTORS):
+            contexts = _contexts(stream[part], predictor)
+            rows = common.rows_of(contexts)
+            odds = common.odds.take(rows << 4 | nodes)
+            if rare is not None:
+                absent = np.flatnonzero(rows == 0)
+                odds[:, absent] = rare.odds.take(rare.rows_of(contexts[absent]) << 4 | nodes[:, absent])
+            odds = ((odds & -2) * signs | odds & 1) * is_coded[part].view(np.int8)
+            inputs[stretches, predictor] = odds.reshape(4, -1, _STRETCH).swapaxes(0, 1)
+    return inputs.reshape(-1, _PREDICTORS, 4 * _STRETCH)
+
+
+def _code_lengths(texts: Strings, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
+    stream, is_coded, n_stretches = _lay_out(texts)
+    inputs = _inputs(stream, is_coded, common, rare)
 
     n_lanes = -(-n_stretches // _STRETCHES_PER_LANE)
     text, skipped = owners(n_lanes), ranges(0, n_lanes) * _STRETCHES_PER_LANE
@@ -95,7 +180,7 @@ def code_lengths(texts: Strings, predictors: np.ndarray) -> np.ndarray:
     nats, longest_first = np.zeros(len(text)), np.argsort(-lengths)
     for part in blocks(len(text), _LANES_AT_ONCE):
         lanes = longest_first[part]
-        nats[lanes] = _mix(inputs.view(np.int8), firsts[lanes], lengths[lanes])
+        nats[lanes] = _mix(inputs, firsts[lanes], lengths[lanes])
     # Filling has even odds under every predictor, so it costs one bit for each of its bits and teaches nothing.
     filling = np.bincount(owners(n_stretches), np.count_nonzero(~is_coded.reshape(-1, _STRETCH), axis=1), len(texts))
     return np.bincount(text, nats, len(texts)) / math.log(2) - 4 * filling
@@ -106,7 +191,7 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
     Inputs are the log odds of the bits that did occur. The map is symmetric, so it would give the other bit the rest.
     """
-    weights = np.tile(_FIRST_WEIGHTS * _ODDS_STEP, (len(firsts), 1, 1))
+    weights = np.tile(_FIRST_WEIGHTS * ODDS_STEP, (len(firsts), 1, 1))
     gains, nats = np.ones(len(firsts) * _MAP_BUCKETS, np.float32), np.zeros(len(firsts))
     first_buckets = np.arange(len(firsts), dtype=np.int32)[:, None] * _MAP_BUCKETS
     for step in range(lengths[0]):
@@ -123,7 +208,7 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
         error = against / total
         np.subtract(error, np.multiply(error, gate, out=by_gate[:, 1]), out=by_gate[:, 0])
-        weights[:active] += (by_gate @ odds.mT * (_MIXER_RATE * _ODDS_STEP)).clip(-0.1, 0.1) * _ODDS_STEP
+        weights[:active] += (by_gate @ odds.mT * (_MIXER_RATE * ODDS_STEP)).clip(-0.1, 0.1) * ODDS_STEP
         buckets, error, mixed = (values[:, ::_MAP_STRIDE].ravel() for values in (buckets, error, mixed))
         gains += (_MAP_RATE * np.bincount(buckets, error * mixed, len(gains))).clip(-0.1, 0.1)
     return nats
@@ -142,9 +227,9 @@ _SPELLINGS = np.array([_spell(byte) for byte in range(256)], np.uint8)
 
 
 def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nibbles of the texts behind a history of spaces, each filled up to whole stretches with as many more.
+    """The position of each nibble of the texts. A text starts as if behind spaces, and fills whole stretches.
 
-    Also returns which nibbles after that history are coded, and how many stretches each text takes.
+    Also returns which positions are coded rather than filling, and how many stretches each text takes.
     """
     ended = np.insert(texts.lower().data, texts.offsets[1:], _END)
     nibbles = np.frombuffer(_SPELLINGS.view(np.uint32).take(ended).tobytes().translate(None, b"\xff"), np.uint8)
@@ -154,91 +239,42 @@ def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_stretches = -(-(lengths + _HISTORY) // _STRETCH)
     bounds = offsets_of(n_stretches * _STRETCH)
     is_coded = covered(bounds[-1], bounds[:-1], bounds[:-1] + lengths)
-    stream = np.zeros(_HISTORY + bounds[-1], np.uint8)
-    stream[_HISTORY:][is_coded] = nibbles
+    symbols = np.zeros(_HISTORY + bounds[-1], np.uint8)
+    symbols[_HISTORY:][is_coded] = nibbles
+    history, word_length = (symbols[:-1] & 15).astype(np.int64), np.zeros(bounds[-1], np.uint8)
+    for width in (1, 2, 4):
+        history = history[:-width] << 4 * width | history[width:]
+    for back in range(_HISTORY):
+        word_length = (word_length + 1) * (symbols[back : back - _HISTORY] != 0)
+    stream = history << _HISTORY_AT | word_length.astype(np.int64) << _LENGTH_AT | symbols[_HISTORY:]
     return stream, is_coded, n_stretches
 
 
-def _cells(stream: np.ndarray, n_cells: int) -> Iterator[tuple[slice, int, np.ndarray]]:
-    """The cell of each nibble under each predictor, a cache's worth at a time. A context hashes to 16 cells."""
-    for part in blocks(len(stream) - _HISTORY, 256 * _STRETCH):
-        symbols = stream[part.start : part.stop + _HISTORY]
-        history, word_length = (symbols[:-1] & 15).astype(np.uint32), np.zeros(part.stop - part.start, np.uint8)
-        for width in (1, 2, 4):
-            history = history[:-width] << 4 * width | history[width:]
-        for back in range(_HISTORY):
-            word_length = (word_length + 1) * (symbols[back : back - _HISTORY] != 0)
-        word_length, coded = word_length.astype(np.uint32), symbols[_HISTORY:].astype(np.uint32)
-        word = history & (16 << 4 * word_length.clip(1, _WORD_NIBBLES - 1)) - 1 | word_length << 4 * _WORD_NIBBLES
-        nibble, place = coded & 15, coded >> 4
-        for predictor, context in enumerate([*(history & 16**order - 1 for order in _ORDERS), word]):
-            row = (context << 2 | place) * np.uint32(GOLDEN >> 32) >> 37 - n_cells.bit_length()
-            yield part, predictor, (row << 4 | nibble).astype(np.int64)
-
-
-def _count_nibbles(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    counts, counted = np.zeros((_PREDICTORS, 1 << table_bits), np.uint32), 0
-    for batch in text_batches(batches, _BATCH_BYTES):
-        stream, is_coded, _ = _lay_out(Strings.of(batch["text"]))
-        if counted + len(stream) >= 2**31:
-            yield _count_pages(counts)
-            counts[:], counted = 0, 0
-        counted += len(stream)
-        for part, predictor, cells in _cells(stream, counts.shape[1]):
-            np.add.at(counts[predictor], cells, is_coded[part].astype(np.uint32))
-    if counted:
-        yield _count_pages(counts)
+def _mask(order: int) -> int:
+    """The bits of a position that make up its context of this order."""
+    return 16**order - 1 << _HISTORY_AT | 31 << _PLACE_AT
 
 
-def _count_pages(counts: np.ndarray) -> dict:
-    pages = counts.reshape(-1, _PAGE_CELLS)
-    used = np.flatnonzero(pages.any(axis=1))
-    return {"page": used, "cells": [_zip(pages[page]) for page in used]}
+_WORD_MASKS = np.array([_mask(min(max(length, 1) + 1, _WORD_NIBBLES)) | 15 << _LENGTH_AT for length in range(16)])
 
 
-def _log_odds_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    totals = defaultdict(partial(np.zeros, _PAGE_CELLS, np.int64))
-    for batch in batches:
-        for page, cells in zip(batch["page"].to_pylist(), batch["cells"].to_pylist()):
-            totals[page] += _unzip(cells)
-    for page, counts in totals.items():
-        yield {"page": [page], "cells": [_zip(_log_odds(counts))]}
+def _contexts(positions: np.ndarray, predictor: int) -> np.ndarray:
+    """The key of each position's context. Different contexts never have the same key."""
+    mask = _mask(_ORDERS[predictor]) if predictor < len(_ORDERS) else _WORD_MASKS.take(positions >> _LENGTH_AT & 15)
+    return positions & mask | predictor << _PREDICTOR_AT
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each half byte, the log odds of its four bits, each given the bits before it."""
-    odds = np.empty((len(counts), 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = counts[0::2], counts[1::2]
-        counts = zeros + ones
-        steps = 2 * np.round(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _ODDS_STEP / 2).clip(-63, 63)
-        both = np.column_stack([-steps, steps]) + (counts >= _ATTESTED_FROM)[:, None]
-        odds[:, bit] = np.repeat(both.ravel(), 1 << 3 - bit)
-    return odds
+def _count_nibbles(n_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for positions, counts in _count_positions(batches):
+        for predictor in range(_PREDICTORS):
+            yield count_pages(*add_counts([(_contexts(positions, predictor) | positions & 15, counts)]), n_pages)
 
 
-def _zip(cells: np.ndarray) -> bytes:
-    return pa.compress(cells.tobytes(), "zstd", asbytes=True)
-
-
-def _unzip(page: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(page, 4 * _PAGE_CELLS, "zstd"), np.uint32)
-
-
-class _Scorer:
-    """The predictors as one task uses them. They are broadcast as compressed pages."""
-
-    def __init__(self, pages: Broadcast):
-        self._pages = pages
-
-    @cached_property
-    def _predictors(self) -> np.ndarray:
-        table = np.empty((len(self._pages.value), _PAGE_CELLS), np.uint32)
-        for row, page in zip(table, self._pages.value):
-            row[:] = _unzip(page)
-        return table.reshape(_PREDICTORS, -1)
-
-    def score(self, column: pa.Array) -> pa.Array:
-        texts = Strings.of(column)
-        bits = code_lengths(texts, self._predictors).clip(0)
-        return struct_array(log10_prob=-bits * math.log10(2), bits=bits, bits_per_byte=bits / (texts.lengths + 1))
+def _count_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    held = []
+    for batch in text_batches(batches):
+        stream, is_coded, _ = _lay_out(Strings.of(batch["text"]))
+        held = [add_counts([*held, np.unique(stream[is_coded], return_counts=True)])]
+        if len(held[0][0]) >= _POSITIONS_COMBINED:
+            yield held.pop()
+    yield from held

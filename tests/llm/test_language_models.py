@@ -10,7 +10,7 @@ from ledgerloom.llm import context_mixing
 from ledgerloom.llm.context_mixing import code_lengths, learn_bit_predictors, score_bits
 from ledgerloom.llm.strings import Strings
 from ledgerloom.llm.unigrams import learn_unigrams, score_unigrams
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents, prose
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, annotations, documents, prose
 
 TRAINING = [(doc_id, prose(random.Random(doc_id), 300).title()) for doc_id in range(100)] + ODD_ROWS
 
@@ -90,3 +90,26 @@ def test_without_training_every_nibble_costs_four_bits(spark):
     nothing = learn_bit_predictors(documents(spark, []), table_bits=16)
     assert bits(["", "four"], nothing) == pytest.approx([4 * 3, 4 * (2 + 1 + 1 + 1 + 3)], abs=1e-3)
     assert score_bits(documents(spark, []), nothing).collect() == []
+
+
+@pytest.fixture(scope="module")
+def varied_rows():
+    """Random letters, made up to have more contexts than the smallest table holds."""
+    rng = random.Random(3)
+    return [(doc_id, "".join(rng.choices("etaoinsr", k=2000))) for doc_id in range(100)]
+
+
+def test_unseen_contexts_borrow_no_counts_from_others(spark, varied_rows):
+    crowded = learn_bit_predictors(documents(spark, varied_rows), table_bits=16)
+    short, long = bits(["hldcu" * 4, "hldcu" * 24], crowded)
+    assert long - short == pytest.approx(4 * 100, abs=1e-2)
+
+
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark, varied_rows):
+    training = documents(spark, varied_rows + TRAINING)
+    crowded, roomy = learn_bit_predictors(training, table_bits=16), learn_bit_predictors(training)
+    rows = [*varied_rows[:5], (1, varied_rows[9][1][::-1]), *TRAINING[:5], *ODD_ROWS]
+    found = annotations(score_bits(documents(spark, rows), crowded), "compression", rows)
+    expected = bits([text or "" for _, text in rows], roomy)
+    assert [found[row].bits for row in rows] == pytest.approx(expected, rel=1e-5)
+    assert crowded.rare is not None and roomy.rare is None
