@@ -7,7 +7,7 @@ probability map then refines the sum. Mixer and map learn from each stretch of a
 it, and start afresh for every text, so a score is a true probability that no other row can influence.
 
 As in PAQ, a context's statistics are kept by nibbles, so one look-up serves four bits. Bytes are spelled in a
-prefix code of one to three nibbles, which leaves fewer bits to predict.
+prefix code of one to three nibbles, which leaves fewer bits to predict. Contexts are whole bytes in any script.
 
 Every context has counts of its own, so the model grows with the corpus. The commonest contexts are broadcast in a
 hash table, and all others are joined to the texts that have them.
@@ -45,16 +45,18 @@ _END = 0xFF
 # The commonest bytes of text in Latin letters take one nibble, the next take two, and all others three.
 _ONE_NIBBLE, _TWO_NIBBLES = b" etaoinsrhldcu", b"mfpgwyb,.vk\n-xq\xc3"
 _HISTORY = 8
-# The contexts are the last 3, 5 and 7 nibbles, and the length and last 5 nibbles of the word so far.
-_ORDERS, _WORD_NIBBLES = (3, 5, 7), 5
+# The contexts are the last 2, 4 and 6 bytes, and the length and last 4 bytes of the word so far.
+_ORDERS, _WORD_BYTES = (2, 4, 6), 4
 _PREDICTORS = len(_ORDERS) + 1
-# A position holds, from its lowest bit: a nibble, its place in the byte's code, the word's length and the history.
+# A position holds, from its lowest bit: a nibble, its byte's code so far, the word's length and the bytes before.
 _PLACE_AT, _LENGTH_AT, _HISTORY_AT, _PREDICTOR_AT = 4, 9, 13, 61
-# The weights with which a text starts: unless and if the last two contexts are both attested.
-_FIRST_WEIGHTS = np.array([[0.25, 0.4, 0.25, 0.2], [0.1, 0.5, 0.35, 0.2]], np.float32)
-_MIXER_RATE, _MAP_RATE = 0.002, 0.004
-# The map has a gain for each whole nat of log odds, and learns from every fifth bit.
-_MAP_BUCKETS, _MAP_STRIDE = 12, 5
+# The weights with which a text starts, if none, the first, the second or both of the last two contexts are attested.
+_FIRST_WEIGHTS = np.array(
+    [[0.5, 0.35, 0.1, 0.35], [0.5, 0.35, 0.1, 0.35], [0.2, 0.5, 0.25, 0.15], [0.15, 0.45, 0.25, 0.25]], np.float32
+)
+_MIXER_RATE, _MAP_RATE = 0.002, 0.002
+# The map has a gain for each whole nat of log odds.
+_MAP_BUCKETS = 12
 
 # The mixer learns after every stretch of nibbles. It restarts after so many, so that a long text runs in parallel.
 _STRETCH, _STRETCHES_PER_LANE = 192, 48
@@ -194,12 +196,13 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
     weights = np.tile(_FIRST_WEIGHTS * ODDS_STEP, (len(firsts), 1, 1))
     gains, nats = np.ones(len(firsts) * _MAP_BUCKETS, np.float32), np.zeros(len(firsts))
     first_buckets = np.arange(len(firsts), dtype=np.int32)[:, None] * _MAP_BUCKETS
+    gates = np.arange(len(_FIRST_WEIGHTS), dtype=np.int8)[:, None]
     for step in range(lengths[0]):
         active = np.count_nonzero(lengths > step)
         stored = inputs[firsts[:active] + step]
-        odds, gate = (stored & -2).astype(np.float32), (stored[:, -2] & stored[:, -1] & 1).astype(np.float32)
-        by_gate = weights[:active] @ odds
-        mixed = by_gate[:, 0] + gate * (by_gate[:, 1] - by_gate[:, 0])
+        odds, gate = (stored & -2).astype(np.float32), (stored[:, -2] & 1) + 2 * (stored[:, -1] & 1)
+        is_chosen = (gate[:, None] == gates).astype(np.float32)
+        mixed = np.einsum("lgb,lgb->lb", weights[:active] @ odds, is_chosen)
 
         buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int32) + first_buckets[:active]
         against = np.exp((mixed * (-gains).take(buckets)).clip(-16, 16))
@@ -207,10 +210,9 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
         nats[:active] += np.log(total).sum(axis=1)
 
         error = against / total
-        np.subtract(error, np.multiply(error, gate, out=by_gate[:, 1]), out=by_gate[:, 0])
+        by_gate = np.multiply(is_chosen, error[:, None], out=is_chosen)
         weights[:active] += (by_gate @ odds.mT * (_MIXER_RATE * ODDS_STEP)).clip(-0.1, 0.1) * ODDS_STEP
-        buckets, error, mixed = (values[:, ::_MAP_STRIDE].ravel() for values in (buckets, error, mixed))
-        gains += (_MAP_RATE * np.bincount(buckets, error * mixed, len(gains))).clip(-0.1, 0.1)
+        gains += (_MAP_RATE * np.bincount(buckets.ravel(), (error * mixed).ravel(), len(gains))).clip(-0.1, 0.1)
     return nats
 
 
@@ -234,28 +236,46 @@ def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ended = np.insert(texts.lower().data, texts.offsets[1:], _END)
     nibbles = np.frombuffer(_SPELLINGS.view(np.uint32).take(ended).tobytes().translate(None, b"\xff"), np.uint8)
     code_sizes = np.frombuffer(ended.tobytes().translate(bytes((_SPELLINGS != 0xFF).sum(axis=1).tolist())), np.uint8)
-    lengths = np.add.reduceat(code_sizes, offsets_of(texts.lengths + 1)[:-1], dtype=np.int64)
+    firsts = offsets_of(texts.lengths + 1)[:-1]
+    lengths = np.add.reduceat(code_sizes, firsts, dtype=np.int64)
+
+    positions = np.repeat(_histories(ended, firsts, texts.lengths + 1), code_sizes)
+    positions |= nibbles
+    # A third nibble is known by the second, in place of its own number.
+    thirds = np.flatnonzero(nibbles >= 0x30)
+    positions[thirds] ^= 0x30 ^ (nibbles[thirds - 1] & 15 | 16).astype(np.int64) << _PLACE_AT
 
     n_stretches = -(-(lengths + _HISTORY) // _STRETCH)
     bounds = offsets_of(n_stretches * _STRETCH)
     is_coded = covered(bounds[-1], bounds[:-1], bounds[:-1] + lengths)
-    symbols = np.zeros(_HISTORY + bounds[-1], np.uint8)
-    symbols[_HISTORY:][is_coded] = nibbles
-    history, word_length = (symbols[:-1] & 15).astype(np.int64), np.zeros(bounds[-1], np.uint8)
-    for width in (1, 2, 4):
-        history = history[:-width] << 4 * width | history[width:]
-    for back in range(_HISTORY):
-        word_length = (word_length + 1) * (symbols[back : back - _HISTORY] != 0)
-    stream = history << _HISTORY_AT | word_length.astype(np.int64) << _LENGTH_AT | symbols[_HISTORY:]
+    stream = np.zeros(bounds[-1], np.int64)
+    stream[is_coded] = positions
     return stream, is_coded, n_stretches
 
 
+def _histories(data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each byte, the bytes before it in its own text and the length of its word so far, as in a position."""
+    # A space becomes zero, so that clearing a history leaves spaces.
+    padded = np.append(np.zeros(_HISTORY, np.uint8), data ^ ord(" "))
+    history = np.ndarray(len(data), ">i8", padded, strides=1) & 256 ** _ORDERS[-1] - 1
+    word_length, in_word = np.zeros(len(data), np.uint8), (padded != 0).view(np.uint8)
+    for back in range(_HISTORY):
+        word_length = (word_length + 1) * in_word[back : back - _HISTORY]
+    for known in range(_HISTORY):
+        early = firsts[lengths > known] + known
+        history[early] &= 256**known - 1
+        word_length[early] = np.minimum(word_length[early], known)
+    history <<= _HISTORY_AT
+    history |= word_length.astype(np.uint16) << _LENGTH_AT
+    return history
+
+
 def _mask(order: int) -> int:
     """The bits of a position that make up its context of this order."""
-    return 16**order - 1 << _HISTORY_AT | 31 << _PLACE_AT
+    return 256**order - 1 << _HISTORY_AT | 31 << _PLACE_AT
 
 
-_WORD_MASKS = np.array([_mask(min(max(length, 1) + 1, _WORD_NIBBLES)) | 15 << _LENGTH_AT for length in range(16)])
+_WORD_MASKS = np.array([_mask(min(length, _WORD_BYTES)) | 15 << _LENGTH_AT for length in range(16)])
 
 
 def _contexts(positions: np.ndarray, predictor: int) -> np.ndarray:

@@ -113,3 +113,22 @@ def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark, varied_r
     expected = bits([text or "" for _, text in rows], roomy)
     assert [found[row].bits for row in rows] == pytest.approx(expected, rel=1e-5)
     assert crowded.rare is not None and roomy.rare is None
+
+
+@pytest.mark.parametrize("one, other, middle", [("д", "ж", "ом"), ("漢", "語", "字"), ("1", "2", "00000")])
+def test_contexts_reach_six_bytes_back_in_any_script(spark, one, other, middle):
+    # In these made-up words, only the first character tells the last.
+    rows = list(enumerate([one + middle + one, other + middle + other] * 50))
+    learned = learn_bit_predictors(documents(spark, rows))
+    seen = bits([one + middle + one, other + middle + other], learned)
+    crossed = bits([one + middle + other, other + middle + one], learned)
+    assert seen.mean() + 1 < crossed.mean()
+
+
+def test_the_map_learns_from_every_bit_of_a_stretch():
+    def cost(place):
+        inputs = np.zeros((2, 4, 4 * context_mixing._STRETCH), np.int8)
+        inputs[0, :, place] = inputs[1] = -40
+        return context_mixing._mix(inputs, np.array([0]), np.array([2]))[0]
+
+    assert [cost(place) for place in range(1, 6)] == pytest.approx([cost(0)] * 5, rel=1e-5)
