@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import offsets_of
+from ledgerloom.llm.arrays import covered, offsets_of
 from ledgerloom.llm.corpus import batch_udf, for_python, map_batches, text_batches, valid_text
 
 # The letters for which digits and signs are commonly written.
@@ -143,8 +143,8 @@ def _readings(character: str, count: int) -> Iterator[tuple[str, float]]:
 def _suspect_stretches(characters: np.ndarray, symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the stretches whose lattice is worth decoding.
 
-    They are words with leetspeak beside a letter, a letter thrice or two doubled letters in a row, and rows
-    of three or more single characters with a separator between each two.
+    They are words with leetspeak beside a letter, a repeated letter or separators other than spaces inside them,
+    and rows of three or more single characters with any run of separators between each two.
     """
 
     def ahead(mask: np.ndarray, steps: int = 1) -> np.ndarray:
@@ -160,17 +160,34 @@ def _suspect_stretches(characters: np.ndarray, symbol_of: np.ndarray) -> tuple[n
     is_leet = among("".join(LEETSPEAK)) & ~(among("!|") & ahead(symbols == _BREAK))
     in_word = is_letter | is_leet
     is_single = in_word & ~ahead(in_word) & ~ahead(in_word, -1)
-    is_spacer = among(SEPARATORS) & ahead(is_single) & ahead(is_single, -1)
-    is_doubled = is_letter & (characters == ahead(characters))
+
+    # Each run of separators lies between the characters at ``before`` and ``after``.
+    firsts, after = _spans(among(SEPARATORS))
+    before = firsts - 1
+    by_letter = is_letter[before] | is_letter[after]
+    is_spacer = is_single[before] & is_single[after]
+    spacers = np.flatnonzero(is_spacer)
+    left, right = spacers[:-1], spacers[1:]
+    in_row = left[(after[left] == before[right]) & (by_letter[left] | by_letter[right])]
+
+    opens, closes = _spans(among(SEPARATORS.replace(" ", "")))
+    is_inner = in_word[opens - 1] & in_word[closes] & (is_letter[opens - 1] | is_letter[closes])
 
     is_clue = is_leet & (ahead(is_letter) | ahead(is_letter, -1))
-    is_clue |= is_doubled & (ahead(is_doubled) | ahead(is_doubled, 2))
-    is_clue |= is_spacer & ahead(is_spacer, 2) & (ahead(is_letter, -1) | ahead(is_letter) | ahead(is_letter, 3))
-    starts, ends = np.flatnonzero(np.diff(in_word | is_spacer, prepend=False)).reshape(-1, 2).T
+    is_clue |= is_letter & (characters == ahead(characters))
+    is_clue[firsts[in_row]] = is_clue[opens[is_inner]] = True
+    is_joint = covered(len(characters), firsts[spacers], after[spacers])
+    is_joint |= covered(len(characters), opens[is_inner], closes[is_inner])
+    starts, ends = _spans(in_word | is_joint)
     suspects = np.unique(np.searchsorted(starts, np.flatnonzero(is_clue), "right") - 1)
     return starts[suspects], ends[suspects]
 
 
+def _spans(mask: np.ndarray) -> np.ndarray:
+    """The starts and ends of the runs of true values, in a mask whose last value is false."""
+    return np.flatnonzero(np.diff(mask, prepend=False)).reshape(-1, 2).T
+
+
 def _code_points(texts: list[str]) -> np.ndarray:
     """The texts end to end, each followed by a line break."""
     return np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)

@@ -12,6 +12,11 @@ DISGUISES = {
     "1d10t": "idiot",
     "!diot": "idiot",
     "i d i o t": "idiot",
+    "i  d  i  o  t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "id-iot": "idiot",
+    "id--i_ot": "idiot",
+    "iddiot": "idiot",
     "$tup1d": "stupid",
     "s.t.u.p.1.d": "stupid",
     "STUUUUPIIID": "stupid",
@@ -36,6 +41,7 @@ def model(spark):
 def test_disguised_words_are_restored_and_honest_ones_left_alone(spark, model):
     expected = {f"Bade {disguise}, kilo!": f"bade {word}, kilo!" for disguise, word in DISGUISES.items()}
     expected |= {text: text for text in ["mp3 from 2019 for $15", "1 2 3 4", "bade! kilo | muna", ""]} | {None: ""}
+    expected |= {text: text for text in ["stupid-clown", "idiot...clown", "3.14 - 2"]}
     rows = list(enumerate(expected))
     found = annotations(restore_texts(documents(spark, rows), model.character_costs), "restored", rows)
     assert {text: restored for (_, text), restored in found.items()} == expected
