@@ -24,8 +24,10 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the documents that are in none of them or have no letter.
+    """Learn the languages from ``lang``, and drop the documents in which none of them scores ``MIN_LANGUAGE_SCORE``.
 
+    Those are texts without a letter, mostly in scripts that no learned language uses, or split among many languages.
+    The score only compares the learned languages, so junk and unlearned languages in a known script usually stay.
     If no document has a ``lang`` to learn from, only those without a letter go.
     """
     prepare(spark)
