@@ -125,17 +125,22 @@ def run_due_ticks(warehouse: Warehouse, schedule: Ticks, until: datetime, late:
 def record_ticks(change: Transaction, values: DataFrame, ticks: Ticks) -> DataFrame:
     """Store the values of several ticks, the latest values that they leave, and a snapshot for each half hour.
 
-    At ticks that have run before, users without a new value keep what they had. Returns the latest values by tick.
+    ``values`` has each of its users at every tick from their first. At ticks that have run before, users without
+    a new value keep what they had. Returns the latest values by tick.
     """
     done, span = _valued_until(change), Span(ticks.start, ticks.last)
-    is_redo = utc(ticks.start) <= done
+    is_redo, on_tick = utc(ticks.start) <= done, ticks.contains("calculated_at")
     if not change.has(OPENING_VALUES):
         change.replace(OPENING_VALUES, change.read(LATEST_VALUES))
     _move_baselines(change, ticks.start - DAY)
     if is_redo:
-        change.upsert(VALUE_HISTORY, values := pin(values))
+        values = pin(values)
+        redone = values.groupBy(F.col("user_id").alias("redone")).agg(F.min("calculated_at").alias("since"))
+        is_redone = F.expr("user_id = redone and calculated_at >= since")
+        kept = change.read(VALUE_HISTORY, span).where(on_tick).join(redone, is_redone, "left_anti")
+        change.replace_span(VALUE_HISTORY, stack(values, kept), span, only=on_tick)
     else:
-        change.replace_span(VALUE_HISTORY, values, span, only=ticks.contains("calculated_at"))
+        change.replace_span(VALUE_HISTORY, values, span, only=on_tick)
         values = change.last_written(VALUE_HISTORY)
     day_before = change.read(VALUE_HISTORY, Span(ticks.start - DAY + MICROSECOND, ticks.last - DAY))
 
@@ -156,7 +161,9 @@ def record_ticks(change: Transaction, values: DataFrame, ticks: Ticks) -> DataFr
     boards = states.withColumnRenamed("tick_at", "snapshot_at").where(is_due)
     if is_redo:
         stored = change.read(LEADERBOARD_SNAPSHOTS, span).where(is_due)
-        boards = stack(boards, stored.join(boards, LEADERBOARD_SNAPSHOTS.key, "left_anti").drop("rank"))
+        listed = boards.groupBy(F.col("user_id").alias("listed")).agg(F.collect_list("snapshot_at").alias("times"))
+        is_listed = F.expr("user_id = listed and array_contains(times, snapshot_at)")
+        boards = stack(boards, pin(stored.drop("rank").join(listed, is_listed, "left_anti")))
     change.replace_span(LEADERBOARD_SNAPSHOTS, leaderboard.rank_portfolios(boards, per="snapshot_at"), span, is_due)
     return states
 

@@ -171,14 +171,24 @@ def latest_values_by_tick(
     and until then it is still the gain in ``latest``.
     """
     valued = values.select("*", ticks.first_from("calculated_at").alias("tick_no"))
-    unvalued = at_every_tick(latest, ticks).join(valued, ["user_id", "tick_no"], "left_anti")
-    earlier = Ticks(utc(ticks.start) - lookback, ticks.last - lookback, ticks.step)
-    baselines = newest_by_tick(history, "user_id", "total_value_usd", "calculated_at", earlier).selectExpr(
-        "user_id", "tick_no", "total_value_usd as baseline_usd"
+    first_valued = valued.groupBy("user_id").agg(F.min("tick_no").alias("valued_from"))
+    unvalued = at_every_tick(latest.join(first_valued, "user_id", "left").where("not valued_from <=> 0"), ticks).where(
+        "valued_from is null or tick_no < valued_from"
     )
+    states = stack(valued, unvalued).select("user_id", "tick_no", "total_value_usd", "calculated_at")
+    earlier = Ticks(utc(ticks.start) - lookback, ticks.last - lookback, ticks.step)
+    baselines = as_baselines(history.where(F.col("calculated_at") <= instant(earlier.last)))
+    # One sort of each user's rows takes the place of joins by user and tick, each of which would shuffle them all.
+    in_order = Window.partitionBy("user_id").orderBy("tick_no", "is_state", "baseline_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        stack(valued.join(latest.select("user_id", "pct_gain_24h"), "user_id", "left"), unvalued)
-        .join(baselines, ["user_id", "tick_no"], "left")
+        stack(
+            latest.select("user_id", "pct_gain_24h"),
+            baselines.withColumn("tick_no", earlier.first_from("baseline_at")),
+            states.withColumn("is_state", F.lit(True)),
+        )
+        .withColumns({name: F.last(name, True).over(so_far) for name in ("pct_gain_24h", "baseline_usd")})
+        .where("is_state")
         .withColumn("pct_gain_24h", _gain_or_earlier())
         .select(ticks.time_of().alias("tick_at"), *LATEST_VALUES.columns)
     )

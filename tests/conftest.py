@@ -73,6 +73,12 @@ def tiny_tasks(setting):
     setting(TASK_ROWS_SETTING, "8")
 
 
+@pytest.fixture
+def no_broadcasts(setting):
+    """Make Spark join small inputs as it joins huge ones."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(params=["usual tasks", "tiny tasks"])
 def any_task_size(request):
     """Run a test on the path of small inputs and on that of huge ones."""

@@ -10,7 +10,7 @@ from ledgerloom.functions.times import DAY, HOUR, Ticks
 from ledgerloom.jobs import refresh
 from ledgerloom.jobs.reports import write_monthly_statements
 from ledgerloom.operators.leaderboard import current_leaderboard, snapshot_series
-from ledgerloom.operators.valuation import baseline_values, thin_history
+from ledgerloom.operators.valuation import baseline_values, latest_values_by_tick, thin_history
 from ledgerloom.tables import (
     HOLDINGS,
     LATEST_VALUES,
@@ -22,6 +22,7 @@ from ledgerloom.tables import (
     VALUE_HISTORY,
 )
 from tests.builders import BASICS, NOW, Stop, ago, fill, frame, mapping, payload, price, tuples, tx, value
+from tests.traffic import shuffled_rows
 
 
 def holding(user_id, token_symbol, amount):
@@ -208,3 +209,20 @@ def test_thinning_leaves_thin_days_alone(warehouse):
     thin, _, newest_of_week, today = warehouse.version().folders(VALUE_HISTORY)
     refresh.compact_value_history(warehouse, NOW)
     assert warehouse.version().folders(VALUE_HISTORY) == [thin, newest_of_week, today]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_values_of_many_ticks_are_shuffled_once_for_their_gains():
+    ticks = Ticks(NOW, NOW + 19 * HOUR, HOUR)
+    first_ticks = {f"u{n}": 0 for n in range(10)} | {"late": 5}
+    values = [value(user, 30, NOW + n * HOUR) for user, first in first_ticks.items() for n in range(first, 20)]
+    history = [value("u0", usd, ago(hours=hours)) for usd, hours in [(1, 40), (10, 30), (20, 14)]]
+    latest = frame(LATEST_VALUES, [value("late", 7, ago(days=9), gain=4)])
+    states = latest_values_by_tick(latest, frame(VALUE_HISTORY, values), frame(VALUE_HISTORY, history), ticks)
+
+    assert shuffled_rows(states) < 1.25 * len(values)
+    expected = {"u0": [(30, 200)] * 10 + [(30, 50)] * 10, "u1": [(30, None)] * 20}
+    expected["late"] = [(7, 4)] * 5 + [(30, 4)] * 15
+    for user, series in expected.items():
+        found = mapping(states.where(states.user_id == user), "tick_at", "total_value_usd", "pct_gain_24h")
+        assert found == {NOW + n * HOUR: state for n, state in enumerate(series)}
