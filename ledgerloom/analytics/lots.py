@@ -8,6 +8,8 @@ line from the start: matching them is a merge of two sets of intervals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ledgerloom.analytics.balances import TIME_ORDER
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.decimals import USD_SCALE, ratio, subtract, total_value, value_of
 from ledgerloom.functions.flows import is_inflow
-from ledgerloom.operators.frames import pin
+from ledgerloom.operators.frames import matching, pin, stack
 from ledgerloom.operators.holdings import movements, with_signed_amount
 from ledgerloom.operators.prices import with_latest_price, with_price_then
 from ledgerloom.operators.timeline import Timeline, highest, last_seen, total
@@ -33,15 +35,28 @@ def price_transactions(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def lot_matches(ledger: DataFrame, prices: DataFrame) -> DataFrame:
+def lot_matches(
+    ledger: DataFrame, prices: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda matches: matches
+) -> DataFrame:
     """The ``quantity`` that each outflow takes from each lot, with the ``lot_price`` and ``acquired_at``.
 
     Every outflow has at least one row, possibly of quantity 0, and its ``uncovered`` amounts add up
     to the part that no lot was left for. There are never more rows than transactions.
+
+    Only positions too large for one task are stored and shuffled between the steps. All others are matched where
+    one shuffle has put them, and are still there for ``summarize``, which must treat each position on its own.
     """
-    rows = _transactions(ledger)
+    hot, others = Timeline(_transactions(ledger), POSITION, TIME_ORDER).hot_and_others()
+    stocks = [_priced_stock(others, prices, whole=True)]
+    if hot is not None:
+        hot = pin(hot)
+        stocks.append(_priced_stock(hot, matching(prices, hot, ["token_symbol"])))
+    return stack(*(summarize(_match(stock)) for stock in stocks))
+
+
+def _match(stock: Timeline) -> DataFrame:
     outflow = F.struct("ends_at", "tx_id", "tx_type", "occurred_at", "price_usd")
-    intervals = _priced_stock(rows, prices).derive(
+    intervals = stock.derive(
         starts_at=subtract("acquired", F.when(is_inflow(), F.col("amount")).otherwise(F.col("held_before"))),
         ends_at=F.when(is_inflow(), F.col("acquired")).otherwise(subtract("acquired", "held")),
         uncovered=F.when(~is_inflow(), F.greatest(subtract("amount", "held_before"), F.lit(0))),
@@ -73,9 +88,12 @@ def lot_matches(ledger: DataFrame, prices: DataFrame) -> DataFrame:
 
 def fifo_realized_gains(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """The proceeds, cost and gain of the part of each outflow that the oldest lots cover."""
+    return lot_matches(ledger, prices, _gains_by_outflow)
+
+
+def _gains_by_outflow(matches: DataFrame) -> DataFrame:
     return (
-        lot_matches(ledger, prices)
-        .groupBy("tx_id", *POSITION, "tx_type", "price_usd")
+        matches.groupBy("tx_id", *POSITION, "tx_type", "price_usd")
         .agg(F.sum("quantity").alias("covered_amount"), total_value("quantity", "lot_price").alias("cost_usd"))
         .withColumn("proceeds_usd", value_of("covered_amount", "price_usd"))
         .select("tx_id", *POSITION, "tx_type", "covered_amount", "proceeds_usd", "cost_usd")
@@ -135,15 +153,15 @@ def _transactions(ledger: DataFrame) -> DataFrame:
     return movements(ledger).select("tx_id", *POSITION, "tx_type", "amount", "occurred_at")
 
 
-def _priced_stock(rows: DataFrame, prices: DataFrame) -> Timeline:
+def _priced_stock(rows: DataFrame, prices: DataFrame, whole: bool = False) -> Timeline:
     priced = with_price_then(rows, prices).select(*rows.columns, or_zero("price_usd").alias("price_usd"))
-    return _stock(priced, like=rows)
+    return _stock(priced, like=rows, whole=whole)
 
 
-def _stock(rows: DataFrame, like: DataFrame | None = None) -> Timeline:
+def _stock(rows: DataFrame, like: DataFrame | None = None, whole: bool = False) -> Timeline:
     """Add all that was ``acquired`` so far, and what is held before and after each transaction."""
     return (
-        Timeline(with_signed_amount(rows), POSITION, TIME_ORDER, like)
+        Timeline(with_signed_amount(rows), POSITION, TIME_ORDER, like, whole)
         .balances("lowest_balance", balance="signed_amount", acquired=F.greatest("signed_amount", F.lit(0)))
         .derive(unclamped=subtract("balance", F.least("lowest_balance", F.lit(0))))
         .derive(held=F.greatest("unclamped", F.lit(0)), held_before=subtract("unclamped", "signed_amount"))

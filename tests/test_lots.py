@@ -3,11 +3,16 @@
 from collections import defaultdict, deque
 from datetime import date
 
+import pytest
+
+from ledgerloom.analytics.lots import fifo_realized_gains
 from ledgerloom.analytics.tax import tax_year_reports, wash_sales
 from ledgerloom.functions.times import utc
 from ledgerloom.plans import accounting
+from ledgerloom.session import TASK_ROWS_SETTING
 from ledgerloom.tables import LEDGER, TOKEN_PRICES
 from tests.builders import ago, dollars, frame, mapping, price, price_at, signed, tuples, tx
+from tests.traffic import stored_frames
 
 
 def test_first_in_first_out(spark, awkward, awkward_dir):
@@ -82,3 +87,21 @@ def test_proceeds_of_lots_older_than_any_price_are_reported_as_of_unknown_cost()
     prices = frame(TOKEN_PRICES, [price("BTC", 70, ago(days=10)), price("BTC", 100, ago(days=5))])
     report = tax_year_reports(ledger, prices)
     assert tuples(report, "net_gain_usd", "uncovered_proceeds_usd", "unknown_cost_proceeds_usd") == [(130, 0, 100)]
+
+
+@pytest.fixture
+def one_hot_position(setting):
+    """600 purchases at 10, 600 sales at 7 and 600 more purchases. One user has a tenth of each."""
+    setting(TASK_ROWS_SETTING, "200")
+    ledger = [
+        tx(f"{days}-{n}", kind, user_id="hot" if n < 60 else f"u{n}", occurred_at=ago(days=days))
+        for kind, days in [("BUY", 9), ("SELL", 5), ("BUY", 1)]
+        for n in range(600)
+    ]
+    return frame(LEDGER, ledger), frame(TOKEN_PRICES, [price("BTC", 10, ago(days=9)), price("BTC", 7, ago(days=5))])
+
+
+def test_a_hot_position_does_not_make_the_others_be_stored(one_hot_position):
+    with stored_frames() as stored:
+        assert tuples(fifo_realized_gains(*one_hot_position), "gain_usd") == [(-3,)] * 600
+    assert 180 <= sum(rows.count() for _, rows in stored) < 900
