@@ -73,7 +73,12 @@ def wash_sales(ledger: DataFrame, prices: DataFrame, within: timedelta = 30 * DA
 
 
 def _disposals(ledger: DataFrame, prices: DataFrame, long_term_months: int) -> DataFrame:
-    sales = lot_matches(ledger.where("tx_type not in ('STAKE', 'UNSTAKE')"), prices).where("tx_type = 'SELL'")
+    unstaked = ledger.where("tx_type not in ('STAKE', 'UNSTAKE')")
+    return lot_matches(unstaked, prices, lambda matches: _totals_by_sale(matches, long_term_months))
+
+
+def _totals_by_sale(matches: DataFrame, long_term_months: int) -> DataFrame:
+    sales = matches.where("tx_type = 'SELL'")
     is_long_term = F.col("occurred_at") > F.col("acquired_at") + F.make_ym_interval(months=F.lit(long_term_months))
     long_term = F.when(is_long_term, F.col("quantity"))
     unpriced = or_zero(F.when(F.col("lot_price") == 0, F.col("quantity")))

@@ -12,7 +12,7 @@ from ledgerloom.plans import accounting
 from ledgerloom.session import TASK_ROWS_SETTING
 from ledgerloom.tables import LEDGER, TOKEN_PRICES
 from tests.builders import ago, dollars, frame, mapping, price, price_at, signed, tuples, tx
-from tests.traffic import stored_frames
+from tests.traffic import shuffled_rows, stored_frames
 
 
 def test_first_in_first_out(spark, awkward, awkward_dir):
@@ -105,3 +105,10 @@ def test_a_hot_position_does_not_make_the_others_be_stored(one_hot_position):
     with stored_frames() as stored:
         assert tuples(fifo_realized_gains(*one_hot_position), "gain_usd") == [(-3,)] * 600
     assert 180 <= sum(rows.count() for _, rows in stored) < 900
+
+
+def test_tax_reports_shuffle_ordinary_positions_once(one_hot_position):
+    report = tax_year_reports(*one_hot_position)
+    transactions, users = 1800, 541
+    assert shuffled_rows(report) < 1.1 * (transactions + 2 * users)
+    assert sorted(row.net_gain_usd for row in report.collect()) == [-180] + [-3] * 540
