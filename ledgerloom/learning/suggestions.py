@@ -13,13 +13,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.times import instant
 from ledgerloom.operators.frames import lookup_side, pin, spread, stack
 from ledgerloom.operators.timeline import Timeline, tally
+from ledgerloom.session import parallelism, task_rows
 from ledgerloom.tables import POSITION
 
 # A token counts as if it had this many more traders, so that the tastes of two or three prove little.
 SHRINKAGE = 10
+# The model is broadcast if it has at most this many tasks' rows: 2 million pairs of tokens by default.
+BROADCAST_TASKS = 8
 
 
 def recommend_tokens(ledger: DataFrame, tokens: DataFrame, cutoff: datetime, count: int = 5) -> DataFrame:
@@ -40,23 +44,43 @@ def recommend_tokens(ledger: DataFrame, tokens: DataFrame, cutoff: datetime, cou
     traders = lookup_side(training.groupBy("token_symbol").agg(F.count("*").alias("traders")))
     eligible = pin(_by_popularity(catalogue.where("is_active").join(traders, "token_symbol", "left").fillna(0)))
 
-    own_tokens = spread(training, "user_id").selectExpr("user_id", "token_symbol as via")
-    walks = own_tokens.join(pin(_steps(training, breadth, traders)), "via")
+    steps = pin(_steps(training, breadth, traders).join(eligible, "token_symbol").drop("token_symbol"))
     fallbacks = breadth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("breadth") + count)).alias("place"))
+    starts = stack(
+        training.withColumnRenamed("token_symbol", "via"),
+        fallbacks.where(F.col("place") <= eligible.count()).withColumn("chance", F.lit(0.0)),
+        trades.join(eligible, "token_symbol").drop("token_symbol"),
+    )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    flags = [F.bool_or(name).alias(name) for name in ("earlier", "is_hit")]
     return (
-        stack(walks, fallbacks.join(eligible, "place").withColumn("chance", F.lit(0.0)))
-        .groupBy(*POSITION)
-        .agg(F.round(F.sum("chance"), 12).alias("score"))
-        .join(eligible, "token_symbol")
-        .join(trades, POSITION, "left")
-        .where("not earlier <=> true")
+        _walk(starts, steps)
+        .groupBy("user_id", "place")
+        .agg(F.round(F.sum("chance"), 12).alias("score"), *flags)
+        .where("score is not null and not earlier <=> true")
         .withColumn("suggestion_no", F.row_number().over(best_first))
         .where(F.col("suggestion_no") <= count)
+        .join(eligible, "place")
         .selectExpr("user_id", "suggestion_no", "token_symbol", "score", "is_hit <=> true as is_hit")
     )
 
 
+def _walk(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Take each row with a ``via`` to every ``place`` that a step leads to, with its ``chance``; other rows stay.
+
+    Walks far outnumber trades. If a count shows that the steps are few, they are broadcast to tasks of whole
+    users, each small enough to add up its walks in memory, so that no walk is ever shuffled.
+    """
+    spark = starts.sparkSession
+    step_count, walk_count = steps.agg(F.count("*"), or_zero(F.sum("traders"))).first()
+    onward, limit = steps.select("via", F.struct("place", "chance").alias("step")), BROADCAST_TASKS * task_rows(spark)
+    if step_count <= limit:
+        starts = starts.repartition(max(parallelism(spark), walk_count // limit), "user_id")
+        onward = F.broadcast(onward)
+    reached = {name: F.coalesce(f"step.{name}", name) for name in ("place", "chance")}
+    return starts.join(onward, "via", "left").withColumns(reached)
+
+
 def _steps(training: DataFrame, breadth: DataFrame, traders: DataFrame) -> DataFrame:
     """The ``chance`` of getting from the token ``via`` to each other token through a shared trader."""
     starts = spread(training, "user_id").join(breadth, "user_id").withColumnRenamed("token_symbol", "via")
@@ -66,7 +90,7 @@ def _steps(training: DataFrame, breadth: DataFrame, traders: DataFrame) -> DataF
         .groupBy("via", "token_symbol")
         .agg(F.sum(1 / F.col("breadth")).alias("shared"))
         .join(traders.withColumnRenamed("token_symbol", "via"), "via")
-        .select("via", "token_symbol", (F.col("shared") / (F.col("traders") + SHRINKAGE)).alias("chance"))
+        .select("via", "traders", "token_symbol", (F.col("shared") / (F.col("traders") + SHRINKAGE)).alias("chance"))
     )
 
 

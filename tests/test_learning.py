@@ -17,10 +17,12 @@ from ledgerloom.learning.segments import segment_portfolios
 from ledgerloom.learning.suggestions import recommend_tokens
 from ledgerloom.operators.frames import pin
 from ledgerloom.operators.holdings import compute_holdings
+from ledgerloom.session import TASK_ROWS_SETTING
 from ledgerloom.sources.parquet import read_table
 from ledgerloom.tables import LEDGER, TOKEN_PRICES, TOKENS
 from tests.builders import NOW, ago, frame, mapping, price, records, tuples, tx
 from tests.comparison import assert_same_table
+from tests.traffic import shuffled_rows
 
 CUTOFF = ago(days=31)
 
@@ -135,6 +137,18 @@ def test_suggestions_follow_taste_and_stop_when_tokens_run_out():
     assert not {"all", "x"} & {user for user, _, _ in found}
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_scores_of_all_tokens_are_shuffled_only_for_a_model_too_large_to_broadcast(setting):
+    rng, symbols = np.random.default_rng(0), [f"T{n}" for n in range(100)]
+    baskets = {f"u{n}": rng.choice(symbols, 8, replace=False).tolist() for n in range(200)}
+    ledger = [tx(user + token, user_id=user, token_symbol=token) for user in baskets for token in baskets[user]]
+    inputs = frame(LEDGER, ledger), frame(TOKENS, [{"symbol": symbol, "is_active": True} for symbol in symbols])
+    offered = recommend_tokens(*inputs, NOW)
+    assert shuffled_rows(offered) < len(baskets) * len(symbols) / 2
+    setting(TASK_ROWS_SETTING, "100")
+    assert_same_table(recommend_tokens(*inputs, NOW).toArrow(), offered.toArrow())
+
+
 def test_dormancy_beats_a_constant_without_seeing_the_future(sample):
     predicted = predict_dormant_users(sample(LEDGER), CUTOFF)
     users = predicted.toPandas()
