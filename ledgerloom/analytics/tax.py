@@ -20,7 +20,7 @@ from ledgerloom.analytics.lots import lot_matches
 from ledgerloom.functions.columns import or_zero
 from ledgerloom.functions.decimals import USD_SCALE, add, subtract, total_value, value_of
 from ledgerloom.functions.times import DAY
-from ledgerloom.operators.frames import stack
+from ledgerloom.operators.frames import pin, stack
 from ledgerloom.operators.holdings import movements
 from ledgerloom.operators.prices import positive_prices, with_price_then
 from ledgerloom.operators.timeline import Timeline, last_seen
@@ -60,16 +60,23 @@ def wash_sales(ledger: DataFrame, prices: DataFrame, within: timedelta = 30 * DA
 
     Many tax regimes do not let such a loss count. ``tax_year_reports`` does, so this lists what to review.
     """
-    trades = movements(ledger).where("tx_type in ('BUY', 'SELL')").select("tx_id", *POSITION, "tx_type", "occurred_at")
-    purchase = F.when(F.col("tx_type") == "BUY", F.struct("tx_id", "occurred_at"))
-    bought_back = (
+    losses = _disposals(ledger, positive_prices(prices), LONG_TERM_MONTHS).where("gain_usd < 0")
+    purchases = movements(ledger).where("tx_type = 'BUY'").select("tx_id", *POSITION, "occurred_at")
+    trades = stack(purchases, pin(losses.select(*purchases.columns, "gain_usd")))
+    is_loss = F.col("gain_usd").isNotNull()
+    return (
         Timeline(trades, POSITION, TIME_ORDER)
-        .running(next=last_seen(purchase), backwards=True)
-        .rows.where((F.col("tx_type") == "SELL") & (F.col("next.occurred_at") <= F.col("occurred_at") + F.lit(within)))
-        .selectExpr("tx_id", "occurred_at as sold_at", "next.tx_id as purchase_tx_id", "next.occurred_at as bought_at")
+        .running(next=last_seen(F.when(~is_loss, F.struct("tx_id", "occurred_at"))), backwards=True)
+        .rows.where(is_loss & (F.col("next.occurred_at") <= F.col("occurred_at") + F.lit(within)))
+        .selectExpr(
+            "tx_id",
+            *POSITION,
+            "gain_usd",
+            "occurred_at as sold_at",
+            "next.tx_id as purchase_tx_id",
+            "next.occurred_at as bought_at",
+        )
     )
-    losses = _disposals(ledger, positive_prices(prices), LONG_TERM_MONTHS).where("gain_usd < 0")
-    return losses.select("tx_id", *POSITION, "gain_usd").join(bought_back, "tx_id")
 
 
 def _disposals(ledger: DataFrame, prices: DataFrame, long_term_months: int) -> DataFrame:

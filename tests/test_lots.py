@@ -112,3 +112,10 @@ def test_tax_reports_shuffle_ordinary_positions_once(one_hot_position):
     transactions, users = 1800, 541
     assert shuffled_rows(report) < 1.1 * (transactions + 2 * users)
     assert sorted(row.net_gain_usd for row in report.collect()) == [-180] + [-3] * 540
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_losses_meet_their_purchases_in_one_shuffle(one_hot_position):
+    found = wash_sales(*one_hot_position)
+    assert shuffled_rows(found) <= 1800
+    assert [row.gain_usd for row in found.collect()] == [-3] * 600
