@@ -13,6 +13,7 @@ from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.streaming.service import stream_service
 from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, price, tuples, tx, upload
 from tests.test_imports import csv, line
+from tests.traffic import shuffled_rows, stored_frames
 
 
 def test_the_service_follows_its_clock_across_a_stop_and_through_silence(warehouse, deliver, stop_at_commit):
@@ -103,3 +104,22 @@ def test_enforced_changes_equal_applying_them_one_at_a_time(warehouse, stop_at_c
     assert tuples(kept_up.where("total_amount != 0").drop("updated_at")) == tuples(
         recounted.where("total_amount != 0").drop("updated_at")
     )
+
+
+def long_ledger(length):
+    rng = random.Random(0)
+    return [tx(rng.randbytes(16).hex(), external_tx_id=rng.randbytes(16).hex()) for _ in range(length)]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_few_changes_shuffle_the_ledger_only_to_write_it(warehouse):
+    ledger = long_ledger(20_000)
+    fill(warehouse, {**BASICS, tables.LEDGER: ledger})
+    feed = [change(1, old=ledger[0]), change(2, new=tx("new", external_tx_id=ledger[1]["external_tx_id"]))]
+    with warehouse.transaction(keep_pins=True) as transaction, stored_frames() as stored:
+        apply_changes(warehouse, frame(tables.LEDGER_CHANGES, feed), enforce=True)
+        transaction.wait()
+
+    assert mapping(warehouse.read(tables.CHANGE_OUTCOMES), "seq", "outcome") == {1: "APPLIED", 2: "DUPLICATE"}
+    assert tuples(warehouse.read(tables.LEDGER), "tx_id") == sorted((row["tx_id"],) for row in ledger[1:])
+    assert sum(shuffled_rows(rows) for _, rows in stored if "tx_id" in rows.columns) < 1.5 * len(ledger)
