@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.decimals import USD_SCALE, percent_gain, subtract, total_value, value_of
 from ledgerloom.functions.times import DAY, Ticks, instant, utc
 from ledgerloom.operators.frames import pin, spread, stack
-from ledgerloom.operators.holdings import amounts_by_tick, holdings_by_tick, movements
+from ledgerloom.operators.holdings import amount_steps, holdings_by_tick, movements
 from ledgerloom.operators.prices import prices_by_tick, with_latest_price, with_prices_at
 from ledgerloom.operators.ticks import at_every_tick, newest_by_tick, repeat_until_next
 from ledgerloom.operators.timeline import as_of_join
@@ -149,16 +149,28 @@ def revalue_at_ticks(holdings: DataFrame, prices: DataFrame, ticks: Ticks, first
 
 
 def revalue_as_stored(amounts: DataFrame, prices: DataFrame, ticks: Ticks) -> DataFrame:
-    """Value history rows at every tick, from the signed amounts and the newest prices ``stored_at`` or before it."""
+    """Value history rows at every tick, from the signed amounts and the newest prices ``stored_at`` or before it.
+
+    A portfolio is multiplied out only at ticks that bring a price or one of its amounts; between them its value holds.
+    """
     so_far = Window.partitionBy("token_symbol").orderBy("tick_no")
-    steps = (
+    steps = pin(
         prices.where(F.col("stored_at") <= instant(ticks.last))
         .groupBy("token_symbol", ticks.first_from("stored_at").alias("tick_no"))
         .agg(F.max(F.struct("fetched_at", "price_usd")).alias("newest"))
         .select("token_symbol", "tick_no", F.max("newest").over(so_far)["price_usd"].alias("price_usd"))
     )
-    grid = repeat_until_next(steps, ["token_symbol"], ticks)
-    return _as_history(_values_by_tick(amounts_by_tick(amounts, ticks, "stored_at"), grid), ticks)
+    repriced = F.lit(steps.agg(F.collect_set("tick_no")).first()[0]).cast("array<bigint>")
+    due = F.array_union(F.collect_set("tick_no").over(Window.partitionBy("user_id")), repriced)
+    until = F.lead("tick_no", 1, ticks.count).over(Window.partitionBy(*POSITION).orderBy("tick_no"))
+    positions = (
+        amount_steps(amounts, ticks, "stored_at")
+        .select(*POSITION, "total_amount", F.col("tick_no").alias("since"), until.alias("until"), due.alias("due"))
+        .withColumn("tick_no", F.explode("due"))
+        .where("tick_no >= since and tick_no < until")
+    )
+    values = _values_by_tick(positions, repeat_until_next(steps, ["token_symbol"], ticks))
+    return _as_history(repeat_until_next(values, ["user_id"], ticks), ticks)
 
 
 def latest_values_by_tick(

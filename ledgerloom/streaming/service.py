@@ -19,7 +19,7 @@ from ledgerloom.functions.times import EPOCH, HOUR, MICROSECOND, Ticks, from_mic
 from ledgerloom.jobs.prices import append_prices, current_prices
 from ledgerloom.jobs.refresh import VALUATION_INTERVAL, record_ticks
 from ledgerloom.jobs.transactions import opening_ids, process_uploads, waiting_uploads
-from ledgerloom.operators.frames import pin, span_of, stack
+from ledgerloom.operators.frames import pin, span_of, spread, stack
 from ledgerloom.operators.holdings import movements
 from ledgerloom.operators.valuation import revalue_as_stored
 from ledgerloom.sources.price_payloads import parse_price_payloads
@@ -70,7 +70,7 @@ def stream_service(
             stored = process_uploads(change, files, Span(ticks.start, ticks.last), opening_ids(change))
             amounts.append(movements(stored).withColumn("stored_at", F.col("created_at")))
         if hours:
-            entries = pin(parse_price_payloads(_take_due(change, PRICE_PAYLOADS, "fetched_at", hours)))
+            entries = pin(parse_price_payloads(spread(_take_due(change, PRICE_PAYLOADS, "fetched_at", hours))))
             if fetched := span_of(entries, "fetched_at"):
                 added = append_prices(change, entries, fetched)
                 prices.append(added.withColumn("stored_at", _next_tick(hours, "fetched_at")))

@@ -2,13 +2,17 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import tables
+from ledgerloom.functions.times import HOUR, Ticks
 from ledgerloom.jobs.changes import apply_changes
 from ledgerloom.jobs.setup import rebuild_holdings
+from ledgerloom.operators import valuation
+from ledgerloom.operators.frames import pin, unseen
 from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.streaming.service import stream_service
 from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, price, tuples, tx, upload
@@ -123,3 +127,26 @@ def test_a_few_changes_shuffle_the_ledger_only_to_write_it(warehouse):
     assert mapping(warehouse.read(tables.CHANGE_OUTCOMES), "seq", "outcome") == {1: "APPLIED", 2: "DUPLICATE"}
     assert tuples(warehouse.read(tables.LEDGER), "tx_id") == sorted((row["tx_id"],) for row in ledger[1:])
     assert sum(shuffled_rows(rows) for _, rows in stored if "tx_id" in rows.columns) < 1.5 * len(ledger)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_checking_a_batch_for_used_ids_does_not_shuffle_the_ledger():
+    ledger = long_ledger(5000)
+    batch = pin(frame(tables.LEDGER, [ledger[0], tx("new", external_tx_id="x"), tx("without")]).coalesce(1))
+    new = unseen(batch, pin(frame(tables.LEDGER, ledger)), tables.EXTERNAL_ID)
+    assert shuffled_rows(new) < len(ledger) / 5
+    assert tuples(new, "tx_id") == [("new",), ("without",)]
+
+
+def test_portfolios_are_multiplied_out_only_at_ticks_that_change_them(monkeypatch):
+    ticks, valued, by_tick = Ticks(ago(hours=9), NOW, HOUR), [], valuation._values_by_tick
+    monkeypatch.setattr(valuation, "_values_by_tick", lambda rows, grid: valued.append(rows) or by_tick(rows, grid))
+    amounts = frame(
+        f"user_id string, token_symbol string, signed_amount {tables.AMOUNT}, stored_at timestamp",
+        [("u1", "BTC", Decimal(1), ago(hours=8)), ("u1", "ETH", Decimal(2), ago(hours=2))],
+    )
+    quotes = [price("BTC", 10, ago(days=1)), price("ETH", 1, ago(days=1)), price("BTC", 20, ago(hours=5))]
+    prices = frame(tables.TOKEN_PRICES, quotes).selectExpr("*", "fetched_at as stored_at")
+    values = mapping(valuation.revalue_as_stored(amounts, prices, ticks), "calculated_at", "total_value_usd")
+    assert values == {ago(hours=8 - n): usd for n, usd in enumerate([10] * 3 + [20] * 3 + [22] * 3)}
+    assert valued[0].count() == 4
