@@ -26,7 +26,7 @@ _CELLS_COMBINED = 1 << 20
 _CONTEXTS_AT_ONCE = 1 << 14
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ContextTable:
     """Contexts in a hash table that compares whole keys. Row 0 has even odds, and stands for all that are absent.
 
@@ -77,19 +77,45 @@ def add_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
     keys = keys.take(order)
     counts = counts.take(order)
     firsts = np.flatnonzero(changes(keys))
-    return keys.take(firsts), np.add.reduceat(counts, firsts)
+    return keys.take(firsts), _run_totals(counts, firsts)
+
+
+def add_unordered_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``add_counts`` for keys in no order. Keys that leave room for their counts are sorted with them as one number."""
+    width = int(counts.max()).bit_length()
+    if int(keys.max()).bit_length() + width > 64:
+        return add_counts([(keys, counts)])
+    packed = keys << width
+    packed |= counts
+    packed.view(np.uint64).sort()
+    keys = (packed.view(np.uint64) >> width).view(np.int64)
+    packed &= (1 << width) - 1
+    firsts = np.flatnonzero(changes(keys))
+    return keys.take(firsts), _run_totals(packed, firsts)
+
+
+def _run_totals(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sum of each run, faster than ``reduceat`` where runs are short. Overwrites ``counts``."""
+    so_far = np.cumsum(counts, out=counts)
+    return np.diff(so_far.take(firsts[1:] - 1), prepend=0, append=so_far[-1:])
 
 
 def count_pages(cells: np.ndarray, counts: np.ndarray, n_pages: int) -> dict:
-    """Deal ascending cells out to compressed pages, so that all cells of a context go to the same ``page``."""
-    pages = (mix((cells >> 4).view(np.uint64)) % n_pages).astype(np.min_scalar_type(n_pages))
+    """Deal ascending cells out to compressed pages, so that all cells of a context go to the same ``page``.
+
+    A page has the first bytes of all its gaps and counts, then the second and so on, which puts the zeros together.
+    """
+    pages = ((mix((cells >> 4).view(np.uint64)) >> 32) * n_pages >> 32).astype(np.min_scalar_type(n_pages))
     order = np.argsort(pages, kind="stable")
-    firsts, sizes = runs(pages[order])
-    packed = (np.append(np.diff(cells[own], prepend=0), counts[own]) for own in np.split(order, firsts[1:]))
+    firsts, sizes = runs(pages.take(order))
+    cells = cells.take(order)
+    pairs = np.column_stack([np.diff(cells, prepend=0), counts.take(order)])
+    pairs[firsts, 0] = cells[firsts]
+    packed = np.split(pairs.view(np.uint8), firsts[1:])
     return {
         "page": pages[order[firsts]],
         "size": sizes,
-        "cells": [pa.compress(page.tobytes(), "zstd", asbytes=True) for page in packed],
+        "cells": [pa.compress(page.T.copy().ravel(), "zstd", asbytes=True) for page in packed],
     }
 
 
@@ -113,7 +139,7 @@ def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held, waiting = [], 0
         for part in parts:
             packed = pa.decompress(part["cells"], 16 * part["size"], "zstd")
-            gaps, counts = np.frombuffer(packed, np.int64).reshape(2, -1)
+            gaps, counts = np.frombuffer(packed, np.uint8).reshape(16, -1).T.copy().view(np.int64).T
             held.append((np.cumsum(gaps), counts))
             if (waiting := waiting + len(counts)) >= _CELLS_COMBINED:
                 held, waiting = [add_counts(held)], 0

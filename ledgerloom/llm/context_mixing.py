@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import blocks, changes, covered, offsets_of, owners, ranges
-from ledgerloom.llm.context_counts import ODDS_STEP, ContextTable, add_counts, commonest, context_odds, count_pages
+from ledgerloom.llm.context_counts import (
+    ODDS_STEP,
+    ContextTable,
+    add_counts,
+    add_unordered_counts,
+    commonest,
+    context_odds,
+    count_pages,
+)
 from ledgerloom.llm.corpus import (
     batch_udf,
     for_python,
@@ -48,6 +56,7 @@ _HISTORY = 8
 # The contexts are the last 2, 4 and 6 bytes, and the length and last 4 bytes of the word so far.
 _ORDERS, _WORD_BYTES = (2, 4, 6), 4
 _PREDICTORS = len(_ORDERS) + 1
+_LONGEST, _WORD = _PREDICTORS - 2, _PREDICTORS - 1
 # A position holds, from its lowest bit: a nibble, its byte's code so far, the word's length and the bytes before.
 _PLACE_AT, _LENGTH_AT, _HISTORY_AT, _PREDICTOR_AT = 4, 9, 13, 61
 # The weights with which a text starts, if none, the first, the second or both of the last two contexts are attested.
@@ -79,8 +88,9 @@ class BitPredictors:
 def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> BitPredictors:
     """Count what follows each context in all texts, and return the log odds of its bits.
 
-    The common contexts take at most ``16 * 2 ** table_bits`` bytes, which has no bearing on any score. Null text is
-    empty, repeated rows count each time, and in a context that was never seen every bit is even odds.
+    The common contexts take at most ``16 * 2 ** table_bits`` bytes, and half as much again in a worker that scores,
+    which has no bearing on any score. Null text is empty, repeated rows count each time, and in a context that was
+    never seen every bit is even odds.
     """
     if not 16 <= table_bits <= 26:
         raise ValueError("table_bits must be between 16 and 26")
@@ -140,8 +150,11 @@ def _absent(texts: Strings, common: ContextTable) -> pa.Array:
     # A shorter context is at least as common as a longer one that ends in it.
     is_open = is_coded.copy()
     for part in blocks(len(stream), _POSITIONS_AT_ONCE):
-        longest, word = (common.rows_of(_contexts(stream[part], _PREDICTORS - back)) for back in (2, 1))
-        is_open[part] &= (longest == 0) | (word == 0)
+        positions = stream[part]
+        is_lacking = common.rows_of(_contexts(positions, _LONGEST)) == 0
+        long_words = np.flatnonzero(_is_in_long_word(positions))
+        is_lacking[long_words] |= common.rows_of(_contexts(positions.take(long_words), _WORD)) == 0
+        is_open[part] &= is_lacking
     places = np.flatnonzero(is_open)
     contexts = np.concatenate([_contexts(stream[places], predictor) for predictor in range(_PREDICTORS)])
     owner = np.tile(owners(n_stretches)[places // _STRETCH], _PREDICTORS)
@@ -151,23 +164,54 @@ def _absent(texts: Strings, common: ContextTable) -> pa.Array:
     return list_array(np.searchsorted(owner[absent], np.arange(len(texts) + 1)), contexts[absent])
 
 
+def _is_in_long_word(positions: np.ndarray) -> np.ndarray:
+    """Whether the word so far may have begun before the longest context, which otherwise tells all about it."""
+    return positions & 15 << _LENGTH_AT >= _ORDERS[-1] << _LENGTH_AT
+
+
+@lru_cache(maxsize=1)
+def _shorter_rows(table: ContextTable) -> np.ndarray:
+    """For each row of the longest order, the row of each predictor's context in which it ends; else zeros."""
+    shorter = np.zeros((len(table.contexts), _PREDICTORS), np.int32)
+    for part in blocks(len(table.contexts), _POSITIONS_AT_ONCE):
+        rows = part.start + np.flatnonzero(table.contexts[part] >> _PREDICTOR_AT == _LONGEST)
+        positions, in_word = table.contexts[rows], np.ones(len(rows), np.int64)
+        for back in range(_ORDERS[-1]):
+            in_word &= positions >> _HISTORY_AT + 8 * back & 255 != 0
+            positions += in_word << _LENGTH_AT
+        for predictor in range(_PREDICTORS):
+            shorter[rows, predictor] = table.rows_of(_contexts(positions, predictor))
+    return shorter
+
+
+def _common_rows(positions: np.ndarray, common: ContextTable) -> np.ndarray:
+    """For each predictor, the row of each position's context. Mostly, looking up the longest finds them all."""
+    longest = common.rows_of(_contexts(positions, _LONGEST))
+    rows, is_lacking = _shorter_rows(common).take(longest, axis=0).T.astype(np.int64, order="C"), longest == 0
+    unknown = dict.fromkeys(range(_LONGEST), np.flatnonzero(is_lacking))
+    unknown[_WORD] = np.flatnonzero(is_lacking | _is_in_long_word(positions))
+    for predictor, places in unknown.items():
+        rows[predictor, places] = common.rows_of(_contexts(positions.take(places), predictor))
+    return rows
+
+
 def _inputs(stream: np.ndarray, is_coded: np.ndarray, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
     """For each stretch and predictor, the stored log odds of the bits that did occur."""
     inputs = np.empty((len(stream) // _STRETCH, _PREDICTORS, 4, _STRETCH), np.int8)
     later_bits = np.arange(4, dtype=np.int8)[::-1, None]
+    roots = 16 * np.arange(_POSITIONS_AT_ONCE).reshape(-1, 1, _STRETCH)
     for part in blocks(len(stream), _POSITIONS_AT_ONCE):
-        stretches = slice(part.start // _STRETCH, part.stop // _STRETCH)
-        path = (stream[part].astype(np.int8) & 15 | 16) >> later_bits
-        nodes, signs = (path >> 1).astype(np.int64), 2 * (path & 1) - 1
-        for predictor in range(_PREDICTORS):
-            contexts = _contexts(stream[part], predictor)
-            rows = common.rows_of(contexts)
-            odds = common.odds.take(rows << 4 | nodes)
-            if rare is not None:
-                absent = np.flatnonzero(rows == 0)
-                odds[:, absent] = rare.odds.take(rare.rows_of(contexts[absent]) << 4 | nodes[:, absent])
-            odds = ((odds & -2) * signs | odds & 1) * is_coded[part].view(np.int8)
-            inputs[stretches, predictor] = odds.reshape(4, -1, _STRETCH).swapaxes(0, 1)
+        positions, stretches = stream[part], slice(part.start // _STRETCH, part.stop // _STRETCH)
+        path = (positions.astype(np.int8) & 15 | 16).reshape(-1, 1, _STRETCH) >> later_bits
+        coded = is_coded[part].view(np.int8).reshape(-1, 1, _STRETCH).repeat(4, axis=1)
+        nodes, signs = roots[: len(path)] + (path >> 1), (2 * (path & 1) - 1) * coded
+        for predictor, rows in enumerate(_common_rows(positions, common)):
+            trees = common.odds.reshape(-1, 16).take(rows, axis=0)
+            if rare is not None and len(absent := np.flatnonzero(rows == 0)):
+                rare_rows = rare.rows_of(_contexts(positions.take(absent), predictor))
+                trees[absent] = rare.odds.reshape(-1, 16).take(rare_rows, axis=0)
+            odds = trees.take(nodes)
+            inputs[stretches, predictor] = (odds & -2) * signs | odds & coded
     return inputs.reshape(-1, _PREDICTORS, 4 * _STRETCH)
 
 
@@ -195,7 +239,7 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """
     weights = np.tile(_FIRST_WEIGHTS * ODDS_STEP, (len(firsts), 1, 1))
     gains, nats = np.ones(len(firsts) * _MAP_BUCKETS, np.float32), np.zeros(len(firsts))
-    first_buckets = np.arange(len(firsts), dtype=np.int32)[:, None] * _MAP_BUCKETS
+    first_buckets = np.arange(len(firsts))[:, None] * _MAP_BUCKETS
     gates = np.arange(len(_FIRST_WEIGHTS), dtype=np.int8)[:, None]
     for step in range(lengths[0]):
         active = np.count_nonzero(lengths > step)
@@ -278,16 +322,23 @@ def _mask(order: int) -> int:
 _WORD_MASKS = np.array([_mask(min(length, _WORD_BYTES)) | 15 << _LENGTH_AT for length in range(16)])
 
 
+def _masks(positions: np.ndarray, predictor: int) -> np.ndarray | int:
+    return _WORD_MASKS.take(positions >> _LENGTH_AT & 15) if predictor == _WORD else _mask(_ORDERS[predictor])
+
+
 def _contexts(positions: np.ndarray, predictor: int) -> np.ndarray:
     """The key of each position's context. Different contexts never have the same key."""
-    mask = _mask(_ORDERS[predictor]) if predictor < len(_ORDERS) else _WORD_MASKS.take(positions >> _LENGTH_AT & 15)
-    return positions & mask | predictor << _PREDICTOR_AT
+    return positions & _masks(positions, predictor) | predictor << _PREDICTOR_AT
 
 
 def _count_nibbles(n_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for positions, counts in _count_positions(batches):
-        for predictor in range(_PREDICTORS):
-            yield count_pages(*add_counts([(_contexts(positions, predictor) | positions & 15, counts)]), n_pages)
+    for finer, counts in _count_positions(batches):
+        # Each order is counted from the cells of the next longer one, which are fewer than the positions.
+        for predictor in reversed(range(_PREDICTORS)):
+            cells, totals = add_unordered_counts(finer & (_masks(finer, predictor) | 15), counts)
+            if predictor != _WORD:
+                finer, counts = cells, totals
+            yield count_pages(cells | predictor << _PREDICTOR_AT, totals, n_pages)
 
 
 def _count_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import context_mixing
+from ledgerloom.llm.context_counts import ContextTable, add_unordered_counts
 from ledgerloom.llm.context_mixing import code_lengths, learn_bit_predictors, score_bits
 from ledgerloom.llm.strings import Strings
 from ledgerloom.llm.unigrams import learn_unigrams, score_unigrams
@@ -132,3 +133,17 @@ def test_the_map_learns_from_every_bit_of_a_stretch():
         return context_mixing._mix(inputs, np.array([0]), np.array([2]))[0]
 
     assert [cost(place) for place in range(1, 6)] == pytest.approx([cost(0)] * 5, rel=1e-5)
+
+
+def test_a_common_long_context_spares_the_look_ups_of_the_shorter_ones(predictors, monkeypatch):
+    texts = [text for _, text in TRAINING[:20]]
+    expected, asked, rows_of = bits(texts, predictors), [], ContextTable.rows_of
+    monkeypatch.setattr(ContextTable, "rows_of", lambda table, keys: asked.append(len(keys)) or rows_of(table, keys))
+    assert (bits(texts, predictors) == expected).all()
+    assert sum(asked) < 2.5 * len(context_mixing._lay_out(Strings.of(pa.array(texts)))[0])
+
+
+@pytest.mark.parametrize("high_key", [9, 2**45 - 1, 2**60])
+def test_counts_add_up_whether_or_not_they_fit_beside_their_keys(high_key):
+    keys, totals = add_unordered_counts(np.array([high_key, 3, high_key, 0]), np.array([2**19 - 1, 5, 2, 1]))
+    assert (keys.tolist(), totals.tolist()) == ([0, 3, high_key], [1, 5, 2**19 + 1])
