@@ -46,6 +46,11 @@ def sliding_min(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def gather(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """These rows of ``values``. A row past the end wraps around, which is faster than checking for it."""
+    return values.take(rows, axis=0, mode="wrap")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -5,7 +5,7 @@ A context is a non-negative 64-bit key whose lowest four bits are zero. A cell i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -14,60 +14,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import GOLDEN, blocks, changes, mix, owners, runs
+from ledgerloom.llm.arrays import blocks, changes, gather, mix, owners, runs
 from ledgerloom.llm.corpus import map_batches
+from ledgerloom.llm.key_index import KeyIndex, index_keys
 from ledgerloom.llm.strings import Strings
 
+PAGES = "page long, size long, cells binary"
 # Log odds are stored as a signed byte, in these steps. The lowest bit says whether the context is attested.
 ODDS_STEP = 0.1
 _ATTESTED_FROM = 12
 _PRIOR_COUNT = 0.2
 _CELLS_COMBINED = 1 << 20
 _CONTEXTS_AT_ONCE = 1 << 14
+# The nodes of a binary tree with root 1 that a nibble can pass if it begins with a zero, and if it begins with a one.
+_HALVES = [1, 2, 4, 5, 8, 9, 10, 11, 1, 3, 6, 7, 12, 13, 14, 15]
 
 
 @dataclass(frozen=True, eq=False)
-class ContextTable:
-    """Contexts in a hash table that compares whole keys. Row 0 has even odds, and stands for all that are absent.
+class ContextTable(KeyIndex):
+    """The ``odds`` of contexts: the log odds of a one after each beginning of a nibble. Row 0 has even odds.
 
-    A row of ``odds`` is a binary tree from place 1: the log odds of a one after each beginning of a nibble.
+    A row is two halves of eight bytes, one for each first bit of the nibble, so that one number serves a whole nibble.
+    From its lowest byte, a half has the odds for the first bit, the second, both third and all four last bits.
     """
 
-    slots: np.ndarray
-    contexts: np.ndarray
     odds: np.ndarray
 
     @classmethod
     def of(cls, entries: pa.Table) -> ContextTable:
         """Index the ``odds`` of each ``context``. The earlier an entry is, the fewer probes it takes."""
-        contexts = np.append(-1, entries["context"].to_numpy())
-        odds = np.append(np.zeros(16, np.int8), Strings.of(entries["odds"].combine_chunks()).data.view(np.int8))
-        table = cls(np.zeros(2 << len(entries).bit_length(), np.int32), contexts, odds)
-        for part in blocks(len(entries), 1 << 16):
-            rows = np.arange(part.stop, part.start, -1)
-            places = table._first_places(contexts[rows])
-            while len(rows):
-                is_free = table.slots[places] == 0
-                table.slots[places[is_free]] = rows[is_free]
-                is_left = contexts[table.slots[places]] != contexts[rows]
-                rows, places = rows[is_left], (places[is_left] + 1) % len(table.slots)
-        return table
-
-    def rows_of(self, contexts: np.ndarray) -> np.ndarray:
-        places = self._first_places(contexts)
-        rows = self.slots.take(places).astype(np.int64)
-        others = np.flatnonzero(self.contexts.take(rows) != contexts)
-        while len(others := others[rows[others] != 0]):
-            places[others] += 1
-            rows[others] = found = self.slots.take(places[others], mode="wrap")
-            others = others[self.contexts.take(found) != contexts[others]]
-        return rows
-
-    def _first_places(self, contexts: np.ndarray) -> np.ndarray:
-        hashes = (contexts ^ contexts >> 29).view(np.uint64)
-        hashes *= GOLDEN
-        hashes >>= 65 - len(self.slots).bit_length()
-        return hashes.view(np.int64)
+        index = index_keys(entries["context"].to_numpy())
+        odds = np.append(np.zeros(16, np.uint8), Strings.of(entries["odds"].combine_chunks()).data)
+        return cls(index.slots, index.keys, odds.view("<i8").reshape(-1, 2))
+
+    def halves(self, rows: np.ndarray, first_bits: np.ndarray) -> np.ndarray:
+        return gather(self.odds.ravel(), rows << 1 | first_bits)
 
 
 def add_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +88,10 @@ def count_pages(cells: np.ndarray, counts: np.ndarray, n_pages: int) -> dict:
     """
     pages = ((mix((cells >> 4).view(np.uint64)) >> 32) * n_pages >> 32).astype(np.min_scalar_type(n_pages))
     order = np.argsort(pages, kind="stable")
-    firsts, sizes = runs(pages.take(order))
-    cells = cells.take(order)
-    pairs = np.column_stack([np.diff(cells, prepend=0), counts.take(order)])
+    firsts, sizes = runs(gather(pages, order))
+    cells, pairs = gather(cells, order), np.empty((len(cells), 2), np.int64)
+    np.subtract(cells[1:], cells[:-1], out=pairs[1:, 0])
+    pairs[:, 1] = gather(counts, order)
     pairs[firsts, 0] = cells[firsts]
     packed = np.split(pairs.view(np.uint8), firsts[1:])
     return {
@@ -119,10 +101,21 @@ def count_pages(cells: np.ndarray, counts: np.ndarray, n_pages: int) -> dict:
     }
 
 
+def map_totals(
+    pages: DataFrame, compute: Callable[[np.ndarray, np.ndarray], Iterable[dict]], returns: str
+) -> DataFrame:
+    """Add pages of counts up, and turn the cells and their totals into batches, some whole pages at a time."""
+
+    def of_totals(batches):
+        for cells, totals in _add_pages(batches):
+            yield from compute(cells, totals)
+
+    return map_batches(pages.repartition("page").sortWithinPartitions("page"), of_totals, returns)
+
+
 def context_odds(pages: DataFrame) -> DataFrame:
     """Add pages of counts up to one row for each ``context``, with its count ``n`` and its ``odds``."""
-    in_order = pages.repartition("page").sortWithinPartitions("page")
-    return map_batches(in_order, _add_pages, "context long, n long, odds binary")
+    return map_totals(pages, _context_rows, "context long, n long, odds binary")
 
 
 def commonest(contexts: DataFrame, limit: int) -> tuple[ContextTable, DataFrame | None]:
@@ -134,16 +127,26 @@ def commonest(contexts: DataFrame, limit: int) -> tuple[ContextTable, DataFrame
     return common, contexts.where(is_rare).drop("n") if most_of_rare else None
 
 
-def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    done, n_cells = [], 0
     for _, parts in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["page"]):
-        held, waiting = [], 0
-        for part in parts:
-            packed = pa.decompress(part["cells"], 16 * part["size"], "zstd")
-            gaps, counts = np.frombuffer(packed, np.uint8).reshape(16, -1).T.copy().view(np.int64).T
-            held.append((np.cumsum(gaps), counts))
-            if (waiting := waiting + len(counts)) >= _CELLS_COMBINED:
-                held, waiting = [add_counts(held)], 0
-        yield from _context_rows(*add_counts(held))
+        done.append(_add_page(parts))
+        if (n_cells := n_cells + len(done[-1][0])) >= _CELLS_COMBINED:
+            totals, done, n_cells = tuple(map(np.concatenate, zip(*done))), [], 0
+            yield totals
+    if done:
+        yield tuple(map(np.concatenate, zip(*done)))
+
+
+def _add_page(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    held, waiting = [], 0
+    for part in parts:
+        packed = pa.decompress(part["cells"], 16 * part["size"], "zstd")
+        gaps, counts = np.frombuffer(packed, np.uint8).reshape(16, -1).T.copy().view(np.int64).T
+        held.append((np.cumsum(gaps), counts))
+        if (waiting := waiting + len(counts)) >= _CELLS_COMBINED:
+            held, waiting = [add_counts(held)], 0
+    return add_counts(held)
 
 
 def _context_rows(cells: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
@@ -152,7 +155,7 @@ def _context_rows(cells: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
         own = slice(firsts[part.start], firsts[part.start] + sizes[part].sum())
         by_nibble = np.zeros((16, part.stop - part.start), np.int64)
         by_nibble[cells[own] & 15, owners(sizes[part])] = counts[own]
-        odds = Strings(_log_odds(by_nibble).T.ravel(), 16 * np.arange(part.stop - part.start + 1))
+        odds = Strings(_log_odds(by_nibble)[_HALVES].T.ravel(), 16 * np.arange(part.stop - part.start + 1))
         yield {"context": cells[firsts[part]] & -16, "n": by_nibble.sum(axis=0), "odds": odds.to_arrow()}
 
 

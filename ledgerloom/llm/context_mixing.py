@@ -26,15 +26,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import blocks, changes, covered, offsets_of, owners, ranges
+from ledgerloom.llm.arrays import blocks, changes, covered, gather, offsets_of, owners, ranges, runs
 from ledgerloom.llm.context_counts import (
     ODDS_STEP,
+    PAGES,
     ContextTable,
-    add_counts,
     add_unordered_counts,
     commonest,
     context_odds,
     count_pages,
+    map_totals,
 )
 from ledgerloom.llm.corpus import (
     batch_udf,
@@ -70,9 +71,13 @@ _MAP_BUCKETS = 12
 # The mixer learns after every stretch of nibbles. It restarts after so many, so that a long text runs in parallel.
 _STRETCH, _STRETCHES_PER_LANE = 192, 48
 _LANES_AT_ONCE = 32
-_BATCH_BYTES = 1 << 20
+# Only the mixer gains from many texts at once. Other passes are faster while their arrays stay in the cache.
+_BATCH_BYTES, _PIECE_BYTES = 1 << 20, 1 << 18
 _POSITIONS_AT_ONCE = 128 * _STRETCH
-_POSITIONS_COMBINED = 1_500_000
+_POSITIONS_LOOKED_UP = 512 * _STRETCH
+_POSITIONS_SORTED, _POSITIONS_PAGED = 1 << 23, 1 << 21
+# So many of the commonest contexts keep a copy of the odds of the shorter ones in which they end.
+_BUNDLED_ROWS = 1 << 19
 # Counts are added up in pages, of which there is one more for every so many bytes of text.
 _LEAST_PAGES, _BYTES_PER_PAGE = 256, 2 << 20
 
@@ -88,7 +93,7 @@ class BitPredictors:
 def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> BitPredictors:
     """Count what follows each context in all texts, and return the log odds of its bits.
 
-    The common contexts take at most ``16 * 2 ** table_bits`` bytes, and half as much again in a worker that scores,
+    The common contexts take at most ``16 * 2 ** table_bits`` bytes, and up to 32 MB more in a worker that scores,
     which has no bearing on any score. Null text is empty, repeated rows count each time, and in a context that was
     never seen every bit is even odds.
     """
@@ -96,8 +101,10 @@ def learn_bit_predictors(docs: DataFrame, table_bits: int = 22) -> BitPredictors
         raise ValueError("table_bits must be between 16 and 26")
     texts = docs.select(text_bytes().alias("text"))
     n_pages = _LEAST_PAGES + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BYTES_PER_PAGE
-    pages = map_batches(for_python(texts), partial(_count_nibbles, n_pages), "page long, size long, cells binary")
-    return BitPredictors(*commonest(store(context_odds(pages)), 1 << table_bits - 1))
+    # A position tells all its contexts. They are counted from the corpus's totals, in which no position repeats.
+    positions = map_batches(for_python(texts), partial(_count_positions, n_pages), PAGES)
+    contexts = store(context_odds(map_totals(positions, partial(_count_nibbles, n_pages), PAGES)))
+    return BitPredictors(*commonest(contexts, 1 << table_bits - 1))
 
 
 def score_bits(docs: DataFrame, predictors: BitPredictors, output: str = "compression") -> DataFrame:
@@ -115,7 +122,7 @@ def score_bits(docs: DataFrame, predictors: BitPredictors, output: str = "compre
 
     # Texts whose hashes collide only get each other's entries besides their own.
     text_hash, rare = F.xxhash64(text_bytes()), unused_name(docs, f"{output}_rare")
-    list_absent = batch_udf(lambda texts: _absent(Strings.of(texts), shared.value), "array<long>", _BATCH_BYTES)
+    list_absent = batch_udf(lambda texts: _absent(Strings.of(texts), shared.value), "array<long>", _PIECE_BYTES)
     entries = store(
         docs.select(text_hash.alias("text_hash"), list_absent(text_bytes()).alias("contexts"))
         .distinct()
@@ -149,7 +156,7 @@ def _absent(texts: Strings, common: ContextTable) -> pa.Array:
     stream, is_coded, n_stretches = _lay_out(texts)
     # A shorter context is at least as common as a longer one that ends in it.
     is_open = is_coded.copy()
-    for part in blocks(len(stream), _POSITIONS_AT_ONCE):
+    for part in blocks(len(stream), _POSITIONS_LOOKED_UP):
         positions = stream[part]
         is_lacking = common.rows_of(_contexts(positions, _LONGEST)) == 0
         long_words = np.flatnonzero(_is_in_long_word(positions))
@@ -170,49 +177,60 @@ def _is_in_long_word(positions: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _shorter_rows(table: ContextTable) -> np.ndarray:
-    """For each row of the longest order, the row of each predictor's context in which it ends; else zeros."""
-    shorter = np.zeros((len(table.contexts), _PREDICTORS), np.int32)
-    for part in blocks(len(table.contexts), _POSITIONS_AT_ONCE):
-        rows = part.start + np.flatnonzero(table.contexts[part] >> _PREDICTOR_AT == _LONGEST)
-        positions, in_word = table.contexts[rows], np.ones(len(rows), np.int64)
+def _bundled_odds(table: ContextTable) -> np.ndarray:
+    """For both halves of the first rows, if of the longest order, each predictor's half that goes with them."""
+    bundles = np.zeros((min(len(table.keys), _BUNDLED_ROWS), 2, _PREDICTORS), np.int64)
+    for part in blocks(len(bundles), _POSITIONS_LOOKED_UP):
+        rows = part.start + np.flatnonzero(table.keys[part] >> _PREDICTOR_AT == _LONGEST)
+        positions, in_word = table.keys[rows], np.ones(len(rows), np.int64)
         for back in range(_ORDERS[-1]):
             in_word &= positions >> _HISTORY_AT + 8 * back & 255 != 0
             positions += in_word << _LENGTH_AT
         for predictor in range(_PREDICTORS):
-            shorter[rows, predictor] = table.rows_of(_contexts(positions, predictor))
-    return shorter
+            bundles[rows, :, predictor] = gather(table.odds, table.rows_of(_contexts(positions, predictor)))
+    return bundles.reshape(-1, _PREDICTORS)
 
 
-def _common_rows(positions: np.ndarray, common: ContextTable) -> np.ndarray:
-    """For each predictor, the row of each position's context. Mostly, looking up the longest finds them all."""
-    longest = common.rows_of(_contexts(positions, _LONGEST))
-    rows, is_lacking = _shorter_rows(common).take(longest, axis=0).T.astype(np.int64, order="C"), longest == 0
-    unknown = dict.fromkeys(range(_LONGEST), np.flatnonzero(is_lacking))
-    unknown[_WORD] = np.flatnonzero(is_lacking | _is_in_long_word(positions))
+def _halves(positions: np.ndarray, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
+    """For each position and predictor, the odds that its nibble needs. Mostly, the longest context has them all."""
+    longest, first_bits = common.rows_of(_contexts(positions, _LONGEST)), positions >> 3 & 1
+    is_bundled = (longest > 0) & (longest < _BUNDLED_ROWS)
+    halves = gather(_bundled_odds(common), (longest << 1 | first_bits) * is_bundled)
+    unknown = dict.fromkeys(range(_WORD), np.flatnonzero(~is_bundled))
+    unknown[_WORD] = np.flatnonzero(~is_bundled | _is_in_long_word(positions))
     for predictor, places in unknown.items():
-        rows[predictor, places] = common.rows_of(_contexts(positions.take(places), predictor))
-    return rows
+        contexts, half = _contexts(gather(positions, places), predictor), gather(first_bits, places)
+        rows = gather(longest, places) if predictor == _LONGEST else common.rows_of(contexts)
+        found = common.halves(rows, half)
+        if rare is not None and len(absent := np.flatnonzero(rows == 0)):
+            found[absent] = rare.halves(rare.rows_of(contexts[absent]), half[absent])
+        halves[:, predictor][places] = found
+    return halves
 
 
 def _inputs(stream: np.ndarray, is_coded: np.ndarray, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
     """For each stretch and predictor, the stored log odds of the bits that did occur."""
-    inputs = np.empty((len(stream) // _STRETCH, _PREDICTORS, 4, _STRETCH), np.int8)
-    later_bits = np.arange(4, dtype=np.int8)[::-1, None]
-    roots = 16 * np.arange(_POSITIONS_AT_ONCE).reshape(-1, 1, _STRETCH)
-    for part in blocks(len(stream), _POSITIONS_AT_ONCE):
-        positions, stretches = stream[part], slice(part.start // _STRETCH, part.stop // _STRETCH)
-        path = (positions.astype(np.int8) & 15 | 16).reshape(-1, 1, _STRETCH) >> later_bits
-        coded = is_coded[part].view(np.int8).reshape(-1, 1, _STRETCH).repeat(4, axis=1)
-        nodes, signs = roots[: len(path)] + (path >> 1), (2 * (path & 1) - 1) * coded
-        for predictor, rows in enumerate(_common_rows(positions, common)):
-            trees = common.odds.reshape(-1, 16).take(rows, axis=0)
-            if rare is not None and len(absent := np.flatnonzero(rows == 0)):
-                rare_rows = rare.rows_of(_contexts(positions.take(absent), predictor))
-                trees[absent] = rare.odds.reshape(-1, 16).take(rare_rows, axis=0)
-            odds = trees.take(nodes)
-            inputs[stretches, predictor] = (odds & -2) * signs | odds & coded
-    return inputs.reshape(-1, _PREDICTORS, 4 * _STRETCH)
+    inputs = np.empty((len(stream) // _STRETCH, _PREDICTORS, 4 * _STRETCH), np.int8)
+    for block in blocks(len(stream), _POSITIONS_LOOKED_UP):
+        halves, own = _halves(stream[block], common, rare), inputs[block.start // _STRETCH :]
+        for part in blocks(len(halves), _POSITIONS_AT_ONCE):
+            stretches = slice(part.start // _STRETCH, part.stop // _STRETCH)
+            own[stretches] = _odds_of_bits(halves[part], stream[block][part], is_coded[block][part])
+    return inputs
+
+
+def _odds_of_bits(halves: np.ndarray, positions: np.ndarray, is_coded: np.ndarray) -> np.ndarray:
+    """Pick the four odds of each nibble from its halves, and turn them towards the bits that it has."""
+    low, high = halves.view("<u4").reshape(-1, _PREDICTORS, 2).T.copy()
+    nibbles, coded = positions.astype(np.uint32), is_coded.view(np.int8)
+    odds = np.empty((4, _PREDICTORS, len(positions)), np.int8)
+    odds[0], odds[1] = low, low >> 8
+    low >>= 16 + (nibbles << 1 & 8)
+    high >>= nibbles << 2 & 24
+    odds[2], odds[3] = low, high
+    is_one = nibbles.astype(np.int8) & np.array([8, 4, 2, 1], np.int8)[:, None, None] != 0
+    odds = (odds & -2) * ((2 * is_one.view(np.int8) - 1) * coded) | odds & coded
+    return odds.reshape(4, _PREDICTORS, -1, _STRETCH).transpose(2, 1, 0, 3).reshape(-1, _PREDICTORS, 4 * _STRETCH)
 
 
 def _code_lengths(texts: Strings, common: ContextTable, rare: ContextTable | None) -> np.ndarray:
@@ -239,17 +257,18 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """
     weights = np.tile(_FIRST_WEIGHTS * ODDS_STEP, (len(firsts), 1, 1))
     gains, nats = np.ones(len(firsts) * _MAP_BUCKETS, np.float32), np.zeros(len(firsts))
-    first_buckets = np.arange(len(firsts))[:, None] * _MAP_BUCKETS
+    first_buckets = np.arange(len(firsts), dtype=np.int32)[:, None].repeat(inputs.shape[2], axis=1) * _MAP_BUCKETS
     gates = np.arange(len(_FIRST_WEIGHTS), dtype=np.int8)[:, None]
     for step in range(lengths[0]):
         active = np.count_nonzero(lengths > step)
-        stored = inputs[firsts[:active] + step]
+        stored = gather(inputs, firsts[:active] + step)
         odds, gate = (stored & -2).astype(np.float32), (stored[:, -2] & 1) + 2 * (stored[:, -1] & 1)
         is_chosen = (gate[:, None] == gates).astype(np.float32)
-        mixed = np.einsum("lgb,lgb->lb", weights[:active] @ odds, is_chosen)
+        # For matrices this thin, a product for each row is faster than one for all.
+        mixed = np.einsum("lgb,lgb->lb", (weights[:active, :, None] @ odds[:, None])[:, :, 0], is_chosen)
 
-        buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int32) + first_buckets[:active]
-        against = np.exp((mixed * (-gains).take(buckets)).clip(-16, 16))
+        buckets = (np.abs(mixed).clip(0, _MAP_BUCKETS - 1).astype(np.int32) + first_buckets[:active]).astype(np.int64)
+        against = np.exp((mixed * gather(-gains, buckets)).clip(-16, 16))
         total = 1 + against
         nats[:active] += np.log(total).sum(axis=1)
 
@@ -261,15 +280,17 @@ def _mix(inputs: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 def _spell(byte: int) -> list[int]:
-    """The nibbles of a byte, each with its place in the byte's code above it, filled up to four with 0xFF."""
+    """The nibbles of a byte, each with its place in the byte's code above it. A third is known by the second."""
     if byte in _ONE_NIBBLE:
-        return [_ONE_NIBBLE.index(byte), 0xFF, 0xFF, 0xFF]
+        return [_ONE_NIBBLE.index(byte)]
     if byte in _TWO_NIBBLES:
-        return [14, 0x10 | _TWO_NIBBLES.index(byte), 0xFF, 0xFF]
-    return [15, 0x20 | byte >> 4, 0x30 | byte & 15, 0xFF]
+        return [14, 1 << _PLACE_AT | _TWO_NIBBLES.index(byte)]
+    return [15, 2 << _PLACE_AT | byte >> 4, 16 << _PLACE_AT | byte]
 
 
-_SPELLINGS = np.array([_spell(byte) for byte in range(256)], np.uint8)
+_CODE_SIZES = bytes(len(_spell(byte)) for byte in range(256))
+_FIRST_NIBBLES = bytes(_spell(byte)[0] for byte in range(256))
+_LATER_NIBBLES = np.array([[*_spell(byte), 0, 0][1:3] for byte in range(256)]).T.copy()
 
 
 def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -278,30 +299,29 @@ def _lay_out(texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Also returns which positions are coded rather than filling, and how many stretches each text takes.
     """
     ended = np.insert(texts.lower().data, texts.offsets[1:], _END)
-    nibbles = np.frombuffer(_SPELLINGS.view(np.uint32).take(ended).tobytes().translate(None, b"\xff"), np.uint8)
-    code_sizes = np.frombuffer(ended.tobytes().translate(bytes((_SPELLINGS != 0xFF).sum(axis=1).tolist())), np.uint8)
-    firsts = offsets_of(texts.lengths + 1)[:-1]
-    lengths = np.add.reduceat(code_sizes, firsts, dtype=np.int64)
-
-    positions = np.repeat(_histories(ended, firsts, texts.lengths + 1), code_sizes)
-    positions |= nibbles
-    # A third nibble is known by the second, in place of its own number.
-    thirds = np.flatnonzero(nibbles >= 0x30)
-    positions[thirds] ^= 0x30 ^ (nibbles[thirds - 1] & 15 | 16).astype(np.int64) << _PLACE_AT
-
+    code_sizes = np.frombuffer(ended.tobytes().translate(_CODE_SIZES), np.uint8)
+    offsets = offsets_of(texts.lengths + 1)
+    lengths = np.add.reduceat(code_sizes, offsets[:-1], dtype=np.int64)
     n_stretches = -(-(lengths + _HISTORY) // _STRETCH)
     bounds = offsets_of(n_stretches * _STRETCH)
-    is_coded = covered(bounds[-1], bounds[:-1], bounds[:-1] + lengths)
-    stream = np.zeros(bounds[-1], np.int64)
-    stream[is_coded] = positions
-    return stream, is_coded, n_stretches
+    stream, steps = np.zeros(bounds[-1], np.int64), code_sizes.astype(np.int16)
+    steps[offsets[1:] - 1] += n_stretches * _STRETCH - lengths
+
+    starts, histories = offsets_of(steps), _histories(ended, offsets[:-1], texts.lengths + 1)
+    for place, nibbles in enumerate(_LATER_NIBBLES, 1):
+        longer = np.flatnonzero(code_sizes > place)
+        stream[place:][gather(starts, longer)] = gather(histories, longer) | gather(nibbles, gather(ended, longer))
+    histories |= np.frombuffer(ended.tobytes().translate(_FIRST_NIBBLES), np.uint8)
+    stream[starts[:-1]] = histories
+    return stream, covered(bounds[-1], bounds[:-1], bounds[:-1] + lengths), n_stretches
 
 
 def _histories(data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each byte, the bytes before it in its own text and the length of its word so far, as in a position."""
     # A space becomes zero, so that clearing a history leaves spaces.
     padded = np.append(np.zeros(_HISTORY, np.uint8), data ^ ord(" "))
-    history = np.ndarray(len(data), ">i8", padded, strides=1) & 256 ** _ORDERS[-1] - 1
+    history = np.ndarray(len(data), "<i8", padded[::-1].copy(), offset=len(data), strides=-1).copy()
+    history &= 256 ** _ORDERS[-1] - 1
     word_length, in_word = np.zeros(len(data), np.uint8), (padded != 0).view(np.uint8)
     for back in range(_HISTORY):
         word_length = (word_length + 1) * in_word[back : back - _HISTORY]
@@ -331,21 +351,35 @@ def _contexts(positions: np.ndarray, predictor: int) -> np.ndarray:
     return positions & _masks(positions, predictor) | predictor << _PREDICTOR_AT
 
 
-def _count_nibbles(n_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for finer, counts in _count_positions(batches):
-        # Each order is counted from the cells of the next longer one, which are fewer than the positions.
-        for predictor in reversed(range(_PREDICTORS)):
-            cells, totals = add_unordered_counts(finer & (_masks(finer, predictor) | 15), counts)
-            if predictor != _WORD:
-                finer, counts = cells, totals
-            yield count_pages(cells | predictor << _PREDICTOR_AT, totals, n_pages)
+def _count_nibbles(n_pages: int, finer: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
+    """Pages of the cells of all predictors, from the counts of positions."""
+    # Each order is counted from the cells of the next longer one, which are fewer than the positions.
+    for predictor in reversed(range(_PREDICTORS)):
+        cells, totals = add_unordered_counts(finer & (_masks(finer, predictor) | 15), counts)
+        if predictor != _WORD:
+            finer, counts = cells, totals
+        yield count_pages(cells | predictor << _PREDICTOR_AT, totals, n_pages)
+
+
+def _count_positions(n_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Pages of how often each position occurs in the texts."""
+    for positions in _coded_positions(batches):
+        positions.sort()
+        firsts, counts = runs(positions)
+        for part in blocks(len(firsts), _POSITIONS_PAGED):
+            yield count_pages(gather(positions, firsts[part]), counts[part], n_pages)
 
 
-def _count_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    held = []
-    for batch in text_batches(batches):
+def _coded_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All positions of the texts, as many at a time as are sorted together. Each array overwrites the one before."""
+    held, filled = np.empty(_POSITIONS_SORTED, np.int64), 0
+    for batch in text_batches(batches, _PIECE_BYTES):
         stream, is_coded, _ = _lay_out(Strings.of(batch["text"]))
-        held = [add_counts([*held, np.unique(stream[is_coded], return_counts=True)])]
-        if len(held[0][0]) >= _POSITIONS_COMBINED:
-            yield held.pop()
-    yield from held
+        for part in blocks(len(stream), len(held)):
+            positions = stream[part][is_coded[part]]
+            if filled + len(positions) > len(held):
+                yield held[:filled]
+                filled = 0
+            held[filled : filled + len(positions)] = positions
+            filled += len(positions)
+    yield held[:filled]

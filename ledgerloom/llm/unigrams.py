@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrays import combine
 from ledgerloom.llm.corpus import (
     batch_udf,
     for_python,
@@ -27,9 +28,11 @@ from ledgerloom.llm.corpus import (
     text_bytes,
     unused_name,
 )
+from ledgerloom.llm.key_index import KeyIndex, index_keys
 from ledgerloom.llm.strings import Strings, Words, list_array, struct_array
 
-_COUNTS_COMBINED = 400_000
+_BYTES_COUNTED = 24 << 20
+_LONGEST_COMMON = 64
 _LOOKED_UP = "struct<n_words: long, n_known: long, log_counts: double, rare_words: array<binary>>"
 
 
@@ -59,8 +62,8 @@ def score_unigrams(
     The ``common_words`` commonest words of up to 64 bytes are broadcast, and all others are joined to their counts.
     Hot words therefore never meet in a task, and the vocabulary may be of any size.
     """
-    common = model.counts.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
+    common = model.counts.where(F.length("word") <= _LONGEST_COMMON).orderBy(F.desc("n"), "word").limit(common_words)
+    shared = docs.sparkSession.sparkContext.broadcast(_index_words(common.toArrow()))
     look_up_common = batch_udf(partial(_look_up_common, shared), _LOOKED_UP, movable=True)
 
     row, seen, rare = (unused_name(docs, f"{output}_{name}") for name in ("row", "common", "rare"))
@@ -86,34 +89,52 @@ def score_unigrams(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    held = []
+    held, n_bytes = [], 0
     for batch in text_batches(batches):
-        ids, vocabulary = Words.of(Strings.of(batch["text"]).lower()).encode()
-        held.append(pa.table({"word": vocabulary, "n": np.bincount(ids)}))
-        if sum(map(len, held)) >= _COUNTS_COMBINED:
-            yield _add_counts(held)
-            held = []
+        held.append(Words.of(Strings.of(batch["text"]).lower()).to_arrow())
+        if (n_bytes := n_bytes + held[-1].nbytes) >= _BYTES_COUNTED:
+            yield _word_counts(held)
+            held, n_bytes = [], 0
     if held:
-        yield _add_counts(held)
+        yield _word_counts(held)
 
 
-def _add_counts(counts: list[pa.Table]) -> dict:
-    totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
-    return {"word": totals["word"].combine_chunks(), "n": totals["n_sum"].combine_chunks()}
+def _word_counts(words: list[pa.Array]) -> dict:
+    counted = pa.chunked_array(words).value_counts()
+    return {"word": counted.field("values"), "n": counted.field("counts")}
+
+
+def _word_keys(words: Strings) -> np.ndarray:
+    """A non-negative hash of each word's length and of as many of its bytes as a common word can have."""
+    eights = np.ndarray(len(words.data) + 1, "<u8", np.append(words.data, np.zeros(8, np.uint8)), strides=1)
+    keys, going = words.lengths.astype(np.uint64), np.arange(len(words))
+    starts, left = words.offsets[:-1], words.lengths
+    for _ in range(0, _LONGEST_COMMON, 8):
+        keys[going] = combine(keys[going], eights[starts] << (64 - 8 * np.minimum(left, 8)).view(np.uint64))
+        longer = np.flatnonzero(left > 8)
+        going, starts, left = going[longer], starts[longer] + 8, left[longer] - 8
+    return (keys >> 1).view(np.int64)
+
+
+def _index_words(counts: pa.Table) -> tuple[KeyIndex, pa.Array, np.ndarray]:
+    """An index of the words' keys, and for each of its rows the word and the log10 of one more than its count."""
+    words = counts["word"].combine_chunks().cast(pa.large_binary())
+    by_row = pa.concat_arrays([pa.array([b""], words.type), words])
+    return index_keys(_word_keys(Strings.of(words))), by_row, np.log10(np.append(0, counts["n"].to_numpy()) + 1)
 
 
 def _look_up_common(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    common_words, common_counts = shared.value
+    index, common_words, log_counts = shared.value
     words = Words.of(Strings.of(texts).lower())
-    ids, vocabulary = words.encode()
-    places = pc.fill_null(pc.index_in(common_words, vocabulary), -1).to_numpy()
-    counts = np.zeros(len(vocabulary))
-    counts[places[places >= 0]] = common_counts[places >= 0]
-    rare = np.flatnonzero((counts == 0)[ids])
+    spelled = words.to_arrow()
+    rows = index.rows_of(_word_keys(Strings.of(spelled)))
+    # A word that only shares its key with a common one is left to the join.
+    rare = np.flatnonzero(pc.not_equal(common_words.take(rows), spelled).to_numpy(zero_copy_only=False))
+    rows[rare] = 0
     rare_offsets = np.searchsorted(rare, words.offsets)
     return struct_array(
         n_words=words.counts,
         n_known=words.counts - np.diff(rare_offsets),
-        log_counts=np.bincount(words.owner, np.log10(counts + 1)[ids], len(texts)),
-        rare_words=list_array(rare_offsets, vocabulary.take(ids[rare])),
+        log_counts=np.bincount(words.owner, log_counts.take(rows), len(texts)),
+        rare_words=list_array(rare_offsets, spelled.take(rare)),
     )

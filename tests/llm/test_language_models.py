@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import context_mixing
+from ledgerloom.llm import context_counts, context_mixing, unigrams
 from ledgerloom.llm.context_counts import ContextTable, add_unordered_counts
 from ledgerloom.llm.context_mixing import code_lengths, learn_bit_predictors, score_bits
 from ledgerloom.llm.strings import Strings
@@ -147,3 +148,69 @@ def test_a_common_long_context_spares_the_look_ups_of_the_shorter_ones(predictor
 def test_counts_add_up_whether_or_not_they_fit_beside_their_keys(high_key):
     keys, totals = add_unordered_counts(np.array([high_key, 3, high_key, 0]), np.array([2**19 - 1, 5, 2, 1]))
     assert (keys.tolist(), totals.tolist()) == ([0, 3, high_key], [1, 5, 2**19 + 1])
+
+
+def plain_mixing(stretches):
+    weights, gains, nats = context_mixing._FIRST_WEIGHTS.astype(float), np.ones(context_mixing._MAP_BUCKETS), 0.0
+    for stored in stretches:
+        weight_slopes, gain_slopes = np.zeros_like(weights), np.zeros_like(gains)
+        for bit in stored.T:
+            odds, gate = (bit & -2) * context_counts.ODDS_STEP, (bit[-2] & 1) + 2 * (bit[-1] & 1)
+            mixed = weights[gate] @ odds
+            bucket = min(int(abs(mixed)), len(gains) - 1)
+            against = math.exp(min(max(-mixed * gains[bucket], -16), 16))
+            nats += math.log1p(against)
+            weight_slopes[gate] += against / (1 + against) * odds
+            gain_slopes[bucket] += against / (1 + against) * mixed
+        weights += (context_mixing._MIXER_RATE * weight_slopes).clip(-0.1, 0.1)
+        gains += (context_mixing._MAP_RATE * gain_slopes).clip(-0.1, 0.1)
+    return nats
+
+
+@pytest.mark.parametrize("attested", [0.0, 0.5, 1.0])
+def test_lanes_are_mixed_as_if_bit_by_bit(attested, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Round weights would put sums right on the edges of the map's buckets, where rounding decides.
+    monkeypatch.setattr(context_mixing, "_FIRST_WEIGHTS", rng.uniform(0.1, 0.4, (4, 4)).astype(np.float32))
+    shape = (6, 4, 4 * context_mixing._STRETCH)
+    inputs = (2 * rng.integers(-20, 40, shape) + (rng.random(shape) < attested)).astype(np.int8)
+    inputs[:, :, -50:] = 0
+    found = context_mixing._mix(inputs, np.array([0, 3, 5]), np.array([3, 2, 1]))
+    assert found == pytest.approx([plain_mixing(lane) for lane in np.split(inputs, [3, 5])], rel=1e-5)
+
+
+def test_scores_do_not_depend_on_how_many_contexts_are_bundled(predictors, monkeypatch):
+    texts = [text or "" for _, text in TRAINING[-20:]]
+    expected, common = bits(texts, predictors), predictors.common
+    monkeypatch.setattr(context_mixing, "_BUNDLED_ROWS", 500)
+    few = context_mixing.BitPredictors(ContextTable(common.slots, common.keys, common.odds), predictors.rare)
+    assert (bits(texts, few) == expected).all()
+
+
+@pytest.mark.parametrize("sorted_at_once", [1000, 1_000_000])
+def test_tasks_that_read_texts_send_exact_counts_of_positions_and_nothing_else(sorted_at_once, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_POSITIONS_SORTED", sorted_at_once)
+    monkeypatch.setattr(context_mixing, "_POSITIONS_PAGED", 300)
+    monkeypatch.setattr(context_counts, "_CELLS_COMBINED", 700)
+    texts = pa.array([text or "" for _, text in TRAINING[:5] + ODD_ROWS])
+    pages = pa.concat_tables(map(pa.table, context_mixing._count_positions(16, [pa.record_batch({"text": texts})])))
+    cells, totals = map(np.concatenate, zip(*context_counts._add_pages(pages.sort_by("page").to_batches())))
+    stream, is_coded, _ = context_mixing._lay_out(Strings.of(texts))
+    assert sorted(zip(cells.tolist(), totals.tolist())) == sorted(Counter(stream[is_coded].tolist()).items())
+
+
+def test_a_word_that_shares_its_key_with_a_common_one_is_left_to_the_join(monkeypatch):
+    monkeypatch.setattr(unigrams, "_word_keys", lambda words: words.lengths)
+    common = SimpleNamespace(value=unigrams._index_words(pa.table({"word": [b"the", b"and"], "n": [99, 9]})))
+    assert unigrams._look_up_common(common, pa.array(["The cat and the hound", ""])).to_pylist() == [
+        {"n_words": 5, "n_known": 2, "log_counts": 4.0, "rare_words": [b"cat", b"and", b"hound"]},
+        {"n_words": 0, "n_known": 0, "log_counts": 0.0, "rare_words": []},
+    ]
+
+
+def test_common_words_that_differ_in_one_byte_are_all_found_without_a_join():
+    words = [b"a" * before + b"b" + b"a" * after for before in range(64) for after in range(64 - before)]
+    common = SimpleNamespace(value=unigrams._index_words(pa.table({"word": words, "n": range(1, len(words) + 1)})))
+    found = unigrams._look_up_common(common, pa.array(words))
+    assert found.field("log_counts").to_pylist() == pytest.approx(np.log10(np.arange(len(words)) + 2))
+    assert len(found.field("rare_words").flatten()) == 0
