Read each tick's values less often in stream_scheduled_refresh

Symptom: Every batch read the values of all users and ticks over and over, most of all when a late price made past ticks run again.
Evidence: At ten times sf0.1, such a batch scanned its 1.3 million values four times and the states made from them eight times, mostly to learn each user's first tick, the days to rewrite and the length of a board. Correcting 240 prices scanned the price history three times.
Fix: Hand on what is already known instead of scanning for it: first ticks come from the holders, days from the schedule and board lengths from the latest values. States are stored only for snapshots and the last tick, small subsets are stored before they are reused, and a table that must be rewritten whole is read in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2331 -> 1985 s, shuffle 6.81 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 6.27 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 543 -> 436 MB; at 6 GB of input CPU 10349 -> 8208 s, shuffle 41.54 -> 39.05 GB, spill 12.29 -> 0.00 GB, read 48.22 -> 36.76 GB, longest task 175 -> 10 s, peak JVM execution memory of a task 2291 -> 604 MB; with hot keys, at 1 GB of input CPU 2292 -> 2489 s, shuffle 6.92 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 6.32 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 543 -> 503 MB.

@@ -45,7 +45,7 @@ def append_prices(change: Transaction, entries: DataFrame, fetched: Span, supers
     added = pin(new_prices(change.read(TOKEN_PRICES, fetched), match_quotes(entries, change.read(TOKENS))))
     fresh = added.where("not is_correction")
     if supersede:
-        change.upsert(TOKEN_PRICES, added.where("is_correction"))
+        change.upsert(TOKEN_PRICES, pin(added.where("is_correction")))
     change.append(TOKEN_PRICES, fresh, fetched)
     added = (added if supersede else fresh).drop("is_correction")
     if change.has(CURRENT_PRICES) and not added.isEmpty():
@@ -67,7 +67,7 @@ def rewind(version: Version, history: Table, newest: DataFrame, key: str, cutoff
     """
     is_later = F.col(history.partitioned_by) > instant(cutoff)
     recent = version.read(history, Span(utc(cutoff) - DAY, cutoff))
-    found, lacking = stack(newest.where(~is_later), recent), newest.where(is_later).join(recent, key, "left_anti")
+    found, lacking = stack(newest.where(~is_later), recent), pin(newest.where(is_later).join(recent, key, "left_anti"))
     if lacking.isEmpty():
         return found
     return stack(found, matching(version.read(history, Span(last=utc(cutoff) - DAY)), lacking, [key]))

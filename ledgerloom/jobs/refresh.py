@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spans import Span
@@ -24,6 +24,7 @@ from ledgerloom.tables import (
     OPENING_VALUES,
     TOKEN_PRICES,
     VALUE_HISTORY,
+    Table,
 )
 
 VALUATION_INTERVAL = timedelta(minutes=15)
@@ -110,61 +111,81 @@ def run_due_ticks(warehouse: Warehouse, schedule: Ticks, until: datetime, late:
         ticks = schedule.between(missed.first if missed else done + MICROSECOND, max(done, utc(until)))
         if ticks is None:
             return
-        holdings, since = change.read(HOLDINGS), instant(done + MICROSECOND)
+        holdings, since = change.read(HOLDINGS).drop("updated_at"), instant(done + MICROSECOND)
         if missed:
-            holders = holdings.join(late, "token_symbol").groupBy("user_id").agg(F.min("fetched_at").alias("since"))
-            holdings, since = holdings.join(holders, "user_id", "left"), F.least("since", since)
+            exposed = holdings.join(late, "token_symbol", "left")
+            holders = pin(exposed.groupBy("user_id").agg(F.min("fetched_at").alias("since")))
+            since = F.least("since", since)
+            # Pinning keeps this join's sorts out of the tasks that hold the values of all ticks.
+            holdings = pin(holdings.join(holders.dropna(), "user_id", "left").where(since <= instant(ticks.last)))
+            holders = holders.where(since <= instant(ticks.last))
+        else:
+            holders = holdings.select("user_id").distinct()
         prices = stack(
             rewind(change, TOKEN_PRICES, current_prices(change), "token_symbol", ticks.start),
             change.read(TOKEN_PRICES, Span(ticks.start, ticks.last)),
         )
-        due = holdings.where(since <= instant(ticks.last))
-        record_ticks(change, valuation.revalue_at_ticks(due, prices, ticks, ticks.first_from(since)), ticks)
+        values = valuation.revalue_at_ticks(holdings, prices, ticks, ticks.first_from(since))
+        first_valued = holders.select("user_id", ticks.first_from(since).alias("valued_from"))
+        record_ticks(change, values, ticks, first_valued, every_tick=False)
 
 
-def record_ticks(change: Transaction, values: DataFrame, ticks: Ticks) -> DataFrame:
+def record_ticks(
+    change: Transaction, values: DataFrame, ticks: Ticks, first_valued: DataFrame | None = None, every_tick: bool = True
+) -> DataFrame:
     """Store the values of several ticks, the latest values that they leave, and a snapshot for each half hour.
 
-    ``values`` has each of its users at every tick from their first. At ticks that have run before, users without
-    a new value keep what they had. Returns the latest values by tick.
+    ``values`` has each of its users at every tick from their first; pass their ``first_ticks`` as ``first_valued``
+    if those are known. At ticks that have run before, users without a new value keep what they had. Returns the
+    latest values at ``every_tick``, or else at just the snapshots and the last tick.
     """
     done, span = _valued_until(change), Span(ticks.start, ticks.last)
     is_redo, on_tick = utc(ticks.start) <= done, ticks.contains("calculated_at")
     if not change.has(OPENING_VALUES):
         change.replace(OPENING_VALUES, change.read(LATEST_VALUES))
     _move_baselines(change, ticks.start - DAY)
+    earlier = change.read(VALUE_HISTORY, span).where(on_tick) if is_redo else None
+    _replace_ticks(change, VALUE_HISTORY, values, ticks, on_tick, done)
+    values = change.last_written(VALUE_HISTORY)
+    first_valued = first_valued or valuation.first_ticks(values, ticks)
+    redone = first_valued.select(F.col("user_id").alias("redone"), ticks.time_of("valued_from").alias("since"))
     if is_redo:
-        values = pin(values)
-        redone = values.groupBy(F.col("user_id").alias("redone")).agg(F.min("calculated_at").alias("since"))
         is_redone = F.expr("user_id = redone and calculated_at >= since")
-        kept = change.read(VALUE_HISTORY, span).where(on_tick).join(redone, is_redone, "left_anti")
-        change.replace_span(VALUE_HISTORY, stack(values, kept), span, only=on_tick)
-    else:
-        change.replace_span(VALUE_HISTORY, values, span, only=on_tick)
-        values = change.last_written(VALUE_HISTORY)
+        change.append(VALUE_HISTORY, earlier.join(redone, is_redone, "left_anti"), span)
     day_before = change.read(VALUE_HISTORY, Span(ticks.start - DAY + MICROSECOND, ticks.last - DAY))
 
     # A tick that runs again must not inherit the gain that a later tick has left.
     opening_gains = change.read(OPENING_VALUES).select("user_id", "pct_gain_24h")
-    latest = change.read(LATEST_VALUES).drop("pct_gain_24h").join(opening_gains, "user_id", "left")
-    states = valuation.latest_values_by_tick(latest, values, stack(change.read(BASELINE_VALUES), day_before), ticks)
-    states = pin(states.where((F.col("tick_at") > instant(done)) | (F.col("tick_at") == F.col("calculated_at"))))
+    last_values = change.read(LATEST_VALUES).drop("pct_gain_24h")
+    latest = last_values.join(opening_gains, "user_id", "left")
+    history = stack(change.read(BASELINE_VALUES), day_before)
+
+    def is_needed(at: str) -> Column:
+        return F.lit(every_tick) | _is_snapshot_time(at) | (F.col(at) == instant(ticks.last))
+
+    needed = values.where(is_needed("calculated_at"))
+    states = valuation.latest_values_by_tick(latest, needed, history, ticks, first_valued=first_valued)
+    is_new = (F.col("tick_at") > instant(done)) | (F.col("tick_at") == F.col("calculated_at"))
+    states = pin(states.where(is_needed("tick_at") & is_new))
 
     last_states = states.where(F.col("tick_at") == instant(ticks.last))
     if ticks.last > done:
         change.replace(LATEST_VALUES, last_states)
         change.marks[_VALUED_UNTIL] = micros(ticks.last)
     elif ticks.last == done:
-        change.upsert(LATEST_VALUES, last_states)
+        change.upsert(LATEST_VALUES, pin(last_states))
 
-    is_due = ticks.contains("snapshot_at") & (F.unix_micros("snapshot_at") % micros(SNAPSHOT_INTERVAL) == 0)
+    is_due = ticks.contains("snapshot_at") & _is_snapshot_time("snapshot_at")
     boards = states.withColumnRenamed("tick_at", "snapshot_at").where(is_due)
     if is_redo:
         stored = change.read(LEADERBOARD_SNAPSHOTS, span).where(is_due)
-        listed = boards.groupBy(F.col("user_id").alias("listed")).agg(F.collect_list("snapshot_at").alias("times"))
-        is_listed = F.expr("user_id = listed and array_contains(times, snapshot_at)")
+        # Besides the new values, the boards have each latest value at its own time and at all new ticks.
+        carried = last_values.select(F.col("user_id").alias("redone"), "calculated_at")
+        listed = stack(redone, carried.withColumn("since", instant(done + MICROSECOND)))
+        is_listed = F.expr("user_id = redone and (snapshot_at >= since or snapshot_at = calculated_at)")
         boards = stack(boards, pin(stored.drop("rank").join(listed, is_listed, "left_anti")))
-    change.replace_span(LEADERBOARD_SNAPSHOTS, leaderboard.rank_portfolios(boards, per="snapshot_at"), span, is_due)
+    ranked = leaderboard.rank_portfolios(boards, per="snapshot_at", users=change.read(LATEST_VALUES).count())
+    _replace_ticks(change, LEADERBOARD_SNAPSHOTS, ranked, ticks, is_due, done)
     return states
 
 
@@ -243,6 +264,19 @@ def import_and_rerank(warehouse: Warehouse, uploads: DataFrame, as_of: datetime)
     )
 
 
+def _replace_ticks(
+    change: Transaction, table: Table, rows: DataFrame, ticks: Ticks, only: Column, done: datetime
+) -> None:
+    """Replace what a table has at ``only`` some ticks. If all have run before, their days need no search."""
+    times = change.spark.range(ticks.count, numPartitions=1).select(ticks.time_of("id").alias(table.partitioned_by))
+    days = change.partitions(table, times.where(only)) if ticks.last <= done else None
+    change.replace_span(table, rows, Span(ticks.start, ticks.last), only, days)
+
+
+def _is_snapshot_time(at: str) -> Column:
+    return F.unix_micros(at) % micros(SNAPSHOT_INTERVAL) == 0
+
+
 def _move_baselines(change: Transaction, cutoff: datetime) -> None:
     """Store each user's newest value at or before ``cutoff``.
 

@@ -14,9 +14,14 @@ from ledgerloom.operators.valuation import value_series, values_from_ledger
 from ledgerloom.tables import LEADERBOARD_SNAPSHOTS
 
 
-def rank_portfolios(values: DataFrame, per: str | None = None, name: str = "rank") -> DataFrame:
-    """Rank by ``total_value_usd``, highest first, on one board or on one ``per`` time."""
-    return with_dense_rank(values, "total_value_usd", "user_id", name, within=[per] if per else [])
+def rank_portfolios(
+    values: DataFrame, per: str | None = None, name: str = "rank", users: int | None = None
+) -> DataFrame:
+    """Rank by ``total_value_usd``, highest first, on one board or on one ``per`` time.
+
+    Pass the number of ``users`` if it is known: boards that are too short to be sliced are then read only once.
+    """
+    return with_dense_rank(values, "total_value_usd", "user_id", name, within=[per] if per else [], longest=users)
 
 
 def take_snapshot(latest: DataFrame, snapshot_at: datetime) -> DataFrame:

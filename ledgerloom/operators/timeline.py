@@ -309,13 +309,15 @@ def _with_search(rows: DataFrame, name: str, sorted_array: str, value: str, long
 
 
 def with_dense_rank(
-    rows: DataFrame, value: str, unique: str, name: str = "rank", within: Sequence[str] = ()
+    rows: DataFrame, value: str, unique: str, name: str = "rank", within: Sequence[str] = (), longest: int | None = None
 ) -> DataFrame:
     """Add 1 plus the number of distinct higher values, overall or ``within`` groups.
 
-    ``unique`` tells rows of equal value apart, which lets even a huge tie span several slices.
+    ``unique`` tells rows of equal value apart, which lets even a huge tie span several slices. If the
+    ``longest`` group is known to have fewer rows than a hot key, the search for one is skipped.
     """
-    return Timeline(rows, within, [value, unique]).dense_rank(name).rows
+    whole = longest is not None and longest < HOT_KEY_CUTS * task_rows(rows.sparkSession) / SLICES_PER_TASK
+    return Timeline(rows, within, [value, unique], whole=whole).dense_rank(name).rows
 
 
 def as_of_join(

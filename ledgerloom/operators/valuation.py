@@ -14,7 +14,7 @@ from ledgerloom.operators.holdings import amount_steps, holdings_by_tick, moveme
 from ledgerloom.operators.prices import prices_by_tick, with_latest_price, with_prices_at
 from ledgerloom.operators.ticks import at_every_tick, newest_by_tick, repeat_until_next
 from ledgerloom.operators.timeline import as_of_join
-from ledgerloom.tables import LATEST_VALUES, POSITION
+from ledgerloom.tables import LATEST_VALUES, POSITION, VALUE_HISTORY
 
 
 def value_positions(holdings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -173,32 +173,42 @@ def revalue_as_stored(amounts: DataFrame, prices: DataFrame, ticks: Ticks) -> Da
     return _as_history(repeat_until_next(values, ["user_id"], ticks), ticks)
 
 
+def first_ticks(values: DataFrame, ticks: Ticks) -> DataFrame:
+    """The number of each user's first tick with a value, as ``valued_from``."""
+    return values.groupBy("user_id").agg(F.min(ticks.first_from("calculated_at")).alias("valued_from"))
+
+
 def latest_values_by_tick(
-    latest: DataFrame, values: DataFrame, history: DataFrame, ticks: Ticks, lookback: timedelta = DAY
+    latest: DataFrame,
+    values: DataFrame,
+    history: DataFrame,
+    ticks: Ticks,
+    lookback: timedelta = DAY,
+    first_valued: DataFrame | None = None,
 ) -> DataFrame:
     """The latest values as each tick leaves them, starting from ``latest``, for all ticks at once.
 
     ``values`` has each valued user at every tick from their first, and is already part of ``history``. No tick
     has to wait for the one before it: a gain only carries over while its user has never had a baseline,
     and until then it is still the gain in ``latest``.
+
+    Given its ``first_ticks`` as ``first_valued``, ``values`` is read once, and may leave out ticks of no interest.
     """
-    valued = values.select("*", ticks.first_from("calculated_at").alias("tick_no"))
-    first_valued = valued.groupBy("user_id").agg(F.min("tick_no").alias("valued_from"))
-    unvalued = at_every_tick(latest.join(first_valued, "user_id", "left").where("not valued_from <=> 0"), ticks).where(
-        "valued_from is null or tick_no < valued_from"
+    valued = values.select(*VALUE_HISTORY.columns, ticks.first_from("calculated_at").alias("tick_no"))
+    # A latest value hands on its gain from before tick 0, and stands in until its user is valued.
+    unvalued = (
+        at_every_tick(latest.join(first_valued or first_ticks(values, ticks), "user_id", "left"), ticks, first=-1)
+        .where("valued_from is null or tick_no < valued_from")
+        .withColumn("pct_gain_24h", F.when(F.col("tick_no") < 0, F.col("pct_gain_24h")))
     )
-    states = stack(valued, unvalued).select("user_id", "tick_no", "total_value_usd", "calculated_at")
+    states = stack(valued, unvalued).withColumn("is_state", F.col("tick_no") >= 0)
     earlier = Ticks(utc(ticks.start) - lookback, ticks.last - lookback, ticks.step)
     baselines = as_baselines(history.where(F.col("calculated_at") <= instant(earlier.last)))
     # One sort of each user's rows takes the place of joins by user and tick, each of which would shuffle them all.
     in_order = Window.partitionBy("user_id").orderBy("tick_no", "is_state", "baseline_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        stack(
-            latest.select("user_id", "pct_gain_24h"),
-            baselines.withColumn("tick_no", earlier.first_from("baseline_at")),
-            states.withColumn("is_state", F.lit(True)),
-        )
+        stack(baselines.withColumn("tick_no", earlier.first_from("baseline_at")), states)
         .withColumns({name: F.last(name, True).over(so_far) for name in ("pct_gain_24h", "baseline_usd")})
         .where("is_state")
         .withColumn("pct_gain_24h", _gain_or_earlier())

@@ -50,6 +50,10 @@ class Version:
     def has(self, table: Table) -> bool:
         return table.name in self._folders
 
+    def is_adopted(self, table: Table) -> bool:
+        """Whether a table still has rows outside its partitions, so that losing any row rewrites all of it."""
+        return bool(self._adopted.get(table.name))
+
     def folders(self, table: Table) -> list[str]:
         """The paths that hold a table."""
         return [*self._adopted.get(table.name, []), *self._folders.get(table.name, [])]
@@ -163,7 +167,7 @@ class Transaction(Version):
         self.wait(table)
         if partitions is not None and not partitions:
             return
-        if partitions is not None and self._adopted.get(table.name):
+        if partitions is not None and self.is_adopted(table):
             others = self.read(table).withColumn(PART, self.partition_of(table))
             rows, partitions = stack(rows.select(*table.columns), others.where(~self._selects(table, partitions))), None
         stored = self._folders.get(table.name, []) if partitions else []
@@ -185,14 +189,29 @@ class Transaction(Version):
             self.append(table, live)
             return
         partitions = self.partitions(table, rows) if partitions is None else partitions
+        if partitions and self.is_adopted(table) and table.partitioned_by in (None, *table.key):
+            partitions = None
         kept = not_matching(self.read(table, partitions), rows, table.key)
         self.replace(table, stack(kept, live.select(*table.columns)), partitions)
 
-    def replace_span(self, table: Table, rows: DataFrame, span: Span, only: Column | None = None) -> None:
-        """Put ``rows`` in the place of those in ``span``, or of those there for which ``only`` holds."""
+    def replace_span(
+        self,
+        table: Table,
+        rows: DataFrame,
+        span: Span,
+        only: Column | None = None,
+        partitions: Partitions | None = None,
+    ) -> None:
+        """Put ``rows`` in the place of those in ``span``, or of those there for which ``only`` holds.
+
+        Name the ``partitions`` of the outdated rows if they are known, which saves a search.
+        """
         if self.has(table):
             is_outdated = (span.contains(table.partitioned_by) & (True if only is None else only)).eqNullSafe(True)
-            if touched := self.partitions(table, self.read(table, span).where(is_outdated)):
+            if partitions is None:
+                partitions = self.partitions(table, self.read(table, span).where(is_outdated))
+            if partitions:
+                touched = None if self.is_adopted(table) else partitions
                 self.replace(table, self.read(table, touched).where(~is_outdated), touched)
         self.append(table, rows, span)
 

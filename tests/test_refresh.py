@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -17,12 +18,13 @@ from ledgerloom.tables import (
     LEADERBOARD_SNAPSHOTS,
     LEDGER,
     MONTHLY_STATEMENTS,
+    OPENING_VALUES,
     PRICE_PAYLOADS,
     TOKEN_PRICES,
     VALUE_HISTORY,
 )
 from tests.builders import BASICS, NOW, Stop, ago, fill, frame, mapping, payload, price, tuples, tx, value
-from tests.traffic import shuffled_rows
+from tests.traffic import rows_read, shuffled_rows
 
 
 def holding(user_id, token_symbol, amount):
@@ -226,3 +228,34 @@ def test_the_values_of_many_ticks_are_shuffled_once_for_their_gains():
     for user, series in expected.items():
         found = mapping(states.where(states.user_id == user), "tick_at", "total_value_usd", "pct_gain_24h")
         assert found == {NOW + n * HOUR: state for n, state in enumerate(series)}
+
+
+def test_ticks_that_run_again_read_their_values_only_a_few_times(warehouse):
+    schedule, users = Ticks(ago(hours=12), NOW, HOUR / 4), 50
+    quotes = [price("BTC", 1, ago(days=3)), price("BTC", 2, ago(hours=12))]
+    fill(warehouse, {HOLDINGS: [holding(f"u{n}", "BTC", n) for n in range(users)], TOKEN_PRICES: quotes[:1]})
+    refresh.run_due_ticks(warehouse, schedule, until=NOW)
+    fill(warehouse, {TOKEN_PRICES: quotes})
+
+    read = rows_read(lambda: refresh.run_due_ticks(warehouse, schedule, NOW, late=frame(TOKEN_PRICES, quotes[1:])))
+    assert users * schedule.count < read < 7 * users * schedule.count
+    assert tuples(warehouse.read(VALUE_HISTORY).where("user_id = 'u3'"), "total_value_usd") == [(6,)] * 49
+    ranks = warehouse.read(LEADERBOARD_SNAPSHOTS).where("user_id = 'u3'")
+    assert tuples(ranks, "total_value_usd", "rank") == [(6, users - 3)] * 25
+
+
+def test_repeated_and_ownerless_latest_values_stay_on_boards_that_are_ranked_again(warehouse):
+    schedule = Ticks(ago(minutes=90), NOW, HOUR / 4)
+    quotes = [price("BTC", 1, ago(days=3)), price("ETH", 2, ago(days=3)), price("BTC", 9, ago(minutes=70))]
+    latest = [value(None, 4, ago(days=2)), value("twice", 5, ago(days=2)), value("twice", 5, ago(days=2))]
+    holdings = [holding("u1", "BTC", 1), holding("u2", "ETH", 1), holding("u2", None, 1)]
+    fill(warehouse, {HOLDINGS: holdings, TOKEN_PRICES: quotes[:2], LATEST_VALUES: latest, OPENING_VALUES: []})
+    refresh.run_due_ticks(warehouse, schedule, until=ago(minutes=60))
+    fill(warehouse, {TOKEN_PRICES: quotes})
+    refresh.run_due_ticks(warehouse, schedule, until=ago(minutes=15), late=frame(TOKEN_PRICES, quotes[2:]))
+
+    others = [("twice", 5), ("twice", 5), ("u2", 2), (None, 4)]
+    boards = {90: [("u1", 1), *others], 60: [("u1", 9), *others], 30: [("u1", 9), *others]}
+    found = tuples(warehouse.read(LEADERBOARD_SNAPSHOTS), "snapshot_at", "user_id", "total_value_usd")
+    assert Counter(found) == Counter((ago(minutes=back), *row) for back, board in boards.items() for row in board)
+    assert Counter(tuples(warehouse.read(LATEST_VALUES), "user_id", "total_value_usd")) == Counter(boards[30])

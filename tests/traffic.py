@@ -1,10 +1,22 @@
-"""Count what a piece of work makes Spark shuffle and store."""
+"""Count what a piece of work makes Spark read, shuffle and store."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def rows_read(work: Callable[[], object]) -> int:
+    """Do some work, and return how many rows its tasks read from files in all."""
+    context = SparkSession.active().sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job.isDefined() for stage in job.get().stageIds()}
+    known = (stage for stage in stages if context.statusTracker().getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 def shuffled_rows(rows: DataFrame) -> int:
