@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.spans import Span
@@ -35,11 +35,14 @@ def ingest_price_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
             append_prices(change, entries, fetched)
 
 
-def append_prices(change: Transaction, entries: DataFrame, fetched: Span, supersede: bool = False) -> DataFrame:
+def append_prices(
+    change: Transaction, entries: DataFrame, fetched: Span, supersede: bool = False, newest_per: Column | None = None
+) -> DataFrame:
     """Store and return the new prices among parsed payloads. Only their span of the history is read.
 
     With ``supersede``, a lower payload id replaces a price that was stored from a higher one, which
-    makes the history independent of the order of arrival.
+    makes the history independent of the order of arrival. With ``newest_per``, such as the hour of a
+    price, all new prices are stored but only each token's newest of every such period is returned.
     """
     _report(change, REFUSED_PAYLOADS, refused_payloads(entries), fetched)
     added = pin(new_prices(change.read(TOKEN_PRICES, fetched), match_quotes(entries, change.read(TOKENS))))
@@ -48,6 +51,8 @@ def append_prices(change: Transaction, entries: DataFrame, fetched: Span, supers
         change.upsert(TOKEN_PRICES, pin(added.where("is_correction")))
     change.append(TOKEN_PRICES, fresh, fetched)
     added = (added if supersede else fresh).drop("is_correction")
+    if newest_per is not None:
+        added = pin(newest_quotes(added, newest_per))
     if change.has(CURRENT_PRICES) and not added.isEmpty():
         change.replace(CURRENT_PRICES, newest_quotes(stack(change.read(CURRENT_PRICES), added)))
     return added

@@ -66,11 +66,14 @@ def new_prices(prices: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def newest_quotes(quotes: DataFrame) -> DataFrame:
-    """Each token's newest price with all its columns; ties go as in ``winning_quotes``. Takes streams."""
+def newest_quotes(quotes: DataFrame, *within: Column) -> DataFrame:
+    """Each token's newest price with all its columns, overall or ``within`` groups.
+
+    Ties go as in ``winning_quotes``. Takes streams.
+    """
     precedence = F.struct(-F.unix_micros("fetched_at"), "payload_id")
     newest = F.min_by(F.struct("price_usd", "source", "fetched_at", "payload_id"), precedence)
-    return quotes.groupBy("token_symbol").agg(newest.alias("newest")).select("token_symbol", "newest.*")
+    return quotes.groupBy("token_symbol", *within).agg(newest.alias("newest")).select("token_symbol", "newest.*")
 
 
 def latest_prices(prices: DataFrame, as_of: datetime | None = None) -> DataFrame:

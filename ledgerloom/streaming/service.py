@@ -24,7 +24,7 @@ from ledgerloom.operators.holdings import movements
 from ledgerloom.operators.valuation import revalue_as_stored
 from ledgerloom.sources.price_payloads import parse_price_payloads
 from ledgerloom.sources.upload_files import with_upload_ids
-from ledgerloom.sources.warehouse import Transaction, Warehouse
+from ledgerloom.sources.warehouse import Transaction, Warehouse, as_stored
 from ledgerloom.streaming.sink import heartbeat, merge_streams, part_of, start_stream, wall_clock
 from ledgerloom.tables import HOLDINGS, PRICE_PAYLOADS, TICK_VALUES, UPLOAD_FILES, UPLOAD_MANIFEST, Table
 
@@ -51,29 +51,28 @@ def stream_service(
     inbox = UPLOAD_FILES if "content" in uploads.columns else UPLOAD_MANIFEST
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(inbox, part_of(batch, "upload"))
-        change.append(PRICE_PAYLOADS, part_of(batch, "payload"))
         first, now = from_micros(change.marks.setdefault(_SERVED_UNTIL, micros(start) - 1)) + MICROSECOND, utc(clock())
         ticks, hours, quarters = (
             Ticks.endless(EPOCH, step).between(first, now)
             for step in (IMPORT_INTERVAL, PRICE_INTERVAL, VALUATION_INTERVAL)
         )
+        due_uploads = _take_due(change, inbox, part_of(batch, "upload"), "uploaded_at", ticks)
+        due_payloads = _take_due(change, PRICE_PAYLOADS, part_of(batch, "payload"), "fetched_at", hours)
         if ticks is None:
             return
 
         at_start = {"stored_at": instant(ticks.start)}
         amounts = [change.read(HOLDINGS).withColumnRenamed("total_amount", "signed_amount").withColumns(at_start)]
         prices = [current_prices(change).withColumns(at_start)]
-        files = waiting_uploads(change, _take_due(change, inbox, "uploaded_at", ticks))
+        files = waiting_uploads(change, due_uploads)
         if not files.isEmpty():
             files = files.withColumn("stored_at", _next_tick(ticks, "uploaded_at"))
             stored = process_uploads(change, files, Span(ticks.start, ticks.last), opening_ids(change))
             amounts.append(movements(stored).withColumn("stored_at", F.col("created_at")))
-        if hours:
-            entries = pin(parse_price_payloads(spread(_take_due(change, PRICE_PAYLOADS, "fetched_at", hours))))
-            if fetched := span_of(entries, "fetched_at"):
-                added = append_prices(change, entries, fetched)
-                prices.append(added.withColumn("stored_at", _next_tick(hours, "fetched_at")))
+        if hours and (fetched := span_of(due_payloads, "fetched_at")):
+            entries, stored_at = pin(parse_price_payloads(spread(due_payloads))), _next_tick(hours, "fetched_at")
+            added = append_prices(change, entries, fetched, newest_per=stored_at)
+            prices.append(added.withColumn("stored_at", stored_at))
         if quarters:
             states = record_ticks(change, revalue_as_stored(stack(*amounts), stack(*prices), quarters), quarters)
             change.append(TICK_VALUES, states, Span(quarters.start, quarters.last))
@@ -83,9 +82,15 @@ def stream_service(
     return start_stream(inputs, warehouse, "service", apply, every)
 
 
-def _take_due(change: Transaction, inbox: Table, arrived_at: str, ticks: Ticks) -> DataFrame:
-    """Remove from an inbox the rows that had arrived by the last tick, and return them."""
-    waiting, is_early = change.read(inbox), (F.col(arrived_at) > instant(ticks.last)).eqNullSafe(True)
+def _take_due(
+    change: Transaction, inbox: Table, arrivals: DataFrame, arrived_at: str, ticks: Ticks | None
+) -> DataFrame | None:
+    """The waiting rows and new ``arrivals`` that had come by the last tick, if any. The others wait in the inbox."""
+    if ticks is None:
+        change.append(inbox, arrivals)
+        return None
+    waiting = stack(change.read(inbox), as_stored(inbox, arrivals))
+    is_early = (F.col(arrived_at) > instant(ticks.last)).eqNullSafe(True)
     change.replace(inbox, waiting.where(is_early))
     return waiting.where(~is_early)
 

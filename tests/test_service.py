@@ -17,7 +17,7 @@ from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.streaming.service import stream_service
 from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, price, tuples, tx, upload
 from tests.test_imports import csv, line
-from tests.traffic import shuffled_rows, stored_frames
+from tests.traffic import rows_read, shuffled_rows, stored_frames
 
 
 def test_the_service_follows_its_clock_across_a_stop_and_through_silence(warehouse, deliver, stop_at_commit):
@@ -150,3 +150,52 @@ def test_portfolios_are_multiplied_out_only_at_ticks_that_change_them(monkeypatc
     values = mapping(valuation.revalue_as_stored(amounts, prices, ticks), "calculated_at", "total_value_usd")
     assert values == {ago(hours=8 - n): usd for n, usd in enumerate([10] * 3 + [20] * 3 + [22] * 3)}
     assert valued[0].count() == 4
+
+
+@pytest.fixture
+def serve(warehouse, deliver):
+    """Call with a time and what has arrived, to run the service up to then."""
+
+    def run_until(now, files=(), quotes=()):
+        inputs = deliver(tables.UPLOAD_FILES, files), deliver(tables.PRICE_PAYLOADS, quotes)
+        stream_service(warehouse, *inputs, ago(minutes=119), clock=lambda: now).awaitTermination()
+
+    return run_until
+
+
+def claiming(upload_id, uploaded_at, **tokens):
+    records = [f"{external_id},{symbol},BUY,1,2025-03-01" for external_id, symbol in tokens.items()]
+    content = "\n".join(["external_tx_id,token_symbol,tx_type,amount,occurred_at", *records])
+    return upload(upload_id, content, uploaded_at=uploaded_at)
+
+
+def test_the_service_searches_old_ids_once_and_still_notices_deletions(warehouse, serve):
+    ledger = [tx("old", external_tx_id="old"), *long_ledger(5000)]
+    fill(warehouse, {**BASICS, tables.LEDGER: ledger})
+    serve(ago(minutes=115), [claiming("first", ago(hours=2), old="NOPE", a="BTC")])
+    files = [claiming("second", ago(hours=2), old="NOPE", a="BTC", b="BTC"), claiming("unknown", None, a="NOPE")]
+    read = rows_read(lambda: serve(ago(minutes=110), files * 2))
+    fill(warehouse, {tables.LEDGER: ledger[1:]})
+    serve(ago(minutes=105), [claiming("freed", ago(hours=2), old="BTC")])
+
+    assert mapping(warehouse.read(tables.UPLOADS), "upload_id", "fatal", "inserted_rows") == {
+        "first": (None, 1),
+        "second": (None, 1),
+        "unknown": ("UNKNOWN_TOKEN", 0),
+        "freed": (None, 1),
+    }
+    assert len(ledger) <= read < 1.5 * len(ledger)
+
+
+def test_early_repeated_and_empty_payloads_wait_for_their_hour(warehouse, serve):
+    fill(warehouse, {**BASICS, tables.HOLDINGS: [("u1", "BTC", Decimal(1))]})
+    quotes = [payload(usd, f'{{"bitcoin":{{"usd":{usd}}}}}', ago(minutes=usd)) for usd in (100, 70, 50, 10)]
+    serve(ago(minutes=118), quotes=[*quotes, payload(1, None, ago(minutes=110)), payload(2, "{}", None)])
+    serve(NOW, quotes=[*quotes, payload(3, "{}", NOW + HOUR)])
+
+    values = {ago(minutes=back): 0 if back > 60 else 70 if back else 10 for back in range(0, 120, 15)}
+    assert mapping(warehouse.read(tables.TICK_VALUES), "tick_at", "total_value_usd") == values
+    assert sorted(tuples(warehouse.read(tables.TOKEN_PRICES), "price_usd")) == [(10,), (50,), (70,), (100,)]
+    assert tuples(warehouse.read(tables.CURRENT_PRICES), "price_usd") == [(10,)]
+    assert tuples(warehouse.read(tables.REFUSED_PAYLOADS), "payload_id") == [(1,)]
+    assert tuples(warehouse.read(tables.PRICE_PAYLOADS), "payload_id") == [(3,)]
