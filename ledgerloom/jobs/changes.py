@@ -14,7 +14,7 @@ from ledgerloom.operators.changes import distinct_changes, final_states
 from ledgerloom.operators.enforcement import judge_changes
 from ledgerloom.operators.frames import lookup_side, matching, pin, span_of, stack
 from ledgerloom.operators.holdings import holdings_after_changes, trim_changes
-from ledgerloom.sources.warehouse import Transaction, Version, Warehouse
+from ledgerloom.sources.warehouse import Partitions, Transaction, Version, Warehouse
 from ledgerloom.tables import (
     APP_USERS,
     AUDIT_LOG,
@@ -57,8 +57,7 @@ def merge_into_ledger(warehouse: Warehouse, changes: DataFrame) -> None:
             states = states.join(applied, LEDGER.key, "left").where("applied_seq is null or applied_seq < last_seq")
         states = pin(states)
         change.upsert(LAST_TRANSACTION_CHANGES, states)
-        owners = stack(states.where("not is_deleted"), matching(change.read(LEDGER), states, LEDGER.key))
-        change.upsert(LEDGER, states, F.col("is_deleted"), change.partitions(LEDGER, owners))
+        change.upsert(LEDGER, states, F.col("is_deleted"), _buckets_to_rewrite(change, states))
 
 
 def maintain_holdings(warehouse: Warehouse, changes: DataFrame, changed: Span | None = None) -> None:
@@ -94,6 +93,14 @@ def not_yet_in(version: Version, table: Table, changes: DataFrame, changed: Span
     return distinct_changes(changes.join(version.read(table, changed).select("seq"), "seq", "left_anti"))
 
 
+def _buckets_to_rewrite(change: Transaction, states: DataFrame) -> Partitions:
+    """Those of the old and new owners. An adopted ledger is rewritten whole, so its old owners need no search."""
+    live = states.where("not is_deleted")
+    if change.is_adopted(LEDGER) and not live.isEmpty():
+        return change.all_buckets
+    return change.partitions(LEDGER, stack(live, matching(change.read(LEDGER), states, LEDGER.key)))
+
+
 def _allowed(change: Transaction, changes: DataFrame, changed: Span) -> DataFrame:
     waiting = not_yet_in(change, CHANGE_OUTCOMES, changes, changed)
     judged = pin(judge_changes(waiting, *map(change.read, (LEDGER, TOKENS, APP_USERS))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import distinct_changes
 from ledgerloom.operators.components import rival_groups
-from ledgerloom.operators.frames import lookup_side, matching, pin, stack
+from ledgerloom.operators.frames import keys_of, lookup_side, matching, matching_each, pin, stack
 from ledgerloom.operators.quality import TRANSACTION_RULES
 from ledgerloom.operators.timeline import Timeline, last_seen
 from ledgerloom.tables import EXTERNAL_ID, LEDGER_CHANGES, TRANSACTION_FIELDS
@@ -29,7 +29,7 @@ def judge_changes(changes: DataFrame, ledger: DataFrame, tokens: DataFrame, user
     """
     changes = pin(_with_own_faults(distinct_changes(changes), tokens, users))
     stored = pin(
-        stack(matching(ledger, changes, ["tx_id"]), matching(ledger, changes.select("new_row.*"), EXTERNAL_ID))
+        matching_each(ledger, keys_of(changes, ["tx_id"]), keys_of(changes.select("new_row.*"), EXTERNAL_ID))
         .dropDuplicates(["tx_id"])
         .select("tx_id", F.struct(*TRANSACTION_FIELDS).alias("new_row"))
     )

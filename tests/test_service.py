@@ -10,12 +10,27 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom import tables
 from ledgerloom.functions.times import HOUR, Ticks
 from ledgerloom.jobs.changes import apply_changes
-from ledgerloom.jobs.setup import rebuild_holdings
+from ledgerloom.jobs.setup import adopt_tables, rebuild_holdings
 from ledgerloom.operators import valuation
 from ledgerloom.operators.frames import pin, unseen
 from ledgerloom.operators.holdings import compute_holdings
 from ledgerloom.streaming.service import stream_service
-from tests.builders import BASICS, NOW, Stop, ago, change, fill, frame, mapping, payload, price, tuples, tx, upload
+from tests.builders import (
+    BASICS,
+    NOW,
+    Stop,
+    ago,
+    change,
+    fill,
+    frame,
+    mapping,
+    payload,
+    price,
+    tuples,
+    tx,
+    upload,
+    write_tables,
+)
 from tests.test_imports import csv, line
 from tests.traffic import rows_read, shuffled_rows, stored_frames
 
@@ -199,3 +214,28 @@ def test_early_repeated_and_empty_payloads_wait_for_their_hour(warehouse, serve)
     assert tuples(warehouse.read(tables.CURRENT_PRICES), "price_usd") == [(10,)]
     assert tuples(warehouse.read(tables.REFUSED_PAYLOADS), "payload_id") == [(1,)]
     assert tuples(warehouse.read(tables.PRICE_PAYLOADS), "payload_id") == [(3,)]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("10m", 2), ("-1", 3)])
+def test_enforced_changes_search_an_adopted_ledger_once(warehouse, tmp_path, setting, broadcast_limit, scans):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    untouched = [*long_ledger(20_000), tx("ownerless", user_id=None, external_tx_id="e"), tx("plain")]
+    repeated = [tx("twice"), tx("twice", user_id="u2")]
+    adopt_tables(warehouse, write_tables(tmp_path, {tables.LEDGER: untouched + repeated}), tables.LEDGER)
+    fill(warehouse, BASICS)
+    moved = tx("new", user_id=None, external_tx_id="e")
+    feed = [
+        change(1, old=repeated[0], actor_id=None),
+        change(2, new=tx("rival", external_tx_id=untouched[0]["external_tx_id"])),
+        change(3, new=tx("new")),
+        change(4, tx("new"), moved, actor_id=None),
+        change(5, old=tx("ownerless")),
+        change(6, old=tx("absent")),
+    ]
+    read = rows_read(lambda: apply_changes(warehouse, frame(tables.LEDGER_CHANGES, feed * 2), enforce=True))
+    apply_changes(warehouse, frame(tables.LEDGER_CHANGES, []), enforce=True)
+
+    outcomes = ["APPLIED", "DUPLICATE", "APPLIED", "APPLIED", "NOT_OWNER", "MISSING_ROW"]
+    assert mapping(warehouse.read(tables.CHANGE_OUTCOMES), "seq", "outcome") == dict(enumerate(outcomes, 1))
+    assert tuples(warehouse.read(tables.LEDGER)) == tuples(frame(tables.LEDGER, [*untouched, moved]))
+    assert len(untouched) <= read < (scans + 0.5) * len(untouched)
